@@ -1,12 +1,12 @@
 """Measuring, trip by trip, how other forests differ from a chosen one."""
 
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, chain
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import DataFrame
 
 from farelens.forest.model import Forest
-from farelens.forest.scoring import raw_score
+from farelens.forest.scoring import path_length, raw_score, with_total_lengths
 from farelens.forest.training import DEFAULTS
 from farelens.frames import aggregate, project, union_all
 from farelens.functions.numeric import double
@@ -32,49 +32,59 @@ def compare_versions(
     newest = next(versions, None)
     if newest is None:
         raise ValueError("The model store is empty.")
-    compared = compare_forests(features, newest[1], chain([newest], versions), contamination_pct)
-    return compared.withColumnRenamed("candidate", "model_version")
+    compared = (
+        compare_forests(features, [newest[1]], {version: [forest] for version, forest in scan}, contamination_pct)
+        for scan in batched(chain([newest], versions), FORESTS_PER_SCAN)
+    )
+    return union_all(compared).withColumnRenamed("candidate", "model_version")
 
 
 def size_sweep(
     features: DataFrame, forest: Forest, sizes: Sequence[int], contamination_pct: float = DEFAULTS.contamination_pct
 ) -> DataFrame:
-    """``compare_forests`` for the forest's first ``trees`` trees against all of them."""
-    smaller = ((size, forest.first_trees(size) if size < forest.trees else forest) for size in sizes)
-    return compare_forests(features, forest, smaller, contamination_pct).withColumnRenamed("candidate", "trees")
+    """``compare_forests`` for the forest's first ``trees`` trees against all of them. Each tree is evaluated once."""
+    cuts = sorted({0, forest.trees, *(size for size in sizes if size < forest.trees)})
+    parts = {start: forest.part(range(start, stop)) for start, stop in pairwise(cuts)}
+    smaller = {size: [part for start, part in parts.items() if start < size] for size in sizes}
+    swept = compare_forests(features, list(parts.values()), smaller, contamination_pct)
+    return swept.withColumnRenamed("candidate", "trees")
 
 
 def compare_forests(
-    features: DataFrame, champion: Forest, candidates: Iterable[tuple[int, Forest]], contamination_pct: float
+    features: DataFrame, champion: Sequence[Forest], candidates: Mapping[int, Sequence[Forest]], contamination_pct: float
 ) -> DataFrame:
-    """Per numbered ``candidate``, its own cut-off and flags, and how its scores and flags agree with the champion's."""
-    scans = batched(candidates, FORESTS_PER_SCAN)
-    return union_all(_compare(features, champion, dict(scan), contamination_pct) for scan in scans)
+    """Per numbered ``candidate``, its own cut-off and flags, and how its scores and flags agree with the champion's.
 
+    Each forest is given as the parts that it consists of, and a part that several share is evaluated once.
+    """
+    parts = list(dict.fromkeys(chain(champion, *candidates.values())))
 
-def _compare(features: DataFrame, champion: Forest, candidates: dict[int, Forest], contamination_pct: float) -> DataFrame:
-    forests = dict.fromkeys([champion, *candidates.values()])
-    columns = {forest: f"score_{position}" for position, forest in enumerate(forests)}
-    walked = features.select(*(forest.path_length(features.sparkSession).alias(name) for forest, name in columns.items()))
-    scores = {name: raw_score(f"{name} / {double(forest.typical_length)}") for forest, name in columns.items()}
-    scored = materialize(project(walked, **scores))
+    def column(forest: Sequence[Forest]) -> str:
+        return "score_" + "_".join(str(parts.index(part)) for part in forest)
+
+    def score(forest: Sequence[Forest]) -> str:
+        total = " + ".join(f"total_lengths[{parts.index(part)}]" for part in forest)
+        return raw_score(path_length(total, sum(part.trees for part in forest)), double(forest[0].typical_length))
+
+    scores = {column(forest): score(forest) for forest in (champion, *candidates.values())}
+    scored = materialize(project(with_total_lengths(features, parts), **scores))
     found = percentiles(long_form(scored, list(scores)), "value", [contamination_pct], by=["measure"])
     offsets = {row.measure: row.percentile for row in found.collect()}
-
-    def agreement(number: int, own: str, other: str) -> str:
-        flagged, flagged_by_champion = (f"({name} < {double(offsets.get(name))})" for name in (own, other))
-        both_vary = f"min({own}) < max({own}) AND min({other}) < max({other})"
-        correlation = f"try_divide(covar_pop({own}, {other}), sqrt(var_pop({own}) * var_pop({other})))"
-        return f"""struct(
-            {number}L AS candidate,
-            count(*) AS trips,
-            {double(offsets.get(own))} AS score_offset,
-            count_if({flagged}) AS anomalies,
-            count_if({flagged} AND {flagged_by_champion}) AS shared_anomalies,
-            count_if({flagged} <> {flagged_by_champion}) AS label_changes,
-            avg(abs({own} - {other})) AS mean_abs_difference,
-            if({both_vary}, {correlation}, NULL) AS score_correlation
-        )"""
-
-    rows = ", ".join(agreement(number, columns[forest], columns[champion]) for number, forest in candidates.items())
-    return project(aggregate(scored, candidates=f"array({rows})"), "inline(candidates)")
+    rows = (_agreement(number, column(forest), column(champion), offsets) for number, forest in candidates.items())
+    return project(aggregate(scored, candidates=f"array({', '.join(rows)})"), "inline(candidates)")
+
+
+def _agreement(candidate: int, own: str, other: str, offsets: Mapping[str, float]) -> str:
+    flagged, flagged_by_other = (f"({name} < {double(offsets.get(name))})" for name in (own, other))
+    both_vary = f"min({own}) < max({own}) AND min({other}) < max({other})"
+    correlation = f"try_divide(covar_pop({own}, {other}), sqrt(var_pop({own}) * var_pop({other})))"
+    return f"""struct(
+        {candidate}L AS candidate,
+        count(*) AS trips,
+        {double(offsets.get(own))} AS score_offset,
+        count_if({flagged}) AS anomalies,
+        count_if({flagged} AND {flagged_by_other}) AS shared_anomalies,
+        count_if({flagged} <> {flagged_by_other}) AS label_changes,
+        avg(abs({own} - {other})) AS mean_abs_difference,
+        if({both_vary}, {correlation}, NULL) AS score_correlation
+    )"""

@@ -7,9 +7,10 @@ path, and so pushes the trip towards being an anomaly.
 from pyspark.sql import DataFrame
 
 from farelens.forest.inputs import FEATURE_VALUES
-from farelens.forest.model import Forest
+from farelens.forest.model import Forest, with_model_column
 from farelens.frames import aggregate, over, project
 from farelens.functions.numeric import double, round_half_away
+from farelens.kernels import shapley
 from farelens.schema import FEATURES
 
 EXPLAINED_TRIPS = 10_000
@@ -67,4 +68,4 @@ def dependence(features: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _with_phi(features: DataFrame, forest: Forest) -> DataFrame:
-    return features.withColumn("phi", forest.shapley_values(features.sparkSession))
+    return with_model_column(features, "phi", "array<double>", shapley.shapley_values, forest.nodes)

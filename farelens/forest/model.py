@@ -5,13 +5,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.forest.inputs import FEATURE_VALUES
-from farelens.frames import aggregate, project
+from farelens.frames import project
 from farelens.kernels import evaluation
-from farelens.schema import FEATURES, NODE
+from farelens.schema import NODE
 
 # A forest's size depends on its settings, not on the data: the default one has at most 51,100 nodes.
 MAX_NODES = 500_000
@@ -25,18 +25,22 @@ class Forest:
 
     @classmethod
     def load(cls, nodes: DataFrame) -> "Forest":
-        """Fetch a node table, after checking that it can be broadcast."""
-        table = project(nodes, *NODE).limit(MAX_NODES + 1).toArrow()
-        if not 0 < table.num_rows <= MAX_NODES:
-            raise ValueError(f"A forest must have between 1 and {MAX_NODES} nodes.")
-        table = table.sort_by([("tree_id", "ascending"), ("node_id", "ascending")])
-        return cls({name: table[name].to_numpy() for name in NODE})
+        """Fetch a node table, unless it is too large to broadcast."""
+        return cls._checked(project(nodes, *NODE).limit(MAX_NODES + 1).toArrow())
 
     @classmethod
     def newest(cls, store: DataFrame) -> "Forest":
-        """The forest with the highest ``model_version`` in a table of several."""
-        highest = aggregate(store, highest="max(model_version)").scalar()
-        return cls.load(store.where(F.col("model_version") == highest))
+        """Fetch the forest with the highest ``model_version`` from a table of several."""
+        latest = store.orderBy(F.desc("model_version")).limit(MAX_NODES + 1).toArrow()
+        versions = latest["model_version"].to_numpy()
+        return cls._checked(latest.filter(versions == versions[:1]))
+
+    @classmethod
+    def _checked(cls, nodes: pa.Table) -> "Forest":
+        if not 0 < nodes.num_rows <= MAX_NODES:
+            raise ValueError(f"A forest must have between 1 and {MAX_NODES} nodes.")
+        nodes = nodes.sort_by([("tree_id", "ascending"), ("node_id", "ascending")])
+        return cls({name: nodes[name].to_numpy() for name in NODE})
 
     @property
     def trees(self) -> int:
@@ -55,24 +59,17 @@ class Forest:
         rows = self.nodes["n_rows"][leaves]
         return float(np.average(self.nodes["node_depth"][leaves] + evaluation.unbuilt_depth(rows), weights=rows))
 
-    def first_trees(self, count: int) -> "Forest":
-        """The smaller forest of the trees numbered below ``count``."""
-        kept = self.nodes["tree_id"] < count
+    def part(self, tree_ids: range) -> "Forest":
+        """The smaller forest of the given trees."""
+        kept = np.isin(self.nodes["tree_id"], tree_ids)
         return Forest({name: values[kept] for name, values in self.nodes.items()})
 
-    def path_length(self, spark: SparkSession) -> Column:
-        """A trip's mean path length over the trees."""
-        return self._column(spark, evaluation.path_lengths, "double")
-
-    def shapley_values(self, spark: SparkSession) -> Column:
-        """An array with each feature's contribution to a trip's mean path length."""
-        return self._column(spark, evaluation.shapley_values, "array<double>")
 
-    def _column(self, spark: SparkSession, kernel: Callable, kind: str) -> Column:
-        """Only the seven features cross into Python, and the rows stay where they are."""
-        nodes = spark.sparkContext.broadcast(dict(self.nodes))
+def with_model_column(features: DataFrame, name: str, kind: str, kernel: Callable, model: object) -> DataFrame:
+    """Add ``kernel(model, batches)`` as a column. Only the seven features cross into Python, and no row is shuffled."""
+    shared = features.sparkSession.sparkContext.broadcast(model)
 
-        def evaluate(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-            return kernel(nodes.value, len(FEATURES), batches)
+    def evaluate(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        return kernel(shared.value, batches)
 
-        return F.arrow_udf(evaluate, kind)(*map(F.expr, FEATURE_VALUES.values()))
+    return features.withColumn(name, F.arrow_udf(evaluate, kind)(*map(F.expr, FEATURE_VALUES.values())))

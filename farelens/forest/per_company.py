@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from farelens.forest.inputs import feature_matrix
-from farelens.forest.scoring import raw_score, with_labels
+from farelens.forest.scoring import path_length, raw_score, with_labels
 from farelens.forest.training import DEFAULTS, ForestSettings, fit_forest_per_group
 from farelens.frames import aggregate, project
 from farelens.kernels import evaluation
@@ -28,7 +28,7 @@ def label_per_company(features: DataFrame, settings: ForestSettings = DEFAULTS)
     with staged(_with_models(features, settings.sample_size)) as trips:
         drawn = with_draws(project(trips, "model", "model_trips", *FEATURES), settings.pool_size, settings.seed)
         nodes = fit_forest_per_group(drawn, ["model", "model_trips"], "model_trips", settings)
-        scored = materialize(_score_in_shards(trips, nodes))
+        scored = materialize(_score_in_shards(trips, nodes, settings.trees))
     offsets = percentiles(scored, "raw_score", [settings.contamination_pct], by=["model"])
     labelled = with_labels(attach_groups(scored, offsets, ["model"], weight="row_count"), "percentile")
     return project(labelled, *_SHOWN, "anomaly_score", "is_anomaly")
@@ -47,7 +47,7 @@ def _with_models(features: DataFrame, fewest_trips: int) -> DataFrame:
     return attach_groups(matrix, models, ["company"], weight="trips").drop("trips")
 
 
-def _score_in_shards(stored_trips: DataFrame, nodes: DataFrame) -> DataFrame:
+def _score_in_shards(stored_trips: DataFrame, nodes: DataFrame, trees: int) -> DataFrame:
     shards = f"ceil(model_trips / {TRIPS_PER_SHARD})"
     # A row's place in its file spreads even exact copies, and is the same when a lost task is run again.
     shard = f"pmod(xxhash64(_metadata.file_name, _metadata.row_index), {shards})"
@@ -59,10 +59,11 @@ def _score_in_shards(stored_trips: DataFrame, nodes: DataFrame) -> DataFrame:
     def score_shard(rows: pa.Table, node_table: pa.Table) -> pa.Table:
         forest = {name: node_table[name].to_numpy() for name in NODE}
         batches = (batch.columns for batch in rows.select(FEATURES).to_batches())
-        lengths = pa.chunked_array(evaluation.path_lengths(forest, len(FEATURES), batches), pa.float64())
-        relative = lengths.to_numpy() / evaluation.typical_length(forest)
-        return rows.select(kept).append_column("relative_length", pa.array(relative))
+        totals = pa.chunked_array(evaluation.total_lengths([forest], batches), pa.list_(pa.int64()))
+        typical = pa.repeat(evaluation.typical_length(forest), rows.num_rows)
+        return rows.select(kept).append_column("totals", totals).append_column("typical_length", typical)
 
-    layout = dict(project(trips, *kept).dtypes) | {"relative_length": "double"}
+    layout = dict(project(trips, *kept).dtypes) | {"totals": "array<bigint>", "typical_length": "double"}
     paired = trips.groupBy("model", "shard").cogroup(copies.groupBy("model", "shard"))
-    return project(paired.applyInArrow(score_shard, ddl(layout)), *kept, raw_score=raw_score("relative_length"))
+    score = raw_score(path_length("totals[0]", trees), "typical_length")
+    return project(paired.applyInArrow(score_shard, ddl(layout)), *kept, raw_score=score)

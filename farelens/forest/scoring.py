@@ -1,15 +1,17 @@
 """Scoring trips with a forest and flagging the lowest scores."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from farelens.forest.inputs import scorable
-from farelens.forest.model import Forest
+from farelens.forest.model import Forest, with_model_column
 from farelens.forest.training import DEFAULTS
 from farelens.frames import local_frame, project
 from farelens.functions import temporal
 from farelens.functions.numeric import double
+from farelens.kernels.evaluation import LENGTH_UNIT, total_lengths
 from farelens.operators.percentiles import percentiles
 from farelens.operators.zscores import Baselines, with_zscores
 from farelens.sources.scratch import materialize, staged
@@ -53,15 +55,27 @@ class Detector:
         return with_labels(with_scores(with_zscores(clean, self.baselines), self.forest), double(self.offset))
 
 
-def raw_score(relative_length: str) -> str:
-    """The score from -1 to 0 for a path length relative to the typical one. Lower is more anomalous."""
-    return f"-pow(2D, -({relative_length}))"
+def with_total_lengths(features: DataFrame, forests: Sequence[Forest]) -> DataFrame:
+    """Add the array ``total_lengths``: for each forest, the trip's path lengths added up as an exact integer."""
+    nodes = [forest.nodes for forest in forests]
+    return with_model_column(features, "total_lengths", "array<bigint>", total_lengths, nodes)
+
+
+def path_length(total_length: str, trees: int) -> str:
+    """The mean path length for a total over ``trees`` trees."""
+    return f"({total_length}) * {double(LENGTH_UNIT)} / {trees}"
+
+
+def raw_score(mean_length: str, typical_length: str) -> str:
+    """The score from -1 to 0 for a mean path length. Lower is more anomalous."""
+    return f"-pow(2D, -({mean_length}) / {typical_length})"
 
 
 def with_scores(features: DataFrame, forest: Forest) -> DataFrame:
     """Add ``path_length`` and ``raw_score``."""
-    walked = features.withColumn("path_length", forest.path_length(features.sparkSession))
-    return project(walked, "*", raw_score=raw_score(f"path_length / {double(forest.typical_length)}"))
+    length = path_length("total_lengths[0]", forest.trees)
+    score = raw_score(length, double(forest.typical_length))
+    return project(with_total_lengths(features, [forest]), "* EXCEPT (total_lengths)", path_length=length, raw_score=score)
 
 
 def with_labels(scored: DataFrame, offset: str) -> DataFrame:

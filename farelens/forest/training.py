@@ -1,7 +1,7 @@
 """Training isolation forests (Liu, Ting and Zhou, 2008).
 
-One pool of trips is sampled from the table, every tree samples its own rows from the pool, and tasks grow the trees
-in parallel. After the pool is drawn, the cost no longer depends on the size of the table.
+One pool of trips is sampled from the table. The trees are divided into groves, and each grove's task gets enough of the
+pool for its trees to sample from. After the pool is drawn, the cost no longer depends on the size of the table.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ from farelens.kernels.growth import grow_trees
 from farelens.operators.sampling import SEED, sample_exact, uniform, with_margin
 from farelens.schema import FEATURES, NODE, ddl
 
-TREES_PER_TASK = 25
+TREES_PER_GROVE = 25
 
 
 @dataclass(frozen=True)
@@ -70,17 +70,16 @@ def fit_forest_per_group(
 
 
 def _grow(pools: DataFrame, by: Sequence[str], pool_rows: str, settings: ForestSettings) -> DataFrame:
-    offers = project(pools, "*", tree_id=f"explode(sequence(0, {settings.trees - 1}))")
-    offers = project(offers, "*", tree_draw=uniform("xxhash64(ticket, tree_id)"), grove=f"tree_id DIV {TREES_PER_TASK}")
-    candidates = offers.where(f"tree_draw * {pool_rows} < {with_margin(settings.sample_size)}")
-    sample_size, seed = settings.sample_size, settings.seed
-
-    def grow_grove(rows: pa.Table) -> pa.Table:
-        nodes = grow_trees(rows, FEATURES, sample_size, seed)
+    trees, sample_size, seed = settings.trees, settings.sample_size, settings.seed
+    offered = project(pools, "*", first_tree=f"explode(sequence(0, {trees - 1}, {TREES_PER_GROVE}))")
+    taken = f"{uniform('xxhash64(ticket, first_tree)')} * {pool_rows} < {with_margin(TREES_PER_GROVE * sample_size)}"
+    groves = project(offered.where(taken), *by, "first_tree", "ticket", *FEATURES).groupBy(*by, "first_tree")
+
+    def grow_grove(pool: pa.Table) -> pa.Table:
+        first = pool["first_tree"][0].as_py()
+        nodes = grow_trees(pool, range(first, min(first + TREES_PER_GROVE, trees)), sample_size, seed)
         for name in by:
-            nodes = nodes.append_column(name, pa.repeat(rows[name][0], nodes.num_rows))
+            nodes = nodes.append_column(name, pa.repeat(pool[name][0], nodes.num_rows))
         return nodes
 
-    layout = NODE | {name: kind for name, kind in pools.dtypes if name in by}
-    groves = project(candidates, *by, "grove", "tree_id", "tree_draw", *FEATURES).groupBy(*by, "grove")
-    return groves.applyInArrow(grow_grove, ddl(layout))
+    return groves.applyInArrow(grow_grove, ddl(NODE | {name: kind for name, kind in pools.dtypes if name in by}))

@@ -22,6 +22,11 @@ def project(frame: DataFrame, /, *kept: str, **derived: str) -> DataFrame:
     return frame.selectExpr(*kept, *aliased(derived))
 
 
+def computed_once(frame: DataFrame, /, **costly: str) -> DataFrame:
+    """Add columns through a one-row generator, so that a later filter uses their values and not copies of the formulas."""
+    return project(frame, "*", f"inline_outer(array(struct({', '.join(aliased(costly))})))")
+
+
 def aggregate(frame: DataFrame, /, *keys: str, **measures: str) -> DataFrame:
     """One row of ``measures`` per combination of ``keys``; a single row without keys."""
     if not keys:

@@ -1,6 +1,6 @@
 """Evaluating a forest on Arrow batches.
 
-A leaf is treated as a box: one interval per feature. The thresholds cut each feature into bins, and a lookup table
+A leaf is treated as a box with one interval per feature. The thresholds cut each feature into bins, and a lookup table
 says which boxes a bin falls in, so a batch is evaluated with a few gathers instead of one walk per row and tree.
 """
 
@@ -10,19 +10,23 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from farelens.schema import FEATURES
+
 Nodes = Mapping[str, np.ndarray]
 Batches = Iterable[Sequence[pa.Array]]
-Evaluator = Callable[[np.ndarray], np.ndarray]
+Lookup = Callable[[np.ndarray], np.ndarray]
+
+# Path lengths are added as integers in this unit, so that trips which tie on paper also tie in the result.
+LENGTH_UNIT = 2.0**-44
 
 # Lookup tables grow with the square of the trees they cover, so each covers only this many.
-TREES_PER_LOOKUP = 25
-# Path lengths are added as integers in this unit: trips that tie on paper then tie in the result too.
-LENGTH_UNIT = 2.0**-46
-ROWS_PER_STEP = 1024
+_TREES_PER_LOOKUP = 25
+# Keeps the intermediate arrays in the processor's cache.
+_ROWS_PER_STEP = 2000
 
 
 class Boxes(NamedTuple):
-    """Leaves as boxes ``low < x <= high``; ``share`` is the fraction of training rows that each interval let through."""
+    """Leaves as boxes ``low < x <= high``. ``share`` is the fraction of training rows that an interval let through."""
 
     low: np.ndarray
     high: np.ndarray
@@ -31,7 +35,7 @@ class Boxes(NamedTuple):
 
 
 def unbuilt_depth(rows: np.ndarray | int) -> np.ndarray:
-    """Expected number of further splits needed to isolate one of ``rows`` rows (Liu, Ting and Zhou, 2008)."""
+    """The expected number of further splits that it would take to isolate one of ``rows`` rows."""
     rows = np.asarray(rows, dtype=float)
     estimate = 2 * (np.log(np.maximum(rows - 1, 1)) + np.euler_gamma) - 2 * (rows - 1) / rows
     return np.where(rows > 2, estimate, rows - 1)
@@ -42,25 +46,47 @@ def typical_length(nodes: Nodes) -> float:
     return float(unbuilt_depth(nodes["n_rows"].max())) or 1.0
 
 
-def path_lengths(nodes: Nodes, width: int, batches: Batches) -> Iterator[pa.Array]:
-    """For each batch of ``width`` feature columns, the rows' mean path lengths."""
-    lookups = [_length_lookup(boxes) for boxes in _leaf_boxes(nodes, width, padding=64)]
-    trees = np.count_nonzero(nodes["node_id"] == 1)
+def total_lengths(forests: Sequence[Nodes], batches: Batches) -> Iterator[pa.Array]:
+    """For each batch of feature columns, a list per row: its path lengths summed in each forest, in ``LENGTH_UNIT``."""
+    evaluators = [evaluator(nodes, _length_lookup, padding=64) for nodes in forests]
     for matrix in map(np.stack, batches):
-        yield pa.array(sum(lookup(matrix) for lookup in lookups) * LENGTH_UNIT / trees)
+        yield as_lists(np.column_stack([evaluate(matrix) for evaluate in evaluators]))
 
 
-def shapley_values(nodes: Nodes, width: int, batches: Batches) -> Iterator[pa.Array]:
-    """For each batch of ``width`` feature columns, a list per row with the Shapley values of its mean path length."""
-    lookups = [_shapley_lookup(boxes) for boxes in _leaf_boxes(nodes, width, padding=8)]
-    trees = np.count_nonzero(nodes["node_id"] == 1)
-    for matrix in map(np.stack, batches):
-        values = sum(lookup(matrix) for lookup in lookups) / trees
-        yield pa.ListArray.from_arrays(np.arange(0, values.size + 1, width), values.ravel())
+def as_lists(values: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow list array."""
+    return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1]), values.ravel())
+
+
+def evaluator(nodes: Nodes, tabulate: Callable[[Boxes, list[np.ndarray]], Lookup], padding: int) -> Lookup:
+    """A function from a ``(features, rows)`` matrix to the sum, over all trees, of whatever ``tabulate`` looks up.
+
+    ``tabulate`` gets the boxes of a few trees and, per feature, a row for each bin with one bit per box it falls in.
+    It returns a function of the rows' bin numbers.
+    """
+    inner = [nodes["threshold"][nodes["feature"] == feature] for feature in range(len(FEATURES))]
+    edges = [np.union1d(thresholds, [np.inf]) for thresholds in inner]
+    lookups = []
+    for boxes in _leaf_boxes(nodes, padding):
+        own_edges = [np.union1d(np.append(low, np.inf), high)[:, None] for low, high in zip(boxes.low.T, boxes.high.T)]
+        inside = ((low < edge) & (edge <= high) for edge, low, high in zip(own_edges, boxes.low.T.copy(), boxes.high.T.copy()))
+        lookup = tabulate(boxes, [np.packbits(bits, axis=1, bitorder="little") for bits in inside])
+        lookups.append((lookup, [np.searchsorted(own[:, 0], shared) for own, shared in zip(own_edges, edges)]))
 
+    def evaluate(matrix: np.ndarray) -> np.ndarray:
+        bins = [np.searchsorted(upper, values) for upper, values in zip(edges, matrix)]
+        steps = range(_ROWS_PER_STEP, matrix.shape[1], _ROWS_PER_STEP)
+        total = 0
+        for lookup, own_bins in lookups:
+            found = np.stack([own.take(shared) for own, shared in zip(own_bins, bins)])
+            total = total + np.concatenate([lookup(step) for step in np.split(found, steps, axis=1)])
+        return total
+
+    return evaluate
 
-def _leaf_boxes(nodes: Nodes, width: int, padding: int) -> Iterator[Boxes]:
-    """The leaves from left to right, a few trees at a time; empty boxes fill each tree to a multiple of ``padding``."""
+
+def _leaf_boxes(nodes: Nodes, padding: int) -> Iterator[Boxes]:
+    """The leaves from left to right, a few trees at a time. Empty boxes fill a tree to a multiple of ``padding``."""
     tree, node, depth, rows = (nodes[name].astype(np.int64) for name in ("tree_id", "node_id", "node_depth", "n_rows"))
     address = tree << 32 | node
     by_address = np.argsort(address)
@@ -70,7 +96,7 @@ def _leaf_boxes(nodes: Nodes, width: int, padding: int) -> Iterator[Boxes]:
     _, first, sizes = np.unique(tree[leaves], return_index=True, return_counts=True)
     starts = np.concatenate([[0], np.cumsum(-(-sizes // padding) * padding)])
     slots = np.arange(len(leaves)) + np.repeat(starts[:-1] - first, sizes)
-    shape = (starts[-1], width)
+    shape = (starts[-1], len(FEATURES))
     boxes = Boxes(np.full(shape, np.inf), np.full(shape, np.inf), np.ones(shape), np.zeros(starts[-1]))
     boxes.low[slots] = -np.inf
     boxes.length[slots] = depth[leaves] + unbuilt_depth(rows[leaves])
@@ -86,87 +112,22 @@ def _leaf_boxes(nodes: Nodes, width: int, padding: int) -> Iterator[Boxes]:
         boxes.share[side] *= rows[child] / rows[parent]
         child = parent
 
-    cuts = starts[TREES_PER_LOOKUP:-1:TREES_PER_LOOKUP]
+    cuts = starts[_TREES_PER_LOOKUP:-1:_TREES_PER_LOOKUP]
     return map(Boxes, *(np.split(field, cuts) for field in boxes))
 
 
-def _bins(boxes: Boxes) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Per feature, the upper edge of each bin, and a row per bin with one bit per box that it falls in."""
-    edges, members = [], []
-    for low, high in zip(boxes.low.T, boxes.high.T):
-        edges.append(np.union1d(np.append(low, np.inf), high))
-        upper = edges[-1][:, None]
-        members.append(np.packbits((low < upper) & (upper <= high), axis=1, bitorder="little"))
-    return edges, members
-
-
-def _length_lookup(boxes: Boxes) -> Evaluator:
-    """Total path length: once the features' bits are intersected, each tree has one bit left, the row's leaf."""
-    edges, members = _bins(boxes)
+def _length_lookup(boxes: Boxes, members: list[np.ndarray]) -> Lookup:
+    """Once the bits of a row's bins are intersected, each tree has one bit left: the leaf that the row ends in."""
     members = [bits.view("<u8") for bits in members]
     lengths = np.pad(np.rint(boxes.length / LENGTH_UNIT).astype(np.int64).reshape(-1, 64), ((0, 0), (0, 1)))
     word_starts = np.arange(len(lengths)) * 65
 
-    def evaluate(matrix: np.ndarray) -> np.ndarray:
-        bins = [np.searchsorted(upper, values) for upper, values in zip(edges, matrix)]
-        totals = np.empty(matrix.shape[1], np.int64)
-        for start in range(0, len(totals), ROWS_PER_STEP):
-            step = slice(start, start + ROWS_PER_STEP)
-            reached = members[0].take(bins[0][step], axis=0)
-            for bits, found in zip(members[1:], bins[1:]):
-                reached &= bits.take(found[step], axis=0)
-            # The ones below a word's only bit give its position. A word without a bit gives 64, where the length is 0.
-            totals[step] = lengths.take(np.bitwise_count(reached - 1) + word_starts).sum(axis=1)
-        return totals
-
-    return evaluate
+    def lookup(bins: np.ndarray) -> np.ndarray:
+        reached = members[0].take(bins[0], axis=0)
+        for bits, found in zip(members[1:], bins[1:]):
+            reached &= bits.take(found, axis=0)
+        # The ones below a word's only bit give its position. A word without a bit gives 64, where the length is 0.
+        reached -= 1
+        return lengths.take(np.bitwise_count(reached) + word_starts).sum(axis=1)
 
-
-def _shapley_lookup(boxes: Boxes) -> Evaluator:
-    """Total Shapley values, tabulated for every way a row can lie inside or outside a block of eight nearby leaves."""
-    edges, members = _bins(boxes)
-    blocks = np.arange(len(boxes.length) // 8)
-    strides = np.ones(len(blocks), np.int32)
-    offsets, patterns = [], []
-    for bits in members:
-        occurs = np.zeros((len(blocks), 256), bool)
-        occurs[blocks, bits] = True
-        offsets.append((np.cumsum(occurs, axis=1, dtype=np.int32)[blocks, bits] - 1) * strides)
-        strides = strides * occurs.sum(axis=1, dtype=np.int32)
-        patterns.append(occurs)
-
-    leaf_bits = np.arange(256)[:, None] >> np.arange(8) & 1
-    tables = []
-    for block in blocks:
-        inside = np.zeros((8, 1), np.intp)
-        for feature, occurs in enumerate(patterns):
-            inside = ((leaf_bits[occurs[block]].T << feature)[:, :, None] + inside[:, None, :]).reshape(8, -1)
-        leaves = slice(8 * block, 8 * block + 8)
-        per_leaf = _leaf_shapley(boxes.share[leaves], boxes.length[leaves])
-        tables.append(sum(values.take(subsets, axis=0) for values, subsets in zip(per_leaf, inside)))
-
-    def evaluate(matrix: np.ndarray) -> np.ndarray:
-        cells = sum(at.take(np.searchsorted(upper, values), axis=0) for at, upper, values in zip(offsets, edges, matrix))
-        totals = np.zeros(matrix.shape[::-1])
-        for table, cell in zip(tables, cells.T):
-            totals += table.take(cell, axis=0)
-        return totals
-
-    return evaluate
-
-
-def _leaf_shapley(share: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """Shapley values ``[leaf, subset, feature]``, where ``subset`` has a bit per interval that the row lies in.
-
-    A leaf is worth its length times one factor per feature: 0 or 1 where the feature is known, else its share. The
-    Shapley values of such a product are integrals of a polynomial (Owen, 1972), which Gauss quadrature gives exactly.
-    """
-    width = share.shape[1]
-    inside = np.arange(2**width)[:, None] >> np.arange(width) & 1
-    gain = inside - share[:, None, :]
-    points, weights = np.polynomial.legendre.leggauss((width + 1) // 2)
-    integral = 0
-    for point, weight in zip((points + 1) / 2, weights / 2):
-        factors = share[:, None, :] + point * gain
-        integral = integral + weight * factors.prod(axis=2, keepdims=True) / factors
-    return length[:, None, None] * gain * integral
+    return lookup

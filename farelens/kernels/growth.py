@@ -1,19 +1,21 @@
-"""Growing a few isolation trees, level by level, from the rows that Spark sampled for them."""
+"""Growing a few isolation trees, level by level, from the pool of rows that Spark sampled for them."""
 
 import numpy as np
 import pyarrow as pa
 
+from farelens.schema import FEATURES
 
-def grow_trees(candidates: pa.Table, features: tuple[str, ...], sample_size: int, seed: int) -> pa.Table:
-    """The node table of every ``tree_id`` among the candidates. A tree uses its rows with the lowest ``tree_draw``."""
-    candidates = candidates.sort_by([(name, "ascending") for name in ("tree_id", "tree_draw", *features)])
-    tree = candidates["tree_id"].to_numpy().astype(np.int64)
-    chosen = np.arange(len(tree)) - np.searchsorted(tree, tree) < sample_size
-    tree = tree[chosen]
-    matrix = np.column_stack([candidates[name].to_numpy()[chosen] for name in features])
+
+def grow_trees(pool: pa.Table, tree_ids: range, sample_size: int, seed: int) -> pa.Table:
+    """The node table of the given trees, each grown on its own sample of the pool. The pool's order does not matter."""
+    pool = pool.sort_by([(name, "ascending") for name in ("ticket", *FEATURES)])
+    sample_size = min(sample_size, pool.num_rows)
+    max_depth = (sample_size - 1).bit_length()
+    random = np.random.default_rng([seed, tree_ids.start])
+    samples = np.concatenate([random.choice(pool.num_rows, sample_size, replace=False) for _ in tree_ids])
+    matrix = np.column_stack([pool[name].to_numpy()[samples] for name in FEATURES])
+    tree = np.repeat(tree_ids, sample_size)
     node = np.ones_like(tree)
-    max_depth = int(np.count_nonzero(tree == tree[0]) - 1).bit_length()
-    random = np.random.default_rng([seed, tree[0]])
 
     levels = []
     while len(tree):

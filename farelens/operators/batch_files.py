@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from farelens.frames import aggregate, aliased, project
+from farelens.frames import aggregate, computed_once, project
 from farelens.functions import csv_fields
 from farelens.schema import BATCH_LINE, TRIP
 
@@ -17,7 +17,7 @@ def inspect_lines(lines: DataFrame) -> DataFrame:
     misfits = " ".join(
         f"WHEN {name} IS NOT NULL AND NOT {csv_fields.fits(name, kind)} THEN '{name}'" for name, kind in TRIP.items()
     )
-    checked = _computed_once(_field_texts(lines), bad_column=f"CASE {misfits} END")
+    checked = computed_once(_field_texts(lines), bad_column=f"CASE {misfits} END")
     status = """CASE
         WHEN line_no = 1 THEN 'header'
         WHEN NOT well_shaped THEN 'bad_shape'
@@ -82,11 +82,6 @@ def _kind_bit(text: str) -> str:
 
 
 def _field_texts(lines: DataFrame) -> DataFrame:
-    split = _computed_once(lines, fields=csv_fields.split_fields("line_text", len(TRIP)))
+    split = computed_once(lines, fields=csv_fields.split_fields("line_text", len(TRIP)))
     texts = {name: csv_fields.unquote(f"fields[{position}]") for position, name in enumerate(TRIP)}
     return project(split, *BATCH_LINE, well_shaped="fields IS NOT NULL", **texts)
-
-
-def _computed_once(rows: DataFrame, **costly: str) -> DataFrame:
-    """Add columns through a one-row generator, so that later filters use the value instead of a copy of its formula."""
-    return project(rows, "*", f"inline_outer(array(struct({', '.join(aliased(costly))})))")

@@ -13,6 +13,7 @@ from farelens.frames import aggregate, over, project, union_all
 from farelens.functions import temporal
 from farelens.functions.numeric import BINS_PER_MAGNITUDE, magnitude_bin
 from farelens.operators.joins import attach_groups, pin
+from farelens.operators.moments import long_form
 from farelens.schema import MEASURES
 
 # In decimals, so that a position that is a whole number is never missed by a rounding error.
@@ -30,7 +31,6 @@ def percentiles(
     and a group without values has no row. ``rows`` is read once per pass, so it should be cheap to read.
     """
     values = project(rows, *by, value=f"CAST({value} AS DOUBLE)", first_bin=magnitude_bin(value))
-    values = values.where("value IS NOT NULL AND NOT isnan(value)")
     each_pct = f"explode(array({', '.join(map(str, dict.fromkeys(pcts)))}))"
     settled = f"low = high OR size <= row_count * {rank_error}"
 
@@ -82,7 +82,7 @@ def _narrower_brackets(values: DataFrame, brackets: DataFrame, by: Sequence[str]
 
 
 def _histogram(values: DataFrame, *keys: str) -> DataFrame:
-    return aggregate(values, *keys, size="count(*)", low="min(value)", high="max(value)")
+    return aggregate(values, *keys, size="count(value)", low="min(value)", high="max(value)")
 
 
 def _holding_the_rank(bins: DataFrame) -> DataFrame:
@@ -90,12 +90,7 @@ def _holding_the_rank(bins: DataFrame) -> DataFrame:
 
 
 def monthly_quantiles(clean: DataFrame, pcts: Sequence[int], rank_error: float = 0.001) -> DataFrame:
-    """Estimated percentiles of each measure per month, from mergeable sketches built in a single scan."""
-    fractions = f"array({', '.join(f'{pct / 100}D' for pct in pcts)})"
-    # Half the allowed error leaves room for what merging the sketches adds.
-    sketches = {name: f"percentile_approx(CAST({name} AS DOUBLE), {fractions}, {int(2 / rank_error)})" for name in MEASURES}
-    dated = project(clean, *MEASURES, month_start=temporal.month_start("trip_date"))
-    months = aggregate(dated, "month_start", trips="count(*)", **sketches)
-    measures = months.unpivot(["month_start", "trips"], list(MEASURES), "measure", "estimates")
-    listed = ", ".join(f"{pct}L, trips, estimates[{position}]" for position, pct in enumerate(pcts))
-    return project(measures, "month_start", "measure", f"stack({len(pcts)}, {listed}) AS (pct, trips, estimate)")
+    """Percentiles of each measure per month to within ``rank_error``, usually from a single scan."""
+    values = long_form(project(clean, *MEASURES, month_start=temporal.month_start("trip_date")), MEASURES, "month_start")
+    found = percentiles(values, "value", pcts, ["month_start", "measure"], rank_error)
+    return project(found, "month_start", "measure", pct="CAST(pct AS BIGINT)", trips="row_count", estimate="percentile")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from farelens.frames import aggregate, project
+from farelens.frames import aggregate, computed_once, project
 from farelens.functions import temporal
 from farelens.functions.numeric import double, sample_deviation, zscore
 from farelens.operators.joins import attach_groups
@@ -85,7 +85,7 @@ def largest_zscore(columns: Sequence[str] = ZSCORES) -> str:
 
 def outliers(features: DataFrame, limit: float = OUTLIER_LIMIT) -> DataFrame:
     """The trips with any z-score beyond the limit, with the largest one and the name of its column."""
-    extreme = project(features, "*", max_abs_zscore=largest_zscore()).where(f"max_abs_zscore > {double(limit)}")
+    extreme = computed_once(features, max_abs_zscore=largest_zscore()).where(f"max_abs_zscore > {double(limit)}")
     worst = " ".join(f"WHEN abs({name}) THEN '{name}'" for name in ZSCORES)
     shown = (KEY, "trip_date", "company", *ZSCORES, "max_abs_zscore")
     return project(extreme, *shown, worst_feature=f"CASE max_abs_zscore {worst} END")
