@@ -22,7 +22,7 @@ def shapley_values(features: DataFrame, forest: Forest, *kept: str) -> DataFrame
     """The ``kept`` columns, ``base_value``, ``path_length``, and one ``phi_`` column per feature to bridge the two."""
     base_value = double(forest.base_value)
     return project(
-        _with_phi(features, forest),
+        _with_phi(_on_all_cores(features), forest),
         *kept,
         base_value=base_value,
         path_length=" + ".join([base_value, *_PHI.values()]),
@@ -61,11 +61,17 @@ def dependence(features: DataFrame, forest: Forest) -> DataFrame:
         f"struct('{name}' AS feature, floor({FEATURE_VALUES[name]}) AS value_bin, {phi} AS effect)"
         for name, phi in _PHI.items()
     )
-    effects = project(_with_phi(features, forest), f"inline(array({points}))")
+    effects = project(_with_phi(_on_all_cores(features), forest), f"inline(array({points}))")
     return aggregate(
         effects, "feature", "value_bin", trips="count(*)", mean_phi="avg(effect)", mean_abs_phi="avg(abs(effect))"
     )
 
 
+def _on_all_cores(features: DataFrame) -> DataFrame:
+    """Explaining a trip costs far more than shuffling it, so trips from only a few files are spread out first."""
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    return features.repartition(cores) if len(features.inputFiles()) < cores else features
+
+
 def _with_phi(features: DataFrame, forest: Forest) -> DataFrame:
     return with_model_column(features, "phi", "array<double>", shapley.shapley_values, forest.nodes)

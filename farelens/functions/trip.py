@@ -6,12 +6,12 @@ from farelens.schema import END, START
 
 
 def all_positive(*columns: str) -> str:
-    """True where every column is above 0. A null fails."""
-    return " AND ".join(f"{column} > 0" for column in columns)
+    """True where every column is above 0. Null fails, and so does NaN, which Spark ranks above every number."""
+    return " AND ".join(f"{column} > 0 AND NOT isnan({column})" for column in columns)
 
 
 def not_positive(column: str) -> str:
-    """True for null, zero and negative values, and for NaN, which Spark would otherwise rank above every number."""
+    """True for null, NaN, zero and negative values."""
     return f"({column} IS NULL OR isnan({column}) OR {column} <= 0)"
 
 

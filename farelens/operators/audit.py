@@ -7,13 +7,21 @@ from pyspark.sql import DataFrame
 from farelens.frames import aggregate, project, union_all
 from farelens.functions import temporal
 from farelens.functions.trip import LOADABLE
+from farelens.operators.joins import attach_groups
+from farelens.operators.quality import unique_violations
 from farelens.operators.windows import LoadWindow, starts_in
 from farelens.schema import FEED, KEY, START, TRIP
+from farelens.sources.scratch import materialize
 
 
 def conflicting_duplicates(trips: DataFrame) -> DataFrame:
-    """The keys whose rows are not all equal, with the columns in which they disagree. Null differs from any value."""
-    versions = aggregate(trips.where(f"{KEY} IS NOT NULL"), *TRIP, copies="count(*)")
+    """The keys whose rows are not all equal, with the columns in which they disagree. Null differs from any value.
+
+    Most keys occur once. They are ruled out by counting the key column alone, before whole rows are compared.
+    """
+    repeated = materialize(unique_violations(trips, KEY))
+    suspects = attach_groups(trips.where(f"{KEY} IS NOT NULL"), repeated, [KEY], weight="n_records")
+    versions = aggregate(suspects, *TRIP, copies="count(*)")
     differing = ", ".join(
         f"if(min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)"
         for name in TRIP

@@ -30,7 +30,8 @@ def percentiles(
     ``rank_error`` the search stops once it is within that share of the rows, usually after one pass. Nulls are ignored,
     and a group without values has no row. ``rows`` is read once per pass, so it should be cheap to read.
     """
-    values = project(rows, *by, value=f"CAST({value} AS DOUBLE)", first_bin=magnitude_bin(value))
+    values = project(rows, *by, value=f"nanvl(CAST({value} AS DOUBLE), NULL)")
+    values = project(values, "*", first_bin=magnitude_bin("value"))
     each_pct = f"explode(array({', '.join(map(str, dict.fromkeys(pcts)))}))"
     settled = f"low = high OR size <= row_count * {rank_error}"
 

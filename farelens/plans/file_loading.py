@@ -12,7 +12,7 @@ from farelens.sources.warehouse import Table
 
 log = logging.getLogger(__name__)
 
-_FAULT_COUNTS = ("malformed_lines", *quality.GATE_FAULTS)
+MOST_FILES_LOGGED = 100
 
 
 def load_files(lines: DataFrame, target: Table) -> DataFrame:
@@ -21,23 +21,27 @@ def load_files(lines: DataFrame, target: Table) -> DataFrame:
     Returns each file's grade, with the ``reason`` why it failed. Loading the same files again inserts nothing.
     """
     with staged(batch_files.inspect_lines(lines).drop("line_text")) as inspected:
-        faults = ", ".join(f"if({fault} > 0, '{fault}', NULL)" for fault in _FAULT_COUNTS)
-        reason = f"nullif(concat_ws(',', if(data_lines = 0, 'empty', NULL), {faults}), '')"
-        grades = pin(project(quality.grade_files(inspected), "*", reason=reason))
-        if passing_lines := _report(grades):
-            passed = project(grades.where("verdict <> 'fail'"), "batch_id", "data_lines")
+        grades = pin(_with_reasons(quality.grade_files(inspected)))
+        _log_findings(grades)
+        passed = project(grades.where("verdict <> 'fail'"), "batch_id", "data_lines")
+        if batch_rows := aggregate(passed, lines="sum(data_lines)").first().lines:
             trips = attach_groups(batch_files.sound_trips(inspected), passed, ["batch_id"], weight="data_lines")
-            new = merge.new_trips(trips.drop("data_lines"), target.read(), merge.BATCH_FILES, passing_lines, exactly_once=True)
-            target.append(new)
+            batch = trips.drop("data_lines")
+            target.append(merge.new_trips(batch, target.read(), merge.BATCH_FILES, batch_rows, exactly_once=True))
     return grades
 
 
-def _report(grades: DataFrame) -> int:
-    """Log the files per reason for failing, and return the number of lines in those that pass."""
-    totals = aggregate(grades, "reason", files="count(*)", lines="sum(data_lines)", repeats="sum(duplicate_rows)").collect()
-    for total in totals:
-        if total.reason:
-            log.error("%d files are not loaded: %s", total.files, total.reason)
-        elif total.repeats:
-            log.warning("%d lines repeat a key within their file", total.repeats)
-    return sum(total.lines for total in totals if not total.reason)
+def _with_reasons(grades: DataFrame) -> DataFrame:
+    faults = ", ".join(f"if({fault} > 0, '{fault}', NULL)" for fault in ("malformed_lines", *quality.GATE_FAULTS))
+    return project(grades, "*", reason=f"nullif(concat_ws(',', if(data_lines = 0, 'empty', NULL), {faults}), '')")
+
+
+def _log_findings(grades: DataFrame) -> None:
+    findings = grades.where("verdict <> 'pass'").take(MOST_FILES_LOGGED + 1)
+    for file in findings[:MOST_FILES_LOGGED]:
+        if file.reason:
+            log.error("File %d is not loaded: %s", file.batch_id, file.reason)
+        else:
+            log.warning("File %d: %d lines repeat a key", file.batch_id, file.duplicate_rows)
+    if len(findings) > MOST_FILES_LOGGED:
+        log.warning("Further files have findings; the returned grades list them all")

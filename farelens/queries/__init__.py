@@ -3,3 +3,24 @@
 The folder is only read. Whatever a run writes goes to a temporary warehouse in scratch storage. Beside each module
 is one ending in ``_sql`` that states the same results independently in DuckDB SQL, which the tests compare with.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_TOPICS = ("loading", "quality", "marts", "statistics", "scoring", "anomaly_reports", "training", "streams")
+
+
+def all_queries() -> dict[str, Query]:
+    """Every ready-made query by its name."""
+    modules = (import_module(f"{__name__}.{topic}") for topic in _TOPICS)
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -10,13 +10,12 @@ _LINUX_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Djdk.lang
 
 def build_session(local_cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session on ``local_cores`` of this machine, or, without them, on whatever ``spark-submit`` chose."""
-    options = {"spark.app.name": "farelens"}
+    options = {"spark.app.name": "farelens", "spark.ui.enabled": "false"}
     if local_cores is not None:
         options |= {
             "spark.master": f"local[{local_cores}]",
             "spark.driver.memory": "8g",
             "spark.driver.extraJavaOptions": _LINUX_JVM_OPTIONS if sys.platform == "linux" else "",
-            "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": str(local_cores),
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(local_cores),

@@ -13,6 +13,8 @@ from uuid import uuid4
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from farelens.sources.paths import resolve
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,7 +42,7 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, path = _resolve(spark.sparkContext, folder)
+        file_system, path = resolve(spark.sparkContext, folder)
         file_system.delete(path, True)
 
 
@@ -63,18 +65,7 @@ def _through(frame: DataFrame, folder: str) -> DataFrame:
 
 @cache
 def _application_folder(context: SparkContext, root: str) -> str:
-    file_system, path = _resolve(context, f"{root.rstrip('/')}/farelens-{uuid4().hex}")
+    file_system, path = resolve(context, f"{root.rstrip('/')}/farelens-{uuid4().hex}")
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return file_system.makeQualified(path).toString()
-
-
-def _resolve(context: SparkContext, location: str):
-    path = context._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
-
-
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether there is a file or folder at the location, on any file system that Spark can reach."""
-    file_system, path = _resolve(spark.sparkContext, location)
-    return file_system.exists(path)

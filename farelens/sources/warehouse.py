@@ -3,6 +3,7 @@
 Parquet has no transactions, so a table must have one writer at a time.
 """
 
+import atexit
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -11,7 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from farelens.schema import RAW, Layout, ddl
-from farelens.sources import scratch
+from farelens.sources import paths, scratch
 
 
 @dataclass(frozen=True)
@@ -25,21 +26,24 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, namespace: str, location: str) -> "Warehouse":
         """The warehouse at ``location``; its namespace is created if missing."""
+        location = paths.qualified(spark.sparkContext, location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_quoted(location)}")
         return cls(spark, namespace, location)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in scratch storage, for running jobs without touching their inputs."""
-        return cls.open(spark, f"farelens_{uuid4().hex}", scratch.new_folder(spark))
+        """An empty warehouse in scratch storage that lasts until the application ends."""
+        warehouse = cls.open(spark, f"farelens_{uuid4().hex}", scratch.new_folder(spark))
+        atexit.register(_drop_namespace, spark, warehouse.namespace)
+        return warehouse
 
     def table(self, name: str, partition_by: str | None = None) -> "Table":
         """A handle on a table. The first write creates it."""
         return Table(self.spark, f"{self.namespace}.{name}", f"{self.location}/{name}", partition_by)
 
-    def raw_trips(self) -> "Table":
+    def raw_trips(self, name: str = "raw_taxi_trips") -> "Table":
         """The day-partitioned table that all loads insert into, created if missing."""
-        return self.table("raw_taxi_trips", partition_by="trip_date").create(RAW)
+        return self.table(name, partition_by="trip_date").create(RAW)
 
     def publish_view(self, name: str, query: str) -> DataFrame:
         """Store a query under a name. Its tables are resolved anew at each read."""
@@ -83,7 +87,9 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole contents, and return them as read back."""
+        """Replace the whole table, columns included, and return it as read back."""
+        if self.spark.catalog.tableExists(self.name) and dict(self.read().dtypes) != dict(rows.dtypes):
+            self.drop()
         writer = self._arranged(rows).write.option("partitionOverwriteMode", "static")
         writer.parquet(self.location, mode="overwrite", partitionBy=self.partition_by)
         self._sync_partitions()
@@ -117,9 +123,15 @@ class Table:
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
     def _sync_partitions(self) -> None:
-        if self.partition_by and scratch.exists(self.spark, self.location):
+        if self.partition_by and paths.exists(self.spark.sparkContext, self.location):
             self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
 
 
+def _drop_namespace(spark: SparkSession, namespace: str) -> None:
+    active = SparkSession.getActiveSession()
+    if active and active.sparkContext is spark.sparkContext:
+        spark.sql(f"DROP DATABASE IF EXISTS {namespace} CASCADE")
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

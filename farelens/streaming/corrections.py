@@ -1,27 +1,23 @@
 """Keeping a trip table current: the latest message of each trip key replaces whatever is stored under that key.
 
-Parquet cannot change rows in place, so the affected days are rewritten. Replacing several partitions is not atomic;
-their new contents are therefore saved first, and an interrupted rewrite is finished from that copy.
+Parquet cannot change rows in place, so the days that hold an affected key, before or after, are rewritten.
 """
 
-from dataclasses import dataclass
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from farelens.frames import aggregate, local_frame, project, union_all
+from farelens.frames import aggregate, project, union_all
 from farelens.functions.temporal import among_days
 from farelens.functions.trip import LOADABLE
 from farelens.operators.dedup import first_per_key
 from farelens.operators.joins import narrow_to_keys, without_keys
 from farelens.operators.merge import with_trip_date
-from farelens.schema import KEY, RAW
+from farelens.schema import KEY
+from farelens.sources.rewrite import DayRewrite
 from farelens.sources.scratch import staged
 from farelens.sources.warehouse import Table
 
 _VERSION = "struct(publish_time, message_id)"
-_PENDING_DAY = {"trip_date": "date"}
 
 
 def upsert_feed(feed: DataFrame, target: Table) -> DataStreamWriter:
@@ -52,33 +48,3 @@ def _winners(messages: DataFrame, stored: DataFrame) -> DataFrame:
     )
     latest = with_trip_date(first_per_key(messages, [KEY], ["publish_time DESC", "message_id DESC"]))
     return latest.join(held, KEY, "left").where(f"stored_version IS NULL OR stored_version < {_VERSION}").drop("stored_version")
-
-
-@dataclass(frozen=True)
-class DayRewrite:
-    """A replacement of whole days of ``target`` that survives a crash: it is binding once its days are listed."""
-
-    target: Table
-    rows: Table
-    days: Table
-
-    @classmethod
-    def of(cls, target: Table) -> "DayRewrite":
-        """The rewrite of a table, kept in two tables beside it."""
-        return cls(target, target.beside("pending_rows").create(RAW), target.beside("pending_days").create(_PENDING_DAY))
-
-    def prepare(self, days: list[date | None], rows: DataFrame) -> None:
-        """Save all the rows that the given days are to hold."""
-        self.rows.replace(rows)
-        self._list_days(days)
-
-    def finish(self) -> None:
-        """Carry out the prepared rewrite, if there is one. Doing so twice has the same effect as once."""
-        if days := {row.trip_date for row in self.days.read().collect()}:
-            rows = self.rows.read()
-            self.target.replace_partitions(rows)
-            self.target.clear_days(days - {row.trip_date for row in rows.select("trip_date").distinct().collect()})
-            self._list_days([])
-
-    def _list_days(self, days: list[date | None]) -> None:
-        self.days.replace(local_frame(self.days.spark, [[day] for day in days], _PENDING_DAY).coalesce(1))
