@@ -81,7 +81,7 @@ def retrain(warehouse: Warehouse, version: int) -> None:
 
 
 def stream(warehouse: Warehouse, job: str, landing: str) -> None:
-    """Run a job on the Parquet files that are new in a folder: load, upsert, files, summary, score, quality, alerts or gaps."""
+    """Run a streaming job on a folder's new files: load, upsert, files, summary, score, quality, alerts or gaps."""
     arrivals = warehouse.spark.readStream.schema(ddl(BATCH_LINE if job == "files" else FEED)).parquet(landing)
     match job:
         case "load":
@@ -162,7 +162,8 @@ def _describe(command: Callable, parser: argparse.ArgumentParser) -> None:
     """Every parameter after the warehouse becomes a required option."""
     parser.set_defaults(command=command)
     for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-        parse, shown = (date.fromisoformat, "YYYY-MM-DD") if parameter.annotation is date else (parameter.annotation, None)
+        is_date = parameter.annotation is date
+        parse, shown = (date.fromisoformat, "YYYY-MM-DD") if is_date else (parameter.annotation, None)
         parser.add_argument(f"--{name.replace('_', '-')}", required=True, type=parse, metavar=shown)
 
 

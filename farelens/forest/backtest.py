@@ -41,7 +41,7 @@ class _Fold(NamedTuple):
 
 
 def backtest_monthly(clean: DataFrame, settings: ForestSettings = DEFAULTS) -> DataFrame:
-    """One row per month with at least two earlier trips: the cut-off learnt from those, and the flags on either side."""
+    """Per month with at least two earlier trips: the cut-off learnt from those, and the flags on either side."""
     jobs = batched(_folds(clean), MONTHS_PER_JOB)
     return local_frame(clean.sparkSession, [row for folds in jobs for row in _test(clean, folds, settings)], _REPORT)
 

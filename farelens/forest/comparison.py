@@ -51,7 +51,10 @@ def size_sweep(
 
 
 def compare_forests(
-    features: DataFrame, champion: Sequence[Forest], candidates: Mapping[int, Sequence[Forest]], contamination_pct: float
+    features: DataFrame,
+    champion: Sequence[Forest],
+    candidates: Mapping[int, Sequence[Forest]],
+    contamination_pct: float = DEFAULTS.contamination_pct,
 ) -> DataFrame:
     """Per numbered ``candidate``, its own cut-off and flags, and how its scores and flags agree with the champion's.
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from farelens.frames import project
-from farelens.schema import FEATURES
+from farelens.functions.trip import DATE_PARTS
+from farelens.schema import FEATURES, KEY, ROUTE, ZSCORES
 
 # A missing z-score counts as an average value. The hour and weekday are not scaled.
 FEATURE_VALUES = {name: f"coalesce(CAST({name} AS DOUBLE), 0D)" for name in FEATURES}
@@ -14,6 +15,12 @@ def scorable(features: DataFrame) -> DataFrame:
     return features.where("fare_zscore IS NOT NULL AND speed_zscore IS NOT NULL")
 
 
+def model_input(features: DataFrame) -> DataFrame:
+    """What an anomaly run reads of the feature mart: the scorable trips, without the taxi and the tip amount."""
+    trip = (KEY, *DATE_PARTS, "fare", "trip_miles", "trip_seconds", "tip_percentage", "avg_speed_mph", "fare_per_mile")
+    return project(scorable(features), *trip, *ZSCORES, "payment_type", "company", *ROUTE)
+
+
 def feature_matrix(features: DataFrame, *kept: str) -> DataFrame:
     """The ``kept`` columns and the seven features as doubles without nulls."""
     return project(features, *kept, **FEATURE_VALUES)

@@ -1,4 +1,4 @@
-"""One forest per company, so that each fleet is judged against its own habits.
+"""One forest per company, so that each fleet is measured against its own habits.
 
 The number of forests grows with the data, so they stay in a table and meet their trips in a shuffle. A company's trips
 are cut into shards of bounded size, and each shard gets a copy of the company's forest.

@@ -48,7 +48,8 @@ class Detector:
     ) -> "Detector":
         """Take the baselines and the cut-off from cleaned historical trips."""
         baselines = Baselines.of(history)
-        return cls(forest, baselines, find_offset(scorable(with_zscores(history, baselines)), forest, contamination_pct))
+        offset = find_offset(scorable(with_zscores(history, baselines)), forest, contamination_pct)
+        return cls(forest, baselines, offset)
 
     def label(self, clean: DataFrame) -> DataFrame:
         """Add scores and labels to cleaned trips, row by row."""
@@ -75,7 +76,8 @@ def with_scores(features: DataFrame, forest: Forest) -> DataFrame:
     """Add ``path_length`` and ``raw_score``."""
     length = path_length("total_lengths[0]", forest.trees)
     score = raw_score(length, double(forest.typical_length))
-    return project(with_total_lengths(features, [forest]), "* EXCEPT (total_lengths)", path_length=length, raw_score=score)
+    walked = with_total_lengths(features, [forest])
+    return project(walked, "* EXCEPT (total_lengths)", path_length=length, raw_score=score)
 
 
 def with_labels(scored: DataFrame, offset: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Shorthands for building DataFrames from named SQL expressions."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 import pyarrow as pa
@@ -23,7 +24,7 @@ def project(frame: DataFrame, /, *kept: str, **derived: str) -> DataFrame:
 
 
 def computed_once(frame: DataFrame, /, **costly: str) -> DataFrame:
-    """Add columns through a one-row generator, so that a later filter uses their values and not copies of the formulas."""
+    """Add columns through a one-row generator, so that a later filter uses their values, not copies of the formulas."""
     return project(frame, "*", f"inline_outer(array(struct({', '.join(aliased(costly))})))")
 
 
@@ -45,6 +46,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def distinct_days(frame: DataFrame, day: str = "trip_date") -> set[date | None]:
+    """The values of a date expression. However many rows there are, the calendar bounds what is fetched."""
+    return {row.day for row in project(frame, day=day).distinct().collect()}
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], layout: Layout) -> DataFrame:
     """A few rows of parameters or bookkeeping. Sent as Arrow, they have a known size and need no Python worker."""
     schema = StructType.fromDDL(ddl(layout))

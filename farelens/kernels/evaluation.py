@@ -58,7 +58,7 @@ def as_lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1]), values.ravel())
 
 
-def evaluator(nodes: Nodes, tabulate: Callable[[Boxes, list[np.ndarray]], Lookup], padding: int) -> Lookup:
+def evaluator(nodes: Nodes, tabulate: Callable[[Boxes, Sequence[np.ndarray]], Lookup], padding: int) -> Lookup:
     """A function from a ``(features, rows)`` matrix to the sum, over all trees, of whatever ``tabulate`` looks up.
 
     ``tabulate`` gets the boxes of a few trees and, per feature, a row for each bin with one bit per box it falls in.
@@ -68,10 +68,9 @@ def evaluator(nodes: Nodes, tabulate: Callable[[Boxes, list[np.ndarray]], Lookup
     edges = [np.union1d(thresholds, [np.inf]) for thresholds in inner]
     lookups = []
     for boxes in _leaf_boxes(nodes, padding):
-        own_edges = [np.union1d(np.append(low, np.inf), high)[:, None] for low, high in zip(boxes.low.T, boxes.high.T)]
-        inside = ((low < edge) & (edge <= high) for edge, low, high in zip(own_edges, boxes.low.T.copy(), boxes.high.T.copy()))
-        lookup = tabulate(boxes, [np.packbits(bits, axis=1, bitorder="little") for bits in inside])
-        lookups.append((lookup, [np.searchsorted(own[:, 0], shared) for own, shared in zip(own_edges, edges)]))
+        own_edges, members = zip(*map(_bins, boxes.low.T.copy(), boxes.high.T.copy()))
+        own_bins = [np.searchsorted(own, shared) for own, shared in zip(own_edges, edges)]
+        lookups.append((tabulate(boxes, members), own_bins))
 
     def evaluate(matrix: np.ndarray) -> np.ndarray:
         bins = [np.searchsorted(upper, values) for upper, values in zip(edges, matrix)]
@@ -116,7 +115,13 @@ def _leaf_boxes(nodes: Nodes, padding: int) -> Iterator[Boxes]:
     return map(Boxes, *(np.split(field, cuts) for field in boxes))
 
 
-def _length_lookup(boxes: Boxes, members: list[np.ndarray]) -> Lookup:
+def _bins(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The upper edges of the bins that the intervals cut, and for each bin one bit per interval that holds it."""
+    edges = np.union1d(np.append(low, np.inf), high)
+    return edges, np.packbits((low < edges[:, None]) & (edges[:, None] <= high), axis=1, bitorder="little")
+
+
+def _length_lookup(boxes: Boxes, members: Sequence[np.ndarray]) -> Lookup:
     """Once the bits of a row's bins are intersected, each tree has one bit left: the leaf that the row ends in."""
     members = [bits.view("<u8") for bits in members]
     lengths = np.pad(np.rint(boxes.length / LENGTH_UNIT).astype(np.int64).reshape(-1, 64), ((0, 0), (0, 1)))

@@ -4,7 +4,7 @@ What a leaf contributes depends on a row only through which of the leaf's interv
 leaves share most of their intervals, so the few hundred cases of such a block are tabulated once and then looked up.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ def shapley_values(nodes: Nodes, batches: Batches) -> Iterator[pa.Array]:
         yield as_lists(evaluate(matrix) / trees)
 
 
-def _shapley_lookup(boxes: Boxes, members: list[np.ndarray]) -> Lookup:
+def _shapley_lookup(boxes: Boxes, members: Sequence[np.ndarray]) -> Lookup:
     """A block's case is a mixed-radix number with a digit per feature: which of its membership bytes the row has."""
     blocks = np.arange(len(boxes.length) // 8)
     strides = np.ones(len(blocks), np.int32)

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They write no table, only scratch data where they need several passes."""
+"""Transformations from DataFrames to DataFrames. They write no tables, only scratch data between passes."""

@@ -35,7 +35,8 @@ def top_anomaly_companies(labelled: DataFrame, count: int = TOP_COMPANIES) -> Da
 
 def score_histogram(labelled: DataFrame, width: float = 0.01) -> DataFrame:
     """Trips per bin of the anomaly score. A bin includes its lower edge, so the negative bins hold the anomalies."""
-    bins = aggregate(project(labelled, score_bin=f"floor(anomaly_score / {double(width)})"), "score_bin", trips="count(*)")
+    binned = project(labelled, score_bin=f"floor(anomaly_score / {double(width)})")
+    bins = aggregate(binned, "score_bin", trips="count(*)")
     return project(bins, "score_bin", f"score_bin * {double(width)} AS bin_start", "trips")
 
 
@@ -47,12 +48,13 @@ def anomalies_by_weekday_hour(labelled: DataFrame) -> DataFrame:
 
 
 def anomaly_profile(labelled: DataFrame) -> DataFrame:
-    """Mean, extremes and exact median of fare, distance, speed and fare per mile, for anomalous and for normal trips."""
+    """Mean, extremes and exact median of fare, distance, speed and fare per mile, for anomalous and normal trips."""
     group = ["is_anomaly", "measure"]
     values = long_form(labelled, PROFILED_MEASURES, "is_anomaly")
     stats = aggregate(values, *group, mean_value="avg(value)", min_value="min(value)", max_value="max(value)")
     described = stats.join(F.broadcast(percentiles(values, "value", [50], group)), group)
-    return project(described, *group, "row_count AS trips", "mean_value", "min_value", "percentile AS median_value", "max_value")
+    named = described.withColumnsRenamed({"row_count": "trips", "percentile": "median_value"})
+    return project(named, *group, "trips", "mean_value", "min_value", "median_value", "max_value")
 
 
 def zscore_agreement(labelled: DataFrame, limit: float = OUTLIER_LIMIT) -> DataFrame:

@@ -69,5 +69,6 @@ def reconcile(source: DataFrame, stored: DataFrame, period: LoadWindow) -> DataF
 
 def gather_records(tables: Mapping[str, DataFrame], column: str, value: object) -> DataFrame:
     """Every row of the named tables in which ``column`` equals ``value``, unmerged, with its table in ``origin``."""
-    found = union_all(project(rows.where(rows[column] == value), "*", origin=f"'{name}'") for name, rows in tables.items())
+    matching = {name: rows.where(rows[column] == value) for name, rows in tables.items()}
+    found = union_all(project(rows, "*", origin=f"'{name}'") for name, rows in matching.items())
     return project(found, "origin", *(name for name in FEED if name in found.columns))

@@ -1,4 +1,4 @@
-"""Typing the lines of CSV batch files. Every line is judged on its own, so a file of any size is split over tasks."""
+"""Typing the lines of CSV batch files. Every line is checked on its own, so a file of any size is split over tasks."""
 
 from pyspark.sql import DataFrame
 
@@ -40,7 +40,7 @@ def malformed_lines(inspected: DataFrame) -> DataFrame:
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
-    """Per file and column, the narrowest type that all filled fields fit, and whether it differs from the declared one."""
+    """Per file and column, the narrowest type that all filled fields fit, and whether that is not the declared one."""
     texts = _field_texts(lines.where("line_no <> 1")).where("well_shaped")
     per_file = aggregate(
         texts,

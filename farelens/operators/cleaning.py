@@ -12,7 +12,8 @@ _CLEAN_COLUMNS = [*TRIP, *aliased(DATE_PARTS | RATIOS)]
 def conform(trips: DataFrame) -> DataFrame:
     """The trip columns in their declared order and types, with NaN as null. Text is parsed, timestamps included."""
     casts = {name: f"CAST({name} AS {kind})" for name, kind in TRIP.items()}
-    return project(trips, **{name: f"nanvl({cast}, NULL)" if TRIP[name] == "double" else cast for name, cast in casts.items()})
+    without_nan = {name: f"nanvl({casts[name]}, NULL)" for name, kind in TRIP.items() if kind == "double"}
+    return project(trips, **casts | without_nan)
 
 
 def clean_trips(trips: DataFrame, *carried: str) -> DataFrame:

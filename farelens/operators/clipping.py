@@ -51,7 +51,8 @@ def _scan(clean: DataFrame, remaining: dict[str, str], limit: float) -> DataFram
 def _survives(outcome: Row, limit: float) -> str:
     """The values kept so far always form one interval, so its ends stand in for all earlier cuts."""
     distance = zscore(outcome.measure, double(outcome.mean), double(outcome.deviation))
-    return f"{outcome.measure} BETWEEN {double(outcome.low)} AND {double(outcome.high)} AND abs({distance}) <= {double(limit)}"
+    kept_so_far = f"{outcome.measure} BETWEEN {double(outcome.low)} AND {double(outcome.high)}"
+    return f"{kept_so_far} AND abs({distance}) <= {double(limit)}"
 
 
 def _report(measure: str, scans: list[Row]) -> tuple:

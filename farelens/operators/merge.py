@@ -39,16 +39,17 @@ def new_trips(
     row from that delivery yet, which makes repeating a delivery harmless. ``batch_rows`` is an upper bound on the
     batch's size, and decides whether the stored keys can be narrowed down before they are shuffled.
     """
-    identity = f"coalesce(concat('key ', {KEY}), concat('keyless in ', {channel.delivery}))"
+    by_key = f"concat({KEY}, '#')"
+    identity = f"coalesce({by_key}, concat({channel.delivery}, ' without a key'))"
     batch = project(batch, "*", identity=identity)
-    known = project(stored, identity=identity if exactly_once else f"concat('key ', {KEY})")
+    known = project(stored, identity=identity if exactly_once else by_key)
     known = narrow_to_keys(known.where("identity IS NOT NULL"), batch, "identity", batch_rows).distinct()
     firsts = first_per_key(batch, ["identity"], channel.order)
     return with_trip_date(firsts.join(known, "identity", "left_anti").drop("identity"))
 
 
 def forecast_load(source: DataFrame, stored: DataFrame, windows: Sequence[LoadWindow]) -> DataFrame:
-    """Per window, the rows that loading in date order would extract, stage, find present and insert. Reads keys only."""
+    """Per window, the rows that loading in date order would extract, stage, find present and insert."""
     staged = aggregate(extract_windows(source, windows), KEY, "window_start", copies="count(*)")
     present = stored.where(f"{KEY} IS NOT NULL").select(KEY).distinct()
     # A stored key has no window and so sorts before every window that stages it.

@@ -16,7 +16,7 @@ def long_form(rows: DataFrame, measures: Sequence[str], *kept: str) -> DataFrame
 
 
 def moments(value: str, window: str = "") -> dict[str, str]:
-    """The ``MOMENTS`` of a group or, given a window clause, a window. ``squares`` sums squared distances from the mean."""
+    """The ``MOMENTS`` of a group or of a window. ``squares`` is the sum of squared distances from the mean."""
     return {
         "size": f"count({value}) {window}",
         "mean": f"avg({value}) {window}",

@@ -92,6 +92,6 @@ def _holding_the_rank(bins: DataFrame) -> DataFrame:
 
 def monthly_quantiles(clean: DataFrame, pcts: Sequence[int], rank_error: float = 0.001) -> DataFrame:
     """Percentiles of each measure per month to within ``rank_error``, usually from a single scan."""
-    values = long_form(project(clean, *MEASURES, month_start=temporal.month_start("trip_date")), MEASURES, "month_start")
+    values = long_form(clean, MEASURES, f"{temporal.month_start('trip_date')} AS month_start")
     found = percentiles(values, "value", pcts, ["month_start", "measure"], rank_error)
     return project(found, "month_start", "measure", pct="CAST(pct AS BIGINT)", trips="row_count", estimate="percentile")

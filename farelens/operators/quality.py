@@ -20,9 +20,9 @@ ERROR_AFTER = timedelta(hours=72)
 
 
 def gate_counts(batch: DataFrame, *by: str) -> DataFrame:
-    """What the gate looks at, for one batch or per ``by``: its rows, its faults and its repeated keys."""
+    """What the gate looks at, for one batch or per ``by``: its rows and its faults."""
     faults = {name: f"count_if({condition})" for name, condition in GATE_FAULTS.items()}
-    return aggregate(batch, *by, batch_rows="count(*)", **faults, duplicate_rows=_duplicate_rows("true"))
+    return aggregate(batch, *by, batch_rows="count(*)", **faults)
 
 
 def grade_files(inspected: DataFrame) -> DataFrame:

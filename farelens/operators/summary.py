@@ -35,7 +35,8 @@ def hourly_summary(clean: DataFrame) -> DataFrame:
     }
     grain = ("trip_date", "trip_hour", "day_of_week", "trip_month", "payment_type", "company")
     groups = aggregate(clean, *grain, total_trips="count(*)", unique_taxis="count(DISTINCT taxi_id)", **amounts)
-    return project(groups, *grain, "total_trips", "unique_taxis", **{name: round_half_away(name, 2) for name in amounts})
+    rounded = {name: round_half_away(name, 2) for name in amounts}
+    return project(groups, *grain, "total_trips", "unique_taxis", **rounded)
 
 
 def company_month_totals(clean: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def daily_taxi_sketches(clean: DataFrame) -> DataFrame:
     """Per company and day, the trips and a HyperLogLog sketch of the taxis. Sketches combine over any range of days."""
     # Hashed first because the sketch would ignore empty text.
     taxi = "if(taxi_id IS NULL, NULL, xxhash64(taxi_id))"
-    return aggregate(clean, "company", "trip_date", trips="count(*)", taxis=f"hll_sketch_agg({taxi}, {SKETCH_PRECISION})")
+    sketch = f"hll_sketch_agg({taxi}, {SKETCH_PRECISION})"
+    return aggregate(clean, "company", "trip_date", trips="count(*)", taxis=sketch)
 
 
 def trailing_active_taxis(sketches: DataFrame, days: int = 28) -> DataFrame:

@@ -27,6 +27,13 @@ class LoadWindow(NamedTuple):
         """The window of ``days`` days from ``first_day``."""
         return cls(first_day, first_day + timedelta(days))
 
+    @classmethod
+    def spanning(cls, windows: Sequence["LoadWindow"]) -> "LoadWindow":
+        """The shortest window that holds all the given ones."""
+        if not windows:
+            raise ValueError("At least one load window is needed.")
+        return cls(min(window.start for window in windows), max(window.end for window in windows))
+
     def days(self) -> list[date]:
         """The dates that the window covers."""
         return [self.start + timedelta(offset) for offset in range((self.end - self.start).days)]
@@ -46,12 +53,9 @@ def daily_windows(first_day: date, last_day: date) -> list[LoadWindow]:
 
 def in_windows(trips: DataFrame, windows: Sequence[LoadWindow]) -> DataFrame:
     """Each trip once per window that holds its start, named in ``window_start``. The date range reaches the scan."""
-    if not windows:
-        raise ValueError("At least one load window is needed.")
     days = [(day, window.start) for window in windows for day in window.days()]
     calendar = local_frame(trips.sparkSession, days, {"trip_date": "date", "window_start": "date"})
-    span = LoadWindow(min(window.start for window in windows), max(window.end for window in windows))
-    dated = project(trips.where(starts_in(span)), *TRIP, trip_date=temporal.day(START))
+    dated = project(trips.where(starts_in(LoadWindow.spanning(windows))), *TRIP, trip_date=temporal.day(START))
     return dated.join(F.broadcast(calendar), "trip_date")
 
 

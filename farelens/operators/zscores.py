@@ -10,12 +10,10 @@ from farelens.functions import temporal
 from farelens.functions.numeric import double, sample_deviation, zscore
 from farelens.operators.joins import attach_groups
 from farelens.operators.moments import deviation, long_form, moments, running_moments
-from farelens.schema import KEY, MEASURES, ZSCORE_OF, ZSCORES
+from farelens.schema import KEY, MEASURES, ROUTE, ZSCORE_OF, ZSCORES
 
 OUTLIER_LIMIT = 3.0
 
-ROUTE = ("pickup_community_area", "dropoff_community_area")
-
 _SHORT_NAMES = dict(zip(MEASURES, ("fare", "miles", "seconds", "speed", "fare_per_mile")))
 
 # The columns of the feature mart that come before the z-scores.
@@ -94,7 +92,7 @@ def outliers(features: DataFrame, limit: float = OUTLIER_LIMIT) -> DataFrame:
 def route_outliers(clean: DataFrame, limit: float = OUTLIER_LIMIT) -> DataFrame:
     """The trips whose fare, distance or duration is beyond the limit among the trips between the same two areas."""
     measures = ("fare", "trip_miles", "trip_seconds")
-    routed = project(clean, KEY, "trip_date", *ROUTE, *measures).where(" AND ".join(f"{end} IS NOT NULL" for end in ROUTE))
+    routed = project(clean, KEY, "trip_date", *ROUTE, *measures).dropna(subset=list(ROUTE))
     routes = aggregate(
         routed,
         *ROUTE,
@@ -110,7 +108,7 @@ def route_outliers(clean: DataFrame, limit: float = OUTLIER_LIMIT) -> DataFrame:
 
 def running_stats(clean: DataFrame) -> DataFrame:
     """Per month and measure, the month's mean and the baselines of the history up to its end, from a single scan."""
-    values = long_form(project(clean, "*", month_start=temporal.month_start("trip_date")), MEASURES, "month_start")
+    values = long_form(clean, MEASURES, f"{temporal.month_start('trip_date')} AS month_start")
     months = aggregate(values, "month_start", "measure", **moments("value"))
     return project(
         running_moments(months, ["measure"], "month_start"),

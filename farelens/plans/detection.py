@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from farelens.forest.explanation import EXPLAINED_TRIPS, feature_importance
-from farelens.forest.inputs import feature_matrix, scorable
+from farelens.forest.inputs import feature_matrix, model_input
 from farelens.forest.model import Forest
 from farelens.forest.scoring import anomaly_results
 from farelens.forest.training import DEFAULTS, ForestSettings, grow_forest, training_trips
@@ -33,7 +33,7 @@ class DetectionReport:
 
 def detect_anomalies(features: Table, results: Table, settings: ForestSettings = DEFAULTS) -> DetectionReport:
     """Train on the feature table and replace the results table with all its trips, scored and labelled."""
-    trips = scorable(features.read())
+    trips = model_input(features.read())
     forest, ranking = train_and_explain(trips, settings)
     headline = anomaly_rate(results.replace(anomaly_results(trips, forest, settings.contamination_pct))).first()
     importance = {row.feature: row.importance for row in sorted(ranking.collect(), key=lambda row: row.importance_rank)}

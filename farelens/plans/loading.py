@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Row
 
-from farelens.frames import aggregate, local_frame, project
+from farelens.frames import aggregate, distinct_days, local_frame, project
 from farelens.functions.temporal import among_days
 from farelens.operators import merge, quality
 from farelens.operators.cleaning import conform
@@ -21,7 +21,7 @@ from farelens.sources.warehouse import Table
 
 log = logging.getLogger(__name__)
 
-JOURNAL = {"window_start": "date", "window_end": "date", "extracted_rows": "bigint", "staged_rows": "bigint"}
+JOURNAL = {"window_start": "date", "window_end": "date", "extracted_rows": "bigint"}
 
 _DAY_ACCOUNT = {
     "trip_date": "date",
@@ -43,18 +43,12 @@ class GateResult:
 
     window: LoadWindow
     extracted_rows: int
-    duplicate_rows: int
     problems: tuple[str, ...]
 
-    @property
-    def deduplicated_rows(self) -> int:
-        """The rows that are left with one per key."""
-        return self.extracted_rows - self.duplicate_rows
-
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The row counts of one load, and the nulls per column after deduplication."""
+    """The rows at each step of one load, and the nulls per column after deduplication."""
 
     extracted_rows: int
     deduplicated_rows: int
@@ -70,30 +64,21 @@ def load_window(source: DataFrame, first_day: date, target: Table) -> LoadReport
     """
     window = LoadWindow.opening(first_day)
     with scratch.staged(conform(extract_window(source, window))) as batch:
-        gate = _judge(window, quality.gate_counts(batch).first())
+        gate = _gate(window, quality.gate_counts(batch).first())
         if gate.problems:
             raise GateError(f"The batch of {first_day} failed: {', '.join(gate.problems)}")
         with _staging_table(dedup_trips(batch), target) as staged:
-            profile = quality.null_counts(staged).first()
+            nulls = quality.null_counts(staged).first().asDict()
+            staged_rows = nulls.pop("batch_rows")
+            if duplicate_rows := gate.extracted_rows - staged_rows:
+                log.warning("Window %s: %d rows repeat a key, %d are left", first_day, duplicate_rows, staged_rows)
             delivered = project(staged, "*", window_start=f"DATE '{first_day}'")
-            target.append(merge.new_trips(delivered, target.read(), merge.WINDOWS, profile.batch_rows))
-    nulls = {name: profile[name] for name in TRIP}
-    report = LoadReport(gate.extracted_rows, gate.deduplicated_rows, profile.batch_rows, target.read().count(), nulls)
+            target.append(merge.new_trips(delivered, target.read(), merge.WINDOWS, staged_rows))
+    report = LoadReport(gate.extracted_rows, staged_rows, staged_rows, target.read().count(), nulls)
     log.info("Window %s: %s", first_day, report)
     return report
 
 
-def backfill(source: DataFrame, first_month: date, last_month: date, target: Table) -> list[GateResult]:
-    """Load a 31-day window for every month of a range, and report the rows that the target holds from each."""
-    windows = monthly_windows(first_month, last_month)
-    gates = load_windows(source, windows, target)
-    loaded = target.read().where(f"trip_date >= DATE '{windows[0].start}' AND trip_date < DATE '{windows[-1].end}'")
-    held = dict(aggregate(loaded, "window_start", trips="count(*)").collect())
-    for window in windows:
-        log.info("Window %s: %d rows in %s", window.start, held.get(window.start, 0), target.name)
-    return gates
-
-
 def load_windows(
     source: DataFrame, windows: Sequence[LoadWindow], target: Table, exactly_once: bool = False
 ) -> list[GateResult]:
@@ -101,7 +86,9 @@ def load_windows(
 
     A window that fails its checks is reported and skipped; the others still load.
     """
-    gates = _gate_windows(source, windows)
+    checked = quality.gate_counts(extract_windows(source, windows), "window_start").collect()
+    counts = {row.window_start: row for row in checked}
+    gates = [_gate(window, counts.get(window.start)) for window in windows]
     if passed := [gate for gate in gates if not gate.problems]:
         batches = extract_windows(source, [gate.window for gate in passed])
         batch_rows = sum(gate.extracted_rows for gate in passed)
@@ -109,7 +96,19 @@ def load_windows(
     return gates
 
 
-def resume_backfill(source: DataFrame, windows: Sequence[LoadWindow], target: Table, journal: Table) -> list[GateResult]:
+def backfill(source: DataFrame, first_month: date, last_month: date, target: Table) -> list[GateResult]:
+    """Load a 31-day window for every month of a range, and report the rows that the target holds from each."""
+    windows = monthly_windows(first_month, last_month)
+    gates = load_windows(source, windows, target)
+    held = _stored_rows(target, windows, per="window_start")
+    for window in windows:
+        log.info("Window %s: %d rows in %s", window.start, held[window.start], target.name)
+    return gates
+
+
+def resume_backfill(
+    source: DataFrame, windows: Sequence[LoadWindow], target: Table, journal: Table
+) -> list[GateResult]:
     """Load the windows that the journal does not list as finished, then add them to it.
 
     After a crash between the two steps the same windows are loaded again, which inserts nothing twice, not even trips
@@ -119,7 +118,7 @@ def resume_backfill(source: DataFrame, windows: Sequence[LoadWindow], target: Ta
     pending = [window for window in windows if window not in finished]
     log.info("%d of %d windows are still to be loaded", len(pending), len(windows))
     gates = load_windows(source, pending, target, exactly_once=True) if pending else []
-    if entries := [(*gate.window, gate.extracted_rows, gate.deduplicated_rows) for gate in gates if not gate.problems]:
+    if entries := [(*gate.window, gate.extracted_rows) for gate in gates if not gate.problems]:
         journal.append(local_frame(journal.spark, entries, JOURNAL).coalesce(1))
     return gates
 
@@ -130,49 +129,42 @@ def catch_up_days(source: DataFrame, first_day: date, last_day: date, target: Ta
     A day's trip without a key is inserted only together with such keys, so a second run changes nothing.
     """
     days = daily_windows(first_day, last_day)
-    batches = extract_windows(source, days)
-    checked = quality.gate_counts(batches, "window_start").collect()
-    batch_rows = {day.window_start: day.batch_rows - day.duplicate_rows for day in checked}
-    before = _rows_per_day(target, first_day, last_day)
+    grades = quality.grade_windows(source, days).collect()
+    before = _stored_rows(target, days, per="trip_date")
 
-    absent = merge.new_trips(batches, target.read(), merge.WINDOWS, sum(day.batch_rows for day in checked))
+    extracted_rows = sum(grade.extracted_rows for grade in grades)
+    absent = merge.new_trips(extract_windows(source, days), target.read(), merge.WINDOWS, extracted_rows)
     with scratch.staged(absent) as candidates:
-        behind = {row.trip_date for row in candidates.where(f"{KEY} IS NOT NULL").select("trip_date").distinct().collect()}
-        if behind:
+        if behind := distinct_days(candidates.where(f"{KEY} IS NOT NULL")):
             target.append(candidates.where(among_days("trip_date", behind)))
 
-    after = _rows_per_day(target, first_day, last_day)
+    after = _stored_rows(target, days, per="trip_date")
     account = []
-    for day, _ in days:
-        outcome = "loaded" if day in behind else "current" if day in batch_rows else "empty"
-        account.append((day, before[day], batch_rows.get(day, 0), after[day] - before[day], after[day], outcome))
+    for grade in grades:
+        day, batch_rows = grade.window_start, grade.extracted_rows - grade.duplicate_rows
+        outcome = "loaded" if day in behind else "current" if batch_rows else "empty"
+        account.append((day, before[day], batch_rows, after[day] - before[day], after[day], outcome))
     return local_frame(target.spark, account, _DAY_ACCOUNT)
 
 
-def _rows_per_day(table: Table, first_day: date, last_day: date) -> Counter[date]:
-    rows = table.read().where(f"trip_date BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
-    return Counter(dict(aggregate(rows, "trip_date", trips="count(*)").collect()))
-
-
-def _gate_windows(source: DataFrame, windows: Sequence[LoadWindow]) -> list[GateResult]:
-    counts = {row.window_start: row for row in quality.gate_counts(extract_windows(source, windows), "window_start").collect()}
-    return [_judge(window, counts.get(window.start)) for window in windows]
-
-
-def _judge(window: LoadWindow, counts: Row | None) -> GateResult:
+def _gate(window: LoadWindow, counts: Row | None) -> GateResult:
     if counts is None or counts.batch_rows == 0:
-        gate = GateResult(window, 0, 0, ("empty",))
+        gate = GateResult(window, 0, ("empty",))
     else:
-        faults = tuple(fault for fault in quality.GATE_FAULTS if counts[fault])
-        gate = GateResult(window, counts.batch_rows, counts.duplicate_rows, faults)
-    log.info("Window %s: %d rows extracted, %d after deduplication", window.start, gate.extracted_rows, gate.deduplicated_rows)
+        gate = GateResult(window, counts.batch_rows, tuple(fault for fault in quality.GATE_FAULTS if counts[fault]))
+    log.info("Window %s: %d rows extracted", window.start, gate.extracted_rows)
     if gate.problems:
         log.error("Window %s is not loaded: %s", window.start, ", ".join(gate.problems))
-    elif gate.duplicate_rows:
-        log.warning("Window %s: %d rows repeat a key", window.start, gate.duplicate_rows)
     return gate
 
 
+def _stored_rows(table: Table, windows: Sequence[LoadWindow], per: str) -> Counter[date]:
+    """The table's rows on the days that the windows span, counted by a date column."""
+    span = LoadWindow.spanning(windows)
+    rows = table.read().where(f"trip_date >= DATE '{span.start}' AND trip_date < DATE '{span.end}'")
+    return Counter(dict(aggregate(rows, per, trips="count(*)").collect()))
+
+
 @contextmanager
 def _staging_table(batch: DataFrame, target: Table) -> Iterator[DataFrame]:
     """The batch as a table beside the target, in place of any that a crashed load left in the catalog."""

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from farelens.frames import aggregate, project, union_all
+from farelens.frames import aggregate, distinct_days, project, union_all
 from farelens.functions import temporal
 from farelens.functions.numeric import exact_sum
 from farelens.functions.trip import VALID
@@ -78,12 +78,11 @@ def summary_by_day(warehouse: Warehouse) -> Table:
 
 def touched_days(new_trips: DataFrame) -> set[date]:
     """The days on which the given trips change the summary."""
-    days = project(new_trips.where(VALID), day=temporal.day(START)).distinct()
-    return {row.day for row in days.collect()}
+    return distinct_days(new_trips.where(VALID), temporal.day(START))
 
 
 def refresh_summary_days(raw: Table, summary: Table, days: Collection[date]) -> None:
-    """Recompute the given days from their raw partitions. Means and taxi counts cannot be patched, so whole days are."""
+    """Recompute the given days in full from their raw partitions, since means and taxi counts cannot be patched."""
     if days:
         trips = raw.read().where(temporal.among_days("trip_date", days))
         summary.replace_partitions(hourly_summary(clean_trips(trips)))

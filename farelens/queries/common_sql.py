@@ -1,6 +1,6 @@
 """Common table expressions in DuckDB SQL that the statements in this package share.
 
-They are written the plain, slow way and use nothing from the Spark code, so that agreement between the two means something.
+They are written the plain, slow way and use nothing from the Spark code, so that agreement means something.
 """
 
 TRIP_COLUMNS = (
@@ -92,20 +92,23 @@ def with_zscores(clean: str) -> str:
     """Cleaned rows with their z-scores against the single row of ``baselines``."""
     measures = {"fare": "fare", "trip_miles": "miles", "trip_seconds": "seconds", "avg_speed_mph": "speed"}
     scores = (
-        f"{standardised(name, f'(SELECT avg_{short} FROM baselines)', f'(SELECT std_{short} FROM baselines)')} AS {short}_zscore"
+        standardised(name, f"(SELECT avg_{short} FROM baselines)", f"(SELECT std_{short} FROM baselines)")
+        + f" AS {short}_zscore"
         for name, short in (measures | {"fare_per_mile": "fare_per_mile"}).items()
     )
     return f"SELECT *, {', '.join(scores)} FROM {clean}"
 
 
 def scored(name: str, features: str) -> str:
-    """Expressions ending in ``name``: the rows of ``features`` walked through every tree of ``forest``, level by level."""
+    """Expressions ending in ``name``: the rows of ``features`` walked through every tree of ``forest``."""
     point = f"[{', '.join(f'coalesce({feature}, 0)::DOUBLE' for feature in FEATURE_LIST)}]"
-    walk = f"SELECT point, model_version, tree_id, 1 AS node_id FROM (SELECT DISTINCT point FROM {name}_points) JOIN roots ON true"
+    walk = f"""
+        SELECT point, model_version, tree_id, 1 AS node_id
+        FROM (SELECT DISTINCT point FROM {name}_points) JOIN roots ON true"""
     for _ in range(8):
         walk = f"""
             SELECT point, model_version, tree_id,
-                CASE WHEN feature < 0 THEN node_id ELSE 2 * node_id + (point[feature + 1] > threshold)::INT END AS node_id
+                if(feature < 0, node_id, 2 * node_id + (point[feature + 1] > threshold)::INT) AS node_id
             FROM ({walk}) JOIN forest USING (model_version, tree_id, node_id)"""
     return f"""
         {name}_points AS MATERIALIZED (SELECT *, {point} AS point FROM {features}),
@@ -124,7 +127,8 @@ def forests(condition: str) -> str:
     return f"""
         forest AS MATERIALIZED (
             SELECT *, (CASE WHEN n_rows <= 2 THEN n_rows - 1
-                ELSE 2 * (ln(n_rows - 1) + 0.5772156649015329e0) - 2e0 * (n_rows - 1) / n_rows END)::DECIMAL(30, 14) AS unbuilt
+                ELSE 2 * (ln(n_rows - 1) + 0.5772156649015329e0) - 2e0 * (n_rows - 1) / n_rows
+            END)::DECIMAL(30, 14) AS unbuilt
             FROM forest_nodes WHERE {condition}),
         roots AS (SELECT model_version, tree_id, unbuilt::DOUBLE AS typical FROM forest WHERE node_id = 1)"""
 
@@ -143,7 +147,8 @@ def load_windows(last_month: str = "2023-06-01") -> str:
             SELECT opens::DATE AS window_start, opens::DATE + 31 AS window_end
             FROM generate_series(DATE '2023-01-01', DATE '{last_month}', INTERVAL 1 MONTH) AS months(opens)),
         windowed AS (
-            FROM windows JOIN taxi_trips ON trip_start_timestamp >= window_start AND trip_start_timestamp < window_end)"""
+            FROM windows JOIN taxi_trips
+            ON trip_start_timestamp >= window_start AND trip_start_timestamp < window_end)"""
 
 
 NOT_STORED = "NOT EXISTS (FROM raw_taxi_trips AS stored WHERE stored.unique_key = incoming.unique_key)"
@@ -182,7 +187,9 @@ LABELLED = f"{SCORED}, labelled AS (SELECT *, {LABELS} FROM scored)"
 
 _FIELD = '("(?:[^"]|"")*"|[^,"]*)'
 _LINE = ",".join([_FIELD] * 15)
-DECLARED_TYPES = dict(zip(TRIP_COLUMN_LIST, ["string"] * 2 + ["timestamp"] * 2 + ["bigint"] + ["double"] * 8 + ["string"] * 2))
+_TYPES_IN_ORDER = ["string"] * 2 + ["timestamp"] * 2 + ["bigint"] + ["double"] * 8 + ["string"] * 2
+DECLARED_TYPES = dict(zip(TRIP_COLUMN_LIST, _TYPES_IN_ORDER))
+_TIME = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?(\+00:00)?"
 _VALUE = {
     "string": "text",
     "timestamp": "try_cast(replace(text, '+00:00', '') AS TIMESTAMP)",
@@ -204,8 +211,7 @@ BATCH_FILES = f"""
     fields AS (
         SELECT *, nullif(CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END, '') AS text,
             regexp_full_match(text, '-?\\d+(\\.\\d+)?|NaN') AS is_double,
-            regexp_full_match(text, '\\d{{4}}-\\d\\d-\\d\\d ([01]\\d|2[0-3])(:[0-5]\\d){{2}}(\\.\\d{{1,6}})?(\\+00:00)?')
-                AND try_cast(text[:10] AS DATE) IS NOT NULL AS is_timestamp,
+            regexp_full_match(text, '{_TIME}') AND try_cast(text[:10] AS DATE) IS NOT NULL AS is_timestamp,
             text IS NULL OR CASE declared_type WHEN 'double' THEN is_double WHEN 'timestamp' THEN is_timestamp
                 WHEN 'bigint' THEN regexp_full_match(text, '-?\\d{{1,18}}(\\.0)?') ELSE true END AS fits
         FROM quoted_fields),
@@ -213,7 +219,8 @@ BATCH_FILES = f"""
         SELECT batch_id, line_no, arg_min(column_name, place) FILTER (WHERE NOT fits) AS bad_column, {_TYPED_COLUMNS}
         FROM fields GROUP BY batch_id, line_no),
     lines AS (
-        SELECT *, well_shaped AND bad_column IS NULL AS sound FROM data_lines LEFT JOIN typed USING (batch_id, line_no)),
+        SELECT *, well_shaped AND bad_column IS NULL AS sound
+        FROM data_lines LEFT JOIN typed USING (batch_id, line_no)),
     file_counts AS (
         SELECT batch_id, count(line_no) AS data_lines, {counted("NOT sound")} AS malformed_lines,
             {counted("sound AND (fare > 0) IS NOT TRUE")} AS bad_fare,

@@ -78,10 +78,9 @@ def dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_batch_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """June's batch after being exported as CSV and read back."""
     batch = extract_window(Dataset(spark, data_dir).source_trips(), LoadWindow.opening(LAST_MONTH))
-    folder = scratch.new_folder(spark)
-    csv.write_csv(batch, folder)
-    log.info("Exported %d rows to %s", batch.count(), folder)
-    return csv.read_csv(spark, folder)
+    exported = csv.export_batch(batch, scratch.new_folder(spark))
+    log.info("Exported %d rows to %s", batch.count(), exported)
+    return csv.read_csv(spark, exported)
 
 
 def load_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:

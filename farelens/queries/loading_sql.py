@@ -26,7 +26,8 @@ BACKFILL_RESTART = f"""
 
 DAILY_CATCHUP = f"""
     WITH days AS (
-        SELECT day::DATE AS trip_date FROM generate_series(DATE '2023-01-01', DATE '2023-06-30', INTERVAL 1 DAY) AS t(day)),
+        SELECT day::DATE AS trip_date
+        FROM generate_series(DATE '2023-01-01', DATE '2023-06-30', INTERVAL 1 DAY) AS t(day)),
     batches AS (
         FROM days JOIN taxi_trips ON trip_start_timestamp::DATE = trip_date WHERE {METERED}
         QUALIFY row_number() OVER (PARTITION BY trip_date, unique_key ORDER BY {LEAST_VERSION_FIRST}) = 1),
@@ -37,7 +38,8 @@ DAILY_CATCHUP = f"""
         SELECT trip_date,
             (SELECT count(*) FROM raw_taxi_trips WHERE trip_start_timestamp::DATE = days.trip_date) AS rows_before,
             (SELECT count(*) FROM batches WHERE trip_date = days.trip_date) AS batch_rows,
-            (SELECT if(count(unique_key) > 0, count(*), 0) FROM absent WHERE trip_date = days.trip_date) AS inserted_rows
+            (SELECT if(count(unique_key) > 0, count(*), 0) FROM absent WHERE trip_date = days.trip_date)
+                AS inserted_rows
         FROM days)
     SELECT *, rows_before + inserted_rows AS rows_after,
         CASE WHEN batch_rows = 0 THEN 'empty' WHEN inserted_rows > 0 THEN 'loaded' ELSE 'current' END AS outcome

@@ -30,11 +30,13 @@ TRIPS_BY_WEEKDAY = f"WITH {CLEAN} SELECT day_of_week, count(*) AS total_trips FR
 
 REVENUE_BY_HOUR = f"""
     WITH {CLEAN}
-    SELECT trip_hour, count(*) AS total_trips, {rounded(total("trip_total"))} AS total_revenue FROM clean GROUP BY ALL"""
+    SELECT trip_hour, count(*) AS total_trips, {rounded(total("trip_total"))} AS total_revenue
+    FROM clean GROUP BY ALL"""
 
 TOP_COMPANIES = f"""
     WITH {CLEAN}
-    SELECT row_number() OVER (ORDER BY count(*) DESC, company NULLS LAST) AS company_rank, company, count(*) AS total_trips
+    SELECT row_number() OVER (ORDER BY count(*) DESC, company NULLS LAST) AS company_rank,
+        company, count(*) AS total_trips
     FROM clean GROUP BY company QUALIFY company_rank <= 10"""
 
 PAYMENT_MIX = f"""

@@ -12,7 +12,7 @@ from farelens.queries.common import FIRST_MONTH, SCHEDULE
 from farelens.schema import END, KEY, START
 from farelens.sources.dataset import Dataset
 
-# The stored table was last loaded with February's window, and its freshness is judged on the following morning.
+# The stored table was last loaded with February's window, and its freshness is graded on the following morning.
 LOADED_PERIOD = LoadWindow(FIRST_MONTH, date(2023, 3, 4))
 CHECKED_AT = datetime(2023, 3, 4, 6)
 

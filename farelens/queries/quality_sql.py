@@ -29,7 +29,8 @@ WINDOW_QUALITY_GATE = f"""
     FROM windows LEFT JOIN windowed USING (window_start, window_end) GROUP BY window_start, window_end"""
 
 NULL_PROFILE = f"WITH {BATCHES} " + " UNION ALL ".join(
-    f"""SELECT window_start, '{name}' AS column_name, count(fare) AS batch_rows, count(fare) - count({name}) AS null_rows
+    f"""SELECT window_start, '{name}' AS column_name, count(fare) AS batch_rows,
+            count(fare) - count({name}) AS null_rows
         FROM windows LEFT JOIN batches USING (window_start) GROUP BY window_start"""
     for name in TRIP_COLUMN_LIST
 )
@@ -49,30 +50,34 @@ MART_TESTS = f"""
         UNION ALL SELECT 'clean_trips', [unique_key] FROM clean
         UNION ALL SELECT 'trips_summary', [trip_date::TEXT, trip_hour::TEXT, payment_type, company]
         FROM ({summarised("clean")})),
-    tallies AS (SELECT table_name, count(*) AS copies, list_count(parts) = len(parts) AS whole FROM keys GROUP BY table_name, parts),
+    tallies AS (
+        SELECT table_name, count(*) AS copies, list_count(parts) = len(parts) AS whole
+        FROM keys GROUP BY table_name, parts),
     tests AS (
         SELECT table_name, unnest(['unique', 'not_null']) AS test_name
         FROM unnest(['taxi_trips', 'raw_taxi_trips', 'clean_trips', 'trips_summary']) AS t(table_name))
     SELECT table_name, test_name, coalesce(sum(copies), 0)::BIGINT AS tested_rows,
-        if(test_name = 'unique', {counted("whole AND copies > 1")}, coalesce(sum(copies) FILTER (WHERE NOT whole), 0))::BIGINT
-            AS failures,
+        if(test_name = 'unique', {counted("whole AND copies > 1")},
+            coalesce(sum(copies) FILTER (WHERE NOT whole), 0))::BIGINT AS failures,
         failures = 0 AS passed
     FROM tests LEFT JOIN tallies USING (table_name) GROUP BY table_name, test_name"""
 
 SOURCE_FRESHNESS = """
     SELECT if(grouping(company) = 1, 'table', 'company') AS grain, company, max(trip_start_timestamp) AS newest_start,
         floor((epoch_us(TIMESTAMP '2023-03-04 06:00:00') - epoch_us(newest_start)) / 1e6)::BIGINT AS age_seconds,
-        CASE WHEN age_seconds IS NULL OR age_seconds > 259200 THEN 'error' WHEN age_seconds > 86400 THEN 'warn' ELSE 'pass' END
-            AS verdict
+        CASE WHEN age_seconds IS NULL OR age_seconds > 259200 THEN 'error'
+            WHEN age_seconds > 86400 THEN 'warn' ELSE 'pass' END AS verdict
     FROM raw_taxi_trips GROUP BY ROLLUP (company)"""
 
 REJECTED_TRIPS = f"""
     SELECT unique_key, trip_start_timestamp, company, trip_seconds, trip_miles, fare,
         concat_ws(',',
             if(trip_start_timestamp IS NULL, 'null_start', NULL), if(trip_end_timestamp IS NULL, 'null_end', NULL),
-            if(trip_seconds > 0, NULL, 'bad_seconds'), if(trip_miles > 0, NULL, 'bad_miles'), if(fare > 0, NULL, 'bad_fare')
+            if(trip_seconds > 0, NULL, 'bad_seconds'), if(trip_miles > 0, NULL, 'bad_miles'),
+            if(fare > 0, NULL, 'bad_fare')
         ) AS reasons,
-        if(trip_miles > 0 AND trip_seconds > 0, {rounded("trip_miles / (trip_seconds / 3600e0)")}, NULL) AS avg_speed_mph,
+        if(trip_miles > 0 AND trip_seconds > 0, {rounded("trip_miles / (trip_seconds / 3600e0)")}, NULL)
+            AS avg_speed_mph,
         if(fare > 0, {rounded("tips / fare * 100")}, 0) AS tip_percentage,
         if(trip_miles > 0, {rounded("fare / trip_miles")}, NULL) AS fare_per_mile
     FROM taxi_trips WHERE ({VALID}) IS NOT TRUE"""
@@ -92,8 +97,8 @@ RECONCILE_SOURCE_AND_RAW = f"""
         SELECT unique_key FROM sides WHERE trip_start_timestamp::DATE BETWEEN DATE '2023-01-01' AND DATE '2023-03-03'
         EXCEPT SELECT unique_key FROM (FROM loadable INTERSECT FROM raw_taxi_trips))
     SELECT unique_key,
-        CASE WHEN bool_and(side = 'source') THEN 'missing' WHEN bool_and(side = 'raw') THEN 'withdrawn' ELSE 'changed' END
-            AS finding,
+        CASE WHEN bool_and(side = 'source') THEN 'missing' WHEN bool_and(side = 'raw') THEN 'withdrawn'
+            ELSE 'changed' END AS finding,
         {counted("side = 'source'")} AS source_rows, {counted("side = 'raw'")} AS raw_rows,
         max(fare) FILTER (WHERE side = 'source') AS source_fare, max(fare) FILTER (WHERE side = 'raw') AS raw_fare
     FROM sides JOIN suspects USING (unique_key) GROUP BY unique_key"""

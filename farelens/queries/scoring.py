@@ -42,7 +42,7 @@ def label_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips that March's load would add, judged by the baselines and cut-off of the stored history."""
+    """The trips that March's load would add, scored with the baselines and cut-off of the stored history."""
     data = Dataset(spark, data_dir)
     stored, batch = data.stored_trips(), extract_windows(data.source_trips(), [LoadWindow.opening(NEXT_MONTH)])
     detector = scoring.Detector.calibrate(saved_forest(spark, data_dir), clean_trips(stored))
@@ -81,7 +81,8 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the flags settle as more of the newest forest's trees are used."""
-    swept = comparison.size_sweep(stored_features(spark, data_dir), saved_forest(spark, data_dir), [10, 25, 50, 75, 100])
+    sizes = [10, 25, 50, 75, 100]
+    swept = comparison.size_sweep(stored_features(spark, data_dir), saved_forest(spark, data_dir), sizes)
     return project(swept, "trees", "score_offset", "anomalies", "shared_anomalies", "mean_abs_difference")
 
 

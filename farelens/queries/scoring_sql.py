@@ -58,7 +58,8 @@ FOREST_SIZE_SWEEP = f"""
     sizes AS (SELECT unnest([10, 25, 50, 75, 100])::BIGINT AS trees),
     partial_scores AS (
         SELECT trees, point, -pow(2, -(sum(length)::DOUBLE / count(*)) / max(typical)) AS partial_score
-        FROM scored_leaves JOIN roots USING (model_version, tree_id) JOIN sizes ON tree_id < trees GROUP BY trees, point),
+        FROM scored_leaves JOIN roots USING (model_version, tree_id) JOIN sizes ON tree_id < trees
+        GROUP BY trees, point),
     paired AS MATERIALIZED (FROM labelled JOIN partial_scores USING (point)),
     cutoffs AS (SELECT trees, {percentile("partial_score")} AS score_offset FROM paired GROUP BY trees)
     SELECT trees, score_offset, {counted("partial_score < score_offset")} AS anomalies,
@@ -84,7 +85,9 @@ _INSIDE = " + ".join(f"if(point[{f + 1}] > low_{f} AND point[{f + 1}] <= high_{f
 # Shapley's formula over all 128 coalitions. A leaf adds to a coalition's worth if the trip lies inside the leaf's
 # interval for every known feature, so the sums are taken once per leaf and set of such features.
 _EXPLAINED = f"""{LABELLED},
-    leaves AS (SELECT tree_id, node_id AS leaf, node_depth, (node_depth + unbuilt)::DOUBLE AS length FROM forest WHERE feature < 0),
+    leaves AS (
+        SELECT tree_id, node_id AS leaf, node_depth, (node_depth + unbuilt)::DOUBLE AS length
+        FROM forest WHERE feature < 0),
     steps AS (
         SELECT climbs.tree_id, leaf, parent.feature, parent.threshold, child.node_id % 2 = 1 AS went_right,
             child.n_rows / parent.n_rows AS share

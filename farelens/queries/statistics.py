@@ -44,6 +44,11 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_quantiles(stored_clean_trips(spark, data_dir), [1, 25, 50, 75, 99])
 
 
+def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips and columns that an anomaly run reads from the feature mart."""
+    return inputs.model_input(zscores.feature_mart(stored_clean_trips(spark, data_dir)))
+
+
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's seven inputs for every trip that can be scored."""
     return inputs.feature_matrix(stored_features(spark, data_dir), KEY)

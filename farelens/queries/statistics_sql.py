@@ -21,7 +21,8 @@ RUNNING_GLOBAL_STATS = f"""
         count(*) FILTER (WHERE measured.month_start = months.month_start) AS month_trips,
         avg(value) FILTER (WHERE measured.month_start = months.month_start) AS month_mean,
         count(*) AS history_trips, avg(value) AS history_mean, {spread("value")} AS history_stddev
-    FROM (SELECT DISTINCT month_start FROM measured) AS months JOIN measured ON measured.month_start <= months.month_start
+    FROM (SELECT DISTINCT month_start FROM measured) AS months
+    JOIN measured ON measured.month_start <= months.month_start
     GROUP BY months.month_start, measure"""
 
 ZSCORE_OUTLIERS = f"""
@@ -60,6 +61,12 @@ ITERATIVE_ZSCORE_CLIPPING = f"""
     FROM unnest(['fare', 'trip_miles', 'trip_seconds', 'avg_speed_mph', 'fare_per_mile']) AS t(measure)
     LEFT JOIN kept USING (measure) GROUP BY measure"""
 
+MODEL_INPUT = f"""
+    WITH {FEATURES}
+    SELECT unique_key, trip_date, trip_hour, day_of_week, trip_month, fare, trip_miles, trip_seconds, tip_percentage,
+        avg_speed_mph, fare_per_mile, COLUMNS('_zscore$'), payment_type, company, COLUMNS('_community_area$')
+    FROM scorable"""
+
 FEATURE_MATRIX = f"""
     WITH {FEATURES}
     SELECT unique_key, {", ".join(f"coalesce({name}, 0)::DOUBLE AS {name}" for name in FEATURE_LIST)} FROM scorable"""

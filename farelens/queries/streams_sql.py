@@ -18,7 +18,8 @@ from farelens.queries.common_sql import (
 )
 
 _MESSAGES = "messages AS (SELECT DISTINCT * FROM trip_feed)"
-_FIRST_OF_ITS_KEY = "unique_key IS NULL OR row_number() OVER (PARTITION BY unique_key ORDER BY publish_time, message_id) = 1"
+_FIRST_OF_ITS_KEY = """
+    unique_key IS NULL OR row_number() OVER (PARTITION BY unique_key ORDER BY publish_time, message_id) = 1"""
 
 STREAM_LOAD_TRIPS = f"""
     WITH {_MESSAGES}

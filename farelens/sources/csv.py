@@ -14,13 +14,18 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace the batch in ``folder``. Null and empty text are both written as an empty field."""
+def export_batch(rows: DataFrame, folder: str) -> str:
+    """Write the folder's current batch, in place of any earlier one, and return where it is.
+
+    Whatever else the folder holds is left alone. Null and empty text are both written as an empty field.
+    """
+    batch = f"{folder}/trip_batch.csv"
     writer = rows.write.options(**_DIALECT, emptyValue="", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
-    writer.csv(folder, mode="overwrite")
+    writer.csv(batch, mode="overwrite")
+    return batch
 
 
-def read_csv(spark: SparkSession, folder: str, layout: Layout | None = TRIP) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, layout: Layout | None = TRIP) -> DataFrame:
     """Read a batch under ``layout``, or infer the types if that is ``None``. A malformed record fails the read."""
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
-    return reader.csv(folder, schema=ddl(layout)) if layout else reader.csv(folder, inferSchema=True)
+    return reader.csv(path, schema=ddl(layout)) if layout else reader.csv(path, inferSchema=True)

@@ -4,12 +4,13 @@ Replacing several Parquet partitions is not atomic. Their new contents are there
 rewrite is finished from that copy.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from farelens.frames import local_frame
+from farelens.frames import distinct_days, local_frame
 from farelens.functions.temporal import among_days
 from farelens.sources.warehouse import Table
 
@@ -29,7 +30,7 @@ class DayRewrite:
         """The rewrite of a table, kept in two tables beside it."""
         return cls(target, target.beside("pending_rows"), target.beside("pending_days").create(_PENDING_DAY))
 
-    def prepare(self, days: list[date | None], rows: DataFrame) -> None:
+    def prepare(self, days: Iterable[date | None], rows: DataFrame) -> None:
         """Save all the rows that the given days are to hold."""
         self.rows.replace(rows)
         self._list_days(days)
@@ -39,21 +40,17 @@ class DayRewrite:
         if days := {row.trip_date for row in self.days.read().collect()}:
             rows = self.rows.read()
             self.target.replace_partitions(rows)
-            self.target.clear_days(days - _days_of(rows))
+            self.target.clear_days(days - distinct_days(rows))
             self._list_days([])
 
-    def _list_days(self, days: list[date | None]) -> None:
+    def _list_days(self, days: Iterable[date | None]) -> None:
         self.days.replace(local_frame(self.days.spark, [[day] for day in days], _PENDING_DAY).coalesce(1))
 
 
-def compact_days(target: Table, days: list[date]) -> None:
+def compact_days(target: Table, days: Iterable[date]) -> None:
     """Merge the many small files that frequent loads leave in the given days. The rows stay as they are."""
     rewrite = DayRewrite.of(target)
     rewrite.finish()
     rows = target.read().where(among_days("trip_date", days))
-    rewrite.prepare(list(_days_of(rows)), rows)
+    rewrite.prepare(distinct_days(rows), rows)
     rewrite.finish()
-
-
-def _days_of(rows: DataFrame) -> set[date | None]:
-    return {row.trip_date for row in rows.select("trip_date").distinct().collect()}

@@ -7,6 +7,7 @@ import atexit
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,97 +16,53 @@ from farelens.schema import RAW, Layout, ddl
 from farelens.sources import paths, scratch
 
 
-@dataclass(frozen=True)
-class Warehouse:
-    """A namespace whose tables live in the subfolders of ``location``."""
-
-    spark: SparkSession
-    namespace: str
-    location: str
-
-    @classmethod
-    def open(cls, spark: SparkSession, namespace: str, location: str) -> "Warehouse":
-        """The warehouse at ``location``; its namespace is created if missing."""
-        location = paths.qualified(spark.sparkContext, location)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_quoted(location)}")
-        return cls(spark, namespace, location)
-
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in scratch storage that lasts until the application ends."""
-        warehouse = cls.open(spark, f"farelens_{uuid4().hex}", scratch.new_folder(spark))
-        atexit.register(_drop_namespace, spark, warehouse.namespace)
-        return warehouse
-
-    def table(self, name: str, partition_by: str | None = None) -> "Table":
-        """A handle on a table. The first write creates it."""
-        return Table(self.spark, f"{self.namespace}.{name}", f"{self.location}/{name}", partition_by)
-
-    def raw_trips(self, name: str = "raw_taxi_trips") -> "Table":
-        """The day-partitioned table that all loads insert into, created if missing."""
-        return self.table(name, partition_by="trip_date").create(RAW)
-
-    def publish_view(self, name: str, query: str) -> DataFrame:
-        """Store a query under a name. Its tables are resolved anew at each read."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.namespace}.{name} AS {query}")
-        return self.spark.table(f"{self.namespace}.{name}")
-
-
 @dataclass(frozen=True)
 class Table:
-    """An external Parquet table with at most one partition column."""
+    """An external Parquet table with at most one partition column. The first write creates it."""
 
     spark: SparkSession
     name: str
     location: str
     partition_by: str | None = None
 
-    def create(self, layout: Layout) -> "Table":
+    def create(self, layout: Layout) -> Self:
         """Register the table unless the catalog knows it, adopting any files that are already at its location."""
-        if not self.spark.catalog.tableExists(self.name):
+        if not self._registered():
             partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(layout)}) USING parquet "
-                f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION {_quoted(self.location)}"
+                f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(layout)}) "
+                f"USING parquet {partitioning} LOCATION {_quoted(self.location)}"
             )
-            self._sync_partitions()
+            if self.partition_by and paths.exists(self.spark.sparkContext, self.location):
+                self.spark.catalog.recoverPartitions(self.name)
         return self
 
-    def beside(self, suffix: str, partition_by: str | None = None) -> "Table":
-        """A companion table for bookkeeping, named after this one."""
-        return Table(self.spark, f"{self.name}_{suffix}", f"{self.location}_{suffix}", partition_by)
-
     def read(self) -> DataFrame:
         """All rows. The partition column comes last."""
-        if not self.spark.catalog.tableExists(self.name):
+        if not self._registered():
             self.create(dict(self.spark.read.parquet(self.location).dtypes))
         return self.spark.table(self.name)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Columns are matched by name, and those that ``rows`` lacks are null."""
-        self._arranged(rows).write.insertInto(self.name)
-        self.spark.catalog.refreshTable(self.name)
+        self._insert(f"INTO {self.name}", rows)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, columns included, and return it as read back."""
-        if self.spark.catalog.tableExists(self.name) and dict(self.read().dtypes) != dict(rows.dtypes):
+        if self._registered() and dict(self.read().dtypes) != dict(rows.dtypes):
             self.drop()
-        writer = self._arranged(rows).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.location, mode="overwrite", partitionBy=self.partition_by)
-        self._sync_partitions()
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name).selectExpr(*rows.columns)
+        self._insert(f"OVERWRITE {self.name} WITH (partitionOverwriteMode = 'static')", rows)
+        return self.read().selectExpr(*rows.columns) if self.partition_by else self.read()
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others as they are."""
-        self._arranged(rows).write.insertInto(self.name, overwrite=True)
-        self.spark.catalog.refreshTable(self.name)
+        self._insert(f"OVERWRITE {self.name} WITH (partitionOverwriteMode = 'dynamic')", rows)
 
     def clear_days(self, days: Iterable[date | None]) -> None:
         """Empty the given partitions of a table that is partitioned by date."""
         for day in days:
             self.spark.sql(
-                f"INSERT OVERWRITE {self.name} PARTITION ({self.partition_by} = {_quoted(str(day)) if day else 'NULL'}) "
+                f"INSERT OVERWRITE {self.name} PARTITION ({self.partition_by} = {_quoted(day) if day else 'NULL'}) "
                 f"SELECT {', '.join('NULL' for _ in self.read().columns[:-1])} WHERE false"
             )
 
@@ -113,18 +70,57 @@ class Table:
         """Remove the table from the catalog. Its files stay."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """The rows in the table's layout. Rebalancing gives a small partition one file and a hot one many writers."""
-        given = dict(rows.dtypes)
-        layout = dict(self.spark.table(self.create(given).name).dtypes)
-        if unknown := given.items() - layout.items():
-            raise ValueError(f"{self.name} has no columns {ddl(dict(sorted(unknown)))}")
-        rows = rows.selectExpr(*(name if name in given else f"CAST(NULL AS {layout[name]}) {name}" for name in layout))
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+    def beside(self, suffix: str, partition_by: str | None = None) -> "Table":
+        """A companion table for bookkeeping, named after this one."""
+        return Table(self.spark, f"{self.name}_{suffix}", f"{self.location}_{suffix}", partition_by)
+
+    def _registered(self) -> bool:
+        return self.spark.catalog.tableExists(self.name)
+
+    def _insert(self, how: str, rows: DataFrame) -> None:
+        self.create(dict(rows.dtypes))
+        if self.partition_by:
+            # Gives a small partition one file and a hot one many writers.
+            rows = rows.hint("rebalance", self.partition_by)
+        rows.sparkSession.sql(f"INSERT {how} BY NAME SELECT * FROM {{rows}}", rows=rows)
+        # A micro-batch writes through a session of its own, which leaves this one's list of files stale.
+        self.spark.catalog.refreshTable(self.name)
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """A namespace whose tables live in the subfolders of ``location``."""
+
+    spark: SparkSession
+    namespace: str
+    location: str
+
+    @classmethod
+    def open(cls, spark: SparkSession, namespace: str, location: str) -> Self:
+        """The warehouse at ``location``. Its namespace is created if missing."""
+        location = paths.qualified(spark.sparkContext, location)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_quoted(location)}")
+        return cls(spark, namespace, location)
+
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> Self:
+        """An empty warehouse in scratch storage that lasts until the application ends."""
+        warehouse = cls.open(spark, f"farelens_{uuid4().hex}", scratch.new_folder(spark))
+        atexit.register(_drop_namespace, spark, warehouse.namespace)
+        return warehouse
+
+    def table(self, name: str, partition_by: str | None = None) -> Table:
+        """A handle on one of its tables."""
+        return Table(self.spark, f"{self.namespace}.{name}", f"{self.location}/{name}", partition_by)
+
+    def raw_trips(self, name: str = "raw_taxi_trips") -> Table:
+        """The day-partitioned table that all loads insert into, created if missing."""
+        return self.table(name, partition_by="trip_date").create(RAW)
 
-    def _sync_partitions(self) -> None:
-        if self.partition_by and paths.exists(self.spark.sparkContext, self.location):
-            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+    def publish_view(self, name: str, query: str) -> DataFrame:
+        """Store a query under a name. Its tables are resolved anew at each read."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.namespace}.{name} AS {query}")
+        return self.spark.table(f"{self.namespace}.{name}")
 
 
 def _drop_namespace(spark: SparkSession, namespace: str) -> None:
@@ -133,5 +129,5 @@ def _drop_namespace(spark: SparkSession, namespace: str) -> None:
         spark.sql(f"DROP DATABASE IF EXISTS {namespace} CASCADE")
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _quoted(value: object) -> str:
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -42,7 +42,8 @@ def alert_on_fares(feed: DataFrame, alerts: Table, limit: float = OUTLIER_LIMIT)
             outlying = _with_zscores(messages, blocks).where(f"abs(fare_zscore) > {double(limit)}")
             append_unseen(outlying, alerts, published_during(messages))
             totals = {name: f"running_{name}" for name in MOMENTS}
-            histories[epoch % 2].replace(project(blocks.where("is_last"), "company", *_ORDER, **totals).hint("rebalance"))
+            latest = project(blocks.where("is_last"), "company", *_ORDER, **totals)
+            histories[epoch % 2].replace(latest.hint("rebalance"))
 
     return project(feed.where(VALID), *_ORDER, KEY, "company", "fare").writeStream.foreachBatch(check)
 

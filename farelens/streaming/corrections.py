@@ -6,7 +6,7 @@ Parquet cannot change rows in place, so the days that hold an affected key, befo
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from farelens.frames import aggregate, project, union_all
+from farelens.frames import aggregate, distinct_days, union_all
 from farelens.functions.temporal import among_days
 from farelens.functions.trip import LOADABLE
 from farelens.operators.dedup import first_per_key
@@ -31,8 +31,7 @@ def upsert(messages: DataFrame, target: Table) -> None:
     rewrite = DayRewrite.of(target)
     rewrite.finish()
     with staged(_winners(messages, target.read())) as winners:
-        affected = project(winners, day="explode(array_append(coalesce(stored_days, array()), trip_date))").distinct()
-        if days := [row.day for row in affected.collect()]:
+        if days := distinct_days(winners, "explode(array_append(coalesce(stored_days, array()), trip_date))"):
             untouched = without_keys(target.read().where(among_days("trip_date", days)), winners, KEY)
             rewrite.prepare(days, union_all([untouched, winners.drop("stored_days")]))
             rewrite.finish()
@@ -47,4 +46,5 @@ def _winners(messages: DataFrame, stored: DataFrame) -> DataFrame:
         stored_version=f"max({_VERSION})",
     )
     latest = with_trip_date(first_per_key(messages, [KEY], ["publish_time DESC", "message_id DESC"]))
-    return latest.join(held, KEY, "left").where(f"stored_version IS NULL OR stored_version < {_VERSION}").drop("stored_version")
+    news = latest.join(held, KEY, "left").where(f"stored_version IS NULL OR stored_version < {_VERSION}")
+    return news.drop("stored_version")

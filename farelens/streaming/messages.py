@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from farelens.frames import aggregate, project
 from farelens.functions import temporal
+from farelens.operators.dedup import first_per_key
 from farelens.sources.warehouse import Table, Warehouse
 
 
@@ -32,8 +33,8 @@ def published_during(batch: DataFrame) -> str:
     )
 
 
-def append_unseen(messages: DataFrame, table: Table, period: str) -> None:
-    """Append those of the distinct messages, all published in the period, that the table does not hold yet."""
-    messages = with_publish_date(messages)
+def append_unseen(deliveries: DataFrame, table: Table, period: str) -> None:
+    """Append, once each, the messages that the table does not hold yet. All were published in the period."""
+    messages = with_publish_date(first_per_key(deliveries, ["message_id"], ["publish_time"]))
     stored = table.create(dict(messages.dtypes)).read().where(period).select("message_id")
     table.append(messages.join(stored, "message_id", "left_anti"))

@@ -19,9 +19,10 @@ _FLAGS = {
     **{name: FAULTS[name] for name in ("null_start", "bad_fare", "bad_miles")},
     "late_messages": f"publish_time > {END} + INTERVAL 1 HOUR",
 }
+_COUNTS = ("deliveries", "messages", *_FLAGS)
 
 _SEEN = {"message_id": "bigint", "publish_time": "timestamp_ntz", "epoch": "bigint", "publish_date": "date"}
-_INCREMENT = {"hour_start": "timestamp_ntz"} | dict.fromkeys(["deliveries", "messages", *_FLAGS, "epoch"], "bigint")
+_INCREMENT = {"hour_start": "timestamp_ntz"} | dict.fromkeys([*_COUNTS, "epoch"], "bigint")
 
 
 def quality_increments(warehouse: Warehouse) -> Table:
@@ -49,7 +50,7 @@ def monitor_quality(feed: DataFrame, increments: Table) -> DataStreamWriter:
 
 def hourly_quality(increments: DataFrame) -> DataFrame:
     """The monitor's counts per hour, and whether that hour's messages would have passed the load's gate."""
-    totals = aggregate(increments, "hour_start", **{name: f"sum({name})" for name in ("deliveries", "messages", *_FLAGS)})
+    totals = aggregate(increments, "hour_start", **{name: f"sum({name})" for name in _COUNTS})
     return project(totals, "*", passed=f"{' + '.join(GATE_FAULTS)} = 0")
 
 
@@ -73,7 +74,8 @@ def watch_freshness(
     company and period. A company that sends much of the feed is reduced to that before the shuffle.
     """
     since_1970 = temporal.seconds_between("TIMESTAMP_NTZ '1970-01-01'", "publish_time")
-    periods = project(feed, "company", "publish_time", period=f"floor({since_1970} / {int(warn_after.total_seconds())})")
+    period = f"floor({since_1970} / {int(warn_after.total_seconds())})"
+    periods = project(feed, "company", "publish_time", period=period)
     activity = aggregate(periods, "company", "period", first_heard="min(publish_time)", last_heard="max(publish_time)")
 
     def publish(batch: DataFrame, _: int) -> None:

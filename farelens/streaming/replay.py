@@ -38,7 +38,8 @@ def replay(recorded: DataFrame, in_order_of: str, job: StreamJob, instalments: i
 def _instalments(recorded: DataFrame, column: str, count: int) -> list[str]:
     """Predicates for consecutive ranges of the column, of about equal size, that together hold every row."""
     fractions = ", ".join(f"{part / count}D" for part in range(1, count + 1))
-    ends = aggregate(recorded, ends=f"CAST(percentile_approx({column}, array({fractions}), 100) AS ARRAY<STRING>)").first().ends
+    quantiles = f"percentile_approx({column}, array({fractions}), 100)"
+    ends = aggregate(recorded, ends=f"CAST({quantiles} AS ARRAY<STRING>)").first().ends
     kind = dict(recorded.dtypes)[column]
     reached = [f"{column} <= CAST('{end}' AS {kind})" for end in dict.fromkeys(ends or [])][:-1]
     return [f"NOT ({earlier}) AND {current}" for earlier, current in pairwise(["false", *reached, "true"])]

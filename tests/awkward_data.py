@@ -60,7 +60,8 @@ def write_awkward_tables(folder: Path) -> str:
     source = _trips(random, 900)
     stored = random.sample(source, 150) + _trips(random, 250)
     # Corrections move these trips, and leave their days, one of them the undated one, without rows.
-    stored = [row for row in stored if row["trip_start_timestamp"]] + [trip("lone", "02-02 10:00"), trip("undated", None)]
+    stored = [row for row in stored if row["trip_start_timestamp"]]
+    stored += [trip("lone", "02-02 10:00"), trip("undated", None)]
     feed = _feed(random) + [message(-1, "03-02 00:00", "lone"), message(-2, "03-20 00:00", "undated")]
     return write_tables(
         folder,
@@ -93,9 +94,8 @@ def _trips(random: Random, count: int, null_share: float = 0.04) -> list[dict]:
             "payment_type": random.choice(["Cash", "Cash", "Cash ", "Dispute", "dispute"]),
             "company": random.choice(["A"] * 6 + COMPANIES),
         }
-        rows += [{name: None if random.random() < null_share else value for name, value in row.items()}] * random.choice(
-            [1] * 9 + [3]
-        )
+        with_gaps = {name: None if random.random() < null_share else value for name, value in row.items()}
+        rows += [with_gaps] * random.choice([1] * 9 + [3])
     return rows
 
 

@@ -10,7 +10,8 @@ from farelens.plans.refresh import REPORTS
 
 @pytest.fixture
 def run(spark, warehouse):
-    return lambda *words: main(["--warehouse", warehouse.location, "--namespace", warehouse.namespace, *map(str, words)])
+    shared = ["--warehouse", warehouse.location, "--namespace", warehouse.namespace]
+    return lambda *words: main([*shared, *map(str, words)])
 
 
 def test_from_the_source_to_the_reports(run, warehouse, awkward_dir):

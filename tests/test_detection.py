@@ -156,7 +156,7 @@ def test_later_trips_never_change_a_backtested_month(spark, awkward_dir, monkeyp
     assert whole.count() == 4
 
 
-def test_each_company_is_judged_against_its_own_trips(spark, city_dir, matrix):
+def test_each_company_is_scored_against_its_own_trips(spark, city_dir, matrix):
     labelled = pandas_of(training.company_anomaly_models(spark, city_dir)).fillna({"company": "(none)"})
     assert len(labelled) == len(matrix)
     assert (labelled.pooled == (labelled.groupby("company").company.transform("size") < 256)).all()

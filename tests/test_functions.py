@@ -46,10 +46,11 @@ def test_a_constant_has_no_deviation_however_it_is_partitioned(spark):
 
 
 def test_a_time_that_the_session_zone_skips_is_left_alone(spark):
-    rows = local_frame(spark, [[at("03-12 02:30:00.5"), at("03-12 01:30")]], {"t": "timestamp_ntz", "u": "timestamp_ntz"})
-    parts = (temporal.day, temporal.hour, temporal.weekday, temporal.month_start, temporal.midnight, temporal.hour_start)
-    assert values(rows, *(part("t") for part in parts)) == [
-        (date(2023, 3, 12), 2, 1, date(2023, 3, 1), datetime(2023, 3, 12), datetime(2023, 3, 12, 2))
+    moments = [at("03-12 02:30:00.5"), at("03-12 01:30")]
+    rows = local_frame(spark, [moments], {"t": "timestamp_ntz", "u": "timestamp_ntz"})
+    assert values(rows, temporal.day("t"), temporal.hour("t"), temporal.weekday("t")) == [(date(2023, 3, 12), 2, 1)]
+    assert values(rows, temporal.month_start("t"), temporal.midnight("t"), temporal.hour_start("t")) == [
+        (date(2023, 3, 1), datetime(2023, 3, 12), datetime(2023, 3, 12, 2))
     ]
     assert values(rows, temporal.seconds_between("u", "t"), temporal.seconds_between("t", "u")) == [(3600, -3601)]
 

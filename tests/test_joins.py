@@ -4,7 +4,16 @@ import pytest
 
 from farelens.frames import aggregate
 from farelens.operators import joins
-from farelens.queries import loading, loading_sql, quality, quality_sql, statistics, statistics_sql, streams, streams_sql
+from farelens.queries import (
+    loading,
+    loading_sql,
+    quality,
+    quality_sql,
+    statistics,
+    statistics_sql,
+    streams,
+    streams_sql,
+)
 from tests.building import values
 from tests.comparing import assert_same_rows, run_sql
 

@@ -43,10 +43,10 @@ def test_text_is_conformed_to_the_declared_types(spark):
     assert_same_rows(conform(as_text), frame(spark, [trip("a", tips=None)]))
 
 
-def test_the_gate_counts_null_and_nan_as_faults_and_null_keys_as_one(spark):
+def test_the_gate_counts_null_and_nan_as_faults(spark):
     batch = [trip("a", fare=None), trip("a", fare=math.nan), trip(None, trip_miles=-1.0), trip(None, None)]
     counts = quality.gate_counts(frame(spark, batch)).first().asDict()
-    assert counts == {"batch_rows": 4, "bad_fare": 2, "bad_miles": 1, "null_start": 1, "duplicate_rows": 2}
+    assert counts == {"batch_rows": 4, "bad_fare": 2, "bad_miles": 1, "null_start": 1}
 
 
 def test_a_load_reports_its_counts_and_drops_its_staging_table(spark, warehouse, caplog):
@@ -113,7 +113,8 @@ def test_a_catch_up_touches_only_the_days_that_are_behind(spark, warehouse):
     source = frame(spark, [trip("a"), trip(None), trip("b", "03-02 08:00"), trip(None, "03-02 09:00")])
 
     account = loading.catch_up_days(source, MARCH, last, target)
-    assert [day[1:] for day in values(account)] == [(1, 2, 0, 1, "current"), (0, 2, 2, 2, "loaded"), (0, 0, 0, 0, "empty")]
+    expected = [(1, 2, 0, 1, "current"), (0, 2, 2, 2, "loaded"), (0, 0, 0, 0, "empty")]
+    assert [day[1:] for day in values(account)] == expected
     assert {file for file in target.read().inputFiles() if "2023-03-01" in file} == files
     assert values(loading.catch_up_days(source, MARCH, last, target), "inserted_rows") == [0, 0, 0]
 

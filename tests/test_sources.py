@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 
 from farelens.operators.merge import with_trip_date
 from farelens.sources import csv, scratch
@@ -44,7 +45,7 @@ def test_replacing_partitions_spares_the_others_and_replacing_the_table_does_not
 def test_only_a_full_replacement_may_change_the_columns(spark, warehouse):
     table = warehouse.table("numbers")
     table.replace(spark.range(2))
-    with pytest.raises(ValueError, match="has no columns id string"):
+    with pytest.raises(AnalysisException, match="INCOMPATIBLE_DATA_FOR_TABLE"):
         table.append(spark.range(1).selectExpr("string(id)"))
     assert table.replace(spark.range(1).selectExpr("'x' AS name")).dtypes == [("name", "string")]
 
@@ -91,9 +92,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_a_csv_batch_replaces_the_last_and_comes_back_undamaged(spark, tmp_path):
     texts = [" padded ", 'quote " comma ,', "back\\slash\\", "line\nbreak", "\r", "\r\n", "NA", "null", "#", '""', "\t"]
     trips = [trip(text, "03-12 02:30:00.000001", company=text, fare=1e-7, tips=0.1 + 0.2) for text in texts]
-    csv.write_csv(frame(spark, [trip("earlier")]), str(tmp_path / "batch"))
-    csv.write_csv(frame(spark, trips), str(tmp_path / "batch"))
-    assert values(csv.read_csv(spark, str(tmp_path / "batch"))) == values(frame(spark, trips))
+    (tmp_path / "notes.txt").touch()
+    csv.export_batch(frame(spark, [trip("earlier")]), str(tmp_path))
+    exported = csv.export_batch(frame(spark, trips), str(tmp_path))
+    assert values(csv.read_csv(spark, exported)) == values(frame(spark, trips))
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_a_malformed_csv_record_fails_the_read(spark, tmp_path):

@@ -104,7 +104,8 @@ def test_copies_and_nulls_get_their_fair_share_of_a_sample(spark):
     for drawn, size in ((sample, 4000), (subsample(sample, 2000), 2000)):
         kinds = Counter(values(drawn, "kind"))
         assert kinds.total() == size
-        assert [kinds[kind] / size for kind in ("hot", "copied", None)] == pytest.approx([1 / 3, 1 / 6, 1 / 2], abs=0.03)
+        shares = [kinds[kind] / size for kind in ("hot", "copied", None)]
+        assert shares == pytest.approx([1 / 3, 1 / 6, 1 / 2], abs=0.03)
     assert sample.drop("ticket").exceptAll(rows).isEmpty()
     assert_same_rows(sample_exact(rows.repartition(5), 4000), sample)
     assert values(sample_exact(rows, 4000, seed=1), "number") != values(sample, "number")
