@@ -18,7 +18,7 @@ from farelens.operators.sampling import with_draws
 from farelens.schema import FEATURES, KEY, NODE, ddl
 from farelens.sources.scratch import materialize, staged
 
-TRIPS_PER_SHARD = 250_000
+TRIPS_PER_SHARD = 100_000
 
 _SHOWN = (KEY, "trip_date", "company", "pooled", "model_trips")
 

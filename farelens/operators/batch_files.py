@@ -12,7 +12,7 @@ _TYPE_NAMES = {"string": "string", "bigint": "bigint", "double": "double", "time
 def inspect_lines(lines: DataFrame) -> DataFrame:
     """Every line with its typed trip columns and a ``status``: 'header', 'sound', 'bad_shape' or 'bad_value'.
 
-    ``bad_column`` names the first field that does not fit its type. The trip columns count only on sound lines.
+    ``bad_column`` names the first field that does not fit its type. The trip columns of a malformed line are null.
     """
     misfits = " ".join(
         f"WHEN {name} IS NOT NULL AND NOT {csv_fields.fits(name, kind)} THEN '{name}'" for name, kind in TRIP.items()
@@ -24,7 +24,7 @@ def inspect_lines(lines: DataFrame) -> DataFrame:
         WHEN bad_column IS NOT NULL THEN 'bad_value'
         ELSE 'sound'
     END"""
-    values = {name: csv_fields.typed(name, kind) for name, kind in TRIP.items()}
+    values = {name: f"if(bad_column IS NULL, {csv_fields.typed(name, kind)}, NULL)" for name, kind in TRIP.items()}
     return project(checked, *BATCH_LINE, "bad_column", status=status, **values)
 
 

@@ -4,21 +4,28 @@ import sys
 
 from pyspark.sql import SparkSession
 
-# On one Linux machine the time goes to page faults and to the process that Hadoop starts for each file it writes.
+# On one Linux machine much time goes to page faults, and to the process that Hadoop starts for each file it writes.
 _LINUX_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=VFORK"
 
+_SINGLE_MACHINE = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": _LINUX_JVM_OPTIONS if sys.platform == "linux" else "",
+    "spark.ui.showConsoleProgress": "false",
+    # The defaults suit large tasks. These let small ones allocate little and still use every core.
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(local_cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session on ``local_cores`` of this machine, or, without them, on whatever ``spark-submit`` chose."""
+    """Start a session on ``local_cores`` of this machine or, without them, on whatever ``spark-submit`` chose."""
     options = {"spark.app.name": "farelens", "spark.ui.enabled": "false"}
     if local_cores is not None:
-        options |= {
+        options |= _SINGLE_MACHINE | {
             "spark.master": f"local[{local_cores}]",
-            "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": _LINUX_JVM_OPTIONS if sys.platform == "linux" else "",
-            "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": str(local_cores),
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(local_cores),
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         }
     return SparkSession.builder.config(map=options | (settings or {})).getOrCreate()

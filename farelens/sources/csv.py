@@ -28,4 +28,6 @@ def export_batch(rows: DataFrame, folder: str) -> str:
 def read_csv(spark: SparkSession, path: str, layout: Layout | None = TRIP) -> DataFrame:
     """Read a batch under ``layout``, or infer the types if that is ``None``. A malformed record fails the read."""
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
+    # Unless told otherwise, the parser takes a NUL character inside quotes for an escape and drops it.
+    reader = reader.option("charToEscapeQuoteEscaping", '"')
     return reader.csv(path, schema=ddl(layout)) if layout else reader.csv(path, inferSchema=True)

@@ -1,5 +1,6 @@
 """Every query with a fixed result returns what its DuckDB statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -43,14 +44,28 @@ def test_every_fixed_result_has_a_statement():
     assert {name for name, query in QUERIES.items() if statement(query) is None} == WITHOUT_FIXED_RESULT
 
 
-@pytest.mark.parametrize("name", WITH_FIXED_RESULT)
-def test_on_city_data(spark, city_dir, name):
-    check(spark, name, city_dir)
+@pytest.fixture(scope="module")
+def batch_checks(request, spark):
+    """Small queries leave most cores idle, so the selected ones are checked a few at a time."""
+    selected = [item.callspec.params for item in request.session.items if item.function is test_batch_query]
+    pool = ThreadPoolExecutor(3)
+    yield {
+        (case["name"], case["folder"]): pool.submit(check, spark, case["name"], request.getfixturevalue(case["folder"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_FIXED_RESULT)
-def test_on_awkward_data(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+@pytest.mark.parametrize("folder", ["city_dir", "awkward_dir"])
+@pytest.mark.parametrize("name", [name for name in WITH_FIXED_RESULT if not name.startswith("stream_")])
+def test_batch_query(batch_checks, name, folder):
+    batch_checks[name, folder].result()
+
+
+@pytest.mark.parametrize("folder", ["city_dir", "awkward_dir"])
+@pytest.mark.parametrize("name", [name for name in WITH_FIXED_RESULT if name.startswith("stream_")])
+def test_streaming_query(spark, request, name, folder):
+    check(spark, name, request.getfixturevalue(folder))
 
 
 @pytest.mark.parametrize(
