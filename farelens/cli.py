@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,7 @@ from farelens.plans.registry import ModelStore
 from farelens.queries import all_queries
 from farelens.schema import BATCH_LINE, FEED, ddl
 from farelens.session import build_session
+from farelens.sources.batch_lines import read_batch_lines
 from farelens.sources.rewrite import compact_days
 from farelens.sources.warehouse import Warehouse
 from farelens.streaming import alerts, corrections, monitors, scoring
@@ -24,6 +26,8 @@ from farelens.streaming.replay import run_available
 
 log = logging.getLogger(__name__)
 
+StreamJobName = Literal["load", "upsert", "files", "summary", "score", "quality", "alerts", "gaps"]
+
 
 def load(warehouse: Warehouse, source: str, first_day: date) -> None:
     """Load the 31 days from the first day into the raw table."""
@@ -44,9 +48,9 @@ def catch_up(warehouse: Warehouse, source: str, first_day: date, last_day: date)
     account.where("outcome = 'loaded'").show(len(daily_windows(first_day, last_day)))
 
 
-def load_files(warehouse: Warehouse, lines: str) -> None:
-    """Gate the batch files in a table of lines, load the sound ones, and save every file's grade."""
-    grades = file_loading.load_files(warehouse.spark.read.parquet(lines), warehouse.raw_trips())
+def load_files(warehouse: Warehouse, folder: str) -> None:
+    """Gate the numbered CSV batch files in a folder, load the sound ones, and save every file's grade."""
+    grades = file_loading.load_files(read_batch_lines(warehouse.spark, folder), warehouse.raw_trips())
     warehouse.table("file_grades").replace(grades)
 
 
@@ -80,8 +84,8 @@ def retrain(warehouse: Warehouse, version: int) -> None:
     ModelStore.open(warehouse).retrain(clean_trips(warehouse.raw_trips().read()), version)
 
 
-def stream(warehouse: Warehouse, job: str, landing: str) -> None:
-    """Run a streaming job on a folder's new files: load, upsert, files, summary, score, quality, alerts or gaps."""
+def stream(warehouse: Warehouse, job: StreamJobName, landing: str) -> None:
+    """Run a streaming job on the Parquet files that are new in the landing folder, then stop."""
     arrivals = warehouse.spark.readStream.schema(ddl(BATCH_LINE if job == "files" else FEED)).parquet(landing)
     match job:
         case "load":
@@ -103,8 +107,6 @@ def stream(warehouse: Warehouse, job: str, landing: str) -> None:
             writer = alerts.alert_on_fares(arrivals, message_table(warehouse, "fare_alerts"))
         case "gaps":
             writer = monitors.watch_freshness(arrivals, warehouse.table("feed_gaps"))
-        case _:
-            raise LookupError(f"There is no streaming job named {job!r}.")
     run_available(writer, f"{warehouse.location}/_checkpoints/{job}")
 
 
@@ -162,9 +164,13 @@ def _describe(command: Callable, parser: argparse.ArgumentParser) -> None:
     """Every parameter after the warehouse becomes a required option."""
     parser.set_defaults(command=command)
     for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-        is_date = parameter.annotation is date
-        parse, shown = (date.fromisoformat, "YYYY-MM-DD") if is_date else (parameter.annotation, None)
-        parser.add_argument(f"--{name.replace('_', '-')}", required=True, type=parse, metavar=shown)
+        if choices := get_args(parameter.annotation):
+            form = {"choices": choices}
+        elif parameter.annotation is date:
+            form = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+        else:
+            form = {"type": parameter.annotation}
+        parser.add_argument(f"--{name.replace('_', '-')}", required=True, **form)
 
 
 def _trips(warehouse: Warehouse, path: str) -> DataFrame:

@@ -1,0 +1,16 @@
+"""Running independent steps of a job side by side, so that a small one does not leave the cluster idle."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+MOST_STEPS_AT_ONCE = 4
+
+
+def concurrently[Result](spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """The steps' results in order, or the first failure once all have ended. They inherit the caller's job group."""
+    with ThreadPoolExecutor(MOST_STEPS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from farelens.functions.trip import VALID
 from farelens.operators.cleaning import clean_trips, clean_trips_query
 from farelens.operators.summary import hourly_summary
 from farelens.operators.zscores import feature_mart
+from farelens.plans.concurrency import concurrently
 from farelens.schema import START
 from farelens.sources.warehouse import Table, Warehouse
 
@@ -47,7 +49,8 @@ def build_features(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
 def build_marts(warehouse: Warehouse, raw_table: str) -> Marts:
     """Publish the view over the named raw table, then build both marts from the view."""
     clean = publish_clean_view(warehouse, raw_table)
-    return Marts(clean, build_summary(warehouse, clean), build_features(warehouse, clean))
+    builds = (partial(build, warehouse, clean) for build in (build_summary, build_features))
+    return Marts(clean, *concurrently(warehouse.spark, builds))
 
 
 def daily_agreement(marts: Marts) -> DataFrame:

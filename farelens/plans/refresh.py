@@ -1,6 +1,7 @@
 """From the source to the dashboard's tables in one run."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +10,7 @@ from farelens.frames import aggregate, project, union_all
 from farelens.functions import temporal
 from farelens.functions.numeric import exact_sum, round_half_away
 from farelens.operators import anomaly_reports, reports
+from farelens.plans.concurrency import concurrently
 from farelens.plans.detection import RESULTS_TABLE, detect_anomalies
 from farelens.plans.loading import GateError, backfill
 from farelens.plans.marts import FEATURE_TABLE, SUMMARY_TABLE, build_marts
@@ -44,8 +46,8 @@ def full_refresh(
 
 def write_reports(warehouse: Warehouse) -> None:
     """Replace the seven report tables."""
-    for name, (made_from, report) in REPORTS.items():
-        warehouse.table(name).replace(report(warehouse.table(made_from).read()))
+    contents = {name: report(warehouse.table(made_from).read()) for name, (made_from, report) in REPORTS.items()}
+    concurrently(warehouse.spark, (partial(warehouse.table(name).replace, rows) for name, rows in contents.items()))
 
 
 def _funnel(raw: DataFrame, clean: DataFrame, results: DataFrame) -> DataFrame:

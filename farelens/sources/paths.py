@@ -10,10 +10,10 @@ def resolve(context: SparkContext, location: str) -> tuple[JavaObject, JavaObjec
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
-def exists(context: SparkContext, location: str) -> bool:
-    """Whether there is a file or folder at the location."""
+def make_folder(context: SparkContext, location: str) -> bool:
+    """Create the folder unless it exists, and say whether it is new."""
     file_system, path = resolve(context, location)
-    return file_system.exists(path)
+    return not file_system.exists(path) and file_system.mkdirs(path)
 
 
 def qualified(context: SparkContext, location: str) -> str:

@@ -28,12 +28,13 @@ class Table:
     def create(self, layout: Layout) -> Self:
         """Register the table unless the catalog knows it, adopting any files that are already at its location."""
         if not self._registered():
+            is_new = paths.make_folder(self.spark.sparkContext, self.location)
             partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(layout)}) "
                 f"USING parquet {partitioning} LOCATION {_quoted(self.location)}"
             )
-            if self.partition_by and paths.exists(self.spark.sparkContext, self.location):
+            if self.partition_by and not is_new:
                 self.spark.catalog.recoverPartitions(self.name)
         return self
 

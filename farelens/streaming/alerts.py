@@ -17,53 +17,44 @@ from farelens.operators.zscores import OUTLIER_LIMIT
 from farelens.schema import KEY
 from farelens.sources.scratch import staged
 from farelens.sources.warehouse import Table
-from farelens.streaming.messages import append_unseen, published_during
+from farelens.streaming.messages import Receipts, append_unseen, one_delivery_each
 
 _ORDER = ("publish_time", "message_id")
-_POSITION = f"struct({', '.join(_ORDER)})"
 
-# A company's fares so far, and the last message among them.
-_HISTORY = {"company": "string"} | MOMENTS | {"publish_time": "timestamp_ntz", "message_id": "bigint"}
+# The moments of each company's fares so far.
+_HISTORY = {"company": "string"} | MOMENTS
 
 
 def alert_on_fares(feed: DataFrame, alerts: Table, limit: float = OUTLIER_LIMIT) -> DataStreamWriter:
     """Append the valid messages whose fare has a z-score beyond the limit to a table of messages.
 
-    Micro-batches must come in the order of publish time and message id: a message that is not beyond the last one of
-    the previous micro-batch is taken for a redelivery. The history alternates between two tables beside ``alerts``, so
-    a repeated micro-batch finds the history that it started from.
+    A message is compared with those of earlier micro-batches, and with those before it, by publish time and message
+    id, in its own. The history alternates between two tables beside ``alerts``, so that a repeated micro-batch finds
+    the history it started from.
     """
+    receipts = Receipts.beside(alerts)
     histories = [alerts.beside(f"history_{parity}").create(_HISTORY) for parity in ("even", "odd")]
 
     def check(batch: DataFrame, epoch: int) -> None:
         history = histories[(epoch - 1) % 2].read() if epoch else local_frame(alerts.spark, [], _HISTORY)
-        with staged(_in_blocks(_beyond(batch, history).distinct())) as messages:
+        unseen = one_delivery_each(batch).join(receipts.before(epoch, batch), "message_id", "left_anti")
+        with staged(_in_blocks(unseen)) as messages:
             blocks = pin(_accumulate(messages, history))
-            outlying = _with_zscores(messages, blocks).where(f"abs(fare_zscore) > {double(limit)}")
-            append_unseen(outlying, alerts, published_during(messages))
-            totals = {name: f"running_{name}" for name in MOMENTS}
-            latest = project(blocks.where("is_last"), "company", *_ORDER, **totals)
+            append_unseen(_with_zscores(messages, blocks).where(f"abs(fare_zscore) > {double(limit)}"), alerts)
+            latest = project(blocks.where("is_last"), "company", **{name: f"running_{name}" for name in MOMENTS})
             histories[epoch % 2].replace(latest.hint("rebalance"))
+            receipts.record(epoch, messages)
 
     return project(feed.where(VALID), *_ORDER, KEY, "company", "fare").writeStream.foreachBatch(check)
 
 
-def _beyond(batch: DataFrame, history: DataFrame) -> DataFrame:
-    last = aggregate(history, last=f"max({_POSITION})").first().last
-    if last is None:
-        return batch
-    published = f"TIMESTAMP_NTZ '{last.publish_time}'"
-    return batch.where(f"publish_time > {published} OR publish_time = {published} AND message_id > {last.message_id}")
-
-
 def _in_blocks(messages: DataFrame) -> DataFrame:
     return project(messages.repartitionByRange("company", *_ORDER), "*", block="spark_partition_id()")
 
 
 def _accumulate(messages: DataFrame, history: DataFrame) -> DataFrame:
     """Per company and block, the moments up to its end (``running_``) and before its start (``before_``)."""
-    last = {name: f"max({_POSITION}).{name}" for name in _ORDER}
-    blocks = aggregate(messages, "company", "block", **moments("fare"), **last)
+    blocks = aggregate(messages, "company", "block", **moments("fare"))
     running = running_moments(union_all([blocks, project(history, "*", block="-1")]), ["company"], "block")
     in_order = over(["company"], "block")
     before = {f"before_{name}": f"lag(running_{name}) {in_order}" for name in MOMENTS}

@@ -4,26 +4,65 @@ All deliveries of a message carry the same publish time. Tables of messages are
 and a micro-batch is compared only with the stretch of time that it spans, however long the table's history is.
 """
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import DataFrame
 
 from farelens.frames import aggregate, project
 from farelens.functions import temporal
 from farelens.operators.dedup import first_per_key
+from farelens.sources.scratch import staged
 from farelens.sources.warehouse import Table, Warehouse
 
+_RECEIPT = {"message_id": "bigint", "publish_time": "timestamp_ntz", "epoch": "bigint", "publish_date": "date"}
+
+
+@dataclass(frozen=True)
+class Receipts:
+    """Which micro-batch first took in each message, for jobs whose output does not show that.
+
+    Only earlier micro-batches count, so one that is repeated after a crash sees what it saw the first time.
+    """
+
+    table: Table
+
+    @classmethod
+    def beside(cls, output: Table) -> Self:
+        """The receipts of the job that writes ``output``. They belong to that job's checkpoint."""
+        return cls(output.beside("receipts", partition_by="publish_date").create(_RECEIPT))
+
+    def before(self, epoch: int, batch: DataFrame) -> DataFrame:
+        """The distinct ``message_id`` of earlier messages that the batch could be delivering again."""
+        return self.table.read().where(f"epoch < {epoch} AND {_same_period(batch)}").select("message_id").distinct()
+
+    def record(self, epoch: int, messages: DataFrame) -> None:
+        """Note that the micro-batch took in these messages."""
+        self.table.append(_with_publish_date(project(messages, "message_id", "publish_time", epoch=f"{epoch}L")))
+
 
 def message_table(warehouse: Warehouse, name: str) -> Table:
     """A table with one row per message."""
     return warehouse.table(name, partition_by="publish_date")
 
 
-def with_publish_date(messages: DataFrame) -> DataFrame:
-    """Add the column that tables of messages are partitioned by."""
+def one_delivery_each(deliveries: DataFrame) -> DataFrame:
+    """Each message once. The rows come out partitioned by ``message_id``, ready to be joined on it."""
+    return first_per_key(deliveries, ["message_id"], ["publish_time"])
+
+
+def append_unseen(deliveries: DataFrame, table: Table) -> None:
+    """Append, once each, the messages that a table of messages does not hold yet."""
+    with staged(_with_publish_date(deliveries)) as arrived:
+        stored = table.create(dict(arrived.dtypes)).read().where(_same_period(arrived)).select("message_id")
+        table.append(one_delivery_each(arrived).join(stored, "message_id", "left_anti"))
+
+
+def _with_publish_date(messages: DataFrame) -> DataFrame:
     return project(messages, "*", publish_date=temporal.day("publish_time"))
 
 
-def published_during(batch: DataFrame) -> str:
-    """The predicate for the stored messages that the batch could be delivering again."""
+def _same_period(batch: DataFrame) -> str:
     first, last = aggregate(batch, first="min(publish_time)", last="max(publish_time)").first()
     if first is None:
         return "false"
@@ -31,10 +70,3 @@ def published_during(batch: DataFrame) -> str:
         f"publish_date BETWEEN DATE '{first.date()}' AND DATE '{last.date()}' "
         f"AND publish_time BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
     )
-
-
-def append_unseen(deliveries: DataFrame, table: Table, period: str) -> None:
-    """Append, once each, the messages that the table does not hold yet. All were published in the period."""
-    messages = with_publish_date(first_per_key(deliveries, ["message_id"], ["publish_time"]))
-    stored = table.create(dict(messages.dtypes)).read().where(period).select("message_id")
-    table.append(messages.join(stored, "message_id", "left_anti"))

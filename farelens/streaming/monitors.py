@@ -12,7 +12,7 @@ from farelens.operators.quality import ERROR_AFTER, GATE_FAULTS, WARN_AFTER, age
 from farelens.schema import END, KEY
 from farelens.sources.scratch import staged
 from farelens.sources.warehouse import Table, Warehouse
-from farelens.streaming.messages import published_during, with_publish_date
+from farelens.streaming.messages import Receipts
 
 _FLAGS = {
     "null_key": f"{KEY} IS NULL",
@@ -21,7 +21,6 @@ _FLAGS = {
 }
 _COUNTS = ("deliveries", "messages", *_FLAGS)
 
-_SEEN = {"message_id": "bigint", "publish_time": "timestamp_ntz", "epoch": "bigint", "publish_date": "date"}
 _INCREMENT = {"hour_start": "timestamp_ntz"} | dict.fromkeys([*_COUNTS, "epoch"], "bigint")
 
 
@@ -35,15 +34,14 @@ def monitor_quality(feed: DataFrame, increments: Table) -> DataStreamWriter:
 
     The table belongs to one checkpoint, since a repeated micro-batch replaces the rows that carry its number.
     """
-    seen = increments.beside("seen", partition_by="publish_date").create(_SEEN)
+    receipts = Receipts.beside(increments)
 
     def count(batch: DataFrame, epoch: int) -> None:
-        earlier = seen.read().where(f"epoch < {epoch} AND {published_during(batch)}")
-        known = project(earlier, "message_id", known="true").distinct()
+        known = project(receipts.before(epoch, batch), "message_id", known="true")
         delivered = aggregate(batch, *batch.columns, deliveries="count(*)").join(known, "message_id", "left")
         with staged(project(delivered, "*", epoch=f"{epoch}L")) as messages:
             increments.replace_partitions(_per_hour(messages))
-            seen.append(project(with_publish_date(messages.where("known IS NULL")), *_SEEN))
+            receipts.record(epoch, messages.where("known IS NULL"))
 
     return project(feed, "message_id", "publish_time", **_FLAGS).writeStream.foreachBatch(count)
 

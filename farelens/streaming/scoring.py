@@ -7,18 +7,12 @@ from farelens.forest.scoring import Detector
 from farelens.frames import project
 from farelens.operators.cleaning import clean_trips
 from farelens.schema import KEY
-from farelens.sources.scratch import staged
 from farelens.sources.warehouse import Table
-from farelens.streaming.messages import append_unseen, published_during
+from farelens.streaming.messages import append_unseen
 
 
 def score_feed(feed: DataFrame, detector: Detector, results: Table) -> DataStreamWriter:
     """Append one scored row per valid message to a table of messages. Corrections are scored like any other."""
     labelled = detector.label(clean_trips(feed, "message_id", "publish_time"))
     scored = project(labelled, "message_id", "publish_time", KEY, "company", "anomaly_score", "is_anomaly")
-
-    def store(batch: DataFrame, _: int) -> None:
-        with staged(batch) as deliveries:
-            append_unseen(deliveries, results, published_during(deliveries))
-
-    return scored.writeStream.foreachBatch(store)
+    return scored.writeStream.foreachBatch(lambda batch, _: append_unseen(batch, results))

@@ -1,5 +1,6 @@
 """Made-up trips, messages and tables for tests."""
 
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -84,6 +85,17 @@ def values(rows, *columns: str) -> list:
     return [row[0] if len(row) == 1 else tuple(row) for row in found]
 
 
+@contextmanager
+def configured(spark, setting: str, value: str):
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write a folder of input tables. Those that are not given are empty."""
     for name, layout in LAYOUTS.items():

@@ -13,10 +13,8 @@ from tests.awkward_data import write_awkward_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving time, which must make no difference to any result."""
-    folder = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.checkpoint.dir": str(folder / "checkpoints"),
-        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",

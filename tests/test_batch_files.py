@@ -7,7 +7,8 @@ from random import Random
 from farelens.operators.batch_files import inspect_lines
 from farelens.schema import BATCH_LINE, TRIP
 from farelens.sources import csv
-from tests.building import batch_file, csv_line, frame, trip, values
+from farelens.sources.batch_lines import read_batch_lines
+from tests.building import batch_file, configured, csv_line, frame, trip, values
 
 TROUBLE = ['"', '""', "NaN", *'", \\\n\r\t\0\ufeff\u2028#🚕-.9e']
 
@@ -78,6 +79,15 @@ def test_damaged_lines_are_read_as_a_careful_person_would(spark):
         assert read_by_hand(row["line_text"]).items() <= row.items()
 
 
+def test_lines_keep_their_numbers_when_a_file_is_read_in_pieces(spark, tmp_path):
+    files = {7: [f"line {number}" if number % 50 else "" for number in range(3000)], 12: ["header only"]}
+    for batch_id, lines in files.items():
+        (tmp_path / f"2023-batch-{batch_id:03}.csv").write_text("\n".join(lines) + "\n")
+    with configured(spark, "spark.sql.files.maxPartitionBytes", "2000"):
+        found = values(read_batch_lines(spark, str(tmp_path)))
+    assert found == [(batch_id, *line) for batch_id, lines in files.items() for line in enumerate(lines, start=1)]
+
+
 def test_any_text_survives_the_export(spark, tmp_path):
     random = Random(5)
 

@@ -1,11 +1,14 @@
 """The command line, job after job on one warehouse."""
 
 import shutil
+from typing import get_args
 
 import pytest
 
-from farelens.cli import main
+from farelens.cli import StreamJobName, main
 from farelens.plans.refresh import REPORTS
+from farelens.schema import TRIP
+from tests.building import csv_line, trip, values
 
 
 @pytest.fixture
@@ -28,6 +31,19 @@ def test_from_the_source_to_the_reports(run, warehouse, awkward_dir):
         assert report.selectExpr(f"sum({'trips' if 'trips' in report.columns else 'total_trips'})").first()[0] == trips
 
 
+def test_csv_files_are_loaded_from_a_folder(run, warehouse, tmp_path):
+    for number, fare in ((1, 10.0), (2, 0.0)):
+        (tmp_path / f"batch-{number}.csv").write_text(f"{','.join(TRIP)}\n{csv_line(trip(f'k{number}', fare=fare))}\n")
+    assert run("load-files", "--folder", tmp_path) == 0
+    assert values(warehouse.table("file_grades").read(), "batch_id", "reason") == [(1, None), (2, "bad_fare")]
+    assert values(warehouse.raw_trips().read(), "unique_key", "batch_id", "line_no") == [("k1", 1, 2)]
+
+
+@pytest.mark.parametrize("job", sorted(set(get_args(StreamJobName)) - {"score"}))
+def test_a_stream_with_nothing_to_do_ends_quietly(run, tmp_path, job):
+    assert run("stream", "--job", job, "--landing", tmp_path) == 0
+
+
 def test_a_registered_model_scores_the_feed(run, warehouse, awkward_dir, tmp_path):
     shutil.copy(f"{awkward_dir}/trip_feed.parquet", tmp_path)
     assert run("stream", "--job", "load", "--landing", tmp_path) == 0

@@ -14,7 +14,7 @@ from farelens.queries import (
     streams,
     streams_sql,
 )
-from tests.building import values
+from tests.building import configured, values
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -24,9 +24,8 @@ def tiny_limits(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_GROUPS", 2)
     monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEY_BYTES", 0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])

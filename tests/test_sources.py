@@ -80,7 +80,17 @@ def test_scratch_data_lies_in_the_shared_folder_and_is_removed_after_use(spark):
     with scratch.staged(spark.range(5)) as rows:
         files = [Path(urlparse(file).path) for file in rows.inputFiles()]
         assert rows.count() == 5
-    assert all(file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and not file.exists() for file in files)
+    root = urlparse(scratch.shared_root(spark)).path
+    assert all(file.is_relative_to(root) and not file.exists() for file in files)
+
+
+def test_a_single_machine_gets_a_scratch_folder_only_if_none_is_named(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})
+    assert (scratch.shared_root(named), chosen) == ("/shared", [None])
+    assert Path(scratch.shared_root(SimpleNamespace(sparkContext=context, conf={}))).parent == tmp_path
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -6,6 +6,8 @@ import pytest
 
 from farelens.queries import streams, streams_sql
 from farelens.schema import FEED
+from farelens.streaming.alerts import alert_on_fares
+from farelens.streaming.messages import message_table
 from farelens.streaming.replay import replay, run_available
 from tests.building import frame, message, values
 from tests.comparing import assert_same_rows, run_sql
@@ -64,6 +66,15 @@ def test_batch_files_with_a_repeated_micro_batch(check):
     check(streams.stream_batch_files, lambda lines: thirds(lines, "dense_rank() OVER (ORDER BY batch_id) DIV 3"))
 
 
+def test_a_message_that_arrives_out_of_order_is_compared_with_all_that_arrived_before(spark, warehouse, tmp_path):
+    usual = [message(number, "03-02 10:00", "a", fare=fare) for number, fare in enumerate([9.0, 10.0, 11.0], start=10)]
+    delayed = [message(1, "03-01 10:00", "b", fare=50.0), usual[0]]
+    alerts = message_table(warehouse, "alerts")
+    instalments = [frame(spark, rows, FEED) for rows in (usual, delayed, delayed)]
+    deliver_with_a_crash(tmp_path, instalments, lambda feed: alert_on_fares(feed, alerts))
+    assert values(alerts.read(), "message_id", "earlier_trips", "fare_zscore") == [(1, 3, 40.0)]
+
+
 def test_a_replay_delivers_each_row_once_and_in_order(spark):
     feed = frame(spark, [message(number, f"03-{number + 1:02} 00:00", "a") for number in range(12)], FEED)
     batches = []
