@@ -67,7 +67,7 @@ def compare_forests(
 
     def score(forest: Sequence[Forest]) -> str:
         total = " + ".join(f"total_lengths[{parts.index(part)}]" for part in forest)
-        return raw_score(path_length(total, sum(part.trees for part in forest)), double(forest[0].typical_length))
+        return raw_score(path_length(total, sum(part.trees for part in forest)), forest[0].typical_length)
 
     scores = {column(forest): score(forest) for forest in (champion, *candidates.values())}
     scored = materialize(project(with_total_lengths(features, parts), **scores))

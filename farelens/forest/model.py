@@ -45,7 +45,7 @@ class Forest:
     @property
     def trees(self) -> int:
         """The number of trees."""
-        return int(np.count_nonzero(self.nodes["node_id"] == 1))
+        return evaluation.tree_count(self.nodes)
 
     @property
     def typical_length(self) -> float:

@@ -4,23 +4,24 @@ The number of forests grows with the data, so they stay in a table and meet thei
 are cut into shards of bounded size, and each shard gets a copy of the company's forest.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farelens.forest.inputs import feature_matrix
-from farelens.forest.scoring import path_length, raw_score, with_labels
+from farelens.forest.scoring import raw_score, with_labels
 from farelens.forest.training import DEFAULTS, ForestSettings, fit_forest_per_group
-from farelens.frames import aggregate, project
-from farelens.kernels import evaluation
+from farelens.frames import aggregate, project, union_all
+from farelens.kernels.shards import SHARD_COLUMNS, relative_lengths
 from farelens.operators.joins import attach_groups, pin
 from farelens.operators.percentiles import percentiles
 from farelens.operators.sampling import with_draws
-from farelens.schema import FEATURES, KEY, NODE, ddl
+from farelens.schema import FEATURES, KEY, NODE
 from farelens.sources.scratch import materialize, staged
 
 TRIPS_PER_SHARD = 100_000
 
-_SHOWN = (KEY, "trip_date", "company", "pooled", "model_trips")
+_SHOWN = (KEY, "trip_date", "company")
+_POOL = "'pool'"
 
 
 def label_per_company(features: DataFrame, settings: ForestSettings = DEFAULTS) -> DataFrame:
@@ -28,10 +29,11 @@ def label_per_company(features: DataFrame, settings: ForestSettings = DEFAULTS)
     with staged(_with_models(features, settings.sample_size)) as trips:
         drawn = with_draws(project(trips, "model", "model_trips", *FEATURES), settings.pool_size, settings.seed)
         nodes = fit_forest_per_group(drawn, ["model", "model_trips"], "model_trips", settings)
-        scored = materialize(_score_in_shards(trips, nodes, settings.trees))
+        scored = _score_in_shards(trips, nodes)
     offsets = percentiles(scored, "raw_score", [settings.contamination_pct], by=["model"])
     labelled = with_labels(attach_groups(scored, offsets, ["model"], weight="row_count"), "percentile")
-    return project(labelled, *_SHOWN, "anomaly_score", "is_anomaly")
+    group = (f"model = {_POOL} AS pooled", "row_count AS model_trips")
+    return project(labelled, *_SHOWN, *group, "anomaly_score", "is_anomaly")
 
 
 def _with_models(features: DataFrame, fewest_trips: int) -> DataFrame:
@@ -39,31 +41,24 @@ def _with_models(features: DataFrame, fewest_trips: int) -> DataFrame:
     pooled_trips = aggregate(companies.where("pooled"), trips="coalesce(sum(trips), 0)").first().trips
     models = project(
         companies,
-        "*",
-        model="if(pooled, 'pooled', coalesce(concat('company ', company), 'no company'))",
+        "company",
+        "trips",
+        model=f"if(pooled, {_POOL}, coalesce(concat(company, '#'), 'unnamed'))",
         model_trips=f"if(pooled, {pooled_trips}, trips)",
     )
-    matrix = feature_matrix(features, KEY, "trip_date", "company")
-    return attach_groups(matrix, models, ["company"], weight="trips").drop("trips")
+    return attach_groups(feature_matrix(features, *_SHOWN), models, ["company"], weight="trips").drop("trips")
 
 
-def _score_in_shards(stored_trips: DataFrame, nodes: DataFrame, trees: int) -> DataFrame:
+def _score_in_shards(stored_trips: DataFrame, nodes: DataFrame) -> DataFrame:
     shards = f"ceil(model_trips / {TRIPS_PER_SHARD})"
     # A row's place in its file spreads even exact copies, and is the same when a lost task is run again.
-    shard = f"pmod(xxhash64(_metadata.file_name, _metadata.row_index), {shards})"
-    trips = project(stored_trips, "*", shard=shard)
+    trips = project(stored_trips, "*", shard=f"pmod(xxhash64(_metadata.file_name, _metadata.row_index), {shards})")
     # Spread by tree first, so that many tasks share the copying of a large company's forest.
     copies = project(nodes.repartition("model", "tree_id"), "model", *NODE, shard=f"explode(sequence(0, {shards} - 1))")
-    kept = [*_SHOWN, "model"]
 
-    def score_shard(rows: pa.Table, node_table: pa.Table) -> pa.Table:
-        forest = {name: node_table[name].to_numpy() for name in NODE}
-        batches = (batch.columns for batch in rows.select(FEATURES).to_batches())
-        totals = pa.chunked_array(evaluation.total_lengths([forest], batches), pa.list_(pa.int64()))
-        typical = pa.repeat(evaluation.typical_length(forest), rows.num_rows)
-        return rows.select(kept).append_column("totals", totals).append_column("typical_length", typical)
-
-    layout = dict(project(trips, *kept).dtypes) | {"totals": "array<bigint>", "typical_length": "double"}
-    paired = trips.groupBy("model", "shard").cogroup(copies.groupBy("model", "shard"))
-    score = raw_score(path_length("totals[0]", trees), "typical_length")
-    return project(paired.applyInArrow(score_shard, ddl(layout)), *kept, raw_score=score)
+    together = project(union_all([copies, trips]), "*", is_trip="node_id IS NULL")
+    in_order = together.repartition("model", "shard").sortWithinPartitions("model", "shard", "is_trip")
+    sections = project(in_order, "*", section="xxhash64(model, shard, is_trip)")
+    walked = sections.withColumn("length", F.arrow_udf(relative_lengths, "double")(*SHARD_COLUMNS))
+    # The nodes are dropped only after writing. Spark would move an earlier filter in front of the function.
+    return materialize(project(walked, *_SHOWN, "model", raw_score=raw_score("length"))).where("raw_score IS NOT NULL")

@@ -67,15 +67,15 @@ def path_length(total_length: str, trees: int) -> str:
     return f"({total_length}) * {double(LENGTH_UNIT)} / {trees}"
 
 
-def raw_score(mean_length: str, typical_length: str) -> str:
+def raw_score(mean_length: str, typical_length: float = 1.0) -> str:
     """The score from -1 to 0 for a mean path length. Lower is more anomalous."""
-    return f"-pow(2D, -({mean_length}) / {typical_length})"
+    return f"-pow(2D, -({mean_length}) / {double(typical_length)})"
 
 
 def with_scores(features: DataFrame, forest: Forest) -> DataFrame:
     """Add ``path_length`` and ``raw_score``."""
     length = path_length("total_lengths[0]", forest.trees)
-    score = raw_score(length, double(forest.typical_length))
+    score = raw_score(length, forest.typical_length)
     walked = with_total_lengths(features, [forest])
     return project(walked, "* EXCEPT (total_lengths)", path_length=length, raw_score=score)
 

@@ -41,6 +41,11 @@ def unbuilt_depth(rows: np.ndarray | int) -> np.ndarray:
     return np.where(rows > 2, estimate, rows - 1)
 
 
+def tree_count(nodes: Nodes) -> int:
+    """The number of roots."""
+    return int(np.count_nonzero(nodes["node_id"] == 1))
+
+
 def typical_length(nodes: Nodes) -> float:
     """The expected path length for the sample size of the trees; 1 for a single row, which needs no split."""
     return float(unbuilt_depth(nodes["n_rows"].max())) or 1.0
@@ -48,11 +53,16 @@ def typical_length(nodes: Nodes) -> float:
 
 def total_lengths(forests: Sequence[Nodes], batches: Batches) -> Iterator[pa.Array]:
     """For each batch of feature columns, a list per row: its path lengths summed in each forest, in ``LENGTH_UNIT``."""
-    evaluators = [evaluator(nodes, _length_lookup, padding=64) for nodes in forests]
+    evaluators = [length_evaluator(nodes) for nodes in forests]
     for matrix in map(np.stack, batches):
         yield as_lists(np.column_stack([evaluate(matrix) for evaluate in evaluators]))
 
 
+def length_evaluator(nodes: Nodes) -> Lookup:
+    """A function from a ``(features, rows)`` matrix to each row's summed path lengths, in ``LENGTH_UNIT``."""
+    return evaluator(nodes, _length_lookup, padding=64)
+
+
 def as_lists(values: np.ndarray) -> pa.Array:
     """The rows of a matrix as an Arrow list array."""
     return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1]), values.ravel())

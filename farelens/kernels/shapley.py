@@ -9,15 +9,14 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from farelens.kernels.evaluation import Batches, Boxes, Lookup, Nodes, as_lists, evaluator
+from farelens.kernels.evaluation import Batches, Boxes, Lookup, Nodes, as_lists, evaluator, tree_count
 
 
 def shapley_values(nodes: Nodes, batches: Batches) -> Iterator[pa.Array]:
     """For each batch of feature columns, a list per row with one value per feature."""
     evaluate = evaluator(nodes, _shapley_lookup, padding=8)
-    trees = np.count_nonzero(nodes["node_id"] == 1)
     for matrix in map(np.stack, batches):
-        yield as_lists(evaluate(matrix) / trees)
+        yield as_lists(evaluate(matrix) / tree_count(nodes))
 
 
 def _shapley_lookup(boxes: Boxes, members: Sequence[np.ndarray]) -> Lookup:

@@ -17,7 +17,7 @@ from farelens.queries import loading_sql, scoring, scoring_sql, statistics_sql,
 from farelens.queries.common import stored_clean_trips, stored_features
 from farelens.schema import FEATURES
 from tests import plain_forest
-from tests.building import frame, trip, values
+from tests.building import configured, frame, trip, values
 from tests.comparing import assert_same_rows, run_sql
 
 SMALL = ForestSettings(trees=10, sample_size=16)
@@ -171,7 +171,8 @@ def test_splitting_a_large_company_into_shards_changes_nothing(spark, awkward_di
     features = stored_features(spark, awkward_dir)
     whole = per_company.label_per_company(features, SMALL)
     monkeypatch.setattr(per_company, "TRIPS_PER_SHARD", 2)
-    assert_same_rows(per_company.label_per_company(features.repartition(3), SMALL), whole)
+    with configured(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "37"):
+        assert_same_rows(per_company.label_per_company(features.repartition(3), SMALL), whole)
 
 
 def test_a_pool_of_one_trip_is_normal(spark, awkward_dir):
