@@ -1,4 +1,4 @@
-"""What deduplication and insert-only loading hide: disagreeing versions, missed changes, scattered records."""
+"""What deduplication and insert-only loading hide: disagreeing versions, missed changes, late trips."""
 
 from collections.abc import Mapping
 
@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from farelens.frames import aggregate, project, union_all
 from farelens.functions import temporal
 from farelens.functions.trip import LOADABLE
+from farelens.operators import merge
+from farelens.operators.dedup import first_per_key
 from farelens.operators.joins import attach_groups
+from farelens.operators.percentiles import percentiles
 from farelens.operators.quality import unique_violations
 from farelens.operators.windows import LoadWindow, starts_in
-from farelens.schema import FEED, KEY, START, TRIP
-from farelens.sources.scratch import materialize
+from farelens.schema import END, FEED, KEY, START, TRIP
+from farelens.sources.scratch import materialize, staged
 
 
 def conflicting_duplicates(trips: DataFrame) -> DataFrame:
@@ -67,6 +70,20 @@ def reconcile(source: DataFrame, stored: DataFrame, period: LoadWindow) -> DataF
     return project(differing, KEY, f"{finding} AS finding", "source_rows", "raw_rows", "source_fare", "raw_fare")
 
 
+def publishing_delays(feed: DataFrame) -> DataFrame:
+    """Per company, how many seconds after its end a trip is first published: median, 99th percentile and maximum.
+
+    This says how far back a catch-up has to look. Corrections and redeliveries do not count as further trips.
+    """
+    ended = project(feed.where(f"{END} IS NOT NULL"), KEY, "company", END, *merge.FEED.order)
+    firsts = first_per_key(ended, [merge.identity(merge.FEED)], merge.FEED.order)
+    reported = {"median_seconds": 50, "p99_seconds": 99, "max_seconds": 100}
+    with staged(project(firsts, "company", delay=temporal.seconds_between(END, "publish_time"))) as delays:
+        found = percentiles(delays, "delay", list(reported.values()), by=["company"])
+    columns = {name: f"max(if(pct = {pct}, percentile, NULL))" for name, pct in reported.items()}
+    return aggregate(found, "company", trips="max(row_count)", **columns)
+
+
 def gather_records(tables: Mapping[str, DataFrame], column: str, value: object) -> DataFrame:
     """Every row of the named tables in which ``column`` equals ``value``, unmerged, with its table in ``origin``."""
     matching = {name: rows.where(rows[column] == value) for name, rows in tables.items()}

@@ -25,6 +25,12 @@ BATCH_FILES = Channel("batch_id", ["batch_id", "line_no"])
 FEED = Channel("message_id", ["publish_time", "message_id"])
 
 
+def identity(channel: Channel | None = None) -> str:
+    """What makes two rows the same trip: their key or, for want of one, the delivery in which they came."""
+    by_key = f"concat({KEY}, '#')"
+    return f"coalesce({by_key}, concat({channel.delivery}, ' without a key'))" if channel else by_key
+
+
 def with_trip_date(trips: DataFrame) -> DataFrame:
     """Add the column that the raw table is partitioned by."""
     return project(trips.drop("trip_date"), "*", trip_date=temporal.day(START))
@@ -39,10 +45,8 @@ def new_trips(
     row from that delivery yet, which makes repeating a delivery harmless. ``batch_rows`` is an upper bound on the
     batch's size, and decides whether the stored keys can be narrowed down before they are shuffled.
     """
-    by_key = f"concat({KEY}, '#')"
-    identity = f"coalesce({by_key}, concat({channel.delivery}, ' without a key'))"
-    batch = project(batch, "*", identity=identity)
-    known = project(stored, identity=identity if exactly_once else by_key)
+    batch = project(batch, "*", identity=identity(channel))
+    known = project(stored, identity=identity(channel if exactly_once else None))
     known = narrow_to_keys(known.where("identity IS NOT NULL"), batch, "identity", batch_rows).distinct()
     firsts = first_per_key(batch, ["identity"], channel.order)
     return with_trip_date(firsts.join(known, "identity", "left_anti").drop("identity"))

@@ -79,6 +79,11 @@ def reconcile_source_and_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.reconcile(data.source_trips(), data.stored_trips(), LOADED_PERIOD)
 
 
+def publishing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their end each company's trips reach the feed."""
+    return audit.publishing_delays(Dataset(spark, data_dir).feed())
+
+
 def disputed_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of a disputed payment in the source, the raw table and the feed."""
     data = Dataset(spark, data_dir)

@@ -103,6 +103,15 @@ RECONCILE_SOURCE_AND_RAW = f"""
         max(fare) FILTER (WHERE side = 'source') AS source_fare, max(fare) FILTER (WHERE side = 'raw') AS raw_fare
     FROM sides JOIN suspects USING (unique_key) GROUP BY unique_key"""
 
+PUBLISHING_DELAYS = """
+    WITH delays AS (
+        SELECT company, floor((epoch_us(publish_time) - epoch_us(trip_end_timestamp)) / 1e6) AS delay
+        FROM (SELECT DISTINCT * FROM trip_feed) WHERE trip_end_timestamp IS NOT NULL
+        QUALIFY unique_key IS NULL OR row_number() OVER (PARTITION BY unique_key ORDER BY publish_time, message_id) = 1)
+    SELECT company, count(*) AS trips, median(delay) AS median_seconds, quantile_cont(delay, 0.99) AS p99_seconds,
+        max(delay) AS max_seconds
+    FROM delays GROUP BY company"""
+
 DISPUTED_TRIP_RECORDS = """
     FROM (
         SELECT 'trip_feed' AS origin, * FROM trip_feed

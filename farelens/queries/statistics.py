@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farelens.forest import inputs
+from farelens.forest.drift import monthly_drift
 from farelens.forest.explanation import EXPLAINED_TRIPS
 from farelens.functions.trip import VALID
 from farelens.operators import zscores
@@ -54,6 +55,11 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.feature_matrix(stored_features(spark, data_dir), KEY)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's features have moved from the earlier ones, as a sign that the forest needs retraining."""
+    return monthly_drift(stored_features(spark, data_dir))
+
+
 def sample_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable uniform sample of exactly 10,000 valid trips, or all of them if there are fewer."""
     return sample_exact(Dataset(spark, data_dir).stored_trips().where(VALID), EXPLAINED_TRIPS).drop("ticket")

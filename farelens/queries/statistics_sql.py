@@ -70,3 +70,23 @@ MODEL_INPUT = f"""
 FEATURE_MATRIX = f"""
     WITH {FEATURES}
     SELECT unique_key, {", ".join(f"coalesce({name}, 0)::DOUBLE AS {name}" for name in FEATURE_LIST)} FROM scorable"""
+
+_BINS = [f"least(greatest(floor(coalesce({name}, 0) * 4), -13), 12)" for name in _ZSCORES] + FEATURE_LIST[5:]
+
+FEATURE_DRIFT = f"""
+    WITH {FEATURES},
+    binned AS (
+        SELECT date_trunc('month', trip_date)::DATE AS own_month,
+            unnest({FEATURE_LIST}) AS feature, unnest([{", ".join(_BINS)}]) AS bin
+        FROM scorable),
+    sides AS (
+        SELECT month_start, feature, bin, count(*) FILTER (WHERE own_month = month_start) AS recent,
+            count(*) FILTER (WHERE own_month < month_start) AS earlier
+        FROM (SELECT DISTINCT own_month AS month_start FROM binned) JOIN binned ON own_month <= month_start
+        GROUP BY ALL),
+    totals AS (
+        SELECT month_start, feature, sum(recent)::BIGINT AS trips, sum(earlier)::BIGINT AS earlier_trips
+        FROM sides GROUP BY ALL)
+    SELECT month_start, feature, trips, earlier_trips,
+        sum(abs(recent / trips - earlier / nullif(earlier_trips, 0))) / 2 AS shifted_share
+    FROM sides JOIN totals USING (month_start, feature) GROUP BY ALL"""
