@@ -95,7 +95,7 @@ def stream(warehouse: Warehouse, job: StreamJobName, landing: str) -> None:
         case "files":
             writer = stream_loading.load_arriving_files(arrivals, warehouse.raw_trips(), warehouse.table("file_ledger"))
         case "summary":
-            trips, summary = warehouse.raw_trips("feed_trips"), warehouse.table("feed_summary", "trip_date")
+            trips, summary = warehouse.raw_trips("feed_trips"), marts.summary_by_day(warehouse, "feed_summary")
             writer = stream_loading.summarize_feed(arrivals, trips, summary)
         case "score":
             store = ModelStore.open(warehouse)

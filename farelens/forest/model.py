@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +25,19 @@ class Forest:
     nodes: evaluation.Nodes
 
     @classmethod
-    def load(cls, nodes: DataFrame) -> "Forest":
+    def load(cls, nodes: DataFrame) -> Self:
         """Fetch a node table, unless it is too large to broadcast."""
         return cls._checked(project(nodes, *NODE).limit(MAX_NODES + 1).toArrow())
 
     @classmethod
-    def newest(cls, store: DataFrame) -> "Forest":
+    def newest(cls, store: DataFrame) -> Self:
         """Fetch the forest with the highest ``model_version`` from a table of several."""
         latest = store.orderBy(F.desc("model_version")).limit(MAX_NODES + 1).toArrow()
         versions = latest["model_version"].to_numpy()
         return cls._checked(latest.filter(versions == versions[:1]))
 
     @classmethod
-    def _checked(cls, nodes: pa.Table) -> "Forest":
+    def _checked(cls, nodes: pa.Table) -> Self:
         if not 0 < nodes.num_rows <= MAX_NODES:
             raise ValueError(f"A forest must have between 1 and {MAX_NODES} nodes.")
         nodes = nodes.sort_by([("tree_id", "ascending"), ("node_id", "ascending")])
@@ -59,10 +60,10 @@ class Forest:
         rows = self.nodes["n_rows"][leaves]
         return float(np.average(self.nodes["node_depth"][leaves] + evaluation.unbuilt_depth(rows), weights=rows))
 
-    def part(self, tree_ids: range) -> "Forest":
+    def part(self, tree_ids: range) -> Self:
         """The smaller forest of the given trees."""
         kept = np.isin(self.nodes["tree_id"], tree_ids)
-        return Forest({name: values[kept] for name, values in self.nodes.items()})
+        return type(self)({name: values[kept] for name, values in self.nodes.items()})
 
 
 def with_model_column(features: DataFrame, name: str, kind: str, kernel: Callable, model: object) -> DataFrame:

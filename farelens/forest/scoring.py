@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -45,7 +46,7 @@ class Detector:
     @classmethod
     def calibrate(
         cls, forest: Forest, history: DataFrame, contamination_pct: float = DEFAULTS.contamination_pct
-    ) -> "Detector":
+    ) -> Self:
         """Take the baselines and the cut-off from cleaned historical trips."""
         baselines = Baselines.of(history)
         offset = find_offset(scorable(with_zscores(history, baselines)), forest, contamination_pct)

@@ -22,12 +22,15 @@ def attach_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], weigh
     """Give each row the columns of its group, and drop rows whose group is not listed. Null keys match each other.
 
     ``groups`` has one row per key, and its ``weight`` column says how many rows that key has. Few groups are
-    broadcast. Of many, the heaviest are, so that each key left to the shuffle holds a negligible share of the rows.
+    broadcast. Of many, only the heavy ones are, so that each key left to the shuffle holds a negligible share of the
+    rows. A key that may be hot must therefore be listed, even if its rows are filtered out afterwards.
     """
     if small := _fetch_if_small(groups):
         return _join(rows, F.broadcast(small), keys, "inner")
     groups = materialize(groups)
-    heavy = F.broadcast(groups.orderBy(F.desc(weight), *keys).limit(MAX_BROADCAST_GROUPS))
+    total = aggregate(groups, total=f"sum({weight})").first().total
+    # Fewer than n groups can each hold more than one n-th of the total.
+    heavy = F.broadcast(groups.where(f"{weight} > {total // MAX_BROADCAST_GROUPS}"))
     light_rows = _join(rows, heavy, keys, "left_anti")
     return _join(rows, heavy, keys, "inner").unionByName(_join(light_rows, groups, keys, "inner"))
 
@@ -49,8 +52,9 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     key_bytes = aggregate(unwanted, size=f"coalesce(sum(coalesce(octet_length({key}), 0) + 16), 0)").first().size
     if key_bytes <= MAX_BROADCAST_KEY_BYTES:
         return rows.join(F.broadcast(unwanted), key, "left_anti")
-    kept = aggregate(rows, key, key_rows="count(*)").join(unwanted, key, "left_anti")
-    return attach_groups(rows, kept, [key], "key_rows").drop("key_rows")
+    marks = project(unwanted.distinct(), key, is_unwanted="true")
+    groups = aggregate(rows, key, key_rows="count(*)").join(marks, key, "left")
+    return attach_groups(rows, groups, [key], "key_rows").where("is_unwanted IS NULL").drop("key_rows", "is_unwanted")
 
 
 def _fetch_if_small(frame: DataFrame) -> DataFrame | None:

@@ -2,14 +2,17 @@
 
 Spark's exact ``percentile`` gathers all distinct values of a group in one task. Here each pass only builds a histogram
 of bounded size, finds the bin that holds the wanted rank, and looks closer at that bin in the next pass. A pass narrows
-the search by four orders of magnitude, so two or three are enough, and no pass shuffles the rows.
+the search by four orders of magnitude, so two or three are usually enough.
+
+Between passes, the state is one bracket per group and percentile: the ``size`` values from ``low`` to ``high``, the
+``rows_before`` them in sorted order, and the ``next_value`` after them.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from farelens.frames import aggregate, over, project, union_all
+from farelens.frames import aggregate, over, project
 from farelens.functions import temporal
 from farelens.functions.numeric import BINS_PER_MAGNITUDE, magnitude_bin
 from farelens.operators.joins import attach_groups, pin
@@ -30,47 +33,42 @@ def percentiles(
     ``rank_error`` the search stops once it is within that share of the rows, usually after one pass. Nulls are ignored,
     and a group without values has no row. ``rows`` is read once per pass, so it should be cheap to read.
     """
+    if not pcts or not all(0 <= pct <= 100 for pct in pcts):
+        raise ValueError(f"Percentiles must lie between 0 and 100, but they are {list(pcts)}.")
     values = project(rows, *by, value=f"nanvl(CAST({value} AS DOUBLE), NULL)")
-    values = project(values, "*", first_bin=magnitude_bin("value"))
     each_pct = f"explode(array({', '.join(map(str, dict.fromkeys(pcts)))}))"
-    settled = f"low = high OR size <= row_count * {rank_error}"
+    too_wide = f"low < high AND size > row_count * {rank_error}"
 
-    found = [pin(_first_brackets(values, by, each_pct))]
-    while not (unsettled := found[-1].where(f"NOT ({settled})")).isEmpty():
-        found.append(pin(_narrower_brackets(project(values, "*", pct=each_pct), unsettled, by)))
+    brackets = pin(_first_brackets(values, by, each_pct))
+    while not brackets.where(too_wide).isEmpty():
+        beside = attach_groups(project(values, "*", pct=each_pct), brackets, [*by, "pct"], weight="row_count")
+        narrowed = _narrower_brackets(beside.where(f"{too_wide} AND value BETWEEN low AND high"), [*by, "pct"])
+        brackets = pin(brackets.where(f"NOT ({too_wide})").unionByName(narrowed))
 
     # Only the last of a run of equal values has a different neighbour to interpolate towards.
     step = f"(next_value - low) * CAST({_POSITION} - {_RANK} AS DOUBLE)"
     percentile = f"low + if(low = high AND {_RANK} = rows_before + size - 1, coalesce({step}, 0D), 0D)"
-    return project(
-        union_all(brackets.where(settled) for brackets in found),
-        *by,
-        "pct",
-        "row_count",
-        percentile=percentile,
-        rows_below=f"rows_before + if({percentile} > low, size, 0)",
-    )
+    below = f"rows_before + if({percentile} > low, size, 0)"
+    return project(brackets, *by, "pct", "row_count", percentile=percentile, rows_below=below)
 
 
 def _first_brackets(values: DataFrame, by: Sequence[str], each_pct: str) -> DataFrame:
-    in_order = over(by, "first_bin")
+    in_order = over(by, "bin")
     bins = project(
-        _histogram(values, *by, "first_bin"),
+        _histogram(values, magnitude_bin("value"), *by),
         "*",
         row_count=f"sum(size) {over(by)}",
         rows_before=f"sum(size) {in_order} - size",
         next_value=f"lead(low) {in_order}",
     )
-    return _holding_the_rank(project(bins, "*", pct=each_pct))
+    return _holding_the_rank(project(bins.drop("bin"), "*", pct=each_pct))
 
 
-def _narrower_brackets(values: DataFrame, brackets: DataFrame, by: Sequence[str]) -> DataFrame:
-    target = [*by, "pct", "first_bin"]
-    inside = attach_groups(values, brackets, target, weight="row_count").where("value BETWEEN low AND high")
-    binned = project(inside, "*", bin=f"floor((value - low) / (high - low) * {BINS_PER_MAGNITUDE})")
+def _narrower_brackets(inside: DataFrame, target: Sequence[str]) -> DataFrame:
+    finer_bin = f"floor((value - low) / (high - low) * {BINS_PER_MAGNITUDE})"
     in_order = over(target, "bin")
     bins = project(
-        _histogram(binned, *target, "row_count", "rows_before", "next_value", "bin"),
+        _histogram(inside, finer_bin, *target, "row_count", "rows_before", "next_value"),
         *target,
         "row_count",
         "size",
@@ -82,8 +80,9 @@ def _narrower_brackets(values: DataFrame, brackets: DataFrame, by: Sequence[str]
     return _holding_the_rank(bins)
 
 
-def _histogram(values: DataFrame, *keys: str) -> DataFrame:
-    return aggregate(values, *keys, size="count(value)", low="min(value)", high="max(value)")
+def _histogram(values: DataFrame, bin_of_value: str, *keys: str) -> DataFrame:
+    binned = project(values, *keys, "value", bin=bin_of_value)
+    return aggregate(binned, *keys, "bin", size="count(value)", low="min(value)", high="max(value)")
 
 
 def _holding_the_rank(bins: DataFrame) -> DataFrame:

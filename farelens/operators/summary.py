@@ -9,7 +9,33 @@ from farelens.functions.numeric import exact_mean, exact_sum, round_half_away
 
 SUMMARY_KEY = ("trip_date", "trip_hour", "payment_type", "company")
 
-# 2 ** 14 registers: at most 8 kB a sketch, with a standard error of 0.8%.
+_GRAIN = {
+    "trip_date": "date",
+    "trip_hour": "bigint",
+    "day_of_week": "bigint",
+    "trip_month": "bigint",
+    "payment_type": "string",
+    "company": "string",
+}
+_COUNTS = {"total_trips": "count(*)", "unique_taxis": "count(DISTINCT taxi_id)"}
+_AMOUNTS = {
+    "total_fare": exact_sum("fare"),
+    "avg_fare": exact_mean("fare"),
+    "total_tips": exact_sum("tips"),
+    "avg_tip_pct": exact_mean("tip_percentage"),
+    "total_revenue": exact_sum("trip_total"),
+    "avg_miles": exact_mean("trip_miles"),
+    "avg_duration_min": "avg(trip_seconds) / 60D",
+    "avg_speed_mph": exact_mean("avg_speed_mph"),
+    "avg_fare_per_mile": exact_mean("fare_per_mile"),
+    "min_fare": "min(fare)",
+    "max_fare": "max(fare)",
+    "min_miles": "min(trip_miles)",
+    "max_miles": "max(trip_miles)",
+}
+SUMMARY = _GRAIN | dict.fromkeys(_COUNTS, "bigint") | dict.fromkeys(_AMOUNTS, "double")
+
+# 2 ** 14 registers give a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
 
@@ -18,25 +44,8 @@ def hourly_summary(clean: DataFrame) -> DataFrame:
 
     The exact taxi count makes Spark aggregate by group and taxi first, which also spreads a hot group over tasks.
     """
-    amounts = {
-        "total_fare": exact_sum("fare"),
-        "avg_fare": exact_mean("fare"),
-        "total_tips": exact_sum("tips"),
-        "avg_tip_pct": exact_mean("tip_percentage"),
-        "total_revenue": exact_sum("trip_total"),
-        "avg_miles": exact_mean("trip_miles"),
-        "avg_duration_min": "avg(trip_seconds) / 60D",
-        "avg_speed_mph": exact_mean("avg_speed_mph"),
-        "avg_fare_per_mile": exact_mean("fare_per_mile"),
-        "min_fare": "min(fare)",
-        "max_fare": "max(fare)",
-        "min_miles": "min(trip_miles)",
-        "max_miles": "max(trip_miles)",
-    }
-    grain = ("trip_date", "trip_hour", "day_of_week", "trip_month", "payment_type", "company")
-    groups = aggregate(clean, *grain, total_trips="count(*)", unique_taxis="count(DISTINCT taxi_id)", **amounts)
-    rounded = {name: round_half_away(name, 2) for name in amounts}
-    return project(groups, *grain, "total_trips", "unique_taxis", **rounded)
+    groups = aggregate(clean, *_GRAIN, **_COUNTS, **_AMOUNTS)
+    return project(groups, *_GRAIN, *_COUNTS, **{name: round_half_away(name, 2) for name in _AMOUNTS})
 
 
 def company_month_totals(clean: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +23,12 @@ class LoadWindow(NamedTuple):
     end: date
 
     @classmethod
-    def opening(cls, first_day: date, days: int = WINDOW_DAYS) -> "LoadWindow":
+    def opening(cls, first_day: date, days: int = WINDOW_DAYS) -> Self:
         """The window of ``days`` days from ``first_day``."""
         return cls(first_day, first_day + timedelta(days))
 
     @classmethod
-    def spanning(cls, windows: Sequence["LoadWindow"]) -> "LoadWindow":
+    def spanning(cls, windows: Sequence[Self]) -> Self:
         """The shortest window that holds all the given ones."""
         if not windows:
             raise ValueError("At least one load window is needed.")

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -46,7 +47,7 @@ class Baselines:
     deviations: Mapping[str, float | None]
 
     @classmethod
-    def of(cls, clean: DataFrame) -> "Baselines":
+    def of(cls, clean: DataFrame) -> Self:
         """Measure the baselines in one pass over cleaned trips."""
         stats = global_stats(clean).first()
         means = {measure: stats[f"avg_{short}"] for measure, short in _SHORT_NAMES.items()}

@@ -14,6 +14,8 @@ log = logging.getLogger(__name__)
 
 MOST_FILES_LOGGED = 100
 
+_PASSED = "verdict <> 'fail'"
+
 
 def load_files(lines: DataFrame, target: Table) -> DataFrame:
     """Gate every file, and insert each new trip's first line from the files that pass, earlier files first.
@@ -23,10 +25,10 @@ def load_files(lines: DataFrame, target: Table) -> DataFrame:
     with staged(batch_files.inspect_lines(lines).drop("line_text")) as inspected:
         grades = pin(_with_reasons(quality.grade_files(inspected)))
         _log_findings(grades)
-        passed = project(grades.where("verdict <> 'fail'"), "batch_id", "data_lines")
-        if batch_rows := aggregate(passed, lines="sum(data_lines)").first().lines:
-            trips = attach_groups(batch_files.sound_trips(inspected), passed, ["batch_id"], weight="data_lines")
-            batch = trips.drop("data_lines")
+        if batch_rows := aggregate(grades.where(_PASSED), lines="sum(data_lines)").first().lines:
+            files = project(grades, "batch_id", "data_lines", "verdict")
+            graded = attach_groups(batch_files.sound_trips(inspected), files, ["batch_id"], weight="data_lines")
+            batch = graded.where(_PASSED).drop("data_lines", "verdict")
             target.append(merge.new_trips(batch, target.read(), merge.BATCH_FILES, batch_rows, exactly_once=True))
     return grades
 

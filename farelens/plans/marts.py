@@ -12,7 +12,7 @@ from farelens.functions import temporal
 from farelens.functions.numeric import exact_sum
 from farelens.functions.trip import VALID
 from farelens.operators.cleaning import clean_trips, clean_trips_query
-from farelens.operators.summary import hourly_summary
+from farelens.operators.summary import SUMMARY, hourly_summary
 from farelens.operators.zscores import feature_mart
 from farelens.plans.concurrency import concurrently
 from farelens.schema import START
@@ -74,9 +74,9 @@ def daily_agreement(marts: Marts) -> DataFrame:
     )
 
 
-def summary_by_day(warehouse: Warehouse) -> Table:
-    """The hourly summary as a day-partitioned table, for jobs that refresh single days."""
-    return warehouse.table(f"{SUMMARY_TABLE}_by_day", partition_by="trip_date")
+def summary_by_day(warehouse: Warehouse, name: str = f"{SUMMARY_TABLE}_by_day") -> Table:
+    """The hourly summary as a day-partitioned table, for jobs that refresh single days. It is created if missing."""
+    return warehouse.table(name, partition_by="trip_date").create(SUMMARY)
 
 
 def touched_days(new_trips: DataFrame) -> set[date]:

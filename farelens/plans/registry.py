@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -36,7 +37,7 @@ class ModelStore:
     cards: Table
 
     @classmethod
-    def open(cls, warehouse: Warehouse) -> "ModelStore":
+    def open(cls, warehouse: Warehouse) -> Self:
         """The warehouse's model store, created if missing."""
         nodes = warehouse.table("forest_nodes", partition_by="model_version").create(VERSIONED_NODE)
         return cls(nodes, warehouse.table("model_cards", partition_by="model_version").create(MODEL_CARD))

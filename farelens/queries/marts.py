@@ -37,13 +37,13 @@ def incremental_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     """The summary after March is loaded and only the days that gained trips are rewritten, marked ``refreshed``."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     raw, by_day = copy_of_raw_table(data, warehouse), marts.summary_by_day(warehouse)
-    before = by_day.replace(summary.hourly_summary(stored_clean_trips(spark, data_dir)))
+    by_day.replace(summary.hourly_summary(stored_clean_trips(spark, data_dir)))
 
     loading.load_windows(data.source_trips(), [LoadWindow.opening(NEXT_MONTH)], raw)
     inserted = raw.read().where(f"window_start = DATE '{NEXT_MONTH}' AND trip_date >= DATE '{NEXT_MONTH}'")
     days = marts.touched_days(inserted)
     marts.refresh_summary_days(raw, by_day, days)
-    return project(by_day.read(), *before.columns, refreshed=among_days("trip_date", days))
+    return project(by_day.read(), *summary.SUMMARY, refreshed=among_days("trip_date", days))
 
 
 def trips_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelens.forest.scoring import Detector
 from farelens.frames import project
-from farelens.operators.cleaning import clean_trips
-from farelens.operators.summary import hourly_summary
+from farelens.operators.summary import SUMMARY
 from farelens.plans.marts import summary_by_day
 from farelens.queries.common import copy_of_raw_table, saved_forest, stored_clean_trips
 from farelens.schema import TRIP
@@ -44,11 +43,9 @@ def stream_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trips_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly summary of the feed's trips, late ones included."""
     warehouse = Warehouse.temporary(spark)
-    trips = warehouse.raw_trips()
-    layout = dict(hourly_summary(clean_trips(trips.read())).dtypes)
-    summary = summary_by_day(warehouse).create(layout)
+    trips, summary = warehouse.raw_trips(), summary_by_day(warehouse)
     _replay_feed(spark, data_dir, lambda feed: loading.summarize_feed(feed, trips, summary))
-    return project(summary.read(), *layout)
+    return project(summary.read(), *SUMMARY)
 
 
 def stream_score_trips(spark: SparkSession, data_dir: str) -> DataFrame:

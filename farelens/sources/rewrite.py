@@ -7,6 +7,7 @@ rewrite is finished from that copy.
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -26,7 +27,7 @@ class DayRewrite:
     days: Table
 
     @classmethod
-    def of(cls, target: Table) -> "DayRewrite":
+    def of(cls, target: Table) -> Self:
         """The rewrite of a table, kept in two tables beside it."""
         return cls(target, target.beside("pending_rows"), target.beside("pending_days").create(_PENDING_DAY))
 

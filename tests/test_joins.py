@@ -1,5 +1,7 @@
 """The joins give the same rows below and beyond their broadcast limits."""
 
+from collections import Counter
+
 import pytest
 
 from farelens.frames import aggregate
@@ -41,6 +43,16 @@ def test_each_row_meets_its_own_group(rows):
     assert values(joins.attach_groups(rows, groups, ["key"], "members"), "id", "members") == expected
 
 
+def test_hot_keys_never_reach_the_shuffle(spark, tiny_limits, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_GROUPS", 10)
+    key = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS key"
+    rows = spark.range(0, 9000, 1, 30).selectExpr(key)
+    with configured(spark, "spark.sql.adaptive.enabled", "false"):
+        joined = joins.attach_groups(rows, aggregate(rows, "key", members="count(*)"), ["key"], "members")
+        assert Counter(values(joined, "members")) == {1: 3000, 3000: 6000}
+        assert max(Counter(values(joined, "spark_partition_id()")).values()) < 500
+
+
 def test_removing_keys_spares_null_keys(spark, rows):
     unwanted = spark.sql("SELECT explode(array('hot', '1', 'absent', NULL)) AS key")
     expected = [number for number in range(90) if number % 3 and number % 30 != 1]
@@ -53,6 +65,7 @@ def test_removing_keys_spares_null_keys(spark, rows):
         (loading.monthly_load, loading_sql.MONTHLY_LOAD),
         (loading.load_batch_files, loading_sql.LOAD_BATCH_FILES),
         (quality.conflicting_duplicates, quality_sql.CONFLICTING_DUPLICATES),
+        (quality.publishing_delays, quality_sql.PUBLISHING_DELAYS),
         (statistics.route_zscore_outliers, statistics_sql.ROUTE_ZSCORE_OUTLIERS),
         (streams.stream_upsert_corrections, streams_sql.STREAM_UPSERT_CORRECTIONS),
         (streams.stream_zscore_alerts, streams_sql.STREAM_ZSCORE_ALERTS),
