@@ -40,13 +40,15 @@ def backfill_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals after a recovery drill: one run writes March but ends before recording it, and another finishes."""
+    """The raw table's daily totals after a recovery drill, in which every window must take effect exactly once."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     source, target, journal = data.source_trips(), copy_of_raw_table(data, warehouse), warehouse.table("load_journal")
 
+    # The first run gets as far as writing March, but not as far as recording it.
     loading.resume_backfill(source, [window for window in SCHEDULE if window.start < NEXT_MONTH], target, journal)
     loading.load_windows(source, [LoadWindow.opening(NEXT_MONTH)], target, exactly_once=True)
-
+    # The second knows only what is stored and finishes the schedule. The third finds nothing left to do.
+    loading.resume_backfill(source, SCHEDULE, target, journal)
     loading.resume_backfill(source, SCHEDULE, target, journal)
     return aggregate(
         target.read(),

@@ -39,7 +39,8 @@ def _instalments(recorded: DataFrame, column: str, count: int) -> list[str]:
     """Predicates for consecutive ranges of the column, of about equal size, that together hold every row."""
     fractions = ", ".join(f"{part / count}D" for part in range(1, count + 1))
     quantiles = f"percentile_approx({column}, array({fractions}), 100)"
-    ends = aggregate(recorded, ends=f"CAST({quantiles} AS ARRAY<STRING>)").first().ends
+    ends = aggregate(recorded, ends=f"CAST({quantiles} AS ARRAY<STRING>)").first().ends or []
     kind = dict(recorded.dtypes)[column]
-    reached = [f"{column} <= CAST('{end}' AS {kind})" for end in dict.fromkeys(ends or [])][:-1]
+    # A range stops short of the greatest value, so that something is left to resume with even if most rows share it.
+    reached = dict.fromkeys(f"{column} {'<' if end == ends[-1] else '<='} CAST('{end}' AS {kind})" for end in ends[:-1])
     return [f"NOT ({earlier}) AND {current}" for earlier, current in pairwise(["false", *reached, "true"])]

@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from farelens.forest import backtest, per_company
@@ -13,11 +14,11 @@ from farelens.forest.training import ForestSettings
 from farelens.plans import refresh
 from farelens.plans.loading import GateError
 from farelens.plans.registry import ModelStore
-from farelens.queries import loading_sql, scoring, scoring_sql, statistics_sql, training
+from farelens.queries import loading_sql, marts_sql, scoring, scoring_sql, statistics_sql, training
 from farelens.queries.common import stored_clean_trips, stored_features
-from farelens.schema import FEATURES
+from farelens.schema import FEATURES, MEASURES
 from tests import plain_forest
-from tests.building import configured, frame, trip, values
+from tests.building import LAYOUTS, configured, frame, trip, values
 from tests.comparing import assert_same_rows, run_sql
 
 SMALL = ForestSettings(trees=10, sample_size=16)
@@ -50,6 +51,39 @@ def matrix(city_dir):
     return run_sql(f"{statistics_sql.FEATURE_MATRIX} ORDER BY ALL", city_dir).to_pandas()
 
 
+@pytest.fixture(scope="module")
+def rearranged_dir(awkward_dir, tmp_path_factory):
+    """The awkward tables in another order, and in three files each."""
+    folder = tmp_path_factory.mktemp("rearranged")
+    for name in LAYOUTS:
+        table = pq.read_table(f"{awkward_dir}/{name}.parquet")
+        (folder / f"{name}.parquet").mkdir()
+        for part, rows in enumerate(np.array_split(np.random.default_rng(0).permutation(table.num_rows), 3)):
+            pq.write_table(table.take(rows), folder / f"{name}.parquet" / f"{part}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        training.detect_anomalies,
+        training.train_and_explain,
+        training.retrain_and_register,
+        training.monthly_retrain_backtest,
+    ],
+)
+def test_the_arrangement_of_the_rows_changes_nothing(spark, awkward_dir, rearranged_dir, query):
+    assert_same_rows(query(spark, rearranged_dir), query(spark, awkward_dir))
+
+
+def test_detection_scores_awkward_trips_by_walking_the_forest_it_trains(spark, awkward_dir):
+    trees = plain_forest.trees_of(training.fit_isolation_forest(spark, awkward_dir).collect())
+    points = run_sql(statistics_sql.FEATURE_MATRIX, awkward_dir).to_pandas()[list(FEATURES)].to_numpy()
+    walked = np.sort(plain_forest.raw_scores(trees, points))
+    found = values(training.detect_anomalies(spark, awkward_dir), "anomaly_score")
+    np.testing.assert_allclose(found, walked - np.percentile(walked, 5), atol=1e-12)
+
+
 def test_detection_agrees_with_an_independent_forest(spark, city_dir, matrix):
     results = pandas_of(training.detect_anomalies(spark, city_dir))
     assert len(results) == len(matrix)
@@ -148,6 +182,21 @@ def test_the_backtest_holds_its_alert_rate_on_unseen_months(spark, city_dir, mat
         assert month.test_anomalies / month.test_trips == pytest.approx(0.05, abs=0.03)
 
 
+def test_a_backtested_month_agrees_with_an_independent_forest(spark, city_dir):
+    month = max(training.monthly_retrain_backtest(spark, city_dir).collect(), key=lambda row: row.test_trips)
+    trips = run_sql(f"{marts_sql.CLEAN_TRIPS} ORDER BY ALL", city_dir).to_pandas()
+    earlier, tested = trips.trip_date < month.month_start, trips.trip_month == month.month_start.month
+    measures = trips[list(MEASURES)]
+    zscores = ((measures - measures[earlier].mean()) / measures[earlier].std()).round(4)
+    points = np.column_stack([zscores, trips.trip_hour, trips.day_of_week])
+
+    scores = plain_forest.raw_scores(plain_trees(points[earlier]), points)
+    offset = np.percentile(scores[earlier], 5)
+    assert (month.train_trips, month.test_trips) == (earlier.sum(), tested.sum())
+    assert month.score_offset == pytest.approx(offset, abs=0.03)
+    assert month.test_anomalies / month.test_trips == pytest.approx(np.mean(scores[tested] < offset), abs=0.02)
+
+
 def test_later_trips_never_change_a_backtested_month(spark, awkward_dir, monkeypatch):
     clean = stored_clean_trips(spark, awkward_dir)
     whole = backtest.backtest_monthly(clean, SMALL).where("month_start < DATE '2023-04-01'")

@@ -18,7 +18,7 @@ def doubles(spark, numbers):
     return local_frame(spark, [[number] for number in numbers], {"x": "double"})
 
 
-@settings(max_examples=20, deadline=None, database=None)
+@settings(max_examples=20, deadline=None, derandomize=True)
 @given(st.lists(st.floats(-1e300, 1e300) | st.integers(-(10**6), 10**6).map(lambda n: n / 1000), max_size=200))
 def test_rounding_takes_the_nearest_whole_number_of_the_scaled_double(spark, numbers):
     numbers = [*numbers, 1.005, 0.125, -0.125, 0.0049999999999999994, 2.0**70]

@@ -75,12 +75,19 @@ def test_a_message_that_arrives_out_of_order_is_compared_with_all_that_arrived_b
     assert values(alerts.read(), "message_id", "earlier_trips", "fare_zscore") == [(1, 3, 40.0)]
 
 
-def test_a_replay_delivers_each_row_once_and_in_order(spark):
-    feed = frame(spark, [message(number, f"03-{number + 1:02} 00:00", "a") for number in range(12)], FEED)
+@pytest.mark.parametrize(
+    ("days", "expected"),
+    [
+        (range(1, 13), [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9, 10, 11]]),
+        ([1, 2, 2, 2, 2, 2], [[0], [1, 2, 3, 4, 5]]),
+    ],
+)
+def test_a_replay_delivers_each_row_once_and_in_order(spark, days, expected):
+    feed = frame(spark, [message(number, f"03-{day:02} 00:00", "a") for number, day in enumerate(days)], FEED)
     batches = []
 
     def record(stream):
         return stream.writeStream.foreachBatch(lambda batch, _: batches.append(values(batch, "message_id")))
 
     replay(feed, "publish_time", record, instalments=3)
-    assert batches == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9, 10, 11]]
+    assert batches == expected
