@@ -7,6 +7,7 @@ application ends. Nothing outside that folder is ever removed.
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -17,6 +18,8 @@ from farelens.sources.paths import resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a single-machine session may go without one."""
@@ -31,8 +34,9 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """An unused path that stays until the application ends."""
-    return f"{_application_folder(spark.sparkContext, shared_root(spark))}/{uuid4().hex}"
+    """An unused path that stays until the enclosing ``scope`` ends or, without one, the application."""
+    parent = _scope_folder.get() or _application_folder(spark.sparkContext, shared_root(spark))
+    return f"{parent}/{uuid4().hex}"
 
 
 @contextmanager
@@ -46,6 +50,17 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving the block, all scratch data that this thread made within it."""
+    with temporary_folder(spark) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the rows once and read them from Parquet from then on."""
     return _through(frame, new_folder(frame.sparkSession))

@@ -17,6 +17,7 @@ from farelens.operators.zscores import OUTLIER_LIMIT
 from farelens.schema import KEY
 from farelens.sources.scratch import staged
 from farelens.sources.warehouse import Table
+from farelens.streaming.batches import for_each_batch
 from farelens.streaming.messages import Receipts, append_unseen, one_delivery_each
 
 _ORDER = ("publish_time", "message_id")
@@ -45,7 +46,7 @@ def alert_on_fares(feed: DataFrame, alerts: Table, limit: float = OUTLIER_LIMIT)
             histories[epoch % 2].replace(latest.hint("rebalance"))
             receipts.record(epoch, messages)
 
-    return project(feed.where(VALID), *_ORDER, KEY, "company", "fare").writeStream.foreachBatch(check)
+    return for_each_batch(project(feed.where(VALID), *_ORDER, KEY, "company", "fare"), check)
 
 
 def _in_blocks(messages: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from farelens.schema import KEY
 from farelens.sources.rewrite import DayRewrite
 from farelens.sources.scratch import staged
 from farelens.sources.warehouse import Table
+from farelens.streaming.batches import for_each_batch
 
 _VERSION = "struct(publish_time, message_id)"
 
@@ -23,7 +24,7 @@ _VERSION = "struct(publish_time, message_id)"
 def upsert_feed(feed: DataFrame, target: Table) -> DataStreamWriter:
     """Apply every loadable message that has a trip key. The order in which messages arrive does not matter."""
     accepted = feed.where(f"{KEY} IS NOT NULL AND {LOADABLE}")
-    return accepted.writeStream.foreachBatch(lambda batch, _: upsert(batch, target))
+    return for_each_batch(accepted, lambda batch, _: upsert(batch, target))
 
 
 def upsert(messages: DataFrame, target: Table) -> None:

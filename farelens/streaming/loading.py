@@ -9,6 +9,7 @@ from farelens.operators import merge
 from farelens.plans.file_loading import load_files
 from farelens.plans.marts import refresh_summary_days, touched_days
 from farelens.sources.warehouse import Table
+from farelens.streaming.batches import for_each_batch
 
 LEDGER = {
     "batch_id": "bigint",
@@ -21,7 +22,7 @@ LEDGER = {
 
 def load_feed(feed: DataFrame, target: Table) -> DataStreamWriter:
     """Insert the first loadable message of every new trip key, and each loadable message without a key once."""
-    return feed.where(LOADABLE).writeStream.foreachBatch(lambda batch, _: _insert_messages(batch, target))
+    return for_each_batch(feed.where(LOADABLE), lambda batch, _: _insert_messages(batch, target))
 
 
 def summarize_feed(feed: DataFrame, trips: Table, summary: Table) -> DataStreamWriter:
@@ -34,7 +35,7 @@ def summarize_feed(feed: DataFrame, trips: Table, summary: Table) -> DataStreamW
         _insert_messages(batch, trips)
         refresh_summary_days(trips, summary, touched_days(batch))
 
-    return feed.where(VALID).writeStream.foreachBatch(update)
+    return for_each_batch(feed.where(VALID), update)
 
 
 def load_arriving_files(lines: DataFrame, target: Table, ledger: Table) -> DataStreamWriter:
@@ -45,7 +46,7 @@ def load_arriving_files(lines: DataFrame, target: Table, ledger: Table) -> DataS
         entries = _ledger_entries(load_files(batch, target), target.read())
         ledger.append(entries.join(ledger.read().select("batch_id"), "batch_id", "left_anti").hint("rebalance"))
 
-    return lines.writeStream.foreachBatch(load)
+    return for_each_batch(lines, load)
 
 
 def _insert_messages(batch: DataFrame, target: Table) -> None:

@@ -12,6 +12,7 @@ from farelens.operators.quality import ERROR_AFTER, GATE_FAULTS, WARN_AFTER, age
 from farelens.schema import END, KEY
 from farelens.sources.scratch import staged
 from farelens.sources.warehouse import Table, Warehouse
+from farelens.streaming.batches import for_each_batch
 from farelens.streaming.messages import Receipts
 
 _FLAGS = {
@@ -43,7 +44,7 @@ def monitor_quality(feed: DataFrame, increments: Table) -> DataStreamWriter:
             increments.replace_partitions(_per_hour(messages))
             receipts.record(epoch, messages.where("known IS NULL"))
 
-    return project(feed, "message_id", "publish_time", **_FLAGS).writeStream.foreachBatch(count)
+    return for_each_batch(project(feed, "message_id", "publish_time", **_FLAGS), count)
 
 
 def hourly_quality(increments: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def watch_freshness(
         with staged(batch) as so_far:
             gaps.replace(_silences(so_far, warn_after, error_after))
 
-    return activity.writeStream.outputMode("complete").foreachBatch(publish)
+    return for_each_batch(activity, publish).outputMode("complete")
 
 
 def _silences(activity: DataFrame, warn_after: timedelta, error_after: timedelta) -> DataFrame:

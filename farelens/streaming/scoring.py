@@ -8,6 +8,7 @@ from farelens.frames import project
 from farelens.operators.cleaning import clean_trips
 from farelens.schema import KEY
 from farelens.sources.warehouse import Table
+from farelens.streaming.batches import for_each_batch
 from farelens.streaming.messages import append_unseen
 
 
@@ -15,4 +16,4 @@ def score_feed(feed: DataFrame, detector: Detector, results: Table) -> DataStrea
     """Append one scored row per valid message to a table of messages. Corrections are scored like any other."""
     labelled = detector.label(clean_trips(feed, "message_id", "publish_time"))
     scored = project(labelled, "message_id", "publish_time", KEY, "company", "anomaly_score", "is_anomaly")
-    return scored.writeStream.foreachBatch(lambda batch, _: append_unseen(batch, results))
+    return for_each_batch(scored, lambda batch, _: append_unseen(batch, results))

@@ -84,6 +84,15 @@ def test_scratch_data_lies_in_the_shared_folder_and_is_removed_after_use(spark):
     assert all(file.is_relative_to(root) and not file.exists() for file in files)
 
 
+def test_a_scope_removes_only_what_was_made_within_it(spark):
+    before = scratch.materialize(spark.range(1))
+    with scratch.scope(spark):
+        within = scratch.materialize(spark.range(2)).inputFiles()
+    after = scratch.materialize(spark.range(3))
+    assert within and not any(Path(urlparse(file).path).exists() for file in within)
+    assert (before.count(), after.count()) == (1, 3)
+
+
 def test_a_single_machine_gets_a_scratch_folder_only_if_none_is_named(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     chosen = [None]

@@ -27,6 +27,7 @@ SHAPES = {
     "one third tied": np.append(RANDOM.random(2000), [0.04] * 1000),
     "two values": np.repeat([1.0, 2.0], 50),
     "neighbouring doubles": np.repeat([1.0, np.nextafter(1.0, 2)], [10, 10]),
+    "median just after a close pair": np.array([1.0, 1.0 + 1e-9, 5.0, 6.0]),
     "single": np.array([-3.0]),
     None: np.array([1.0, 2.0, 4.0, 9.0]),
 }
