@@ -4,19 +4,22 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
-from typing import Literal, get_args
+from dataclasses import asdict, fields
+from datetime import date, datetime
+from typing import Any, Literal, get_args
 
 from pyspark.sql import DataFrame
 
+from farelens.forest.training import DEFAULTS, ForestSettings
 from farelens.operators.cleaning import clean_trips, conform
-from farelens.operators.windows import daily_windows, monthly_windows
-from farelens.plans import detection, file_loading, loading, marts, refresh
-from farelens.plans.registry import ModelStore
+from farelens.operators.windows import LoadWindow, daily_windows, extract_window, monthly_windows
+from farelens.plans import checks, detection, file_loading, loading, marts, refresh
+from farelens.plans.registry import ModelStore, score_days
 from farelens.queries import all_queries
 from farelens.schema import BATCH_LINE, FEED, ddl
 from farelens.session import build_session
 from farelens.sources.batch_lines import read_batch_lines
+from farelens.sources.csv import export_batch
 from farelens.sources.rewrite import compact_days
 from farelens.sources.warehouse import Warehouse
 from farelens.streaming import alerts, corrections, monitors, scoring
@@ -28,6 +31,8 @@ log = logging.getLogger(__name__)
 
 StreamJobName = Literal["load", "upsert", "files", "summary", "score", "quality", "alerts", "gaps"]
 
+_TIME_FORMATS = {date: "YYYY-MM-DD", datetime: "YYYY-MM-DDTHH:MM"}
+
 
 def load(warehouse: Warehouse, source: str, first_day: date) -> None:
     """Load the 31 days from the first day into the raw table."""
@@ -48,6 +53,12 @@ def catch_up(warehouse: Warehouse, source: str, first_day: date, last_day: date)
     account.where("outcome = 'loaded'").show(len(daily_windows(first_day, last_day)))
 
 
+def export(warehouse: Warehouse, source: str, first_day: date) -> None:
+    """Write the batch of the 31 days from the first day as CSV, to the warehouse's folder of exports."""
+    batch = extract_window(_trips(warehouse, source), LoadWindow.opening(first_day))
+    log.info("Exported the batch to %s", export_batch(batch, f"{warehouse.location}/exports/{first_day}"))
+
+
 def load_files(warehouse: Warehouse, folder: str) -> None:
     """Gate the numbered CSV batch files in a folder, load the sound ones, and save every file's grade."""
     grades = file_loading.load_files(read_batch_lines(warehouse.spark, folder), warehouse.raw_trips())
@@ -64,9 +75,22 @@ def build_marts(warehouse: Warehouse) -> None:
     marts.build_marts(warehouse, warehouse.raw_trips().name)
 
 
-def detect(warehouse: Warehouse) -> None:
+def check_keys(warehouse: Warehouse) -> None:
+    """Test that the keys of the raw table and the marts are unique and present."""
+    if failed := checks.check_keys(warehouse):
+        raise loading.GateError(f"These tests failed: {', '.join(failed)}")
+
+
+def check_freshness(warehouse: Warehouse, as_of: datetime) -> None:
+    """Grade the age of the newest raw trip at a moment in UTC, overall and per company."""
+    if checks.check_freshness(warehouse, as_of) == "error":
+        raise loading.GateError("The raw table is out of date.")
+
+
+def detect(warehouse: Warehouse, settings: ForestSettings) -> None:
     """Train a forest on the feature mart and replace the results table."""
-    detection.detect_anomalies(warehouse.table(marts.FEATURE_TABLE), warehouse.table(detection.RESULTS_TABLE))
+    features, results = warehouse.table(marts.FEATURE_TABLE), warehouse.table(detection.RESULTS_TABLE)
+    detection.detect_anomalies(features, results, settings)
 
 
 def write_reports(warehouse: Warehouse) -> None:
@@ -74,14 +98,23 @@ def write_reports(warehouse: Warehouse) -> None:
     refresh.write_reports(warehouse)
 
 
-def full_refresh(warehouse: Warehouse, source: str, first_month: date, last_month: date) -> None:
+def full_refresh(
+    warehouse: Warehouse, source: str, first_month: date, last_month: date, settings: ForestSettings
+) -> None:
     """Backfill, build the marts, detect anomalies and write the reports."""
-    refresh.full_refresh(_trips(warehouse, source), first_month, last_month, warehouse)
+    refresh.full_refresh(_trips(warehouse, source), first_month, last_month, warehouse, settings)
 
 
-def retrain(warehouse: Warehouse, version: int) -> None:
+def retrain(warehouse: Warehouse, version: int, settings: ForestSettings) -> None:
     """Train a forest on the raw table and register it under a version number."""
-    ModelStore.open(warehouse).retrain(clean_trips(warehouse.raw_trips().read()), version)
+    ModelStore.open(warehouse).retrain(clean_trips(warehouse.raw_trips().read()), version, settings)
+
+
+def score(warehouse: Warehouse, first_day: date, last_day: date) -> None:
+    """Score a range of days of the raw table with the newest registered model, without reading the other days."""
+    days = [window.start for window in daily_windows(first_day, last_day)]
+    scored = warehouse.table("scored_trips", partition_by="trip_date")
+    score_days(warehouse.raw_trips(), days, ModelStore.open(warehouse), scored)
 
 
 def stream(warehouse: Warehouse, job: StreamJobName, landing: str) -> None:
@@ -122,21 +155,25 @@ COMMANDS = (
     load,
     backfill,
     catch_up,
+    export,
     load_files,
     compact,
     build_marts,
+    check_keys,
+    check_freshness,
     detect,
     write_reports,
     full_refresh,
     retrain,
+    score,
     stream,
     query,
 )
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a batch failed its checks."""
-    options = vars(_parser().parse_args(arguments))
+    """Run one command. The exit status is 1 if a batch or a table failed its checks."""
+    options = _parse(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("farelens").setLevel(logging.INFO)
     command, spark = options.pop("command"), build_session(options.pop("local"))
@@ -148,6 +185,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _parse(arguments: Sequence[str] | None) -> dict[str, Any]:
+    """The options by name, with those of the forest gathered in ``settings``."""
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
+    if chosen := {name: options.pop(name) for name in asdict(DEFAULTS) if name in options}:
+        try:
+            options["settings"] = ForestSettings(**chosen)
+        except ValueError as problem:
+            parser.error(str(problem))
+    return options
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="farelens", description="Load taxi trips, build marts and find anomalies.")
     parser.add_argument("--warehouse", required=True, help="folder that holds the tables")
@@ -161,16 +210,26 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _describe(command: Callable, parser: argparse.ArgumentParser) -> None:
-    """Every parameter after the warehouse becomes a required option."""
+    """Every parameter after the warehouse becomes a required option, and every forest setting an optional one."""
     parser.set_defaults(command=command)
-    for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-        if choices := get_args(parameter.annotation):
-            form = {"choices": choices}
-        elif parameter.annotation is date:
-            form = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    for parameter in list(inspect.signature(command).parameters.values())[1:]:
+        if parameter.annotation is ForestSettings:
+            for each in fields(ForestSettings):
+                parser.add_argument(_flag(each.name), type=each.type, default=each.default, help="default: %(default)s")
         else:
-            form = {"type": parameter.annotation}
-        parser.add_argument(f"--{name.replace('_', '-')}", required=True, **form)
+            parser.add_argument(_flag(parameter.name), required=True, **_form(parameter.annotation))
+
+
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
+def _form(kind: type) -> dict[str, Any]:
+    if choices := get_args(kind):
+        return {"choices": choices}
+    if kind in _TIME_FORMATS:
+        return {"type": kind.fromisoformat, "metavar": _TIME_FORMATS[kind]}
+    return {"type": kind}
 
 
 def _trips(warehouse: Warehouse, path: str) -> DataFrame:

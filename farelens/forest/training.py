@@ -28,6 +28,14 @@ class ForestSettings:
     seed: int = SEED
     contamination_pct: float = 5
 
+    def __post_init__(self) -> None:
+        if self.trees < 1 or self.sample_size < 2:
+            raise ValueError("A forest needs at least one tree, and at least two trips for each.")
+        if self.seed < 0:
+            raise ValueError("The seed must not be negative.")
+        if not 0 < self.contamination_pct <= 50:
+            raise ValueError("The contamination must be above 0 and at most 50 percent.")
+
     @property
     def pool_size(self) -> int:
         """Enough rows for every tree to see different ones."""

@@ -52,6 +52,12 @@ def new_trips(
     return with_trip_date(firsts.join(known, "identity", "left_anti").drop("identity"))
 
 
+def absent_trips(deduplicated: DataFrame, stored: DataFrame, batch_rows: int) -> DataFrame:
+    """``new_trips`` for a single delivery that has one row per key already, and so need not be sorted again."""
+    known = narrow_to_keys(stored.select(KEY).dropna(), deduplicated, KEY, batch_rows).distinct()
+    return with_trip_date(deduplicated.join(known, KEY, "left_anti"))
+
+
 def forecast_load(source: DataFrame, stored: DataFrame, windows: Sequence[LoadWindow]) -> DataFrame:
     """Per window, the rows that loading in date order would extract, stage, find present and insert."""
     staged = aggregate(extract_windows(source, windows), KEY, "window_start", copies="count(*)")

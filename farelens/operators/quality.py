@@ -1,7 +1,7 @@
 """Checks on batches before they are loaded, and tests of stored tables. Each returns its findings as a DataFrame."""
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -96,6 +96,8 @@ def freshness(
     trips: DataFrame, as_of: datetime, warn_after: timedelta = WARN_AFTER, error_after: timedelta = ERROR_AFTER
 ) -> DataFrame:
     """The age of the newest trip, for the whole table and for each company, graded 'pass', 'warn' or 'error'."""
+    if as_of.tzinfo:
+        as_of = as_of.astimezone(UTC).replace(tzinfo=None)
     companies = aggregate(trips, "company", newest_start=f"max({START})")
     table = aggregate(companies, newest_start="max(newest_start)")
     newest = union_all([project(companies, "*", grain="'company'"), project(table, "*", grain="'table'")])

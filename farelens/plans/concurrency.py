@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,7 +11,10 @@ MOST_STEPS_AT_ONCE = 4
 
 
 def concurrently[Result](spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
-    """The steps' results in order, or the first failure once all have ended. They inherit the caller's job group."""
+    """The steps' results in order, or the first failure once all have ended.
+
+    They inherit the caller's job group and scratch scope.
+    """
     with ThreadPoolExecutor(MOST_STEPS_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

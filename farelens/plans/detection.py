@@ -1,9 +1,12 @@
 """The anomaly run: train a forest on the feature mart, label every trip, explain the model and save the results."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from farelens.forest.explanation import EXPLAINED_TRIPS, feature_importance
 from farelens.forest.inputs import feature_matrix, model_input
@@ -13,6 +16,7 @@ from farelens.forest.training import DEFAULTS, ForestSettings, grow_forest, trai
 from farelens.operators.anomaly_reports import anomaly_rate
 from farelens.operators.joins import pin
 from farelens.operators.sampling import sample_exact, subsample
+from farelens.plans.concurrency import concurrently
 from farelens.sources.scratch import staged
 from farelens.sources.warehouse import Table
 
@@ -32,20 +36,35 @@ class DetectionReport:
 
 
 def detect_anomalies(features: Table, results: Table, settings: ForestSettings = DEFAULTS) -> DetectionReport:
-    """Train on the feature table and replace the results table with all its trips, scored and labelled."""
+    """Train on the feature table and replace the results table with all its trips, scored and labelled.
+
+    Explaining the sample takes a single task, so it runs while the trips are being scored.
+    """
     trips = model_input(features.read())
-    forest, ranking = train_and_explain(trips, settings)
-    headline = anomaly_rate(results.replace(anomaly_results(trips, forest, settings.contamination_pct))).first()
-    importance = {row.feature: row.importance for row in sorted(ranking.collect(), key=lambda row: row.importance_rank)}
+    with _trained(trips, settings) as (forest, sample):
+        steps = (partial(_save_results, trips, forest, results, settings), feature_importance(sample, forest).collect)
+        headline, ranking = concurrently(results.spark, steps)
+    importance = {row.feature: row.importance for row in sorted(ranking, key=lambda row: row.importance_rank)}
     report = DetectionReport(headline.trips, headline.anomalies, headline.anomaly_pct, importance)
     log.info("%s: %s", results.name, report)
     return report
 
 
 def train_and_explain(trips: DataFrame, settings: ForestSettings = DEFAULTS) -> tuple[Forest, DataFrame]:
-    """A new forest and its feature ranking. One sample of the table serves both the training and the explanation."""
+    """A new forest and its feature ranking."""
+    with _trained(trips, settings) as (forest, sample):
+        return forest, pin(feature_importance(sample, forest))
+
+
+@contextmanager
+def _trained(trips: DataFrame, settings: ForestSettings) -> Iterator[tuple[Forest, DataFrame]]:
+    """A new forest and, within the block, the trips to explain it on. One sample of the table serves both."""
     population = training_trips(trips)
     size = max(settings.pool_size, EXPLAINED_TRIPS)
     with staged(sample_exact(feature_matrix(trips), size, settings.seed, population)) as pool:
         forest = Forest.load(grow_forest(pool, min(size, population), settings))
-        return forest, pin(feature_importance(subsample(pool, EXPLAINED_TRIPS), forest))
+        yield forest, subsample(pool, EXPLAINED_TRIPS)
+
+
+def _save_results(trips: DataFrame, forest: Forest, results: Table, settings: ForestSettings) -> Row:
+    return anomaly_rate(results.replace(anomaly_results(trips, forest, settings.contamination_pct))).first()

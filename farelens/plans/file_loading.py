@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from farelens.frames import aggregate, project
 from farelens.operators import batch_files, merge, quality
 from farelens.operators.joins import attach_groups, pin
+from farelens.sources.rewrite import read_for_update
 from farelens.sources.scratch import staged
 from farelens.sources.warehouse import Table
 
@@ -29,7 +30,8 @@ def load_files(lines: DataFrame, target: Table) -> DataFrame:
             files = project(grades, "batch_id", "data_lines", "verdict")
             graded = attach_groups(batch_files.sound_trips(inspected), files, ["batch_id"], weight="data_lines")
             batch = graded.where(_PASSED).drop("data_lines", "verdict")
-            target.append(merge.new_trips(batch, target.read(), merge.BATCH_FILES, batch_rows, exactly_once=True))
+            stored = read_for_update(target)
+            target.append(merge.new_trips(batch, stored, merge.BATCH_FILES, batch_rows, exactly_once=True))
     return grades
 
 

@@ -17,6 +17,7 @@ from farelens.operators.dedup import dedup_trips
 from farelens.operators.windows import LoadWindow, daily_windows, extract_window, extract_windows, monthly_windows
 from farelens.schema import KEY, TRIP
 from farelens.sources import scratch
+from farelens.sources.rewrite import read_for_update
 from farelens.sources.warehouse import Table
 
 log = logging.getLogger(__name__)
@@ -34,7 +35,7 @@ _DAY_ACCOUNT = {
 
 
 class GateError(ValueError):
-    """A batch failed its checks, and nothing of it was loaded."""
+    """Data failed its checks. If it was a batch, nothing of it was loaded."""
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ def load_window(source: DataFrame, first_day: date, target: Table) -> LoadReport
             if duplicate_rows := gate.extracted_rows - staged_rows:
                 log.warning("Window %s: %d rows repeat a key, %d are left", first_day, duplicate_rows, staged_rows)
             delivered = project(staged, "*", window_start=f"DATE '{first_day}'")
-            target.append(merge.new_trips(delivered, target.read(), merge.WINDOWS, staged_rows))
+            target.append(merge.absent_trips(delivered, read_for_update(target), staged_rows))
     report = LoadReport(gate.extracted_rows, staged_rows, staged_rows, target.read().count(), nulls)
     log.info("Window %s: %s", first_day, report)
     return report
@@ -92,7 +93,7 @@ def load_windows(
     if passed := [gate for gate in gates if not gate.problems]:
         batches = extract_windows(source, [gate.window for gate in passed])
         batch_rows = sum(gate.extracted_rows for gate in passed)
-        target.append(merge.new_trips(batches, target.read(), merge.WINDOWS, batch_rows, exactly_once))
+        target.append(merge.new_trips(batches, read_for_update(target), merge.WINDOWS, batch_rows, exactly_once))
     return gates
 
 
@@ -130,10 +131,11 @@ def catch_up_days(source: DataFrame, first_day: date, last_day: date, target: Ta
     """
     days = daily_windows(first_day, last_day)
     grades = quality.grade_windows(source, days).collect()
+    stored = read_for_update(target)
     before = _stored_rows(target, days, per="trip_date")
 
     extracted_rows = sum(grade.extracted_rows for grade in grades)
-    absent = merge.new_trips(extract_windows(source, days), target.read(), merge.WINDOWS, extracted_rows)
+    absent = merge.new_trips(extract_windows(source, days), stored, merge.WINDOWS, extracted_rows)
     with scratch.staged(absent) as candidates:
         if behind := distinct_days(candidates.where(f"{KEY} IS NOT NULL")):
             target.append(candidates.where(among_days("trip_date", behind)))

@@ -1,16 +1,20 @@
 """A store of numbered forests, each saved with everything that is needed to score trips with it later."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame
 
 from farelens.forest.inputs import scorable
 from farelens.forest.model import Forest
-from farelens.forest.scoring import Detector, find_offset
+from farelens.forest.scoring import RESULT_COLUMNS, Detector, find_offset
 from farelens.forest.training import DEFAULTS, ForestSettings, fit_forest
-from farelens.frames import aggregate, local_frame, project
+from farelens.frames import aggregate, distinct_days, local_frame, project
+from farelens.functions import temporal
+from farelens.operators.cleaning import clean_trips
 from farelens.operators.zscores import Baselines, with_zscores
 from farelens.schema import FEATURES, MEASURES, VERSIONED_NODE
 from farelens.sources.scratch import staged
@@ -73,3 +77,16 @@ class ModelStore:
 
     def _nodes_of(self, version: int) -> DataFrame:
         return self.nodes.read().where(f"model_version = {version}")
+
+
+def score_days(raw: Table, days: Collection[date], store: ModelStore, scored: Table) -> None:
+    """Replace the given days of a day-partitioned table with their raw trips, as the newest stored model labels them.
+
+    The model brings its own baselines and cut-off, so the cost depends on those days alone, not on the history.
+    """
+    version = store.newest_version()
+    trips = clean_trips(raw.read().where(temporal.among_days("trip_date", days)))
+    labelled = project(store.detector(version).label(trips), *RESULT_COLUMNS, model_version=f"{version}L")
+    scored.replace_partitions(labelled)
+    held = scored.read().where(temporal.among_days("trip_date", days))
+    scored.clear_days(distinct_days(held) - distinct_days(trips))

@@ -7,9 +7,17 @@ from farelens.forest.comparison import compare_versions
 from farelens.forest.per_company import label_per_company
 from farelens.forest.training import fit_forest
 from farelens.frames import aggregate, project
-from farelens.plans import detection, marts, refresh
-from farelens.plans.registry import ModelStore
-from farelens.queries.common import FIRST_MONTH, LAST_MONTH, stored_clean_trips, stored_features
+from farelens.operators.windows import LoadWindow
+from farelens.plans import detection, loading, marts, refresh
+from farelens.plans.registry import ModelStore, score_days
+from farelens.queries.common import (
+    FIRST_MONTH,
+    LAST_MONTH,
+    NEXT_MONTH,
+    copy_of_raw_table,
+    stored_clean_trips,
+    stored_features,
+)
 from farelens.sources.dataset import Dataset
 from farelens.sources.warehouse import Warehouse
 
@@ -54,6 +62,18 @@ def retrain_and_register(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(versions, "model_version", is_new, "trees", "nodes", "trips", "score_offset", "anomalies")
 
 
+def score_with_registered_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """March's trips after their load, scored by a model that was registered before it, from what was saved with it."""
+    data, warehouse, march = Dataset(spark, data_dir), Warehouse.temporary(spark), LoadWindow.opening(NEXT_MONTH)
+    raw, store = copy_of_raw_table(data, warehouse), ModelStore.open(warehouse)
+    store.retrain(stored_clean_trips(spark, data_dir), version=1)
+    loading.load_windows(data.source_trips(), [march], raw)
+
+    scored = warehouse.table("scored_trips", partition_by="trip_date")
+    score_days(raw, march.days(), store, scored)
+    return scored.read()
+
+
 def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each month, how many of its trips a forest trained on all earlier months would have flagged."""
     return backtest_monthly(stored_clean_trips(spark, data_dir))

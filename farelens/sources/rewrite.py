@@ -1,7 +1,7 @@
 """Rewriting whole days of a table without losing rows in a crash.
 
 Replacing several Parquet partitions is not atomic. Their new contents are therefore saved first, and an interrupted
-rewrite is finished from that copy.
+rewrite is finished from that copy by whichever job next writes to the table.
 """
 
 from collections.abc import Iterable
@@ -15,6 +15,7 @@ from farelens.frames import distinct_days, local_frame
 from farelens.functions.temporal import among_days
 from farelens.sources.warehouse import Table
 
+_PENDING_DAYS_TABLE = "pending_days"
 _PENDING_DAY = {"trip_date": "date"}
 
 
@@ -29,7 +30,7 @@ class DayRewrite:
     @classmethod
     def of(cls, target: Table) -> Self:
         """The rewrite of a table, kept in two tables beside it."""
-        return cls(target, target.beside("pending_rows"), target.beside("pending_days").create(_PENDING_DAY))
+        return cls(target, target.beside("pending_rows"), target.beside(_PENDING_DAYS_TABLE).create(_PENDING_DAY))
 
     def prepare(self, days: Iterable[date | None], rows: DataFrame) -> None:
         """Save all the rows that the given days are to hold."""
@@ -48,10 +49,19 @@ class DayRewrite:
         self.days.replace(local_frame(self.days.spark, [[day] for day in days], _PENDING_DAY).coalesce(1))
 
 
+def read_for_update(target: Table) -> DataFrame:
+    """The table's rows, for a job that is about to change them. A rewrite that a crash interrupted is finished first.
+
+    Otherwise the job would take missing rows for new trips, and finishing the rewrite later would discard its inserts.
+    """
+    if target.beside(_PENDING_DAYS_TABLE).exists():
+        DayRewrite.of(target).finish()
+    return target.read()
+
+
 def compact_days(target: Table, days: Iterable[date]) -> None:
     """Merge the many small files that frequent loads leave in the given days. The rows stay as they are."""
+    rows = read_for_update(target).where(among_days("trip_date", days))
     rewrite = DayRewrite.of(target)
-    rewrite.finish()
-    rows = target.read().where(among_days("trip_date", days))
     rewrite.prepare(distinct_days(rows), rows)
     rewrite.finish()

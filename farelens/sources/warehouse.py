@@ -38,6 +38,10 @@ class Table:
                 self.spark.catalog.recoverPartitions(self.name)
         return self
 
+    def exists(self) -> bool:
+        """Whether this or an earlier session has created the table."""
+        return paths.exists(self.spark.sparkContext, self.location)
+
     def read(self) -> DataFrame:
         """All rows. The partition column comes last."""
         if not self._registered():

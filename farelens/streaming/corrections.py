@@ -13,7 +13,7 @@ from farelens.operators.dedup import first_per_key
 from farelens.operators.joins import narrow_to_keys, without_keys
 from farelens.operators.merge import with_trip_date
 from farelens.schema import KEY
-from farelens.sources.rewrite import DayRewrite
+from farelens.sources.rewrite import DayRewrite, read_for_update
 from farelens.sources.scratch import staged
 from farelens.sources.warehouse import Table
 from farelens.streaming.batches import for_each_batch
@@ -29,11 +29,10 @@ def upsert_feed(feed: DataFrame, target: Table) -> DataStreamWriter:
 
 def upsert(messages: DataFrame, target: Table) -> None:
     """Replace all stored rows of each key with its latest message, unless a later message is stored already."""
-    rewrite = DayRewrite.of(target)
-    rewrite.finish()
-    with staged(_winners(messages, target.read())) as winners:
+    with staged(_winners(messages, read_for_update(target))) as winners:
         if days := distinct_days(winners, "explode(array_append(coalesce(stored_days, array()), trip_date))"):
             untouched = without_keys(target.read().where(among_days("trip_date", days)), winners, KEY)
+            rewrite = DayRewrite.of(target)
             rewrite.prepare(days, union_all([untouched, winners.drop("stored_days")]))
             rewrite.finish()
 

@@ -8,6 +8,7 @@ from farelens.functions.trip import LOADABLE, VALID
 from farelens.operators import merge
 from farelens.plans.file_loading import load_files
 from farelens.plans.marts import refresh_summary_days, touched_days
+from farelens.sources.rewrite import read_for_update
 from farelens.sources.warehouse import Table
 from farelens.streaming.batches import for_each_batch
 
@@ -50,7 +51,7 @@ def load_arriving_files(lines: DataFrame, target: Table, ledger: Table) -> DataS
 
 
 def _insert_messages(batch: DataFrame, target: Table) -> None:
-    target.append(merge.new_trips(batch, target.read(), merge.FEED, batch.count(), exactly_once=True))
+    target.append(merge.new_trips(batch, read_for_update(target), merge.FEED, batch.count(), exactly_once=True))
 
 
 def _ledger_entries(grades: DataFrame, stored: DataFrame) -> DataFrame:

@@ -6,9 +6,11 @@ from typing import get_args
 import pytest
 
 from farelens.cli import StreamJobName, main
+from farelens.operators.merge import with_trip_date
 from farelens.plans.refresh import REPORTS
 from farelens.schema import TRIP
-from tests.building import csv_line, trip, values
+from farelens.sources.csv import read_csv
+from tests.building import csv_line, frame, trip, values, write_tables
 
 
 @pytest.fixture
@@ -31,6 +33,30 @@ def test_from_the_source_to_the_reports(run, warehouse, awkward_dir):
         assert report.selectExpr(f"sum({'trips' if 'trips' in report.columns else 'total_trips'})").first()[0] == trips
 
 
+def test_checks_pass_on_a_sound_warehouse_and_fail_on_repeated_keys_or_old_trips(run, spark, warehouse):
+    warehouse.raw_trips().append(with_trip_date(frame(spark, [trip("a"), trip("b", company=None)])))
+    assert [run(command) for command in ("build-marts", "check-keys")] == [0, 0]
+    moments = ("2023-03-04T08:00", "2023-03-04T09:00+01:00", "2023-03-04T08:01")
+    assert [run("check-freshness", "--as-of", moment) for moment in moments] == [0, 0, 1]
+
+    warehouse.raw_trips().append(with_trip_date(frame(spark, [trip("a")])))
+    assert run("check-keys") == 1
+    failed = warehouse.table("key_tests").read().where("NOT passed")
+    assert values(failed, "table_name", "test_name", "failures") == [("raw_taxi_trips", "unique", 1)]
+
+
+def test_an_exported_batch_holds_the_window(run, spark, warehouse, tmp_path):
+    write_tables(tmp_path, taxi_trips=[trip("a"), trip("free", fare=0.0), trip("later", "04-01 00:00")])
+    assert run("export", "--source", tmp_path / "taxi_trips.parquet", "--first-day", "2023-03-01") == 0
+    assert values(read_csv(spark, f"{warehouse.location}/exports/2023-03-01/trip_batch.csv"), "unique_key") == ["a"]
+
+
+@pytest.mark.parametrize("setting", ["--trees=0", "--sample-size=1", "--seed=-1", "--contamination-pct=51"])
+def test_impossible_forest_settings_are_refused(run, setting):
+    with pytest.raises(SystemExit, match="2"):
+        run("detect", setting)
+
+
 def test_csv_files_are_loaded_from_a_folder(run, warehouse, tmp_path):
     for number, fare in ((1, 10.0), (2, 0.0)):
         (tmp_path / f"batch-{number}.csv").write_text(f"{','.join(TRIP)}\n{csv_line(trip(f'k{number}', fare=fare))}\n")
@@ -52,6 +78,15 @@ def test_a_registered_model_scores_the_feed(run, warehouse, awkward_dir, tmp_pat
     assert warehouse.table("scored_messages").read().where("is_anomaly = 1").count() > 0
 
 
+def test_days_are_scored_with_the_settings_chosen_in_training(run, spark, warehouse):
+    trips = [trip(str(number), fare=1.1**number, trip_miles=number + 1.0) for number in range(41)]
+    warehouse.raw_trips().append(with_trip_date(frame(spark, trips)))
+    assert run("retrain", "--version", 7, "--trees", 30, "--contamination-pct", 25) == 0
+    assert run("score", "--first-day", "2023-03-01", "--last-day", "2023-03-01") == 0
+    assert values(warehouse.table("forest_nodes").read(), "count(DISTINCT tree_id)") == [30]
+    assert values(warehouse.table("scored_trips").read(), "max(model_version)", "sum(is_anomaly)") == [(7, 10)]
+
+
 def test_a_query_is_run_by_name(run, warehouse, awkward_dir):
     assert run("query", "--name", "top_companies", "--data", awkward_dir) == 0
     assert warehouse.table("top_companies_result").read().count() == 10

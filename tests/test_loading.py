@@ -8,11 +8,13 @@ import pytest
 
 from farelens.operators import quality
 from farelens.operators.cleaning import conform
+from farelens.operators.merge import with_trip_date
 from farelens.operators.windows import LoadWindow, monthly_windows
 from farelens.plans import loading
 from farelens.plans.file_loading import load_files
 from farelens.schema import BATCH_LINE, TRIP
 from farelens.sources.dataset import Dataset
+from farelens.sources.rewrite import DayRewrite
 from farelens.sources.warehouse import Table
 from tests.building import batch_file, csv_line, frame, trip, values
 from tests.comparing import assert_same_rows
@@ -106,6 +108,27 @@ def test_a_backfill_that_dies_before_its_record_doubles_nothing(spark, warehouse
     assert values(target.read(), "unique_key") == ["a", "b", "c", None, None]
 
 
+@pytest.mark.parametrize(
+    "load",
+    [
+        lambda spark, trips, target: loading.load_window(frame(spark, trips), MARCH, target),
+        lambda spark, trips, target: loading.backfill(frame(spark, trips), MARCH, MARCH, target),
+        lambda spark, trips, target: loading.catch_up_days(frame(spark, trips), MARCH, MARCH, target),
+        lambda spark, trips, target: load_files(frame(spark, batch_file(1, map(csv_line, trips)), BATCH_LINE), target),
+    ],
+    ids=["window", "backfill", "catch-up", "files"],
+)
+def test_a_load_after_an_interrupted_rewrite_loses_nothing(spark, warehouse, load):
+    target = warehouse.raw_trips()
+    target.append(with_trip_date(frame(spark, [trip("a")])))
+    DayRewrite.of(target).prepare([MARCH], target.read())
+    target.clear_days([MARCH])
+
+    load(spark, [trip("a", fare=99.0), trip("b")], target)
+    DayRewrite.of(target).finish()
+    assert values(target.read(), "unique_key", "fare") == [("a", 10.0), ("b", 10.0)]
+
+
 def test_a_catch_up_touches_only_the_days_that_are_behind(spark, warehouse):
     target, last = warehouse.raw_trips(), date(2023, 3, 3)
     loading.load_windows(frame(spark, [trip("a")]), [LoadWindow.opening(MARCH)], target)

@@ -26,6 +26,7 @@ WITHOUT_FIXED_RESULT = {
     "monthly_retrain_backtest",
     "retrain_and_register",
     "sample_trips",
+    "score_with_registered_model",
     "train_and_explain",
 }
 WITH_FIXED_RESULT = [name for name in QUERIES if name not in WITHOUT_FIXED_RESULT]
