@@ -15,7 +15,7 @@ from farelens.frames import aggregate, aliased, local_frame, project, union_all
 from farelens.functions import temporal
 from farelens.functions.numeric import double, zscore
 from farelens.operators.percentiles import percentiles
-from farelens.operators.sampling import with_draws
+from farelens.operators.sampling import contenders, draw_cutoff, with_draws, worth_narrowing
 from farelens.operators.zscores import Baselines, running_stats, with_zscores
 from farelens.schema import MEASURES, START, ZSCORE_OF
 from farelens.sources.scratch import staged
@@ -75,8 +75,7 @@ def _test(clean: DataFrame, folds: tuple[_Fold, ...], settings: ForestSettings)
 
 def _fit(clean: DataFrame, folds: tuple[_Fold, ...], settings: ForestSettings) -> DataFrame:
     """All folds' forests from one set of draws. A trip's draw depends on its own month only, never on later trips."""
-    inputs = project(clean, *MEASURES, "trip_hour", "day_of_week", own_month=temporal.month_start(START))
-    drawn = with_draws(inputs.where(f"own_month < DATE '{folds[-1].month}'"), settings.pool_size, settings.seed)
+    drawn = with_draws(_entrants(clean, folds, settings), settings.pool_size, settings.seed)
     each_fold = ", ".join(_fold_constants(fold) for fold in folds)
     training = project(drawn, "*", f"inline(array({each_fold}))").where("own_month < month_start")
     scores = {name: zscore(measure, f"{measure}_mean", f"{measure}_deviation") for measure, name in ZSCORE_OF.items()}
@@ -84,6 +83,19 @@ def _fit(clean: DataFrame, folds: tuple[_Fold, ...], settings: ForestSettings) -
     return fit_forest_per_group(matrix, ["month_start"], "train_trips", settings)
 
 
+def _entrants(clean: DataFrame, folds: tuple[_Fold, ...], settings: ForestSettings) -> DataFrame:
+    """The trips that some fold may train on. A trip's chance is best in the first fold after its own month."""
+    earlier = clean.where(f"{START} < TIMESTAMP_NTZ '{folds[-1].month}'")
+    inputs = project(earlier, *MEASURES, "trip_hour", "day_of_week", own_month=temporal.month_start(START))
+    if not worth_narrowing(settings.pool_size, folds[-1].baselines.trips):
+        return inputs
+    cutoffs = " ".join(
+        f"WHEN own_month < DATE '{fold.month}' THEN {draw_cutoff(settings.pool_size, fold.baselines.trips)}"
+        for fold in folds
+    )
+    return contenders(inputs, f"CASE {cutoffs} END", settings.seed)
+
+
 def _fold_constants(fold: _Fold) -> str:
     constants = {"month_start": f"DATE '{fold.month}'", "train_trips": f"{fold.baselines.trips}L"}
     constants |= {f"{name}_mean": double(fold.baselines.means[name]) for name in MEASURES}

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 
 from farelens.forest.inputs import feature_matrix
 from farelens.frames import project
+from farelens.functions.hashing import uniform
 from farelens.kernels.growth import grow_trees
-from farelens.operators.sampling import SEED, sample_exact, uniform, with_margin
+from farelens.operators.sampling import SEED, sample_exact, with_margin
 from farelens.schema import FEATURES, NODE, ddl
 
 TREES_PER_GROVE = 25

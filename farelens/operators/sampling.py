@@ -1,36 +1,40 @@
 """Uniform samples that depend on the rows' values and a seed, never on their order or partitioning.
 
-Hashing a row would give all its copies the same luck. Copies are therefore counted and numbered, and each draws alone.
+Every row gets a draw from 0 to 1, and the lowest draws win. Hashing a row would give all its copies the same draw, so
+copies are counted and numbered, and each draws alone. Counting them takes a shuffle, which is why a large table is
+first narrowed down to the few rows that have a chance of winning.
 """
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from farelens.frames import aggregate, project
-from farelens.operators.dedup import ascending, first_per_key
+from farelens.frames import aggregate, computed_once, project
+from farelens.functions.hashing import row_hash, uniform
+from farelens.functions.numeric import double
+from farelens.operators.joins import narrow_to_keys
+from farelens.sources.scratch import materialize
 
 SEED = 42
 
 _FEWEST_DRAWS = 10_000
 
+# A row that can win is sighted 50 times or more on average, and fewer than 3 times less than once in 1e18.
+_EXPECTED_SIGHTINGS = 50
+_REQUIRED_SIGHTINGS = 3
+
 
 def sample_exact(rows: DataFrame, size: int, seed: int = SEED, population: int | None = None) -> DataFrame:
     """Exactly ``min(size, population)`` of the rows, without replacement, each with a random number in ``ticket``.
 
-    The lottery is held among 8-byte fingerprints, and only the winners' rows are fetched. ``population`` is the number
-    of rows, and is counted if it is not given.
+    ``population`` is the number of rows, and is counted if it is not given.
     """
     population = rows.count() if population is None else population
-    marked = project(rows, "*", fingerprint=_fingerprint(rows.columns))
-    drawn = with_draws(marked.select("fingerprint"), size, seed)
-    lowest = drawn.where(f"draw * {population} < {with_margin(size)}").orderBy("draw", "ticket").limit(size)
-    winners = aggregate(lowest, "fingerprint", wins="count(*)")
-    found = first_per_key(marked.join(F.broadcast(winners), "fingerprint"), ["fingerprint"], ascending(rows.columns))
-    copies = project(found, "*", win="explode(sequence(1, wins))")
-    return project(copies, *rows.columns, ticket=f"xxhash64(win, fingerprint, {seed})")
+    cutoff = draw_cutoff(size, population)
+    entrants = contenders(rows, cutoff, seed) if worth_narrowing(size, population) else rows
+    winners = with_draws(entrants, size, seed).where(f"draw < {cutoff}").orderBy("draw", "ticket").limit(size)
+    # Hashed again, because the tickets that won are not uniform.
+    return project(winners, *rows.columns, ticket="xxhash64(ticket)")
 
 
 def subsample(sample: DataFrame, size: int) -> DataFrame:
@@ -41,25 +45,46 @@ def subsample(sample: DataFrame, size: int) -> DataFrame:
 def with_draws(rows: DataFrame, most: int, seed: int = SEED) -> DataFrame:
     """Give rows a random ``ticket`` and a ``draw`` from 0 to 1. The lowest draws, up to ``most``, are a uniform sample.
 
+    A row's first copy draws the least of as many uniform numbers as there are copies, and the others draw above it.
     A row with more copies than a sample could hold gets only its lowest draws, scaled to where those would lie, so a
     huge group of copies costs no more than a small one.
     """
     listed = f"least(copies, {max(with_margin(most), _FEWEST_DRAWS)})"
     numbered = project(aggregate(rows, *rows.columns, copies="count(*)"), "*", copy=f"explode(sequence(1, {listed}))")
-    ticket = f"xxhash64({seed}, {_fingerprint(rows.columns)}, copy)"
-    return project(numbered, *rows.columns, ticket=ticket, draw=f"{uniform(ticket)} * {listed} / copies")
+    first_ticket = row_hash(rows.columns, seed)
+    ticket = f"xxhash64({first_ticket}, copy)"
+    least_draw = f"(-expm1(log1p(-{uniform(first_ticket)}) / copies))"
+    above_least = f"(1 - {least_draw}) * {uniform(ticket)} * {listed} / copies"
+    return project(numbered, *rows.columns, ticket=ticket, draw=f"{least_draw} + if(copy = 1, 0D, {above_least})")
+
+
+def contenders(rows: DataFrame, cutoff: str, seed: int = SEED) -> DataFrame:
+    """All copies of every row that ``with_draws`` gives a draw below ``cutoff``, and of a few others.
+
+    A row's hash alone says how many copies it needs to draw that low, and for nearly all rows that is a great many.
+    Sighting each copy with a chance inverse to that need is enough to notice the rows that have them. What is shuffled
+    thus grows with the sample, and only with the logarithm of the table. The sightings are left to chance, but they
+    only decide which losing rows are kept as well.
+    """
+    marked = computed_once(rows, first_ticket=row_hash(rows.columns, seed))
+    needs = project(marked, "first_ticket", copies_needed=f"floor({uniform('first_ticket')} / ({cutoff}))")
+    sighted = needs.where(f"rand({seed}) * copies_needed < {_EXPECTED_SIGHTINGS}")
+    counted = aggregate(sighted, *needs.columns, sightings="count(*)")
+    every_copy_sighted = f"copies_needed <= {_EXPECTED_SIGHTINGS}"
+    likely = materialize(counted.where(f"sightings >= if({every_copy_sighted}, copies_needed, {_REQUIRED_SIGHTINGS})"))
+    return narrow_to_keys(marked, likely, "first_ticket", likely.count()).drop("first_ticket")
 
 
-def uniform(hashed: str) -> str:
-    """A 64-bit hash as a number from 0 to below 1."""
-    return f"(shiftrightunsigned({hashed}, 11) / {2**53}D)"
+def worth_narrowing(size: int, population: int) -> bool:
+    """Whether the population is so much larger than the sample that ``contenders`` would not sight all of it."""
+    return population > _EXPECTED_SIGHTINGS * with_margin(size)
+
+
+def draw_cutoff(size: int, population: int) -> str:
+    """A draw that at least ``size`` rows of the population stay below, or all of them if there are fewer."""
+    return double(with_margin(size) / max(population, 1))
 
 
 def with_margin(size: int) -> int:
     """How many rows a coin-flip filter must let through on average to fall short of ``size`` less than once in 1e13."""
     return math.ceil(size + 8 * math.sqrt(size) + 40)
-
-
-def _fingerprint(columns: Sequence[str]) -> str:
-    """The hash skips nulls, so each value is paired with a flag that keeps its position."""
-    return f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in columns)})"

@@ -11,10 +11,11 @@ import pytest
 
 from farelens.forest import backtest, per_company
 from farelens.forest.training import ForestSettings
+from farelens.operators.merge import with_trip_date
 from farelens.plans import refresh
 from farelens.plans.loading import GateError
-from farelens.plans.registry import ModelStore
-from farelens.queries import loading_sql, marts_sql, scoring, scoring_sql, statistics_sql, training
+from farelens.plans.registry import ModelStore, score_days
+from farelens.queries import common_sql, loading_sql, marts_sql, scoring, scoring_sql, statistics_sql, training
 from farelens.queries.common import stored_clean_trips, stored_features
 from farelens.schema import FEATURES, MEASURES
 from tests import plain_forest
@@ -164,6 +165,32 @@ def test_a_registered_model_scores_as_it_did_in_training_and_is_stored_once(spar
         store.detector(2)
 
 
+def test_a_loaded_month_is_scored_by_walking_the_forest_of_the_earlier_history(spark, awkward_dir):
+    march = f"""
+        WITH {common_sql.FEATURES}, loaded AS ({common_sql.cleaned(f"(FROM ({loading_sql.MONTHLY_LOAD}))")})
+        FROM ({common_sql.with_zscores("loaded")}) WHERE date_trunc('month', trip_date) = DATE '2023-03-01'"""
+    trees = plain_forest.trees_of(training.fit_isolation_forest(spark, awkward_dir).collect())
+    before, after = (
+        plain_forest.raw_scores(trees, run_sql(trips, awkward_dir).to_pandas()[list(FEATURES)].fillna(0).to_numpy())
+        for trips in (statistics_sql.FEATURE_MATRIX, march)
+    )
+    found = values(training.score_with_registered_model(spark, awkward_dir), "anomaly_score")
+    np.testing.assert_allclose(found, np.sort(after) - np.percentile(before, 5), atol=1e-12)
+
+
+def test_scoring_days_replaces_those_days_only(spark, warehouse, awkward_dir):
+    store, raw = ModelStore.open(warehouse), warehouse.raw_trips()
+    scored, days = warehouse.table("scored", partition_by="trip_date"), [date(2023, 3, day) for day in (1, 2, 3)]
+    store.retrain(stored_clean_trips(spark, awkward_dir), 1, SMALL)
+    raw.append(with_trip_date(frame(spark, [trip("a"), trip("b", "03-02 08:00"), trip("c", "03-03 08:00")])))
+    score_days(raw, days, store, scored)
+
+    store.retrain(stored_clean_trips(spark, awkward_dir), 2, SMALL)
+    raw.clear_days(days[2:])
+    score_days(raw, days[1:], store, scored)
+    assert values(scored.read(), "unique_key", "model_version") == [("a", 1), ("b", 2)]
+
+
 def test_registering_leaves_the_old_versions_as_they_were(spark, city_dir):
     first, second, new = sorted(training.retrain_and_register(spark, city_dir).collect())
     [saved] = run_sql(f"FROM ({scoring_sql.ANOMALY_THRESHOLDS}) WHERE contamination_pct = 5", city_dir).to_pylist()
@@ -205,6 +232,13 @@ def test_later_trips_never_change_a_backtested_month(spark, awkward_dir, monkeyp
     assert whole.count() == 4
 
 
+def test_narrowing_a_large_history_changes_no_backtested_month(spark, city_dir, monkeypatch):
+    clean = stored_clean_trips(spark, city_dir)
+    whole = backtest.backtest_monthly(clean, SMALL)
+    monkeypatch.setattr(backtest, "worth_narrowing", lambda size, population: True)
+    assert_same_rows(backtest.backtest_monthly(clean, SMALL), whole)
+
+
 def test_each_company_is_scored_against_its_own_trips(spark, city_dir, matrix):
     labelled = pandas_of(training.company_anomaly_models(spark, city_dir)).fillna({"company": "(none)"})
     assert len(labelled) == len(matrix)

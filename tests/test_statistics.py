@@ -8,10 +8,11 @@ import pytest
 
 from farelens.frames import aggregate, project
 from farelens.functions.trip import VALID
+from farelens.operators import joins
 from farelens.operators.clipping import clip_until_stable
 from farelens.operators.moments import deviation, moments, running_moments
 from farelens.operators.percentiles import percentiles
-from farelens.operators.sampling import sample_exact, subsample
+from farelens.operators.sampling import contenders, sample_exact, subsample, with_draws
 from farelens.queries import statistics
 from farelens.queries.statistics_sql import MEASURED_VALUES
 from farelens.schema import MEASURES
@@ -112,6 +113,32 @@ def test_copies_and_nulls_get_their_fair_share_of_a_sample(spark):
     assert values(sample_exact(rows, 4000, seed=1), "number") != values(sample, "number")
 
 
+@pytest.fixture(scope="module")
+def copied(spark):
+    """600,000 rows, of which a sixth each come in groups of 1, 3, 40, 500, 5,000 and 100,000 copies."""
+    sized = spark.range(600_000).selectExpr("id", "array(1, 3, 40, 500, 5000, 100000)[int(id DIV 100000)] AS alike")
+    return sized.selectExpr("alike", "nullif(id % 100000 DIV alike, 0) AS number")
+
+
+def test_draws_are_uniform_in_groups_of_any_size(copied):
+    low_draws = Counter(values(with_draws(copied, 30_000).where("draw < 0.05"), "alike"))
+    assert list(low_draws.values()) == pytest.approx([5000] * 6, abs=300)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_narrowing_keeps_every_low_draw_and_few_other_rows(copied, seed):
+    narrowed = contenders(copied.repartition(seed + 2), "5e-4", seed)
+    assert_same_rows(*(with_draws(rows, 300, seed).where("draw < 5e-4") for rows in (narrowed, copied)))
+    assert narrowed.distinct().count() < copied.distinct().count() / 50
+
+
+def test_a_sample_is_the_same_when_its_contenders_are_too_many_to_broadcast(copied, monkeypatch):
+    narrowed = sample_exact(copied, 100).toArrow()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 0)
+    assert_same_rows(sample_exact(copied, 100), narrowed)
+    assert narrowed.num_rows == 100
+
+
 def test_a_small_table_is_sampled_whole(spark, awkward_dir):
     valid = Dataset(spark, awkward_dir).stored_trips().where(VALID)
     assert_same_rows(statistics.sample_trips(spark, awkward_dir), valid)
