@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from farelens.frames import aggregate, over, project
 from farelens.functions import temporal
-from farelens.functions.numeric import double, exact_sum, round_half_away
+from farelens.functions.numeric import double, exact_mean, exact_sum, round_half_away
 from farelens.operators.moments import long_form
 from farelens.operators.percentiles import percentiles
 from farelens.operators.reports import TOP_COMPANIES, rank_companies
 from farelens.operators.zscores import OUTLIER_LIMIT, largest_zscore
-from farelens.schema import KEY
+from farelens.schema import KEY, ROUTE
 
 PROFILED_MEASURES = ("fare", "trip_miles", "avg_speed_mph", "fare_per_mile")
 
@@ -87,3 +87,16 @@ def taxi_anomaly_rates(labelled: DataFrame) -> DataFrame:
         worst_score=f"{worst}.anomaly_score",
         worst_key=f"{worst}.{KEY}",
     )
+
+
+def route_anomaly_rates(labelled: DataFrame) -> DataFrame:
+    """Each route's share of anomalies, and how their speed and fare per mile compare with its normal trips'.
+
+    A route is an ordered pair of areas, and an unknown area counts as an area of its own.
+    """
+    means = {
+        f"{kind}_{measure}": exact_mean(f"if(is_anomaly = {flag}, {measure}, NULL)")
+        for measure in ("avg_speed_mph", "fare_per_mile")
+        for kind, flag in (("normal", 0), ("anomalous", 1))
+    }
+    return aggregate(labelled, *ROUTE, **_COUNTS, anomaly_share="avg(is_anomaly)", **means)

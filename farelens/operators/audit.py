@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from farelens.frames import aggregate, project, union_all
 from farelens.functions import temporal
+from farelens.functions.hashing import row_hash
+from farelens.functions.numeric import exact_sum, round_half_away
 from farelens.functions.trip import LOADABLE
 from farelens.operators import merge
 from farelens.operators.dedup import first_per_key
@@ -46,19 +48,26 @@ def reconcile(source: DataFrame, stored: DataFrame, period: LoadWindow) -> DataF
     """The keys with a trip in the period for which no stored row equals a loadable source row.
 
     ``finding`` is 'missing' for a trip that was never loaded, 'withdrawn' for one that left the source, else 'changed'.
-    All rows of such a key count, whatever their date.
+    All rows of such a key count, whatever their date. A key's rows are compared by 128 bits of hash, so that their
+    long text columns stay out of the shuffle.
     """
-    sides = [project(source.where(LOADABLE), *TRIP, in_source="true"), project(stored, *TRIP, in_source="false")]
+    version = {"digest_high": row_hash(TRIP, 1), "digest_low": row_hash(TRIP, 2), "in_period": starts_in(period)}
+    sides = [
+        project(source.where(LOADABLE), KEY, "fare", **version, in_source="true"),
+        project(stored, KEY, "fare", **version, in_source="false"),
+    ]
     versions = aggregate(
         union_all(sides).where(f"{KEY} IS NOT NULL"),
-        *TRIP,
+        KEY,
+        "fare",
+        *version,
         source_copies="count_if(in_source)",
         raw_copies="count_if(NOT in_source)",
     )
     per_key = aggregate(
         versions,
         KEY,
-        in_period=f"any({starts_in(period)})",
+        in_period="any(in_period)",
         agrees="any(source_copies > 0 AND raw_copies > 0)",
         source_rows="sum(source_copies)",
         raw_rows="sum(raw_copies)",
@@ -84,6 +93,24 @@ def publishing_delays(feed: DataFrame) -> DataFrame:
     return aggregate(found, "company", trips="max(row_count)", **columns)
 
 
+def correction_impact(feed: DataFrame) -> DataFrame:
+    """Per start date, the trips and revenue if each key's first loadable message counts, and if its latest does.
+
+    The difference is what insert-only loading gets wrong. Messages without a key cannot be corrected and are left out.
+    """
+    version = f"struct(publish_time, message_id, {temporal.day(START)} AS trip_date, trip_total)"
+    accepted = feed.where(f"{KEY} IS NOT NULL AND {LOADABLE}")
+    per_key = aggregate(accepted, KEY, earliest=f"min({version})", latest=f"max({version})")
+    both = "stack(2, 'first', earliest, 'latest', latest) AS (rule, kept)"
+    kept = project(project(per_key, both), "rule", "kept.trip_date", amount="coalesce(kept.trip_total, 0D)")
+    totals = {}
+    for rule in ("first", "latest"):
+        totals[f"{rule}_trips"] = f"count_if(rule = '{rule}')"
+        totals[f"{rule}_revenue"] = round_half_away(exact_sum(f"if(rule = '{rule}', amount, 0D)"), 2)
+    change = round_half_away("latest_revenue - first_revenue", 2)
+    return project(aggregate(kept, "trip_date", **totals), "*", revenue_change=change)
+
+
 def gather_records(tables: Mapping[str, DataFrame], column: str, value: object) -> DataFrame:
     """Every row of the named tables in which ``column`` equals ``value``, unmerged, with its table in ``origin``."""
     matching = {name: rows.where(rows[column] == value) for name, rows in tables.items()}

@@ -10,11 +10,25 @@ from farelens.functions import temporal
 from farelens.functions.trip import FAULTS, METERED
 from farelens.operators.dedup import dedup_trips
 from farelens.operators.windows import LoadWindow, extract_windows, for_every_window, in_windows
-from farelens.schema import KEY, START, TRIP
+from farelens.schema import END, KEY, START, TRIP
 
 # The faults that fail a whole batch. The duration is not among them.
 GATE_FAULTS = {name: FAULTS[name] for name in ("bad_fare", "bad_miles", "null_start")}
 
+# Timestamps are cut to quarter hours, so they may differ from the meter by up to this much.
+CLOCK_SLACK_SECONDS = 15 * 60
+
+_CHARGED_PARTS = " + ".join(f"coalesce({part}, 0D)" for part in ("fare", "tips", "tolls", "extras"))
+_UNEXPLAINED_CENTS = f"rint((trip_total - ({_CHARGED_PARTS})) * 100D)"
+
+# The ways in which a trip that passes cleaning can still contradict itself.
+CONTRADICTIONS = {
+    "ends_before_start": f"{END} < {START}",
+    "clock_disagrees": f"abs({temporal.seconds_between(START, END)} - double(trip_seconds)) > {CLOCK_SLACK_SECONDS}",
+    "total_above_parts": f"{_UNEXPLAINED_CENTS} > 0",
+    "total_below_parts": f"{_UNEXPLAINED_CENTS} < 0",
+}
+
 WARN_AFTER = timedelta(hours=24)
 ERROR_AFTER = timedelta(hours=72)
 
@@ -92,6 +106,13 @@ def key_tests(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFram
     return project(union_all(verdicts), "table_name", "test_name", "tested_rows", "failures", passed="failures = 0")
 
 
+def contradictions(clean: DataFrame) -> DataFrame:
+    """Per company, the cleaned trips whose timestamps disagree with the meter, or whose total with its parts."""
+    counts = {name: f"count_if({condition})" for name, condition in CONTRADICTIONS.items()}
+    any_of_them = f"count_if({' OR '.join(CONTRADICTIONS.values())})"
+    return aggregate(clean, "company", trips="count(*)", **counts, contradictory_trips=any_of_them)
+
+
 def freshness(
     trips: DataFrame, as_of: datetime, warn_after: timedelta = WARN_AFTER, error_after: timedelta = ERROR_AFTER
 ) -> DataFrame:

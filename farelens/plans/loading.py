@@ -98,9 +98,12 @@ def load_windows(
 
 
 def backfill(source: DataFrame, first_month: date, last_month: date, target: Table) -> list[GateResult]:
-    """Load a 31-day window for every month of a range, and report the rows that the target holds from each."""
+    """Load a 31-day window for every month of a range, and report the rows that the target holds from each.
+
+    Running it again on the same source inserts nothing, not even trips without a key.
+    """
     windows = monthly_windows(first_month, last_month)
-    gates = load_windows(source, windows, target)
+    gates = load_windows(source, windows, target, exactly_once=True)
     held = _stored_rows(target, windows, per="window_start")
     for window in windows:
         log.info("Window %s: %d rows in %s", window.start, held[window.start], target.name)

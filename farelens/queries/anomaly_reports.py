@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelens.forest.scoring import label_trips
 from farelens.operators import anomaly_reports as reports
 from farelens.queries.common import saved_forest, stored_features
-from farelens.schema import KEY, ZSCORES
+from farelens.schema import KEY, ROUTE, ZSCORES
 
 
 def anomaly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,5 +48,10 @@ def taxi_anomaly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.taxi_anomaly_rates(_labelled(spark, data_dir, "taxi_id", KEY, "fare"))
 
 
+def route_anomaly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's anomaly rate, with the speeds and fares per mile that make it suspicious."""
+    return reports.route_anomaly_rates(_labelled(spark, data_dir, *ROUTE, "avg_speed_mph", "fare_per_mile"))
+
+
 def _labelled(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
     return label_trips(stored_features(spark, data_dir), saved_forest(spark, data_dir), *kept)

@@ -47,3 +47,12 @@ TAXI_ANOMALY_RATES = f"""
     SELECT taxi_id, {_COUNTS}, avg(is_anomaly) AS anomaly_share, {total("fare * is_anomaly")} AS anomalous_fare,
         min(anomaly_score) AS worst_score, first(unique_key ORDER BY anomaly_score, unique_key NULLS LAST) AS worst_key
     FROM labelled WHERE taxi_id IS NOT NULL GROUP BY taxi_id"""
+
+ROUTE_ANOMALY_RATES = f"""
+    WITH {LABELLED}
+    SELECT pickup_community_area, dropoff_community_area, {_COUNTS}, anomalies / trips AS anomaly_share,
+        avg(avg_speed_mph) FILTER (WHERE is_anomaly = 0) AS normal_avg_speed_mph,
+        avg(avg_speed_mph) FILTER (WHERE is_anomaly = 1) AS anomalous_avg_speed_mph,
+        avg(fare_per_mile) FILTER (WHERE is_anomaly = 0) AS normal_fare_per_mile,
+        avg(fare_per_mile) FILTER (WHERE is_anomaly = 1) AS anomalous_fare_per_mile
+    FROM labelled GROUP BY pickup_community_area, dropoff_community_area"""

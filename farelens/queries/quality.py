@@ -8,7 +8,7 @@ from farelens.operators import audit, cleaning, quality
 from farelens.operators.batch_files import inspect_lines
 from farelens.operators.summary import SUMMARY_KEY, hourly_summary
 from farelens.operators.windows import LoadWindow, monthly_windows
-from farelens.queries.common import FIRST_MONTH, SCHEDULE
+from farelens.queries.common import FIRST_MONTH, SCHEDULE, stored_clean_trips
 from farelens.schema import END, KEY, START
 from farelens.sources.dataset import Dataset
 
@@ -68,6 +68,11 @@ def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.rejected_trips(Dataset(spark, data_dir).source_trips())
 
 
+def contradictory_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each company's trips reach the marts although their times or amounts do not add up."""
+    return quality.contradictions(stored_clean_trips(spark, data_dir))
+
+
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source keys whose versions disagree, and the columns in which they do."""
     return audit.conflicting_duplicates(Dataset(spark, data_dir).source_trips())
@@ -84,6 +89,11 @@ def publishing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.publishing_delays(Dataset(spark, data_dir).feed())
 
 
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's trips and revenue would change if the feed's corrections were applied rather than ignored."""
+    return audit.correction_impact(Dataset(spark, data_dir).feed())
+
+
 def disputed_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of a disputed payment in the source, the raw table and the feed."""
     data = Dataset(spark, data_dir)

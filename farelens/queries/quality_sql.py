@@ -1,18 +1,19 @@
 """What the gates, tests and audits return, in DuckDB SQL."""
 
 from farelens.queries.common_sql import (
-    BATCH_FILES,
     BATCHES,
+    BATCH_FILES,
     CLEAN,
     LOADABLE,
     METERED,
-    TRIP_COLUMN_LIST,
     TRIP_COLUMNS,
+    TRIP_COLUMN_LIST,
     VALID,
     counted,
     load_windows,
     rounded,
     summarised,
+    total,
 )
 
 BATCH_QUALITY_GATE = f"WITH {BATCH_FILES} FROM files"
@@ -118,3 +119,29 @@ DISPUTED_TRIP_RECORDS = """
         UNION ALL SELECT 'taxi_trips', NULL, NULL, * FROM taxi_trips
         UNION ALL SELECT 'raw_taxi_trips', NULL, NULL, * FROM raw_taxi_trips)
     WHERE payment_type = 'Dispute'"""
+
+CONTRADICTORY_TRIPS = f"""
+    WITH {CLEAN},
+    compared AS (
+        SELECT company, trip_end_timestamp < trip_start_timestamp AS backwards,
+            floor(date_diff('microsecond', trip_start_timestamp, trip_end_timestamp) / 1e6) AS clock_seconds,
+            abs(clock_seconds - trip_seconds) > 900 AS off_clock,
+            roundbankers((trip_total - list_sum([0e0, fare, tips, tolls, extras])) * 100, 0) AS cents
+        FROM clean)
+    SELECT company, count(*) AS trips, {counted("backwards")} AS ends_before_start,
+        {counted("off_clock")} AS clock_disagrees, {counted("cents > 0")} AS total_above_parts,
+        {counted("cents < 0")} AS total_below_parts,
+        {counted("backwards OR off_clock OR cents <> 0")} AS contradictory_trips
+    FROM compared GROUP BY company"""
+
+CORRECTION_IMPACT = f"""
+    WITH ranked AS (
+        SELECT trip_start_timestamp::DATE AS trip_date, coalesce(trip_total, 0) AS amount,
+            row_number() OVER (PARTITION BY unique_key ORDER BY publish_time, message_id) = 1 AS is_first,
+            row_number() OVER (PARTITION BY unique_key ORDER BY publish_time DESC, message_id DESC) = 1 AS is_latest
+        FROM trip_feed WHERE unique_key IS NOT NULL AND {LOADABLE})
+    SELECT trip_date,
+        {counted("is_first")} AS first_trips, {rounded(total("if(is_first, amount, 0)"))} AS first_revenue,
+        {counted("is_latest")} AS latest_trips, {rounded(total("if(is_latest, amount, 0)"))} AS latest_revenue,
+        {rounded("latest_revenue - first_revenue")} AS revenue_change
+    FROM ranked WHERE is_first OR is_latest GROUP BY trip_date"""

@@ -1,6 +1,7 @@
 """A Spark session set up for these jobs. The library works with any other session too."""
 
 import sys
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,17 @@ _SINGLE_MACHINE = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+_CLUSTER = {
+    # Spark merges small shuffle partitions but never splits those of an aggregate, so shuffles start out fine.
+    _INITIAL_PARTITIONS: "8192",
+    # This also sets the size of the files in partitioned tables, which come out several times smaller.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # A task that scores or explains first builds the forest's lookup tables, which longer tasks do less often.
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
 
 def build_session(local_cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session on ``local_cores`` of this machine or, without them, on whatever ``spark-submit`` chose."""
@@ -28,4 +40,14 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
             "spark.sql.shuffle.partitions": str(local_cores),
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(local_cores),
         }
-    return SparkSession.builder.config(map=options | (settings or {})).getOrCreate()
+    spark = SparkSession.builder.config(map=options | (settings or {})).getOrCreate()
+    if not spark.sparkContext.master.startswith("local"):
+        for name, value in cluster_defaults(spark.conf.getAll).items():
+            spark.conf.set(name, value)
+    return spark
+
+
+def cluster_defaults(chosen: Collection[str]) -> dict[str, str]:
+    """Partition sizes for shuffles of up to a few terabytes, without those that the ``chosen`` settings decide."""
+    decided = {*chosen, _INITIAL_PARTITIONS} if "spark.sql.shuffle.partitions" in chosen else chosen
+    return {name: value for name, value in _CLUSTER.items() if name not in decided}

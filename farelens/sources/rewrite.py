@@ -11,10 +11,12 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from farelens.frames import distinct_days, local_frame
+from farelens.frames import aggregate, distinct_days, local_frame, project
 from farelens.functions.temporal import among_days
 from farelens.sources.warehouse import Table
 
+SMALL_FILE_BYTES = 8 << 20
+
 _PENDING_DAYS_TABLE = "pending_days"
 _PENDING_DAY = {"trip_date": "date"}
 
@@ -60,8 +62,11 @@ def read_for_update(target: Table) -> DataFrame:
 
 
 def compact_days(target: Table, days: Iterable[date]) -> None:
-    """Merge the many small files that frequent loads leave in the given days. The rows stay as they are."""
+    """Rewrite those of the given days in which frequent loads have left several small files. No row changes."""
     rows = read_for_update(target).where(among_days("trip_date", days))
-    rewrite = DayRewrite.of(target)
-    rewrite.prepare(distinct_days(rows), rows)
-    rewrite.finish()
+    small = project(rows.where(f"_metadata.file_size < {SMALL_FILE_BYTES}"), "trip_date", "_metadata.file_name")
+    small_files = aggregate(small, "trip_date", files="count(DISTINCT file_name)")
+    if fragmented := distinct_days(small_files.where("files > 1")):
+        rewrite = DayRewrite.of(target)
+        rewrite.prepare(fragmented, rows.where(among_days("trip_date", fragmented)))
+        rewrite.finish()

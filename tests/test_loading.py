@@ -80,6 +80,12 @@ def test_a_backfill_skips_failed_windows_and_reports_each(spark, warehouse, capl
     assert "Window 2023-03-01: 1 rows in" in caplog.text
 
 
+def test_a_repeated_backfill_adds_only_late_trips(spark, warehouse):
+    for source in (SOURCE, [*SOURCE, trip("late")]):
+        loading.backfill(frame(spark, source), JANUARY, MARCH, warehouse.raw_trips())
+    assert values(warehouse.raw_trips().read(), "unique_key") == ["a", "b", "c", "late", None, None]
+
+
 def test_a_backfill_equals_loading_month_by_month(spark, warehouse, awkward_dir):
     source = Dataset(spark, awkward_dir).source_trips()
     at_once, one_by_one = warehouse.raw_trips("at_once"), warehouse.raw_trips("one_by_one")

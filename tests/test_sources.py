@@ -76,6 +76,16 @@ def test_compaction_leaves_one_file_for_a_small_day(spark, warehouse):
     assert (len(data_files(table.location)), values(table.read(), "unique_key")) == (1, ["a", "a", "b"])
 
 
+def test_compaction_spares_days_that_have_one_file(spark, warehouse):
+    table = warehouse.raw_trips()
+    table.append(dated(spark, trip("a"), trip("b", "03-02 08:00")))
+    table.append(dated(spark, trip("c")))
+    before = data_files(table.location)
+    compact_days(table, [FIRST, SECOND])
+    assert [file.parent.name for file in before & data_files(table.location)] == ["trip_date=2023-03-02"]
+    assert values(table.read(), "unique_key") == ["a", "b", "c"]
+
+
 def test_scratch_data_lies_in_the_shared_folder_and_is_removed_after_use(spark):
     with scratch.staged(spark.range(5)) as rows:
         files = [Path(urlparse(file).path) for file in rows.inputFiles()]
