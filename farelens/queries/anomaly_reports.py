@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelens.forest.scoring import label_trips
 from farelens.operators import anomaly_reports as reports
-from farelens.queries.common import saved_forest, stored_features
+from farelens.queries.common import features_to_score, saved_forest
 from farelens.schema import KEY, ROUTE, ZSCORES
 
 
@@ -54,4 +54,4 @@ def route_anomaly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
-    return label_trips(stored_features(spark, data_dir), saved_forest(spark, data_dir), *kept)
+    return label_trips(features_to_score(spark, data_dir), saved_forest(spark, data_dir), *kept)

@@ -9,8 +9,9 @@ from farelens.forest.model import Forest
 from farelens.operators.cleaning import clean_trips
 from farelens.operators.merge import with_trip_date
 from farelens.operators.windows import monthly_windows
-from farelens.operators.zscores import feature_mart
+from farelens.operators.zscores import Baselines, feature_mart
 from farelens.sources.dataset import Dataset
+from farelens.sources.splits import spread
 from farelens.sources.warehouse import Table, Warehouse
 
 # The months of the load schedule, and the next one that the stored raw table is waiting for.
@@ -33,11 +34,22 @@ def stored_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_trips(Dataset(spark, data_dir).stored_trips())
 
 
+def spread_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``stored_clean_trips``, spread out for a job that does costly work on each."""
+    return clean_trips(spread(Dataset(spark, data_dir).stored_trips()))
+
+
 def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trips that can be scored, with their z-scores."""
     return scorable(feature_mart(stored_clean_trips(spark, data_dir)))
 
 
+def features_to_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``stored_features``, spread out for a job that takes every trip through a forest."""
+    baselines = Baselines.of(stored_clean_trips(spark, data_dir))
+    return scorable(feature_mart(spread_clean_trips(spark, data_dir), baselines))
+
+
 def saved_forest(spark: SparkSession, data_dir: str) -> Forest:
     """The newest forest in the folder's model store."""
     return Forest.newest(Dataset(spark, data_dir).forest_nodes())

@@ -7,7 +7,7 @@ from farelens.functions.temporal import among_days
 from farelens.operators import reports, summary
 from farelens.operators.windows import LoadWindow
 from farelens.plans import loading, marts
-from farelens.queries.common import NEXT_MONTH, copy_of_raw_table, stored_clean_trips
+from farelens.queries.common import NEXT_MONTH, copy_of_raw_table, spread_clean_trips, stored_clean_trips
 from farelens.sources.dataset import Dataset
 from farelens.sources.warehouse import Warehouse
 
@@ -24,7 +24,7 @@ def trips_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rebuilt feature mart: every valid trip with five z-scores against all history."""
-    return marts.build_features(Warehouse.temporary(spark), stored_clean_trips(spark, data_dir))
+    return marts.build_features(Warehouse.temporary(spark), spread_clean_trips(spark, data_dir))
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,11 @@ from farelens.operators.cleaning import clean_trips
 from farelens.operators.sampling import sample_exact
 from farelens.operators.windows import LoadWindow, extract_windows
 from farelens.plans.detection import RESULTS_TABLE
-from farelens.queries.common import NEXT_MONTH, saved_forest, stored_features
+from farelens.queries.common import NEXT_MONTH, features_to_score, saved_forest, stored_features
 from farelens.schema import FEATURES, KEY
 from farelens.sources.dataset import Dataset
 from farelens.sources.scratch import staged
+from farelens.sources.splits import spread
 from farelens.sources.warehouse import Warehouse
 
 
@@ -37,7 +38,7 @@ def approx_anomaly_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results table, refreshed from the newest forest without retraining."""
-    results = scoring.anomaly_results(stored_features(spark, data_dir), saved_forest(spark, data_dir))
+    results = scoring.anomaly_results(features_to_score(spark, data_dir), saved_forest(spark, data_dir))
     return Warehouse.temporary(spark).table(RESULTS_TABLE).replace(results)
 
 
@@ -45,14 +46,15 @@ def score_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that March's load would add, scored with the baselines and cut-off of the stored history."""
     data = Dataset(spark, data_dir)
     stored, batch = data.stored_trips(), extract_windows(data.source_trips(), [LoadWindow.opening(NEXT_MONTH)])
-    detector = scoring.Detector.calibrate(saved_forest(spark, data_dir), clean_trips(stored))
+    detector = scoring.Detector.calibrate(saved_forest(spark, data_dir), clean_trips(spread(stored)))
     labelled = detector.label(clean_trips(merge.new_trips(batch, stored, merge.WINDOWS, batch.count())))
     return project(labelled, KEY, "trip_date", "company", "fare", "anomaly_score", "is_anomaly")
 
 
 def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip's path length, split into the contributions of its seven features."""
-    return explanation.shapley_values(stored_features(spark, data_dir), saved_forest(spark, data_dir), KEY, "trip_date")
+    features, forest = features_to_score(spark, data_dir), saved_forest(spark, data_dir)
+    return explanation.shapley_values(features, forest, KEY, "trip_date")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,27 +66,27 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flagged trip with the two features that did most to make it unusual. Only flagged trips are explained."""
     forest, shown = saved_forest(spark, data_dir), (KEY, "trip_date", "company")
-    labelled = scoring.label_trips(stored_features(spark, data_dir), forest, *shown, *FEATURES)
+    labelled = scoring.label_trips(features_to_score(spark, data_dir), forest, *shown, *FEATURES)
     return explanation.leading_causes(labelled.where("is_anomaly = 1"), forest, *shown, "anomaly_score")
 
 
 def shapley_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which hours, weekdays and z-score ranges push trips towards being anomalous, over all trips."""
-    return explanation.dependence(stored_features(spark, data_dir), saved_forest(spark, data_dir))
+    return explanation.dependence(features_to_score(spark, data_dir), saved_forest(spark, data_dir))
 
 
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the scores and flags of every stored version differ from the newest one's."""
-    compared = comparison.compare_versions(stored_features(spark, data_dir), Dataset(spark, data_dir).forest_nodes())
+    compared = comparison.compare_versions(features_to_score(spark, data_dir), Dataset(spark, data_dir).forest_nodes())
     return compared.drop("score_offset")
 
 
 def forest_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the flags settle as more of the newest forest's trees are used."""
     sizes = [10, 25, 50, 75, 100]
-    swept = comparison.size_sweep(stored_features(spark, data_dir), saved_forest(spark, data_dir), sizes)
+    swept = comparison.size_sweep(features_to_score(spark, data_dir), saved_forest(spark, data_dir), sizes)
     return project(swept, "trees", "score_offset", "anomalies", "shared_anomalies", "mean_abs_difference")
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.with_scores(stored_features(spark, data_dir), saved_forest(spark, data_dir))
+    return scoring.with_scores(features_to_score(spark, data_dir), saved_forest(spark, data_dir))

@@ -15,6 +15,8 @@ from farelens.queries.common import (
     LAST_MONTH,
     NEXT_MONTH,
     copy_of_raw_table,
+    features_to_score,
+    spread_clean_trips,
     stored_clean_trips,
     stored_features,
 )
@@ -36,7 +38,7 @@ def train_and_explain(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results table of a whole anomaly run on a freshly built feature mart."""
     warehouse = Warehouse.temporary(spark)
-    marts.build_features(warehouse, stored_clean_trips(spark, data_dir))
+    marts.build_features(warehouse, spread_clean_trips(spark, data_dir))
     results = warehouse.table(detection.RESULTS_TABLE)
     detection.detect_anomalies(warehouse.table(marts.FEATURE_TABLE), results)
     return results.read()
@@ -57,7 +59,7 @@ def retrain_and_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
     nodes = store.nodes.read()
     sizes = aggregate(nodes, "model_version", trees="count_if(node_id = 1)", nodes="count(*)")
-    versions = compare_versions(stored_features(spark, data_dir), nodes).join(sizes, "model_version")
+    versions = compare_versions(features_to_score(spark, data_dir), nodes).join(sizes, "model_version")
     is_new = f"model_version = {version} AS is_new"
     return project(versions, "model_version", is_new, "trees", "nodes", "trips", "score_offset", "anomalies")
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from farelens import schema
+from farelens.sources.splits import spread
 
 
 @dataclass(frozen=True)
@@ -27,8 +28,8 @@ class Dataset:
         return f"parquet.`{self._path('raw_taxi_trips').replace('`', '``')}`"
 
     def batch_lines(self) -> DataFrame:
-        """CSV batch files waiting to be loaded, one row per line."""
-        return self._read("trip_batch_lines", schema.BATCH_LINE)
+        """CSV batch files waiting to be loaded, one row per line, spread out for parsing."""
+        return spread(self._read("trip_batch_lines", schema.BATCH_LINE))
 
     def feed(self) -> DataFrame:
         """The recorded real-time feed, one row per delivery."""

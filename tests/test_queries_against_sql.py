@@ -8,7 +8,7 @@ import pytest
 
 from farelens.queries import Query, all_queries
 from tests import plain_forest
-from tests.building import trip, write_tables
+from tests.building import configured, trip, write_tables
 from tests.comparing import assert_same_rows, run_sql
 
 QUERIES = all_queries()
@@ -69,6 +69,12 @@ def test_streaming_query(spark, request, name, folder):
     check(spark, name, request.getfixturevalue(folder))
 
 
+@pytest.mark.parametrize("name", ["anomaly_features", "label_anomalies", "load_batch_files", "stream_batch_files"])
+def test_tables_that_are_spread_over_more_tasks(spark, awkward_dir, name):
+    with configured(spark, "spark.sql.files.openCostInBytes", "1"):
+        check(spark, name, awkward_dir)
+
+
 @pytest.mark.parametrize(
     "stored",
     [[], [trip("a")], [trip(key, fare=0.1, trip_miles=miles) for key, miles in zip("abc", (1.0, 2.0, 4.0))]],

@@ -1,10 +1,13 @@
 """Tables, views, scratch storage and CSV files."""
 
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -12,8 +15,9 @@ from pyspark.errors import AnalysisException
 from farelens.operators.merge import with_trip_date
 from farelens.sources import csv, scratch
 from farelens.sources.rewrite import DayRewrite, compact_days
+from farelens.sources.splits import spread
 from farelens.sources.warehouse import Warehouse
-from tests.building import frame, trip, values
+from tests.building import configured, frame, trip, values
 
 FIRST, SECOND = date(2023, 3, 1), date(2023, 3, 2)
 
@@ -86,6 +90,18 @@ def test_compaction_spares_days_that_have_one_file(spark, warehouse):
     assert values(table.read(), "unique_key") == ["a", "b", "c"]
 
 
+@pytest.mark.parametrize("rows_per_group", [40_000, 1000])
+def test_a_scan_is_shuffled_only_if_its_row_groups_would_leave_cores_idle(spark, tmp_path, rows_per_group):
+    file, cores = tmp_path / "numbers.parquet", spark.sparkContext.defaultParallelism
+    pq.write_table(pa.table({"number": range(40_000)}), file, row_group_size=rows_per_group)
+    with configured(spark, "spark.sql.files.openCostInBytes", "1"):
+        scan = spark.read.parquet(str(file))
+        rows = spread(scan)
+        assert values(rows) == list(range(40_000))
+        assert max(Counter(values(rows, "spark_partition_id()")).values()) <= 2 * 40_000 / cores
+    assert (rows is scan) == (rows_per_group <= 2 * 40_000 / cores)
+
+
 def test_scratch_data_lies_in_the_shared_folder_and_is_removed_after_use(spark):
     with scratch.staged(spark.range(5)) as rows:
         files = [Path(urlparse(file).path) for file in rows.inputFiles()]
