@@ -12,6 +12,12 @@ MAX_BROADCAST_GROUPS = 50_000
 MAX_BROADCAST_HASHES = 2_000_000
 MAX_BROADCAST_KEY_BYTES = 64 << 20
 
+# A Bloom filter has at most this many 64-bit words, which tell up to about ten million keys from all others.
+FILTER_WORDS = 1 << 20
+
+ROWS_PER_SALT = 500
+MAX_SALTS = 16_384
+
 
 def pin(summary: DataFrame) -> DataFrame:
     """Compute a summary once: it is kept in the plan itself if it has few rows, and in scratch storage otherwise."""
@@ -35,6 +41,32 @@ def attach_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], weigh
     return _join(rows, heavy, keys, "inner").unionByName(_join(light_rows, groups, keys, "inner"))
 
 
+def salted_join(rows: DataFrame, groups: DataFrame, key: str, weight: str, spread_by: str) -> DataFrame:
+    """The inner join of ``rows`` with one row per key, in one pass over ``rows`` and without running a job.
+
+    The ``weight`` column of ``groups``, which is read twice, says how many rows a key has. The rows of the heaviest
+    keys are dealt out by the expression ``spread_by``, and their group is repeated for each share.
+    """
+    heaviest = groups.where(f"{weight} > {ROWS_PER_SALT}").orderBy(F.desc(weight), key).limit(MAX_BROADCAST_GROUPS)
+    salts = F.broadcast(project(heaviest, key, salts=f"int(least(ceil({weight} / {ROWS_PER_SALT}), {MAX_SALTS}))"))
+    dealt = project(rows.join(salts, key, "left"), *rows.columns, salt=f"coalesce(pmod(hash({spread_by}), salts), 0)")
+    repeated = project(groups.join(salts, key, "left"), *groups.columns, salt="explode(sequence(0, nvl(salts, 1) - 1))")
+    return dealt.join(repeated, [key, "salt"]).drop("salt")
+
+
+def split_by_keys(rows: DataFrame, probe: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` expression may have the same value in ``probe``, and those for which it surely has not.
+
+    Neither part is shuffled: the keys are broadcast as a Bloom filter of bounded size. Too many keys for the filter
+    only make the first part larger. Null counts as a value.
+    """
+    slot = f"pmod(xxhash64({key}), {FILTER_WORDS})"
+    mask = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (40, 46, 52))
+    words = F.broadcast(aggregate(project(probe, slot=slot, mask=mask), "slot", bits="bit_or(mask)"))
+    hit = (F.expr(slot) == words.slot) & (words.bits.bitwiseAND(F.expr(mask)) == F.expr(mask))
+    return rows.join(words, hit, "left_semi"), rows.join(words, hit, "left_anti")
+
+
 def narrow_to_keys(rows: DataFrame, probe: DataFrame, key: str, probe_rows: int) -> DataFrame:
     """A superset of the rows whose key occurs in ``probe``, which has at most ``probe_rows`` rows.
 

@@ -5,10 +5,10 @@ application ends. Nothing outside that folder is ever removed.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 from uuid import uuid4
 
 from pyspark import SparkContext
@@ -18,6 +18,8 @@ from farelens.sources.paths import resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -73,6 +75,32 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
         yield _through(frame, folder)
 
 
+def keeps_only_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job of many steps, whose first argument is a DataFrame, materialize its result and leave nothing else.
+
+    Its scratch data goes when it returns, and the shuffle files of each step as soon as that step is written.
+    """
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        spark = args[0].sparkSession
+        folder = new_folder(spark)
+        with scope(spark), _prompt_shuffle_cleanup(spark):
+            return _through(job(*args, **kwargs), folder)
+
+    return run
+
+
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _through(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
