@@ -1,17 +1,21 @@
 """Byte-level BPE for whole batches: each distinct pre-token group is encoded once, and remembered."""
 
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import Broadcast
 
 from farelens.llm.kernels.ragged import binaries, bounds_of, chunks, flat_bytes, owners, ranges
 
 CHUNK_BYTES = 1 << 22
-MOST_REMEMBERED = 600_000
+MOST_REMEMBERED = 400_000
+LONGEST_REMEMBERED = 10
+
+# No segment can hold this, since a new one would start at its space.
+SEPARATOR = "! !"
 
 # The last byte but one of each white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -42,21 +46,19 @@ def _segment_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
-def _encode_distinct(segments: pa.Array, tokenizer, token_bytes: np.ndarray, memory: dict[str, bytes]) -> pa.Array:
-    """Each segment's ids as little-endian 32-bit integers."""
-    known = pa.array(map(memory.get, segments.to_numpy(zero_copy_only=False)), pa.binary(), size=len(segments))
+def _encode_distinct(segments: pa.Array, encoding: tiktoken.Encoding, memory: dict[str, bytes]) -> pa.Array:
+    """Each segment's ids as 32-bit integers."""
+    texts = segments.to_numpy(zero_copy_only=False)
+    known = pa.array(list(map(memory.get, texts)), pa.binary())
     is_new = known.is_null()
-    new = segments.filter(is_new)
-    texts = new.to_numpy(zero_copy_only=False).tolist()
-    encodings = (
-        tokenizer.encode_batch_fast([group], is_pretokenized=True, add_special_tokens=False)[0].ids
-        for group in batched(texts, 256)
-    )
-    ids = np.fromiter(chain.from_iterable(encodings), "<u4")
-    fresh = binaries(ids, 4 * np.searchsorted(bounds_of(token_bytes[ids]), flat_bytes(new)[1]))
+    new = texts[np.asarray(is_new)]
+    ids = encoding.encode_to_numpy(SEPARATOR.join(["", *new, ""]), allowed_special="all")
+    separates = ids == encoding.encode_single_token(SEPARATOR)
+    fresh = binaries(ids[~separates], 4 * (np.flatnonzero(separates) - np.arange(len(new) + 1)))
     if len(memory) > MOST_REMEMBERED:
         memory.clear()
-    memory.update(entry for entry in zip(texts, fresh.to_numpy(zero_copy_only=False), strict=True) if len(entry[0]) < 32)
+    short = np.diff(flat_bytes(segments.filter(is_new))[1]) <= LONGEST_REMEMBERED
+    memory.update(zip(new[short], fresh.filter(short).to_numpy(zero_copy_only=False), strict=True))
     return pc.replace_with_mask(known, is_new, fresh)
 
 

@@ -30,15 +30,17 @@ class Complements:
             if sum(pair) < capacity:
                 self._pairs[sum(pair)].append(pair)
 
-    def filling(self, opener: int, gap: int) -> Counter[int] | None:
+    def filling(self, opener: int, gap: int, most_pieces: int) -> Counter[int] | None:
         """The opener with the fewest pieces in stock that fill its gap exactly, and of those the most even ones."""
-        if found := self._in_stock(opener, gap) if gap else self._in_stock(opener):
-            return found
-        return self._with_pair(gap, opener) or self._with_triple(gap, opener)
+        searches = (self._with_single, self._with_pair, self._with_triple)[:most_pieces]
+        return next(filter(None, (search(gap, opener) for search in searches)), None) if gap else Counter([opener])
 
     def _in_stock(self, *lengths: int) -> Counter[int] | None:
         return Counter(lengths) if all(self._stock[it] >= lengths.count(it) for it in lengths) else None
 
+    def _with_single(self, gap: int, opener: int) -> Counter[int] | None:
+        return self._in_stock(opener, gap)
+
     def _with_pair(self, gap: int, *taken: int) -> Counter[int] | None:
         pairs = self._pairs[gap]
         for place in reversed(range(len(pairs))):
@@ -57,11 +59,20 @@ class Complements:
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that hold exactly the counted pieces: full sequences wherever possible, then the rest by best fit."""
+    """Patterns that hold exactly the counted pieces: exactly filled sequences first, then the rest by best fit.
+
+    Pairs and triples can use up the short pieces that long ones need later. So the planning is repeated without
+    triples, and without pairs too, and the plan with the fewest sequences is taken.
+    """
+    plans = (_plan(counts, capacity, most_pieces) for most_pieces in (3, 2, 1))
+    return min(plans, key=lambda patterns: sum(pattern.sequences for pattern in patterns))
+
+
+def _plan(counts: Mapping[int, int], capacity: int, most_pieces: int) -> list[Pattern]:
     stock, residue, patterns = +Counter(counts), Counter(), []
     complements = Complements(stock, capacity)
     for opener in sorted(stock, reverse=True):
-        while stock[opener] and (pieces := complements.filling(opener, capacity - opener)):
+        while stock[opener] and (pieces := complements.filling(opener, capacity - opener, most_pieces)):
             sequences = min(stock[length] // each for length, each in pieces.items())
             stock.subtract({length: each * sequences for length, each in pieces.items()})
             patterns.append(Pattern(pieces, sequences))

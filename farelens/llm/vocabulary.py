@@ -4,29 +4,43 @@ import json
 import os
 from pathlib import Path
 
-import numpy as np
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+
+from farelens.llm.kernels.tokens import SEPARATOR
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
+# How byte-level BPE splits text into pre-tokens, written so that long white space needs no backtracking.
+_PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+?(?=\s\S)|\s"
+
+# The bytes that its files spell as themselves. The others take the code points from 0x100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
 
 def broadcast_vocabulary(spark: SparkSession, tokenizer_file: str | None = None) -> Broadcast:
-    """A byte-level BPE tokenizer, the bytes that each id stands for, and an empty memo that each worker fills.
+    """An encoder of fixed size for a byte-level BPE file of the ``tokenizers`` library, and a memo for each worker.
 
-    The file defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names. Its size is fixed.
+    The file defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names. The encoder gives the ids
+    that library gives, added tokens included, but merges by rank, which is several times faster.
     """
-    definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8")
-    settings = json.loads(definition)
-    splitter = settings["pre_tokenizer"] or {}
-    plain_bytes = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    if not plain_bytes or splitter["add_prefix_space"] or settings["normalizer"]:
-        raise ValueError("Only byte-level BPE without a normalizer or an added space can be encoded in segments.")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
-    sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
-    token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
-    return spark.sparkContext.broadcast((tokenizer, token_bytes, {}))
+    definition = json.loads(Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes())
+    if not _is_plain_byte_level(definition):
+        raise ValueError("The tokenizer must be byte-level BPE with ids in merge order, no normalizer and no added space.")
+    shifted = enumerate(sorted(set(range(0x100)) - set(_PRINTABLE)), 0x100)
+    byte_of, vocabulary = dict(shifted), definition["model"]["vocab"]
+    added = {token["content"]: token["id"] for token in definition["added_tokens"]}
+    ranks = {token.translate(byte_of).encode("latin-1"): rank for token, rank in vocabulary.items() if token not in added}
+    added[SEPARATOR] = max((vocabulary | added).values()) + 1
+    encoding = tiktoken.Encoding("byte_level", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens=added)
+    return spark.sparkContext.broadcast((encoding, {}))
+
+
+def _is_plain_byte_level(definition: dict) -> bool:
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    if splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter.get("use_regex", True):
+        return False
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    unspaced = all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
+    return not definition["normalizer"] and unspaced and merged == sorted(merged)
