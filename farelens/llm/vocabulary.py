@@ -12,8 +12,8 @@ from farelens.llm.kernels.tokens import SEPARATOR
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# How byte-level BPE splits text into pre-tokens, written so that long white space needs no backtracking.
-_PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+?(?=\s\S)|\s"
+# How byte-level BPE splits text into pre-tokens. Long white space is taken in blocks to spare the matcher's stack.
+_PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{256}(?=\s\s))*\s+(?!\S)|\s+"
 
 # The bytes that its files spell as themselves. The others take the code points from 0x100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
