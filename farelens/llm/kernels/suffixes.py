@@ -114,9 +114,8 @@ class Batch:
 
     def matches(self) -> pa.Table:
         """The spans under windows that a scanned level or a document with a smaller id has too."""
-        doc_ids = self.doc_ids[self.owner]
         matched = np.zeros(len(self.array.text) + 1, bool)
-        matched[self.array.offsets[self.known[self.group] | (doc_ids > doc_ids[self.leaders][self.group])]] = True
+        matched[self.array.offsets[self._is_matched()]] = True
         edges = np.flatnonzero(np.diff(matched, prepend=False))
         doc_ids, starts = self._places(edges[::2])
         return _table(doc_id=doc_ids, start=starts, stop=starts + edges[1::2] - edges[::2] + self.array.depth - 1)
@@ -129,14 +128,19 @@ class Batch:
         text, _ = flat_bytes(self.texts.filter(needed))
         return SuffixArray(text, self.array.offsets[fresh] - dropped_before[self.owner[fresh]], self.array.depth)
 
-    def first_windows(self, shards: int) -> pa.Table:
-        """The first occurrence of each window as a fragment of its own, in the shard of the whole window's hash."""
-        offsets, depth = self.array.offsets[self.leaders], self.array.depth
+    def unmatched_windows(self, shards: int) -> pa.Table:
+        """Each window without a match as a fragment of its own, in the shard of the whole window's hash."""
+        unmatched = ~self._is_matched()
+        offsets, depth = self.array.offsets[unmatched], self.array.depth
         doc_ids, starts = self._places(offsets)
         hashes = SpanHasher(self.array.text)(offsets, offsets + depth).view(np.int64)
-        text = binaries(self.array.windows[self.leaders].view(np.uint8), depth * np.arange(len(offsets) + 1))
+        text = binaries(self.array.windows[unmatched].view(np.uint8), depth * np.arange(len(offsets) + 1))
         return _table(shard=hashes % shards, doc_id=doc_ids, start=starts, text=text)
 
+    def _is_matched(self) -> np.ndarray:
+        doc_ids = self.doc_ids[self.owner]
+        return self.known[self.group] | (doc_ids > doc_ids[self.leaders][self.group])
+
     def _places(self, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         owner = np.searchsorted(self.bounds, offsets, "right") - 1
         return self.doc_ids[owner], self.starts[owner] + offsets - self.bounds[owner]
@@ -151,7 +155,7 @@ def route(batches: Iterable[pa.RecordBatch], depth: int, shards: int, hot: np.nd
         yield from rows.filter(~is_hot).to_batches()
         if is_hot.any():
             crowd = Batch(rows.filter(is_hot), depth)
-            yield from pa.concat_tables([crowd.matches(), crowd.first_windows(shards)]).to_batches()
+            yield from pa.concat_tables([crowd.matches(), crowd.unmatched_windows(shards)]).to_batches()
 
 
 def absorb(fragments: pa.Table, levels: pa.Table, depth: int) -> pa.Table:
