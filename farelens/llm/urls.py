@@ -98,15 +98,19 @@ def host_reputations(
 
     posterior = project(level, "*", alpha="k + 0.5D", beta="n - k + 0.5D")
     for level, parent, strength in reversed(descent):
-        priors = project(posterior, parent, siblings="children", prior="alpha / (alpha + beta)")
+        # What is unknown about the parent's own rate makes its children's prior weaker.
+        share = f"{strength}D / ({strength + 1}D + alpha + beta)"
+        priors = project(posterior, parent, siblings="children", bad=f"alpha * {share}", good=f"beta * {share}")
         posterior = project(
             attach_groups(level, priors, [parent], "siblings"),
             *level.columns,
-            alpha=f"k + {strength}D * prior",
-            beta=f"n - k + {strength}D * (1 - prior)",
+            alpha="k + bad",
+            beta="greatest(n - k, 0) + good",
         )
-    # The log-odds of a beta variable are close to normal, with variance 1 / alpha + 1 / beta.
-    low_odds = f"ln(alpha / beta) - {NormalDist().inv_cdf(confidence)}D * sqrt(1 / alpha + 1 / beta)"
+    # The log-odds of a beta variable are close to normal. Their mean and variance are digamma and trigamma series.
+    mean = "ln(alpha / beta) - 0.5 / alpha + 0.5 / beta"
+    variance = "1 / alpha + 1 / beta + 0.5 / pow(alpha, 2) + 0.5 / pow(beta, 2)"
+    low_odds = f"{mean} - {NormalDist().inv_cdf(confidence)}D * sqrt({variance})"
     return project(
         posterior,
         "site",
@@ -133,22 +137,28 @@ def _with_ancestors(sites: DataFrame, suffixes: Collection[str]) -> DataFrame:
 
 
 def _prior_strength(children: DataFrame, parent: str) -> float:
-    """How many pages a parent's rate is worth, from how much more its children differ than chance explains."""
+    """How many pages a parent's rate is worth, from how much more its children differ than chance explains.
+
+    Every child weighs the same, so that one huge host does not decide for all. The difference is taken one standard
+    error high, so that few labels cannot make a prior strong by luck.
+    """
     families = aggregate(
         children.where("n > 0"),
         parent,
-        variance="sum(k) / sum(n) * (1 - sum(k) / sum(n))",
+        scatter="count(*) * var_pop(k / n)",
+        widest="(count(*) - 1) * avg(k / n) * (1 - avg(k / n))",
+        chance="avg(1 / n)",
         freedom="count(*) - 1",
-        scatter="sum(pow(k, 2) / n) - pow(sum(k), 2) / sum(n)",
-        leverage="sum(n) - sum(pow(n, 2)) / sum(n)",
     )
     excess, scale = aggregate(
-        families, excess="sum(scatter - variance * freedom)", scale="sum(variance * (leverage - freedom))"
+        families.where("freedom > 0"),
+        excess="greatest(sum(scatter - widest * chance), 0) + sqrt(sum(2 * pow(widest * chance, 2) / freedom))",
+        scale="sum(widest * (1 - chance))",
     ).first()
     if scale is None or scale < 1e-9:
         return DEFAULT_PRIOR_PAGES
     fewest, most = PRIOR_PAGES
-    return min(max(scale / excess - 1, fewest), most) if excess > 0 else most
+    return min(max(scale / excess - 1, fewest), most)
 
 
 def _rolled_up(children: DataFrame, parent: str, strength: float) -> DataFrame:
