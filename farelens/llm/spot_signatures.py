@@ -75,27 +75,20 @@ def fingerprint_documents(documents: DataFrame, scheme: SpotScheme = SpotScheme(
 
 
 @keeps_only_result
-def matching_classes(documents: DataFrame, threshold_pct: int = 80, scheme: SpotScheme = SpotScheme()) -> DataFrame:
-    """Per row ``doc_id``, ``fingerprint``, ``n_signatures`` and ``class_id``, the least id that its matches lead to.
+def matching_classes(fingerprints: DataFrame, threshold_pct: int = 80) -> DataFrame:
+    """Per row of a stored result of ``fingerprint_documents``, ``doc_id`` and the least id its matches lead to.
 
     Documents match if their signatures have a Jaccard similarity of ``threshold_pct`` percent or more. No match is
-    missed. Empty texts match each other. A row without an id has no class, and rows that share an id have the same.
+    missed. Empty texts match each other. A row without an id has no ``class_id``; rows that share one have the same.
     """
-    signed = fingerprint_documents(documents, scheme)
-    items = materialize(project(signed, id="doc_id", digest="fingerprint", elements="signatures", size="size(signatures)"))
+    items = project(fingerprints, id="doc_id", digest="fingerprint", elements="signatures", size="size(signatures)")
     classes = similarity_classes(
         items.where("id IS NOT NULL"),
         lambda distinct: _index_entries(distinct, threshold_pct),
         lambda ids: among(items.select("id", "elements"), ids, "id"),
         threshold_pct,
     )
-    return project(
-        items.join(classes, "id", "left"),
-        doc_id="id",
-        fingerprint="digest",
-        n_signatures="bigint(size)",
-        class_id="coalesce(class_id, id)",
-    )
+    return project(items.join(classes, "id", "left"), doc_id="id", class_id="coalesce(class_id, id)")
 
 
 def _index_entries(items: DataFrame, threshold_pct: int) -> DataFrame:
