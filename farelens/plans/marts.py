@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from farelens.concurrency import concurrently
 from farelens.frames import aggregate, distinct_days, project, union_all
 from farelens.functions import temporal
 from farelens.functions.numeric import exact_sum
@@ -14,7 +15,6 @@ from farelens.functions.trip import VALID
 from farelens.operators.cleaning import clean_trips, clean_trips_query
 from farelens.operators.summary import SUMMARY, hourly_summary
 from farelens.operators.zscores import feature_mart
-from farelens.plans.concurrency import concurrently
 from farelens.schema import START
 from farelens.sources.warehouse import Table, Warehouse
 

@@ -5,12 +5,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from farelens.concurrency import concurrently
 from farelens.forest.training import DEFAULTS, ForestSettings
 from farelens.frames import aggregate, project, union_all
 from farelens.functions import temporal
 from farelens.functions.numeric import exact_sum, round_half_away
 from farelens.operators import anomaly_reports, reports
-from farelens.plans.concurrency import concurrently
 from farelens.plans.detection import RESULTS_TABLE, detect_anomalies
 from farelens.plans.loading import GateError, backfill
 from farelens.plans.marts import FEATURE_TABLE, SUMMARY_TABLE, build_marts
