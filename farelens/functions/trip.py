@@ -2,7 +2,7 @@
 
 from farelens.functions import temporal
 from farelens.functions.numeric import round_half_away
-from farelens.schema import END, START
+from farelens.schema import END, KEY, START
 
 
 def all_positive(*columns: str) -> str:
@@ -43,3 +43,9 @@ RATIOS = {
     "tip_percentage": f"if(fare > 0, {round_half_away('tips / fare * 100D', 2)}, 0D)",
     "fare_per_mile": f"if(trip_miles > 0, {round_half_away('fare / trip_miles', 2)}, NULL)",
 }
+
+
+def identity(delivery: str | None = None) -> str:
+    """What makes two rows the same trip: their key or, for want of one, the ``delivery`` in which they came."""
+    by_key = f"concat({KEY}, '#')"
+    return f"coalesce({by_key}, concat({delivery}, ' without a key'))" if delivery else by_key

@@ -9,11 +9,14 @@ from farelens.schema import KEY, START, TRIP
 _CLEAN_COLUMNS = [*TRIP, *aliased(DATE_PARTS | RATIOS)]
 
 
-def conform(trips: DataFrame) -> DataFrame:
-    """The trip columns in their declared order and types, with NaN as null. Text is parsed, timestamps included."""
+def conform(trips: DataFrame, *carried: str) -> DataFrame:
+    """The trip columns in their declared order and types, with NaN as null. Text is parsed, timestamps included.
+
+    ``carried`` names further input columns to keep.
+    """
     casts = {name: f"CAST({name} AS {kind})" for name, kind in TRIP.items()}
     without_nan = {name: f"nanvl({casts[name]}, NULL)" for name, kind in TRIP.items() if kind == "double"}
-    return project(trips, **casts | without_nan)
+    return project(trips, *carried, **casts | without_nan)
 
 
 def clean_trips(trips: DataFrame, *carried: str) -> DataFrame:

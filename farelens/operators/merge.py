@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from farelens.frames import aggregate, over, project, union_all
-from farelens.functions import temporal
+from farelens.functions import temporal, trip
 from farelens.operators.dedup import BY_TRIP_VALUES, first_per_key
 from farelens.operators.joins import narrow_to_keys
 from farelens.operators.windows import LoadWindow, extract_windows, for_every_window
@@ -26,9 +26,8 @@ FEED = Channel("message_id", ["publish_time", "message_id"])
 
 
 def identity(channel: Channel | None = None) -> str:
-    """What makes two rows the same trip: their key or, for want of one, the delivery in which they came."""
-    by_key = f"concat({KEY}, '#')"
-    return f"coalesce({by_key}, concat({channel.delivery}, ' without a key'))" if channel else by_key
+    """The identity of trips that arrive through the channel. Without one, a trip that lacks a key has none."""
+    return trip.identity(channel.delivery if channel else None)
 
 
 def with_trip_date(trips: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
+from farelens.concurrency import concurrently
 from farelens.forest.explanation import EXPLAINED_TRIPS, feature_importance
 from farelens.forest.inputs import feature_matrix, model_input
 from farelens.forest.model import Forest
@@ -16,8 +17,7 @@ from farelens.forest.training import DEFAULTS, ForestSettings, grow_forest, trai
 from farelens.operators.anomaly_reports import anomaly_rate
 from farelens.operators.joins import pin
 from farelens.operators.sampling import sample_exact, subsample
-from farelens.plans.concurrency import concurrently
-from farelens.sources.scratch import staged
+from farelens.sources.scratch import materialize, scope
 from farelens.sources.warehouse import Table
 
 log = logging.getLogger(__name__)
@@ -50,6 +50,14 @@ def detect_anomalies(features: Table, results: Table, settings: ForestSettings =
     return report
 
 
+def publish_results(
+    features: DataFrame, forest: Forest, results: Table, contamination_pct: float = DEFAULTS.contamination_pct
+) -> DataFrame:
+    """Replace the results table with the trips as the forest labels them. No other copy of the scores is kept."""
+    with scope(results.spark):
+        return results.replace(anomaly_results(features, forest, contamination_pct))
+
+
 def train_and_explain(trips: DataFrame, settings: ForestSettings = DEFAULTS) -> tuple[Forest, DataFrame]:
     """A new forest and its feature ranking."""
     with _trained(trips, settings) as (forest, sample):
@@ -61,10 +69,11 @@ def _trained(trips: DataFrame, settings: ForestSettings) -> Iterator[tuple[Fores
     """A new forest and, within the block, the trips to explain it on. One sample of the table serves both."""
     population = training_trips(trips)
     size = max(settings.pool_size, EXPLAINED_TRIPS)
-    with staged(sample_exact(feature_matrix(trips), size, settings.seed, population)) as pool:
-        forest = Forest.load(grow_forest(pool, min(size, population), settings))
+    with scope(trips.sparkSession):
+        pool = materialize(sample_exact(feature_matrix(trips), size, settings.seed, population))
+        forest = Forest.load(grow_forest(pool, population, settings))
         yield forest, subsample(pool, EXPLAINED_TRIPS)
 
 
 def _save_results(trips: DataFrame, forest: Forest, results: Table, settings: ForestSettings) -> Row:
-    return anomaly_rate(results.replace(anomaly_results(trips, forest, settings.contamination_pct))).first()
+    return anomaly_rate(publish_results(trips, forest, results, settings.contamination_pct)).first()

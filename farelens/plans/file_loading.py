@@ -4,48 +4,63 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from farelens.frames import aggregate, project
+from farelens.frames import aggregate, distinct_days, project
+from farelens.functions import temporal
 from farelens.operators import batch_files, merge, quality
 from farelens.operators.joins import attach_groups, pin
-from farelens.sources.rewrite import read_for_update
+from farelens.schema import START
+from farelens.sources.key_index import days_holding
 from farelens.sources.scratch import staged
-from farelens.sources.warehouse import Table
+from farelens.sources.warehouse import RawTable, Table
 
 log = logging.getLogger(__name__)
 
-MOST_FILES_LOGGED = 100
-
 _PASSED = "verdict <> 'fail'"
 
 
-def load_files(lines: DataFrame, target: Table) -> DataFrame:
+def load_files(lines: DataFrame, target: RawTable) -> DataFrame:
     """Gate every file, and insert each new trip's first line from the files that pass, earlier files first.
 
-    Returns each file's grade, with the ``reason`` why it failed. Loading the same files again inserts nothing.
+    Returns each file's grade, with the ``reason`` why it failed and its ``inserted_rows``, and saves the same in
+    ``file_grades(target)``. Loading the same files again inserts nothing.
     """
     with staged(batch_files.inspect_lines(lines).drop("line_text")) as inspected:
-        grades = pin(_with_reasons(quality.grade_files(inspected)))
-        _log_findings(grades)
+        grades, days = pin(_with_reasons(quality.grade_files(inspected))), set()
         if batch_rows := aggregate(grades.where(_PASSED), lines="sum(data_lines)").first().lines:
             files = project(grades, "batch_id", "data_lines", "verdict")
             graded = attach_groups(batch_files.sound_trips(inspected), files, ["batch_id"], weight="data_lines")
             batch = graded.where(_PASSED).drop("data_lines", "verdict")
-            stored = read_for_update(target)
+            stored = days_holding(target, batch, merge.identity(merge.BATCH_FILES), batch_rows)
             target.append(merge.new_trips(batch, stored, merge.BATCH_FILES, batch_rows, exactly_once=True))
+            days = distinct_days(batch, temporal.day(START))
+    grades = pin(_with_inserts(grades, target.read().where(temporal.among_days("trip_date", days))))
+    _report(grades, file_grades(target))
     return grades
 
 
+def file_grades(target: Table) -> Table:
+    """The table with the latest grade of every file that was ever offered to the target."""
+    return target.beside("file_grades")
+
+
 def _with_reasons(grades: DataFrame) -> DataFrame:
     faults = ", ".join(f"if({fault} > 0, '{fault}', NULL)" for fault in ("malformed_lines", *quality.GATE_FAULTS))
     return project(grades, "*", reason=f"nullif(concat_ws(',', if(data_lines = 0, 'empty', NULL), {faults}), '')")
 
 
-def _log_findings(grades: DataFrame) -> None:
-    findings = grades.where("verdict <> 'pass'").take(MOST_FILES_LOGGED + 1)
-    for file in findings[:MOST_FILES_LOGGED]:
+def _with_inserts(grades: DataFrame, stored: DataFrame) -> DataFrame:
+    """Inserts are counted in the target, so the number is right even if an earlier attempt made them."""
+    inserted = aggregate(stored.where("batch_id IS NOT NULL"), "batch_id", inserted_rows="count(*)")
+    return grades.join(inserted, "batch_id", "left").fillna({"inserted_rows": 0})
+
+
+def _report(grades: DataFrame, table: Table) -> None:
+    earlier = table.create(dict(grades.dtypes)).read().join(grades, "batch_id", "left_anti")
+    table.replace(grades.unionByName(earlier).hint("rebalance"))
+    for file in grades.where("verdict <> 'pass'").toLocalIterator():
         if file.reason:
             log.error("File %d is not loaded: %s", file.batch_id, file.reason)
         else:
             log.warning("File %d: %d lines repeat a key", file.batch_id, file.duplicate_rows)
-    if len(findings) > MOST_FILES_LOGGED:
-        log.warning("Further files have findings; the returned grades list them all")
+    totals = dict(aggregate(grades, "verdict", files="count(*)").collect())
+    log.info("Files by verdict: %s. Each one's grade is in %s", totals, table.name)

@@ -8,11 +8,11 @@ from farelens.forest.inputs import scorable
 from farelens.forest.model import Forest
 from farelens.operators.cleaning import clean_trips
 from farelens.operators.merge import with_trip_date
-from farelens.operators.windows import monthly_windows
+from farelens.operators.windows import LoadWindow, monthly_windows
 from farelens.operators.zscores import Baselines, feature_mart
 from farelens.sources.dataset import Dataset
 from farelens.sources.splits import spread
-from farelens.sources.warehouse import Table, Warehouse
+from farelens.sources.warehouse import RawTable, Warehouse
 
 # The months of the load schedule, and the next one that the stored raw table is waiting for.
 FIRST_MONTH = date(2023, 1, 1)
@@ -21,8 +21,11 @@ NEXT_MONTH = date(2023, 3, 1)
 
 SCHEDULE = monthly_windows(FIRST_MONTH, LAST_MONTH)
 
+# The stored table was last loaded with February's window.
+LOADED_PERIOD = LoadWindow(FIRST_MONTH, date(2023, 3, 4))
 
-def copy_of_raw_table(data: Dataset, warehouse: Warehouse | None = None) -> Table:
+
+def copy_of_raw_table(data: Dataset, warehouse: Warehouse | None = None) -> RawTable:
     """A day-partitioned raw table that starts out with the stored trips, for a job to load into."""
     table = (warehouse or Warehouse.temporary(data.spark)).raw_trips()
     table.append(with_trip_date(data.stored_trips()))

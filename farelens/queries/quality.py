@@ -1,19 +1,18 @@
 """Gates, tests and audits of the source, the batch files and the raw table."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelens.operators import audit, cleaning, quality
 from farelens.operators.batch_files import inspect_lines
 from farelens.operators.summary import SUMMARY_KEY, hourly_summary
-from farelens.operators.windows import LoadWindow, monthly_windows
-from farelens.queries.common import FIRST_MONTH, SCHEDULE, stored_clean_trips
+from farelens.operators.windows import monthly_windows
+from farelens.queries.common import FIRST_MONTH, LOADED_PERIOD, SCHEDULE, stored_clean_trips
 from farelens.schema import END, KEY, START
 from farelens.sources.dataset import Dataset
 
-# The stored table was last loaded with February's window, and its freshness is graded on the following morning.
-LOADED_PERIOD = LoadWindow(FIRST_MONTH, date(2023, 3, 4))
+# The stored table's freshness is graded on the morning after its last window.
 CHECKED_AT = datetime(2023, 3, 4, 6)
 
 

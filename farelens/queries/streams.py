@@ -72,9 +72,9 @@ def stream_zscore_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_freshness_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time that a company sent nothing for more than a day."""
-    gaps = Warehouse.temporary(spark).table("feed_gaps")
-    _replay_feed(spark, data_dir, lambda feed: monitors.watch_freshness(feed, gaps))
-    return gaps.read()
+    activity = Warehouse.temporary(spark).table("feed_activity")
+    _replay_feed(spark, data_dir, lambda feed: monitors.watch_freshness(feed, activity))
+    return monitors.silences(activity.read())
 
 
 def _replay_feed(spark: SparkSession, data_dir: str, job: StreamJob) -> None:

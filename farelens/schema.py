@@ -41,6 +41,8 @@ PROVENANCE = {
     "publish_time": "timestamp_ntz",
 }
 
+DELIVERIES = ("window_start", "batch_id", "message_id")
+
 RAW = TRIP | PROVENANCE | {"trip_date": "date"}
 
 # The measures that are standardised, each with the name of its z-score column.

@@ -6,21 +6,38 @@ from farelens.frames import aggregate, over, project
 from farelens.operators.joins import attach_groups
 from farelens.sources.scratch import materialize
 
-_BATCH_ID = """coalesce(
-    try_cast(regexp_extract(file_name, '([0-9]+)[^0-9]*$') AS BIGINT),
-    raise_error(concat('There is no batch number in the file name ', file_name))
+# The part files that Spark writes into one folder are one batch, and that folder stands for them.
+_ORIGIN = r"regexp_replace(file_path, r'/part-[0-9]+-[^/]*c[0-9]+\.[^/]*$', '')"
+_NAME = "if(origin = file_path, substring_index(origin, '/', -1), substring_index(origin, '/', -2))"
+_BATCH_ID = f"""coalesce(
+    try_cast(replace(regexp_extract({_NAME}, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|[0-9]+)[^0-9]*$'), '-') AS BIGINT),
+    raise_error(concat('There is no batch number in the name of ', origin))
 )"""
 
 
 def read_batch_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``batch_id``, ``line_no`` and ``line_text`` of every file. The last number in a file's name is its batch.
+    """``batch_id``, ``line_no`` and ``line_text`` of every file under a folder.
+
+    The last number or date in a file's name is its batch. The parts of an export form one batch with one header, which
+    is numbered by the name of their folder or its parent. Unrelated files with the same number are refused.
 
     A large file is read in pieces by many tasks. Lines are numbered within a piece, and the pieces' sizes added up.
     """
-    text = spark.read.text(folder)
-    lines = project(text, "_metadata.file_name", line_text="value", piece="_metadata.file_block_start")
+    text = spark.read.text(folder, recursiveFileLookup=True)
+    lines = project(text, "_metadata.file_path", line_text="value", piece="_metadata.file_block_start")
     lines = materialize(project(lines, "*", place="monotonically_increasing_id()"))
-    pieces = aggregate(lines, "file_name", "piece", size="count(*)", first_place="min(place)", batch_id=_BATCH_ID)
-    pieces = project(pieces, "*", lines_before=f"sum(size) {over(['batch_id'], 'file_name, piece')} - size")
-    placed = attach_groups(lines, pieces, ["file_name", "piece"], weight="size")
+    pieces = aggregate(lines, "file_path", "piece", size="count(*)", first_place="min(place)", origin=_ORIGIN)
+    pieces = materialize(project(pieces, "*", batch_id=_BATCH_ID))
+    _refuse_shared_numbers(pieces)
+
+    in_order = over(["batch_id"], "file_path, piece")
+    pieces = project(pieces, "*", extra_header=f"int(piece = 0 AND row_number() {in_order} > 1)")
+    pieces = project(pieces, "*", lines_before=f"sum(size - extra_header) {in_order} - size")
+    placed = attach_groups(lines, pieces, ["file_path", "piece"], "size").where("place >= first_place + extra_header")
     return project(placed, "batch_id", "lines_before + place - first_place + 1 AS line_no", "line_text")
+
+
+def _refuse_shared_numbers(pieces: DataFrame) -> None:
+    origins = aggregate(pieces, "batch_id", one="min(origin)", another="max(origin)")
+    if clash := origins.where("one <> another").first():
+        raise ValueError(f"{clash.one} and {clash.another} both have the batch number {clash.batch_id}.")

@@ -1,9 +1,11 @@
 """Trips as CSV files with a header, for exchange with other tools."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from farelens.schema import TRIP, Layout, ddl
 
+MALFORMED = "malformed_record"
+
 # Quotes are doubled rather than escaped, and nothing is trimmed, so that any text survives the trip to disk and back.
 _DIALECT = {
     "header": True,
@@ -14,20 +16,33 @@ _DIALECT = {
 }
 
 
-def export_batch(rows: DataFrame, folder: str) -> str:
+def batch_folder(folder: str) -> str:
+    """Where a folder's current batch lies."""
+    return f"{folder}/trip_batch.csv"
+
+
+def export_batch(rows: DataFrame, folder: str, rows_per_file: int | None = None) -> str:
     """Write the folder's current batch, in place of any earlier one, and return where it is.
 
     Whatever else the folder holds is left alone. Null and empty text are both written as an empty field.
     """
-    batch = f"{folder}/trip_batch.csv"
+    batch = batch_folder(folder)
     writer = rows.write.options(**_DIALECT, emptyValue="", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
-    writer.csv(batch, mode="overwrite")
+    writer.option("maxRecordsPerFile", rows_per_file or 0).csv(batch, mode="overwrite")
     return batch
 
 
 def read_csv(spark: SparkSession, path: str, layout: Layout | None = TRIP) -> DataFrame:
     """Read a batch under ``layout``, or infer the types if that is ``None``. A malformed record fails the read."""
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
-    # Unless told otherwise, the parser takes a NUL character inside quotes for an escape and drops it.
-    reader = reader.option("charToEscapeQuoteEscaping", '"')
+    reader = _reader(spark).option("mode", "FAILFAST")
     return reader.csv(path, schema=ddl(layout)) if layout else reader.csv(path, inferSchema=True)
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Read a batch of trips without failing on a malformed record, whose text is kept in the column ``MALFORMED``."""
+    return _reader(spark).csv(path, schema=ddl(TRIP | {MALFORMED: "string"}), columnNameOfCorruptRecord=MALFORMED)
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    # Unless told otherwise, the parser takes a NUL character inside quotes for an escape and drops it.
+    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, charToEscapeQuoteEscaping='"')

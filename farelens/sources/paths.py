@@ -6,7 +6,7 @@ from pyspark import SparkContext
 
 def resolve(context: SparkContext, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds the location, and the location as its path."""
-    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
@@ -16,6 +16,12 @@ def exists(context: SparkContext, location: str) -> bool:
     return file_system.exists(path)
 
 
+def size(context: SparkContext, location: str) -> int:
+    """The bytes in a file."""
+    file_system, path = resolve(context, location)
+    return file_system.getFileStatus(path).getLen()
+
+
 def make_folder(context: SparkContext, location: str) -> bool:
     """Create the folder unless it exists, and say whether it is new."""
     file_system, path = resolve(context, location)
@@ -26,3 +32,25 @@ def qualified(context: SparkContext, location: str) -> str:
     """The absolute location with its scheme. The catalog would resolve a relative one against another folder."""
     file_system, path = resolve(context, location)
     return file_system.makeQualified(path).toString()
+
+
+def listing(context: SparkContext, folder: str, prefix: str) -> dict[str, int]:
+    """The names in a folder that start with the prefix, each with its size in bytes. A missing folder has none."""
+    file_system, path = resolve(context, folder)
+    if not file_system.exists(path):
+        return {}
+    found = file_system.listStatus(path, getattr(context._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{prefix}*"))
+    return {status.getPath().getName(): status.getLen() for status in found}
+
+
+def mark(context: SparkContext, location: str) -> None:
+    """Create an empty file, which appears at once or not at all."""
+    file_system, path = resolve(context, location)
+    file_system.createNewFile(path)
+
+
+def move(context: SparkContext, source: str, destination: str) -> None:
+    """Rename a file within its file system."""
+    file_system, path = resolve(context, source)
+    if not file_system.rename(path, resolve(context, destination)[1]):
+        raise OSError(f"{source} could not be moved to {destination}.")

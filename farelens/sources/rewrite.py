@@ -1,54 +1,82 @@
 """Rewriting whole days of a table without losing rows in a crash.
 
-Replacing several Parquet partitions is not atomic. Their new contents are therefore saved first, and an interrupted
-rewrite is finished from that copy by whichever job next writes to the table.
+Replacing several Parquet partitions is not atomic. Their new contents are therefore written beside the table, once,
+and then moved in day by day. An interrupted rewrite is finished by whichever job next writes to the table.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
 
-from farelens.frames import aggregate, distinct_days, local_frame, project
-from farelens.functions.temporal import among_days
-from farelens.sources.warehouse import Table
+from farelens.concurrency import concurrently
+from farelens.frames import project
+from farelens.sources import paths
+from farelens.sources.warehouse import NO_VALUE, Table
 
-SMALL_FILE_BYTES = 8 << 20
+_DAY_PREFIX = "trip_date="
 
-_PENDING_DAYS_TABLE = "pending_days"
-_PENDING_DAY = {"trip_date": "date"}
+# Empty files that record how far a rewrite has come.
+_BINDING, _DAY_CLEARED, _FINISHED = "_binding", "_cleared", "_finished"
 
 
 @dataclass(frozen=True)
 class DayRewrite:
-    """A replacement of whole days of ``target`` that survives a crash: it is binding once its days are listed."""
+    """A replacement of whole days of ``target`` that survives a crash: it is binding once it is prepared."""
 
     target: Table
-    rows: Table
-    days: Table
+    folder: str
 
     @classmethod
     def of(cls, target: Table) -> Self:
-        """The rewrite of a table, kept in two tables beside it."""
-        return cls(target, target.beside("pending_rows"), target.beside(_PENDING_DAYS_TABLE).create(_PENDING_DAY))
-
-    def prepare(self, days: Iterable[date | None], rows: DataFrame) -> None:
-        """Save all the rows that the given days are to hold."""
-        self.rows.replace(rows)
-        self._list_days(days)
+        """The rewrite of a table, kept in a folder beside it."""
+        return cls(target, target.beside("pending_rows").location)
+
+    def prepare(
+        self, days: Iterable[date | None], rows: DataFrame, check: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Write all the rows that the given days are to hold, as a file per day and partition of ``rows``.
+
+        ``check`` gets the rows as they were written. If it raises, the rewrite is void.
+        """
+        self.finish()
+        spark, stored = self.target.spark, self.target.read()
+        values = {name: f"CAST({name if name in rows.columns else 'NULL'} AS {kind})" for name, kind in stored.dtypes}
+        writer = project(rows, **values).write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.folder, mode="overwrite", partitionBy="trip_date")
+        if check:
+            check(spark.read.schema(stored.schema).parquet(self.folder))
+        for day in days:
+            paths.make_folder(spark.sparkContext, f"{self.folder}/{_DAY_PREFIX}{day or NO_VALUE}")
+        paths.mark(spark.sparkContext, f"{self.folder}/{_BINDING}")
 
     def finish(self) -> None:
         """Carry out the prepared rewrite, if there is one. Doing so twice has the same effect as once."""
-        if days := {row.trip_date for row in self.days.read().collect()}:
-            rows = self.rows.read()
-            self.target.replace_partitions(rows)
-            self.target.clear_days(days - distinct_days(rows))
-            self._list_days([])
-
-    def _list_days(self, days: Iterable[date | None]) -> None:
-        self.days.replace(local_frame(self.days.spark, [[day] for day in days], _PENDING_DAY).coalesce(1))
+        spark = self.target.spark
+        if paths.exists(spark.sparkContext, f"{self.folder}/{_BINDING}"):
+            days = day_folders(self.target, self.folder)
+            concurrently(spark, (partial(self._switch, day, name) for day, name in days.items()))
+            spark.catalog.refreshTable(self.target.name)
+            paths.move(spark.sparkContext, f"{self.folder}/{_BINDING}", f"{self.folder}/{_FINISHED}")
+
+    def _switch(self, day: date | None, name: str) -> None:
+        context = self.target.spark.sparkContext
+        staged, live = f"{self.folder}/{name}", f"{self.target.folder()}/{name}"
+        if not paths.exists(context, f"{staged}/{_DAY_CLEARED}"):
+            self.target.clear_days([day])
+            paths.mark(context, f"{staged}/{_DAY_CLEARED}")
+        for file in paths.listing(context, staged, "part-"):
+            paths.move(context, f"{staged}/{file}", f"{live}/{file}")
+
+
+def rewrite_days(target: Table, days: Iterable[date | None], rows: DataFrame) -> None:
+    """Make the given days hold exactly ``rows``, which may be read from the target itself."""
+    rewrite = DayRewrite.of(target)
+    rewrite.prepare(days, rows.hint("rebalance", "trip_date"))
+    rewrite.finish()
 
 
 def read_for_update(target: Table) -> DataFrame:
@@ -56,17 +84,11 @@ def read_for_update(target: Table) -> DataFrame:
 
     Otherwise the job would take missing rows for new trips, and finishing the rewrite later would discard its inserts.
     """
-    if target.beside(_PENDING_DAYS_TABLE).exists():
-        DayRewrite.of(target).finish()
+    DayRewrite.of(target).finish()
     return target.read()
 
 
-def compact_days(target: Table, days: Iterable[date]) -> None:
-    """Rewrite those of the given days in which frequent loads have left several small files. No row changes."""
-    rows = read_for_update(target).where(among_days("trip_date", days))
-    small = project(rows.where(f"_metadata.file_size < {SMALL_FILE_BYTES}"), "trip_date", "_metadata.file_name")
-    small_files = aggregate(small, "trip_date", files="count(DISTINCT file_name)")
-    if fragmented := distinct_days(small_files.where("files > 1")):
-        rewrite = DayRewrite.of(target)
-        rewrite.prepare(fragmented, rows.where(among_days("trip_date", fragmented)))
-        rewrite.finish()
+def day_folders(table: Table, folder: str) -> dict[date | None, str]:
+    """The name of each day's subfolder in a folder that is laid out like the table."""
+    names = paths.listing(table.spark.sparkContext, folder, _DAY_PREFIX)
+    return {None if NO_VALUE in name else date.fromisoformat(name.removeprefix(_DAY_PREFIX)): name for name in names}

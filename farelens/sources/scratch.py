@@ -69,10 +69,10 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(frame: DataFrame) -> Iterator[DataFrame]:
+def staged(frame: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
     """Like ``materialize``, for rows that are not needed after the block."""
     with temporary_folder(frame.sparkSession) as folder:
-        yield _through(frame, folder)
+        yield _through(frame, folder, partition_by)
 
 
 def keeps_only_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
@@ -101,8 +101,8 @@ def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
-def _through(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(folder)
+def _through(frame: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    frame.write.parquet(folder, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

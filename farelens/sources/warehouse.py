@@ -7,56 +7,86 @@ import atexit
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
-from typing import Self
+from typing import NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelens.schema import RAW, Layout, ddl
+from farelens.frames import project
+from farelens.functions.trip import identity
+from farelens.schema import DELIVERIES, RAW, Layout, ddl
 from farelens.sources import paths, scratch
 
+# How a null partition value is spelled in the name of its folder.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+# A table that is replaced as a whole takes turns in two subfolders. An empty file that is named after the number of
+# the replacement, and its buckets, marks one as complete.
+_TURNS = ("even", "odd")
+_PUBLISHED = "_published-"
+
+
+class _Edition(NamedTuple):
+    number: int
+    buckets: int
+    folder: str
+
 
 @dataclass(frozen=True)
 class Table:
-    """An external Parquet table with at most one partition column. The first write creates it."""
+    """An external Parquet table with at most one partition or bucket column. The first write creates it."""
 
     spark: SparkSession
     name: str
     location: str
     partition_by: str | None = None
+    bucket_by: str | None = None
 
     def create(self, layout: Layout) -> Self:
-        """Register the table unless the catalog knows it, adopting any files that are already at its location."""
+        """Register the table unless the catalog knows it, adopting any files that are already in its folder."""
         if not self._registered():
-            is_new = paths.make_folder(self.spark.sparkContext, self.location)
-            partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(layout)}) "
-                f"USING parquet {partitioning} LOCATION {_quoted(self.location)}"
-            )
-            if self.partition_by and not is_new:
-                self.spark.catalog.recoverPartitions(self.name)
+            self._register(layout, self._edition())
         return self
 
     def exists(self) -> bool:
         """Whether this or an earlier session has created the table."""
         return paths.exists(self.spark.sparkContext, self.location)
 
+    def is_published(self) -> bool:
+        """Whether a replacement of the whole table has ever succeeded."""
+        return self._edition().number > 0
+
+    def folder(self) -> str:
+        """Where the table's files are now: its location or, once it has been replaced, a subfolder of that."""
+        return self._edition().folder
+
     def read(self) -> DataFrame:
         """All rows. The partition column comes last."""
         if not self._registered():
-            self.create(dict(self.spark.read.parquet(self.location).dtypes))
+            self.create(dict(self.spark.read.parquet(self.folder()).dtypes))
         return self.spark.table(self.name)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Columns are matched by name, and those that ``rows`` lacks are null."""
         self._insert(f"INTO {self.name}", rows)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table, columns included, and return it as read back."""
-        if self._registered() and dict(self.read().dtypes) != dict(rows.dtypes):
-            self.drop()
-        self._insert(f"OVERWRITE {self.name} WITH (partitionOverwriteMode = 'static')", rows)
+    def replace(self, rows: DataFrame, buckets: int = 1) -> DataFrame:
+        """Replace the whole table, columns included, and return it as read back.
+
+        The rows go to the subfolder that is not in use, and the table switches to it only once all are written. After
+        a failure the old rows are still there for any session, and ``rows`` may be read from the table itself.
+        """
+        number = self._edition().number + 1
+        edition = _Edition(number, buckets, f"{self.location}/{_TURNS[number % 2]}")
+        writer = self.arranged(rows, buckets).write.format("parquet").mode("overwrite")
+        writer = writer.options(path=edition.folder, partitionOverwriteMode="static")
+        if self.bucket_by:
+            writer.bucketBy(buckets, self.bucket_by).sortBy(self.bucket_by).saveAsTable(f"{self.name}_next")
+            self.beside("next").drop()
+        else:
+            writer.save(partitionBy=self.partition_by)
+        paths.mark(self.spark.sparkContext, f"{edition.folder}/{_PUBLISHED}{number}-{buckets}")
+        self._switch_to(edition, rows)
         return self.read().selectExpr(*rows.columns) if self.partition_by else self.read()
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -64,12 +94,23 @@ class Table:
         self._insert(f"OVERWRITE {self.name} WITH (partitionOverwriteMode = 'dynamic')", rows)
 
     def clear_days(self, days: Iterable[date | None]) -> None:
-        """Empty the given partitions of a table that is partitioned by date."""
+        """Overwrite the given partitions of a table that is partitioned by date with no rows, adding missing ones.
+
+        Each is written on its own, so several threads may clear different days at once.
+        """
+        nothing = self.spark.sql("SELECT 0 AS value, 0 AS part WHERE false")
         for day in days:
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.name} PARTITION ({self.partition_by} = {_quoted(day) if day else 'NULL'}) "
-                f"SELECT {', '.join('NULL' for _ in self.read().columns[:-1])} WHERE false"
-            )
+            # A partitioned write of no rows leaves no empty data file behind.
+            writer = nothing.write.partitionBy("part").option("partitionOverwriteMode", "static")
+            writer.parquet(f"{self.folder()}/{self.partition_by}={day or NO_VALUE}", mode="overwrite")
+            value = _quoted(day) if day else "NULL"
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION ({self.partition_by} = {value})")
+
+    def arranged(self, rows: DataFrame, buckets: int | None = None) -> DataFrame:
+        """The rows dealt out as the table stores them: a task per bucket or small partition, and many for a hot one."""
+        if self.bucket_by:
+            return rows.repartition(buckets or self._edition().buckets, self.bucket_by)
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
     def drop(self) -> None:
         """Remove the table from the catalog. Its files stay."""
@@ -82,16 +123,70 @@ class Table:
     def _registered(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
+    def _edition(self) -> _Edition:
+        published = (
+            _Edition(*map(int, mark.removeprefix(_PUBLISHED).split("-")), f"{self.location}/{turn}")
+            for turn in _TURNS
+            for mark in paths.listing(self.spark.sparkContext, f"{self.location}/{turn}", _PUBLISHED)
+        )
+        return max(published, default=_Edition(0, 1, self.location))
+
+    def _register(self, layout: Layout, edition: _Edition) -> None:
+        is_new = paths.make_folder(self.spark.sparkContext, edition.folder)
+        clauses = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
+        if self.bucket_by:
+            clauses = f"CLUSTERED BY ({self.bucket_by}) SORTED BY ({self.bucket_by}) INTO {edition.buckets} BUCKETS"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(layout)}) "
+            f"USING parquet {clauses} LOCATION {_quoted(edition.folder)}"
+        )
+        if self.partition_by and not is_new:
+            self.spark.catalog.recoverPartitions(self.name)
+
+    def _switch_to(self, edition: _Edition, rows: DataFrame) -> None:
+        if not (self.partition_by or self.bucket_by) and self._registered() and self.read().dtypes == rows.dtypes:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(edition.folder)}")
+        else:
+            self.drop()
+            self._register(dict(rows.dtypes), edition)
+
     def _insert(self, how: str, rows: DataFrame) -> None:
         self.create(dict(rows.dtypes))
-        if self.partition_by:
-            # Gives a small partition one file and a hot one many writers.
-            rows = rows.hint("rebalance", self.partition_by)
-        rows.sparkSession.sql(f"INSERT {how} BY NAME SELECT * FROM {{rows}}", rows=rows)
+        rows.sparkSession.sql(f"INSERT {how} BY NAME SELECT * FROM {{rows}}", rows=self.arranged(rows))
         # A micro-batch writes through a session of its own, which leaves this one's list of files stale.
         self.spark.catalog.refreshTable(self.name)
 
 
+@dataclass(frozen=True)
+class RawTable(Table):
+    """A day-partitioned table of trips. Once a job has built its index of ``keys``, inserts keep that complete."""
+
+    @property
+    def keys(self) -> Table:
+        """The index that ``farelens.sources.key_index`` builds and searches."""
+        return Table(self.spark, f"{self.name}_keys", f"{self.location}_keys", bucket_by="key_hash")
+
+    @staticmethod
+    def key_entries(trips: DataFrame) -> DataFrame:
+        """The distinct index entries for some trips."""
+        delivery = ", ".join([*(f"string({name})" for name in DELIVERIES if name in trips.columns), "NULL"])
+        return project(trips, f"xxhash64({identity(f'coalesce({delivery})')}) AS key_hash", "trip_date").distinct()
+
+    def announce(self, trips: DataFrame) -> None:
+        """Enter trips in the index, if there is one. This must happen before they reach the table."""
+        if self.keys.is_published():
+            self.keys.append(self.key_entries(trips))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, and before them their index entries."""
+        if not self.keys.is_published():
+            super().append(rows)
+            return
+        with scratch.staged(rows) as trips:
+            self.announce(trips)
+            super().append(trips)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A namespace whose tables live in the subfolders of ``location``."""
@@ -118,9 +213,9 @@ class Warehouse:
         """A handle on one of its tables."""
         return Table(self.spark, f"{self.namespace}.{name}", f"{self.location}/{name}", partition_by)
 
-    def raw_trips(self, name: str = "raw_taxi_trips") -> Table:
+    def raw_trips(self, name: str = "raw_taxi_trips") -> RawTable:
         """The day-partitioned table that all loads insert into, created if missing."""
-        return self.table(name, partition_by="trip_date").create(RAW)
+        return RawTable(self.spark, f"{self.namespace}.{name}", f"{self.location}/{name}", "trip_date").create(RAW)
 
     def publish_view(self, name: str, query: str) -> DataFrame:
         """Store a query under a name. Its tables are resolved anew at each read."""

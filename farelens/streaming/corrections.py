@@ -8,39 +8,41 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from farelens.frames import aggregate, distinct_days, union_all
 from farelens.functions.temporal import among_days
-from farelens.functions.trip import LOADABLE
+from farelens.functions.trip import LOADABLE, identity
 from farelens.operators.dedup import first_per_key
 from farelens.operators.joins import narrow_to_keys, without_keys
 from farelens.operators.merge import with_trip_date
 from farelens.schema import KEY
-from farelens.sources.rewrite import DayRewrite, read_for_update
+from farelens.sources.key_index import days_holding
+from farelens.sources.rewrite import rewrite_days
 from farelens.sources.scratch import staged
-from farelens.sources.warehouse import Table
+from farelens.sources.warehouse import RawTable
 from farelens.streaming.batches import for_each_batch
 
 _VERSION = "struct(publish_time, message_id)"
 
 
-def upsert_feed(feed: DataFrame, target: Table) -> DataStreamWriter:
+def upsert_feed(feed: DataFrame, target: RawTable) -> DataStreamWriter:
     """Apply every loadable message that has a trip key. The order in which messages arrive does not matter."""
     accepted = feed.where(f"{KEY} IS NOT NULL AND {LOADABLE}")
     return for_each_batch(accepted, lambda batch, _: upsert(batch, target))
 
 
-def upsert(messages: DataFrame, target: Table) -> None:
+def upsert(messages: DataFrame, target: RawTable) -> None:
     """Replace all stored rows of each key with its latest message, unless a later message is stored already."""
-    with staged(_winners(messages, read_for_update(target))) as winners:
+    with staged(_winners(messages, target)) as winners:
         if days := distinct_days(winners, "explode(array_append(coalesce(stored_days, array()), trip_date))"):
             untouched = without_keys(target.read().where(among_days("trip_date", days)), winners, KEY)
-            rewrite = DayRewrite.of(target)
-            rewrite.prepare(days, union_all([untouched, winners.drop("stored_days")]))
-            rewrite.finish()
+            target.announce(winners)
+            rewrite_days(target, days, union_all([untouched, winners.drop("stored_days")]))
 
 
-def _winners(messages: DataFrame, stored: DataFrame) -> DataFrame:
+def _winners(messages: DataFrame, target: RawTable) -> DataFrame:
     """Each key's latest message if it is news, with the days on which the key is stored now."""
+    batch_rows = messages.count()
+    stored = days_holding(target, messages, identity(), batch_rows)
     held = aggregate(
-        narrow_to_keys(stored.where(f"{KEY} IS NOT NULL"), messages, KEY, messages.count()),
+        narrow_to_keys(stored.where(f"{KEY} IS NOT NULL"), messages, KEY, batch_rows),
         KEY,
         stored_days="collect_set(struct(trip_date)).trip_date",
         stored_version=f"max({_VERSION})",

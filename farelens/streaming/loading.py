@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from farelens.frames import aggregate, project
+from farelens.frames import project
 from farelens.functions.trip import LOADABLE, VALID
 from farelens.operators import merge
 from farelens.plans.file_loading import load_files
 from farelens.plans.marts import refresh_summary_days, touched_days
-from farelens.sources.rewrite import read_for_update
-from farelens.sources.warehouse import Table
+from farelens.sources.key_index import days_holding
+from farelens.sources.warehouse import RawTable, Table
 from farelens.streaming.batches import for_each_batch
 
 LEDGER = {
@@ -21,48 +21,51 @@ LEDGER = {
 }
 
 
-def load_feed(feed: DataFrame, target: Table) -> DataStreamWriter:
+def load_feed(feed: DataFrame, target: RawTable) -> DataStreamWriter:
     """Insert the first loadable message of every new trip key, and each loadable message without a key once."""
-    return for_each_batch(feed.where(LOADABLE), lambda batch, _: _insert_messages(batch, target))
+    return for_each_batch(feed.where(LOADABLE), lambda batch, _: insert_messages(batch, target))
 
 
-def summarize_feed(feed: DataFrame, trips: Table, summary: Table) -> DataStreamWriter:
+def summarize_feed(feed: DataFrame, trips: RawTable, summary: Table) -> DataStreamWriter:
     """Keep the day-partitioned hourly summary current. A trip counts in the hour of its start, however late it comes.
 
     The first valid message of each key is kept in ``trips``, from which the days of each micro-batch are recomputed.
     """
 
     def update(batch: DataFrame, _: int) -> None:
-        _insert_messages(batch, trips)
+        insert_messages(batch, trips)
         refresh_summary_days(trips, summary, touched_days(batch))
 
     return for_each_batch(feed.where(VALID), update)
 
 
-def load_arriving_files(lines: DataFrame, target: Table, ledger: Table) -> DataStreamWriter:
-    """Gate and merge whole batch files as they arrive, and give each one entry in the ledger."""
+def load_arriving_files(lines: DataFrame, target: RawTable, ledger: Table) -> DataStreamWriter:
+    """Gate and merge whole batch files as they arrive, and give each one entry in the ledger.
+
+    The reasons for rejections and warnings are in the table of grades beside the target.
+    """
     ledger.create(LEDGER)
 
     def load(batch: DataFrame, _: int) -> None:
-        entries = _ledger_entries(load_files(batch, target), target.read())
+        entries = _ledger_entries(load_files(batch, target))
         ledger.append(entries.join(ledger.read().select("batch_id"), "batch_id", "left_anti").hint("rebalance"))
 
     return for_each_batch(lines, load)
 
 
-def _insert_messages(batch: DataFrame, target: Table) -> None:
-    target.append(merge.new_trips(batch, read_for_update(target), merge.FEED, batch.count(), exactly_once=True))
+def insert_messages(batch: DataFrame, target: RawTable) -> None:
+    """Insert one micro-batch's new trips. Only the days on which the key index finds their keys are read."""
+    batch_rows = batch.count()
+    stored = days_holding(target, batch, merge.identity(merge.FEED), batch_rows)
+    target.append(merge.new_trips(batch, stored, merge.FEED, batch_rows, exactly_once=True))
 
 
-def _ledger_entries(grades: DataFrame, stored: DataFrame) -> DataFrame:
-    """Inserts are counted in the target, so the entry is right even if an earlier attempt made them."""
-    oldest = aggregate(grades, oldest="coalesce(min(batch_id), 0)").first().oldest
-    inserted = aggregate(stored.where(f"batch_id >= {oldest}"), "batch_id", inserted="count(*)")
+def _ledger_entries(grades: DataFrame) -> DataFrame:
     return project(
-        grades.join(inserted, "batch_id", "left"),
+        grades,
         "batch_id",
         "data_lines",
+        "inserted_rows",
         outcome="if(verdict = 'fail', 'rejected', 'loaded')",
         staged_rows="if(verdict = 'fail', 0, data_lines - duplicate_rows)",
-        inserted_rows="coalesce(inserted, 0)",
     )

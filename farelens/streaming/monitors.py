@@ -23,6 +23,7 @@ _FLAGS = {
 _COUNTS = ("deliveries", "messages", *_FLAGS)
 
 _INCREMENT = {"hour_start": "timestamp_ntz"} | dict.fromkeys([*_COUNTS, "epoch"], "bigint")
+_ACTIVITY = {"company": "string", "period": "bigint", "first_heard": "timestamp_ntz", "last_heard": "timestamp_ntz"}
 
 
 def quality_increments(warehouse: Warehouse) -> Table:
@@ -64,30 +65,31 @@ def _per_hour(messages: DataFrame) -> DataFrame:
     )
 
 
-def watch_freshness(
-    feed: DataFrame, gaps: Table, warn_after: timedelta = WARN_AFTER, error_after: timedelta = ERROR_AFTER
-) -> DataStreamWriter:
-    """Keep a table of every silence of a company that is longer than ``warn_after``, the ongoing ones included.
+def watch_freshness(feed: DataFrame, activity: Table, warn_after: timedelta = WARN_AFTER) -> DataStreamWriter:
+    """Record when each company was first and last heard in each period. ``silences`` reads the gaps from that table.
 
-    Such a silence cannot fit inside a period of that length, so the state is only the first and last publish time per
-    company and period. A company that sends much of the feed is reduced to that before the shuffle.
+    A silence longer than ``warn_after`` cannot fit inside a period of that length. A micro-batch adds a row for each
+    company and period that it touches and reads nothing, so neither disorder nor repeating it does any harm.
     """
+    activity.create(_ACTIVITY)
     since_1970 = temporal.seconds_between("TIMESTAMP_NTZ '1970-01-01'", "publish_time")
     period = f"floor({since_1970} / {int(warn_after.total_seconds())})"
-    periods = project(feed, "company", "publish_time", period=period)
-    activity = aggregate(periods, "company", "period", first_heard="min(publish_time)", last_heard="max(publish_time)")
 
-    def publish(batch: DataFrame, _: int) -> None:
-        with staged(batch) as so_far:
-            gaps.replace(_silences(so_far, warn_after, error_after))
+    def record(batch: DataFrame, _: int) -> None:
+        heard = aggregate(batch, "company", "period", first_heard="min(publish_time)", last_heard="max(publish_time)")
+        activity.append(heard)
 
-    return for_each_batch(activity, publish).outputMode("complete")
+    return for_each_batch(project(feed, "company", "publish_time", period=period), record)
 
 
-def _silences(activity: DataFrame, warn_after: timedelta, error_after: timedelta) -> DataFrame:
+def silences(
+    activity: DataFrame, warn_after: timedelta = WARN_AFTER, error_after: timedelta = ERROR_AFTER
+) -> DataFrame:
+    """Every silence of a company that is longer than ``warn_after``, the ongoing ones included."""
+    periods = aggregate(activity, "company", "period", first_heard="min(first_heard)", last_heard="max(last_heard)")
     now = aggregate(activity, now="max(last_heard)").scalar()
     resumed_at = f"lead(first_heard) {over(['company'], 'period')}"
-    pauses = project(activity, "company", silent_from="last_heard", resumed_at=resumed_at).withColumn("feed_time", now)
+    pauses = project(periods, "company", silent_from="last_heard", resumed_at=resumed_at).withColumn("feed_time", now)
     length = temporal.seconds_between("silent_from", "coalesce(resumed_at, feed_time)")
     measured = project(pauses, "company", "silent_from", "resumed_at", silent_seconds=length)
     graded = project(measured, "*", verdict=age_verdict("silent_seconds", warn_after, error_after))

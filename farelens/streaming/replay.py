@@ -1,16 +1,32 @@
 """Running a streaming job on files in a folder, and replaying recorded data through one."""
 
+import math
 from collections.abc import Callable
 from itertools import pairwise
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from farelens.frames import aggregate
+from farelens.sources import paths
 from farelens.sources.scratch import temporary_folder
 
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
+BYTES_PER_TRIGGER = 64 << 30
+
+
+def read_landing(
+    spark: SparkSession, folder: str, schema: StructType | str, bytes_per_trigger: int = BYTES_PER_TRIGGER
+) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream of micro-batches of bounded size.
+
+    Files are taken whole and oldest first. Those beyond the limit wait for the next trigger; none is skipped.
+    """
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger).parquet(folder)
+
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Resume from the checkpoint, process everything that has arrived, and stop."""
@@ -21,15 +37,24 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
         query.stop()
 
 
-def replay(recorded: DataFrame, in_order_of: str, job: StreamJob, instalments: int = 2) -> None:
+def replay(
+    recorded: DataFrame,
+    in_order_of: str,
+    job: StreamJob,
+    instalments: int = 2,
+    bytes_per_trigger: int = BYTES_PER_TRIGGER,
+) -> None:
     """Deliver recorded rows to a landing folder in ordered instalments, and run the job after each.
 
     The job stops after every instalment and resumes from its checkpoint, as a scheduled incremental job does. Rows with
-    the same value in the column ``in_order_of``, which must not be null, arrive together.
+    the same value in the column ``in_order_of``, which must not be null, arrive together. There are more than
+    ``instalments`` if the recording's files would otherwise give each more than ``bytes_per_trigger``.
     """
     spark = recorded.sparkSession
+    stored_bytes = sum(paths.size(spark.sparkContext, unquote(file)) for file in recorded.inputFiles())
+    count = max(instalments, math.ceil(stored_bytes / bytes_per_trigger))
     with temporary_folder(spark) as folder:
-        for instalment in _instalments(recorded, in_order_of, instalments):
+        for instalment in _instalments(recorded, in_order_of, count):
             recorded.where(instalment).write.parquet(f"{folder}/landing", mode="append")
             stream = spark.readStream.schema(recorded.schema).parquet(f"{folder}/landing")
             run_available(job(stream), f"{folder}/checkpoint")
@@ -38,7 +63,7 @@ def replay(recorded: DataFrame, in_order_of: str, job: StreamJob, instalments: i
 def _instalments(recorded: DataFrame, column: str, count: int) -> list[str]:
     """Predicates for consecutive ranges of the column, of about equal size, that together hold every row."""
     fractions = ", ".join(f"{part / count}D" for part in range(1, count + 1))
-    quantiles = f"percentile_approx({column}, array({fractions}), 100)"
+    quantiles = f"percentile_approx({column}, array({fractions}), {50 * count})"
     ends = aggregate(recorded, ends=f"CAST({quantiles} AS ARRAY<STRING>)").first().ends or []
     kind = dict(recorded.dtypes)[column]
     # A range stops short of the greatest value, so that something is left to resume with even if most rows share it.
