@@ -4,21 +4,23 @@ from datetime import date
 from itertools import batched, groupby
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.forest.inputs import feature_matrix
-from farelens.forest.model import Forest
-from farelens.forest.scoring import with_scores
+from farelens.forest.model import Forest, with_model_column
+from farelens.forest.scoring import raw_score
 from farelens.forest.training import DEFAULTS, ForestSettings, fit_forest_per_group
-from farelens.frames import aggregate, aliased, local_frame, project, union_all
+from farelens.frames import aggregate, aliased, local_frame, project
 from farelens.functions import temporal
 from farelens.functions.numeric import double, zscore
+from farelens.kernels.dispatch import fold_lengths
 from farelens.operators.percentiles import percentiles
 from farelens.operators.sampling import contenders, draw_cutoff, with_draws, worth_narrowing
-from farelens.operators.zscores import Baselines, running_stats, with_zscores
+from farelens.operators.zscores import Baselines, running_stats
 from farelens.schema import MEASURES, START, ZSCORE_OF
-from farelens.sources.scratch import staged
+from farelens.sources.scratch import materialize, scope
 
 # Bounds the forests that are broadcast, and the scores that are stored, at one time.
 MONTHS_PER_JOB = 12
@@ -57,9 +59,8 @@ def _folds(clean: DataFrame) -> list[_Fold]:
 
 
 def _test(clean: DataFrame, folds: tuple[_Fold, ...], settings: ForestSettings) -> list:
-    with staged(_fit(clean, folds, settings)) as nodes:
-        scores = union_all(_score(clean, fold, nodes) for fold in folds)
-    with staged(scores) as scored:
+    with scope(clean.sparkSession):
+        scored = _scores(clean, folds, materialize(_fit(clean, folds, settings)))
         offsets = percentiles(scored.where("NOT tested"), "raw_score", [settings.contamination_pct], ["month_start"])
         report = aggregate(
             scored.where("tested").join(F.broadcast(offsets), "month_start"),
@@ -103,9 +104,27 @@ def _fold_constants(fold: _Fold) -> str:
     return f"struct({', '.join(aliased(constants))})"
 
 
-def _score(clean: DataFrame, fold: _Fold, nodes: DataFrame) -> DataFrame:
-    month = f"DATE '{fold.month}'"
-    forest = Forest.load(nodes.where(f"month_start = {month}"))
-    known = clean.where(f"{START} < CAST(add_months({month}, 1) AS TIMESTAMP_NTZ)")
-    scored = with_scores(with_zscores(known, fold.baselines), forest)
-    return project(scored, "raw_score", month_start=month, tested=f"trip_date >= {month}")
+def _scores(clean: DataFrame, folds: tuple[_Fold, ...], nodes: DataFrame) -> DataFrame:
+    """A row per trip and fold that knows or tests it, read from a table that has a single row per trip."""
+    stored = materialize(_fold_lengths(clean, folds, nodes))
+    each_fold = ", ".join(f"DATE '{fold.month}', length_{number}" for number, fold in enumerate(folds))
+    pairs = project(stored, "own_month", f"stack({len(folds)}, {each_fold}) AS (month_start, length)")
+    known = pairs.where("own_month <= month_start")
+    return project(known, "month_start", raw_score=raw_score("length"), tested="own_month = month_start")
+
+
+def _fold_lengths(clean: DataFrame, folds: tuple[_Fold, ...], nodes: DataFrame) -> DataFrame:
+    """Each trip's month and a column per fold, from one scan and one pass through Python."""
+    models = [
+        (
+            Forest.load(nodes.where(f"month_start = DATE '{month}'")).nodes,
+            *(np.array([stats[name] for name in MEASURES]) for stats in (baselines.means, baselines.deviations)),
+        )
+        for month, baselines in folds
+    ]
+    known = clean.where(f"{START} < CAST(add_months(DATE '{folds[-1].month}', 1) AS TIMESTAMP_NTZ)")
+    dated = project(known, "*", own_month=temporal.month_start(START))
+    first_fold = " + ".join(f"int(own_month > DATE '{fold.month}')" for fold in folds)
+    inputs = [first_fold, *(f"double({name})" for name in (*MEASURES, "trip_hour", "day_of_week"))]
+    walked = with_model_column(dated, "lengths", "array<double>", fold_lengths, models, inputs)
+    return project(walked, "own_month", **{f"length_{number}": f"lengths[{number}]" for number in range(len(folds))})

@@ -2,26 +2,29 @@
 
 from pyspark.sql import DataFrame
 
-from farelens.forest.inputs import FEATURE_VALUES
 from farelens.frames import aggregate, over, project
 from farelens.functions import temporal
 from farelens.operators.moments import long_form
-from farelens.schema import FEATURES, ZSCORES
+from farelens.schema import FEATURES, ZSCORE_OF, ZSCORES
 
-# Z-scores are compared in bins of a quarter deviation, with one open bin beyond three deviations on either side.
-BINS_PER_DEVIATION = 4
-OUTERMOST_BIN = 3 * BINS_PER_DEVIATION
+QUANTILE_BINS = 20
 
 
 def monthly_drift(features: DataFrame) -> DataFrame:
     """Per month and feature, how far the month's distribution lies from that of all earlier trips.
 
     ``shifted_share`` is the total variation distance: the share of the month's trips that would have to change their
-    bin for the two to agree. It is null for the first month.
+    bin for the two to agree. It is null for the first month. Each hour and weekday is a bin. A z-score is binned by the
+    quantiles of its measure over all trips, which meter faults cannot stretch as they do a deviation.
     """
-    bins = {name: _zscore_bin(value) if name in ZSCORES else value for name, value in FEATURE_VALUES.items()}
-    binned = project(features, month_start=temporal.month_start("trip_date"), **bins)
-    counts = aggregate(long_form(binned, FEATURES, "month_start"), "month_start", "measure", "value", size="count(*)")
+    measured = {zscore: measure for measure, zscore in ZSCORE_OF.items()}
+    values = project(features, "trip_hour", "day_of_week", month_start=temporal.month_start("trip_date"), **measured)
+    # Measures come in hundredths or seconds, so their distinct values do not grow with the trips.
+    tallies = aggregate(long_form(values, FEATURES, "month_start"), "month_start", "measure", "value", size="count(*)")
+    below = f"sum(size) {over(['measure'], 'value')} - sum(size) {over(['measure', 'value'])}"
+    quantile = f"{QUANTILE_BINS} * ({below}) DIV sum(size) {over(['measure'])}"
+    binned = project(tallies, "month_start", "measure", "size", bin=f"if(measure IN {ZSCORES}, {quantile}, value)")
+    counts = aggregate(binned, "month_start", "measure", "bin", size="sum(size)")
     totals = project(
         counts,
         "month_start",
@@ -29,7 +32,7 @@ def monthly_drift(features: DataFrame) -> DataFrame:
         feature="measure",
         in_month=f"sum(size) {over(['measure', 'month_start'])}",
         so_far=f"sum(size) {over(['measure'], 'month_start')}",
-        earlier_in_bin=f"sum(size) {over(['measure', 'value'], 'month_start')} - size",
+        earlier_in_bin=f"sum(size) {over(['measure', 'bin'], 'month_start')} - size",
     )
     excess = "greatest(size / in_month - earlier_in_bin / (so_far - in_month), 0D)"
     return aggregate(
@@ -40,7 +43,3 @@ def monthly_drift(features: DataFrame) -> DataFrame:
         earlier_trips="max(so_far - in_month)",
         shifted_share=f"sum(if(so_far > in_month, {excess}, NULL))",
     )
-
-
-def _zscore_bin(zscore: str) -> str:
-    return f"least(greatest(floor({zscore} * {BINS_PER_DEVIATION}), {-OUTERMOST_BIN - 1}), {OUTERMOST_BIN})"

@@ -1,6 +1,6 @@
 """A trained forest, small enough to send to every executor."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -27,22 +27,17 @@ class Forest:
     @classmethod
     def load(cls, nodes: DataFrame) -> Self:
         """Fetch a node table, unless it is too large to broadcast."""
-        return cls._checked(project(nodes, *NODE).limit(MAX_NODES + 1).toArrow())
-
-    @classmethod
-    def newest(cls, store: DataFrame) -> Self:
-        """Fetch the forest with the highest ``model_version`` from a table of several."""
-        latest = store.orderBy(F.desc("model_version")).limit(MAX_NODES + 1).toArrow()
-        versions = latest["model_version"].to_numpy()
-        return cls._checked(latest.filter(versions == versions[:1]))
-
-    @classmethod
-    def _checked(cls, nodes: pa.Table) -> Self:
+        nodes = project(nodes, *NODE).limit(MAX_NODES + 1).toArrow()
         if not 0 < nodes.num_rows <= MAX_NODES:
             raise ValueError(f"A forest must have between 1 and {MAX_NODES} nodes.")
         nodes = nodes.sort_by([("tree_id", "ascending"), ("node_id", "ascending")])
         return cls({name: nodes[name].to_numpy() for name in NODE})
 
+    @classmethod
+    def newest(cls, store: DataFrame) -> Self:
+        """Fetch the forest with the highest ``model_version``, and no other, from a table of several."""
+        return cls.load(store.where(F.col("model_version") == store.select(F.max("model_version")).scalar()))
+
     @property
     def trees(self) -> int:
         """The number of trees."""
@@ -66,11 +61,18 @@ class Forest:
         return type(self)({name: values[kept] for name, values in self.nodes.items()})
 
 
-def with_model_column(features: DataFrame, name: str, kind: str, kernel: Callable, model: object) -> DataFrame:
-    """Add ``kernel(model, batches)`` as a column. Only the seven features cross into Python, and no row is shuffled."""
+def with_model_column(
+    features: DataFrame,
+    name: str,
+    kind: str,
+    kernel: Callable,
+    model: object,
+    inputs: Iterable[str] = FEATURE_VALUES.values(),
+) -> DataFrame:
+    """Add ``kernel(model, batches)`` as a column. Only the ``inputs`` cross into Python, and no row is shuffled."""
     shared = features.sparkSession.sparkContext.broadcast(model)
 
     def evaluate(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         return kernel(shared.value, batches)
 
-    return features.withColumn(name, F.arrow_udf(evaluate, kind)(*map(F.expr, FEATURE_VALUES.values())))
+    return features.withColumn(name, F.arrow_udf(evaluate, kind)(*map(F.expr, inputs)))

@@ -1,52 +1,77 @@
 """One forest per company, so that each fleet is measured against its own habits.
 
-The number of forests grows with the data, so they stay in a table and meet their trips in a shuffle. A company's trips
-are cut into shards of bounded size, and each shard gets a copy of the company's forest.
+The few largest fleets hold most trips. Their forests are broadcast, and their trips scored where they lie. The other
+forests grow in number with the data, so they stay in a table and meet their trips in a shuffle, in shards of bounded
+size that each get a copy of their company's forest.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.forest.inputs import feature_matrix
+from farelens.forest.model import Forest, with_model_column
 from farelens.forest.scoring import raw_score, with_labels
 from farelens.forest.training import DEFAULTS, ForestSettings, fit_forest_per_group
 from farelens.frames import aggregate, project, union_all
+from farelens.kernels.dispatch import chosen_lengths
 from farelens.kernels.shards import SHARD_COLUMNS, relative_lengths
 from farelens.operators.joins import attach_groups, pin
 from farelens.operators.percentiles import percentiles
-from farelens.operators.sampling import with_draws
+from farelens.operators.sampling import contenders, with_draws, with_margin, worth_narrowing
 from farelens.schema import FEATURES, KEY, NODE
-from farelens.sources.scratch import materialize, staged
+from farelens.sources.scratch import keeps_only_result, materialize
 
+FLEETS_SCORED_IN_PLACE = 8
 TRIPS_PER_SHARD = 100_000
 
 _SHOWN = (KEY, "trip_date", "company")
 _POOL = "'pool'"
 
 
+@keeps_only_result
 def label_per_company(features: DataFrame, settings: ForestSettings = DEFAULTS) -> DataFrame:
     """Score and flag every trip within its company. Companies too small to fill a tree share one forest, ``pooled``."""
-    with staged(_with_models(features, settings.sample_size)) as trips:
-        drawn = with_draws(project(trips, "model", "model_trips", *FEATURES), settings.pool_size, settings.seed)
-        nodes = fit_forest_per_group(drawn, ["model", "model_trips"], "model_trips", settings)
-        scored = _score_in_shards(trips, nodes)
+    models = _models(features, settings.sample_size)
+    sizes = models.select("model", "model_trips").distinct()
+    largest = dict(sizes.orderBy(F.desc("model_trips"), "model").take(FLEETS_SCORED_IN_PLACE))
+    trips = attach_groups(feature_matrix(features, *_SHOWN), models, ["company"], weight="trips").drop("trips")
+    nodes = materialize(_fit(trips, max(largest.values(), default=0), settings))
+    others = materialize(trips.where(~F.col("model").isin(*largest)))
+    scored = _score_in_shards(others, nodes.where(~F.col("model").isin(*largest)))
+    if largest:
+        scored = scored.unionByName(materialize(_score_in_place(trips, nodes, list(largest))))
     offsets = percentiles(scored, "raw_score", [settings.contamination_pct], by=["model"])
     labelled = with_labels(attach_groups(scored, offsets, ["model"], weight="row_count"), "percentile")
     group = (f"model = {_POOL} AS pooled", "row_count AS model_trips")
     return project(labelled, *_SHOWN, *group, "anomaly_score", "is_anomaly")
 
 
-def _with_models(features: DataFrame, fewest_trips: int) -> DataFrame:
+def _models(features: DataFrame, fewest_trips: int) -> DataFrame:
     companies = pin(aggregate(features, "company", trips="count(*)", pooled=f"count(*) < {fewest_trips}"))
     pooled_trips = aggregate(companies.where("pooled"), trips="coalesce(sum(trips), 0)").first().trips
-    models = project(
+    return project(
         companies,
         "company",
         "trips",
         model=f"if(pooled, {_POOL}, coalesce(concat(company, '#'), 'unnamed'))",
         model_trips=f"if(pooled, {pooled_trips}, trips)",
     )
-    return attach_groups(feature_matrix(features, *_SHOWN), models, ["company"], weight="trips").drop("trips")
+
+
+def _fit(trips: DataFrame, largest_fleet: int, settings: ForestSettings) -> DataFrame:
+    """Of large fleets, only the few trips that have a chance of being drawn are shuffled."""
+    entrants = project(trips, "model", "model_trips", *FEATURES)
+    if worth_narrowing(settings.pool_size, largest_fleet):
+        entrants = contenders(entrants, f"{with_margin(settings.pool_size)} / model_trips", settings.seed)
+    drawn = with_draws(entrants, settings.pool_size, settings.seed)
+    return fit_forest_per_group(drawn, ["model", "model_trips"], "model_trips", settings)
+
+
+def _score_in_place(trips: DataFrame, nodes: DataFrame, models: list[str]) -> DataFrame:
+    forests = [Forest.load(nodes.where(nodes.model == model)).nodes for model in models]
+    numbered = trips.withColumn("forest", F.array_position(F.lit(models), trips.model) - 1).where("forest >= 0")
+    walked = with_model_column(numbered, "length", "double", chosen_lengths, forests, ["forest", *FEATURES])
+    return project(walked, *_SHOWN, "model", raw_score=raw_score("length"))
 
 
 def _score_in_shards(stored_trips: DataFrame, nodes: DataFrame) -> DataFrame:

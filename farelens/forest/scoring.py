@@ -89,7 +89,7 @@ def with_labels(scored: DataFrame, offset: str) -> DataFrame:
 def find_offset(features: DataFrame, forest: Forest, contamination_pct: float) -> float | None:
     """The raw score below which the given percentage of the trips lies; ``None`` without trips."""
     with staged(with_scores(features, forest).select("raw_score")) as scores:
-        return _offset(scores, contamination_pct)
+        return score_offset(scores, contamination_pct)
 
 
 def label_trips(
@@ -100,7 +100,7 @@ def label_trips(
     The trips are scored once. The search for the percentile then reads only the stored score column.
     """
     scored = materialize(project(with_scores(features, forest), *kept, "raw_score"))
-    return with_labels(scored, double(_offset(scored, contamination_pct)))
+    return with_labels(scored, double(score_offset(scored, contamination_pct)))
 
 
 def anomaly_results(
@@ -125,6 +125,7 @@ def thresholds(scored: DataFrame, contamination_pcts: list[int], rank_error: flo
     )
 
 
-def _offset(scored: DataFrame, contamination_pct: float) -> float | None:
+def score_offset(scored: DataFrame, contamination_pct: float) -> float | None:
+    """``find_offset`` for trips whose raw scores are stored already."""
     found = percentiles(scored, "raw_score", [contamination_pct]).first()
     return found.percentile if found else None

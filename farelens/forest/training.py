@@ -1,7 +1,7 @@
 """Training isolation forests (Liu, Ting and Zhou, 2008).
 
-One pool of trips is sampled from the table. The trees are divided into groves, and each grove's task gets enough of the
-pool for its trees to sample from. After the pool is drawn, the cost no longer depends on the size of the table.
+One pool of trips is sampled from the table. The trees are divided into groves, and each grove's task takes its trees'
+independent samples from that pool. After it is drawn, the cost no longer depends on the size of the table.
 """
 
 from collections.abc import Sequence
@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 
 from farelens.forest.inputs import feature_matrix
 from farelens.frames import project
-from farelens.functions.hashing import uniform
-from farelens.kernels.growth import grow_trees
+from farelens.kernels.growth import grow_trees, tree_samples
 from farelens.operators.sampling import SEED, sample_exact, with_margin
 from farelens.schema import FEATURES, NODE, ddl
 
@@ -50,7 +49,7 @@ def fit_forest(features: DataFrame, settings: ForestSettings = DEFAULTS) -> Data
     """The node table of a forest trained on the given trips. It does not depend on their order or partitioning."""
     trips = training_trips(features)
     pool = sample_exact(feature_matrix(features), settings.pool_size, settings.seed, trips)
-    return grow_forest(pool, min(trips, settings.pool_size), settings)
+    return grow_forest(pool, trips, settings)
 
 
 def training_trips(features: DataFrame) -> int:
@@ -61,9 +60,9 @@ def training_trips(features: DataFrame) -> int:
     return trips
 
 
-def grow_forest(pool: DataFrame, pool_rows: int, settings: ForestSettings = DEFAULTS) -> DataFrame:
-    """The node table of a forest grown from a sample of ``pool_rows`` rows with tickets."""
-    return _grow(pool, [], str(pool_rows), settings)
+def grow_forest(pool: DataFrame, population: int, settings: ForestSettings = DEFAULTS) -> DataFrame:
+    """The node table of a forest for ``population`` trips, from a sample of ``pool_size`` of them with tickets."""
+    return _grow(pool, [], f"{population}L", settings)
 
 
 def fit_forest_per_group(
@@ -73,20 +72,21 @@ def fit_forest_per_group(
 
     ``drawn`` is a feature matrix with draws, in which the column ``group_rows`` gives the size of each row's group.
     """
-    pool_size = max(settings.pool_size, with_margin(settings.sample_size))
-    pools = drawn.where(f"draw * {group_rows} < {pool_size}")
-    return _grow(pools, by, f"least({group_rows}, {pool_size})", settings)
+    pools = drawn.where(f"draw * {group_rows} < {with_margin(settings.pool_size)}")
+    # Hashed again, because the tickets that won are not uniform.
+    return _grow(project(pools, "* EXCEPT (ticket)", ticket="xxhash64(ticket)"), by, group_rows, settings)
 
 
-def _grow(pools: DataFrame, by: Sequence[str], pool_rows: str, settings: ForestSettings) -> DataFrame:
+def _grow(pools: DataFrame, by: Sequence[str], population: str, settings: ForestSettings) -> DataFrame:
     trees, sample_size, seed = settings.trees, settings.sample_size, settings.seed
-    offered = project(pools, "*", first_tree=f"explode(sequence(0, {trees - 1}, {TREES_PER_GROVE}))")
-    taken = f"{uniform('xxhash64(ticket, first_tree)')} * {pool_rows} < {with_margin(TREES_PER_GROVE * sample_size)}"
-    groves = project(offered.where(taken), *by, "first_tree", "ticket", *FEATURES).groupBy(*by, "first_tree")
+    each_grove = f"explode(sequence(0, {trees - 1}, {TREES_PER_GROVE}))"
+    offered = project(pools, *by, "ticket", *FEATURES, population=population, first_tree=each_grove)
+    groves = offered.groupBy(*by, "first_tree")
 
     def grow_grove(pool: pa.Table) -> pa.Table:
         first = pool["first_tree"][0].as_py()
-        nodes = grow_trees(pool, range(first, min(first + TREES_PER_GROVE, trees)), sample_size, seed)
+        samples = tree_samples(pool["population"][0].as_py(), trees, sample_size, seed)
+        nodes = grow_trees(pool, samples, range(first, min(first + TREES_PER_GROVE, trees)), seed)
         for name in by:
             nodes = nodes.append_column(name, pa.repeat(pool[name][0], nodes.num_rows))
         return nodes

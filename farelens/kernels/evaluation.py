@@ -63,6 +63,12 @@ def length_evaluator(nodes: Nodes) -> Lookup:
     return evaluator(nodes, _length_lookup, padding=64)
 
 
+def relative_evaluator(nodes: Nodes) -> Lookup:
+    """Like ``length_evaluator``, for each row's mean path length as a multiple of the typical one."""
+    evaluate, scale = length_evaluator(nodes), LENGTH_UNIT / tree_count(nodes) / typical_length(nodes)
+    return lambda matrix: evaluate(matrix) * scale
+
+
 def as_lists(values: np.ndarray) -> pa.Array:
     """The rows of a matrix as an Arrow list array."""
     return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1]), values.ravel())

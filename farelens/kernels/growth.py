@@ -6,14 +6,24 @@ import pyarrow as pa
 from farelens.schema import FEATURES
 
 
-def grow_trees(pool: pa.Table, tree_ids: range, sample_size: int, seed: int) -> pa.Table:
-    """The node table of the given trees, each grown on its own sample of the pool. The pool's order does not matter."""
+def tree_samples(population: int, trees: int, sample_size: int, seed: int) -> np.ndarray:
+    """Per tree, the places of its rows in a pool that is a uniform sample of the population, in random order.
+
+    Each tree draws ranks out of the whole population, independently of the others. The distinct ranks stand for the
+    pool's first rows, so trees share a row exactly as often as if each had sampled the table itself.
+    """
+    random = np.random.default_rng(seed)
+    ranks = np.stack([random.choice(population, min(sample_size, population), replace=False) for _ in range(trees)])
+    return np.unique(ranks, return_inverse=True)[1].reshape(ranks.shape)
+
+
+def grow_trees(pool: pa.Table, samples: np.ndarray, tree_ids: range, seed: int) -> pa.Table:
+    """The node table of the given trees, each grown on its row of ``samples``. The pool's order does not matter."""
     pool = pool.sort_by([(name, "ascending") for name in ("ticket", *FEATURES)])
-    sample_size = min(sample_size, pool.num_rows)
+    sample_size = samples.shape[1]
     max_depth = (sample_size - 1).bit_length()
-    random = np.random.default_rng([seed, tree_ids.start])
-    samples = np.concatenate([random.choice(pool.num_rows, sample_size, replace=False) for _ in tree_ids])
-    matrix = np.column_stack([pool[name].to_numpy()[samples] for name in FEATURES])
+    random = np.random.default_rng([seed, tree_ids.stop])
+    matrix = np.column_stack([pool[name].to_numpy()[samples[tree_ids].ravel()] for name in FEATURES])
     tree = np.repeat(tree_ids, sample_size)
     node = np.ones_like(tree)
 

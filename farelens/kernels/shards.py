@@ -6,7 +6,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 
-from farelens.kernels.evaluation import LENGTH_UNIT, Batches, length_evaluator, tree_count, typical_length
+from farelens.kernels.evaluation import Batches, relative_evaluator
 from farelens.schema import FEATURES, NODE
 
 # A row has either the node columns or the features. The section changes wherever a forest or a shard begins.
@@ -18,12 +18,11 @@ def relative_lengths(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Arr
     for (_, is_forest), runs in groupby(_runs(batches), lambda run: (run["section"][0], run["node_id"][0].is_valid)):
         if is_forest:
             table = pa.Table.from_batches(runs)
-            nodes = {name: table[name].to_numpy() for name in NODE}
-            evaluate, scale = length_evaluator(nodes), LENGTH_UNIT / tree_count(nodes) / typical_length(nodes)
+            evaluate = relative_evaluator({name: table[name].to_numpy() for name in NODE})
             yield pa.nulls(table.num_rows, pa.float64())
         else:
             for trips in runs:
-                yield pa.array(evaluate(np.stack(trips.select(FEATURES).columns)) * scale)
+                yield pa.array(evaluate(np.stack(trips.select(FEATURES).columns)))
 
 
 def _runs(batches: Batches) -> Iterator[pa.RecordBatch]:

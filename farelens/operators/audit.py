@@ -11,21 +11,22 @@ from farelens.functions.numeric import exact_sum, round_half_away
 from farelens.functions.trip import LOADABLE
 from farelens.operators import merge
 from farelens.operators.dedup import first_per_key
-from farelens.operators.joins import attach_groups
+from farelens.operators.joins import split_by_keys
 from farelens.operators.percentiles import percentiles
-from farelens.operators.quality import unique_violations
 from farelens.operators.windows import LoadWindow, starts_in
 from farelens.schema import END, FEED, KEY, START, TRIP
-from farelens.sources.scratch import materialize, staged
+from farelens.sources.scratch import staged
 
 
 def conflicting_duplicates(trips: DataFrame) -> DataFrame:
     """The keys whose rows are not all equal, with the columns in which they disagree. Null differs from any value.
 
-    Most keys occur once. They are ruled out by counting the key column alone, before whole rows are compared.
+    Few keys have a conflict. They are found from hashes of keys and rows, and a Bloom filter of bounded size then
+    keeps the other whole rows out of the shuffle.
     """
-    repeated = materialize(unique_violations(trips, KEY))
-    suspects = attach_groups(trips.where(f"{KEY} IS NOT NULL"), repeated, [KEY], weight="n_records")
+    keyed = project(trips.where(f"{KEY} IS NOT NULL"), *TRIP, key_hash=f"xxhash64({KEY})")
+    varying = aggregate(keyed, "key_hash", varies=f"min({row_hash(TRIP, 1)}) <> max({row_hash(TRIP, 1)})")
+    suspects, _ = split_by_keys(keyed, varying.where("varies"), "key_hash")
     versions = aggregate(suspects, *TRIP, copies="count(*)")
     differing = ", ".join(
         f"if(min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)"

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelens.forest import comparison, explanation, scoring
 from farelens.forest.inputs import feature_matrix
+from farelens.forest.sensitivity import inflation_recall
 from farelens.forest.training import DEFAULTS
 from farelens.frames import project
 from farelens.operators import merge
 from farelens.operators.cleaning import clean_trips
 from farelens.operators.sampling import sample_exact
 from farelens.operators.windows import LoadWindow, extract_windows
-from farelens.plans.detection import RESULTS_TABLE
-from farelens.queries.common import NEXT_MONTH, features_to_score, saved_forest, stored_features
+from farelens.plans.detection import RESULTS_TABLE, publish_results
+from farelens.queries.common import NEXT_MONTH, features_to_score, saved_forest, spread_clean_trips, stored_features
 from farelens.schema import FEATURES, KEY
 from farelens.sources.dataset import Dataset
 from farelens.sources.scratch import staged
@@ -38,8 +39,8 @@ def approx_anomaly_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results table, refreshed from the newest forest without retraining."""
-    results = scoring.anomaly_results(features_to_score(spark, data_dir), saved_forest(spark, data_dir))
-    return Warehouse.temporary(spark).table(RESULTS_TABLE).replace(results)
+    results = Warehouse.temporary(spark).table(RESULTS_TABLE)
+    return publish_results(features_to_score(spark, data_dir), saved_forest(spark, data_dir), results)
 
 
 def score_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +91,8 @@ def forest_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.with_scores(features_to_score(spark, data_dir), saved_forest(spark, data_dir))
+
+
+def planted_fraud_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the newest forest flags a normal trip once its fare, distance or duration is doubled or quintupled."""
+    return inflation_recall(spread_clean_trips(spark, data_dir), saved_forest(spark, data_dir), factors=(2, 5))

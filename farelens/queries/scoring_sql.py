@@ -11,6 +11,7 @@ from farelens.queries.common_sql import (
     counted,
     forests,
     percentile,
+    rounded,
     scored,
     with_zscores,
 )
@@ -130,3 +131,31 @@ SHAPLEY_DEPENDENCE = f"""
         avg(abs(effect)) AS mean_abs_phi
     FROM (SELECT unnest({FEATURE_LIST}) AS feature, unnest(point) AS value, unnest(phi) AS effect FROM explained)
     GROUP BY ALL"""
+
+PLANTED_FRAUD_RECALL = f"""
+    WITH {SCORED},
+    faults AS (
+        FROM unnest(['fare', 'trip_miles', 'trip_seconds']) AS measures(measure),
+            unnest([2, 5]::BIGINT[]) AS factors(factor)),
+    inflated AS (
+        SELECT measure, factor, trip_hour, day_of_week, raw_score >= (FROM cutoff) AS normal,
+            fare * if(measure = 'fare', factor, 1) AS fare,
+            trip_miles * if(measure = 'trip_miles', factor, 1) AS trip_miles,
+            trip_seconds::DOUBLE * if(measure = 'trip_seconds', factor, 1) AS trip_seconds
+        FROM scored, faults),
+    derived AS (
+        SELECT *, {rounded("trip_miles / (trip_seconds / 3600e0)")} AS avg_speed_mph,
+            {rounded("fare / trip_miles")} AS fare_per_mile
+        FROM inflated),
+    copy_features AS ({with_zscores("derived")}),
+    {scored("copies", "copy_features")},
+    ranked AS (
+        SELECT *, (count(original) OVER downwards + count(original) OVER () - count(original) OVER upwards) / 2 AS above
+        FROM (
+            SELECT measure, factor, normal, raw_score FROM copies
+            UNION ALL BY NAME SELECT raw_score, true AS original FROM scored)
+        WINDOW downwards AS (ORDER BY raw_score DESC), upwards AS (ORDER BY raw_score))
+    SELECT measure, factor, count(raw_score) AS trips, {counted("normal")} AS normal_trips,
+        {counted("normal AND raw_score < (FROM cutoff)")} AS caught_trips,
+        caught_trips / nullif(normal_trips, 0) AS catch_rate, sum(above) / trips / trips AS auc
+    FROM faults LEFT JOIN ranked USING (measure, factor) GROUP BY measure, factor"""

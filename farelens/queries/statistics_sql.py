@@ -71,14 +71,16 @@ FEATURE_MATRIX = f"""
     WITH {FEATURES}
     SELECT unique_key, {", ".join(f"coalesce({name}, 0)::DOUBLE AS {name}" for name in FEATURE_LIST)} FROM scorable"""
 
-_BINS = [f"least(greatest(floor(coalesce({name}, 0) * 4), -13), 12)" for name in _ZSCORES] + FEATURE_LIST[5:]
-
 FEATURE_DRIFT = f"""
     WITH {FEATURES},
-    binned AS (
-        SELECT date_trunc('month', trip_date)::DATE AS own_month,
-            unnest({FEATURE_LIST}) AS feature, unnest([{", ".join(_BINS)}]) AS bin
+    measured AS (
+        SELECT date_trunc('month', trip_date)::DATE AS own_month, unnest({FEATURE_LIST}) AS feature,
+            unnest([fare, trip_miles, trip_seconds, avg_speed_mph, fare_per_mile, trip_hour, day_of_week]) AS value
         FROM scorable),
+    binned AS (
+        SELECT own_month, feature, if(feature NOT LIKE '%zscore', value,
+            20 * (rank() OVER (PARTITION BY feature ORDER BY value) - 1) // count(*) OVER (PARTITION BY feature)) AS bin
+        FROM measured),
     sides AS (
         SELECT month_start, feature, bin, count(*) FILTER (WHERE own_month = month_start) AS recent,
             count(*) FILTER (WHERE own_month < month_start) AS earlier
