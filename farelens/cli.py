@@ -5,27 +5,28 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from typing import Any, Literal, get_args
 
 from pyspark.sql import DataFrame
 
 from farelens.forest.training import DEFAULTS, ForestSettings
 from farelens.operators.cleaning import clean_trips, conform
-from farelens.operators.windows import LoadWindow, daily_windows, extract_window, monthly_windows
-from farelens.plans import checks, detection, file_loading, loading, marts, refresh
+from farelens.operators.windows import LoadWindow, daily_windows, monthly_windows
+from farelens.plans import checks, detection, exports, file_loading, loading, marts, refresh
+from farelens.plans.compaction import TARGET_FILE_BYTES, compact_days
 from farelens.plans.registry import ModelStore, score_days
+from farelens.plans.repair import repair as repair_period
 from farelens.queries import all_queries
 from farelens.schema import BATCH_LINE, FEED, ddl
 from farelens.session import build_session
 from farelens.sources.batch_lines import read_batch_lines
-from farelens.sources.csv import export_batch
-from farelens.sources.rewrite import compact_days
+from farelens.sources.key_index import rebuild_key_index
 from farelens.sources.warehouse import Warehouse
 from farelens.streaming import alerts, corrections, monitors, scoring
 from farelens.streaming import loading as stream_loading
 from farelens.streaming.messages import message_table
-from farelens.streaming.replay import run_available
+from farelens.streaming.replay import BYTES_PER_TRIGGER, read_landing, run_available
 
 log = logging.getLogger(__name__)
 
@@ -55,8 +56,14 @@ def catch_up(warehouse: Warehouse, source: str, first_day: date, last_day: date)
 
 def export(warehouse: Warehouse, source: str, first_day: date) -> None:
     """Write the batch of the 31 days from the first day as CSV, to the warehouse's folder of exports."""
-    batch = extract_window(_trips(warehouse, source), LoadWindow.opening(first_day))
-    log.info("Exported the batch to %s", export_batch(batch, f"{warehouse.location}/exports/{first_day}"))
+    exports.export_windows(_trips(warehouse, source), [LoadWindow.opening(first_day)], f"{warehouse.location}/exports")
+
+
+def load_exports(warehouse: Warehouse, first_month: date, last_month: date) -> None:
+    """Load the exports of a range of months, skipping those that an earlier run loaded."""
+    windows, progress = monthly_windows(first_month, last_month), warehouse.table("export_progress")
+    if rejected := exports.load_exports(f"{warehouse.location}/exports", windows, warehouse.raw_trips(), progress):
+        raise loading.GateError(f"These exports were rejected: {', '.join(str(window.start) for window in rejected)}")
 
 
 def load_files(warehouse: Warehouse, folder: str) -> None:
@@ -65,9 +72,19 @@ def load_files(warehouse: Warehouse, folder: str) -> None:
     warehouse.table("file_grades").replace(grades)
 
 
-def compact(warehouse: Warehouse, first_day: date, last_day: date) -> None:
+def repair(warehouse: Warehouse, source: str, first_day: date, last_day: date) -> None:
+    """Add the missing trips of a range of days, replace corrected ones and remove withdrawn ones."""
+    repair_period(_trips(warehouse, source), LoadWindow(first_day, last_day + timedelta(1)), warehouse.raw_trips())
+
+
+def compact(warehouse: Warehouse, first_day: date, last_day: date, file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Merge the small files of a range of days in the raw table."""
-    compact_days(warehouse.raw_trips(), [window.start for window in daily_windows(first_day, last_day)])
+    compact_days(warehouse.raw_trips(), [window.start for window in daily_windows(first_day, last_day)], file_bytes)
+
+
+def reindex(warehouse: Warehouse) -> None:
+    """Rebuild the raw table's key index, which merges its small files and fits its buckets to the table's size."""
+    rebuild_key_index(warehouse.raw_trips())
 
 
 def build_marts(warehouse: Warehouse) -> None:
@@ -117,9 +134,9 @@ def score(warehouse: Warehouse, first_day: date, last_day: date) -> None:
     score_days(warehouse.raw_trips(), days, ModelStore.open(warehouse), scored)
 
 
-def stream(warehouse: Warehouse, job: StreamJobName, landing: str) -> None:
+def stream(warehouse: Warehouse, job: StreamJobName, landing: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> None:
     """Run a streaming job on the Parquet files that are new in the landing folder, then stop."""
-    arrivals = warehouse.spark.readStream.schema(ddl(BATCH_LINE if job == "files" else FEED)).parquet(landing)
+    arrivals = read_landing(warehouse.spark, landing, ddl(BATCH_LINE if job == "files" else FEED), bytes_per_trigger)
     match job:
         case "load":
             writer = stream_loading.load_feed(arrivals, warehouse.raw_trips())
@@ -139,8 +156,10 @@ def stream(warehouse: Warehouse, job: StreamJobName, landing: str) -> None:
         case "alerts":
             writer = alerts.alert_on_fares(arrivals, message_table(warehouse, "fare_alerts"))
         case "gaps":
-            writer = monitors.watch_freshness(arrivals, warehouse.table("feed_gaps"))
+            writer = monitors.watch_freshness(arrivals, warehouse.table("feed_activity"))
     run_available(writer, f"{warehouse.location}/_checkpoints/{job}")
+    if job == "gaps":
+        warehouse.table("feed_gaps").replace(monitors.silences(warehouse.table("feed_activity").read()))
 
 
 def query(warehouse: Warehouse, name: str, data: str) -> None:
@@ -156,8 +175,11 @@ COMMANDS = (
     backfill,
     catch_up,
     export,
+    load_exports,
     load_files,
+    repair,
     compact,
+    reindex,
     build_marts,
     check_keys,
     check_freshness,
@@ -210,14 +232,17 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _describe(command: Callable, parser: argparse.ArgumentParser) -> None:
-    """Every parameter after the warehouse becomes a required option, and every forest setting an optional one."""
+    """Every parameter after the warehouse becomes an option, required unless it has a default."""
     parser.set_defaults(command=command)
     for parameter in list(inspect.signature(command).parameters.values())[1:]:
         if parameter.annotation is ForestSettings:
             for each in fields(ForestSettings):
                 parser.add_argument(_flag(each.name), type=each.type, default=each.default, help="default: %(default)s")
-        else:
+        elif parameter.default is parameter.empty:
             parser.add_argument(_flag(parameter.name), required=True, **_form(parameter.annotation))
+        else:
+            form = _form(parameter.annotation)
+            parser.add_argument(_flag(parameter.name), default=parameter.default, help="default: %(default)s", **form)
 
 
 def _flag(name: str) -> str:

@@ -2,8 +2,8 @@
 
 import logging
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -87,13 +87,10 @@ def load_windows(
 
     A window that fails its checks is reported and skipped; the others still load.
     """
-    checked = quality.gate_counts(extract_windows(source, windows), "window_start").collect()
-    counts = {row.window_start: row for row in checked}
-    gates = [_gate(window, counts.get(window.start)) for window in windows]
-    if passed := [gate for gate in gates if not gate.problems]:
-        batches = extract_windows(source, [gate.window for gate in passed])
-        batch_rows = sum(gate.extracted_rows for gate in passed)
-        target.append(merge.new_trips(batches, read_for_update(target), merge.WINDOWS, batch_rows, exactly_once))
+    with staged_batches(source, windows) as batches:
+        gates = _gates(batches, windows)
+        if passed := [gate for gate in gates if not gate.problems]:
+            _merge(batches, passed, target, exactly_once)
     return gates
 
 
@@ -111,22 +108,37 @@ def backfill(source: DataFrame, first_month: date, last_month: date, target: Tab
 
 
 def resume_backfill(
-    source: DataFrame, windows: Sequence[LoadWindow], target: Table, journal: Table
+    source: DataFrame,
+    windows: Sequence[LoadWindow],
+    target: Table,
+    journal: Table,
+    on_written: Callable[[LoadWindow], None] | None = None,
 ) -> list[GateResult]:
-    """Load the windows that the journal does not list as finished, then add them to it.
+    """Load the windows that the journal does not list, in date order, adding each to it before the next begins.
 
-    After a crash between the two steps the same windows are loaded again, which inserts nothing twice, not even trips
-    without a key. A failed window is not recorded, so the next run tries it again.
+    ``on_written`` is called between a window's write and its record. A run that ends there loads the window again next
+    time, which inserts nothing twice, not even trips without a key. A failed window is not recorded either.
     """
     finished = {LoadWindow(row.window_start, row.window_end) for row in journal.create(JOURNAL).read().collect()}
-    pending = [window for window in windows if window not in finished]
+    pending = sorted(set(windows) - finished)
     log.info("%d of %d windows are still to be loaded", len(pending), len(windows))
-    gates = load_windows(source, pending, target, exactly_once=True) if pending else []
-    if entries := [(*gate.window, gate.extracted_rows) for gate in gates if not gate.problems]:
-        journal.append(local_frame(journal.spark, entries, JOURNAL).coalesce(1))
+    if not pending:
+        return []
+    with staged_batches(source, pending) as batches:
+        gates = _gates(batches, pending)
+        for gate in (gate for gate in gates if not gate.problems):
+            _merge(batches, [gate], target, exactly_once=True)
+            if on_written:
+                on_written(gate.window)
+            journal.append(local_frame(journal.spark, [(*gate.window, gate.extracted_rows)], JOURNAL).coalesce(1))
     return gates
 
 
+def staged_batches(source: DataFrame, windows: Sequence[LoadWindow]) -> AbstractContextManager[DataFrame]:
+    """The windows' batches from one read of the source, so that the rows that are checked are the rows that load."""
+    return scratch.staged(extract_windows(source, windows), partition_by="window_start")
+
+
 def catch_up_days(source: DataFrame, first_day: date, last_day: date, target: Table) -> DataFrame:
     """Load the days for which the source has a trip key that the target lacks, and return an account of every day.
 
@@ -152,6 +164,17 @@ def catch_up_days(source: DataFrame, first_day: date, last_day: date, target: Ta
     return local_frame(target.spark, account, _DAY_ACCOUNT)
 
 
+def _gates(batches: DataFrame, windows: Sequence[LoadWindow]) -> list[GateResult]:
+    counts = {row.window_start: row for row in quality.gate_counts(batches, "window_start").collect()}
+    return [_gate(window, counts.get(window.start)) for window in windows]
+
+
+def _merge(batches: DataFrame, passed: Sequence[GateResult], target: Table, exactly_once: bool) -> None:
+    chosen = batches.where(among_days("window_start", (gate.window.start for gate in passed)))
+    batch_rows = sum(gate.extracted_rows for gate in passed)
+    target.append(merge.new_trips(chosen, read_for_update(target), merge.WINDOWS, batch_rows, exactly_once))
+
+
 def _gate(window: LoadWindow, counts: Row | None) -> GateResult:
     if counts is None or counts.batch_rows == 0:
         gate = GateResult(window, 0, ("empty",))
@@ -177,6 +200,7 @@ def _staging_table(batch: DataFrame, target: Table) -> Iterator[DataFrame]:
         staging = Table(target.spark, f"{target.name}_staging", folder)
         staging.drop()
         try:
-            yield staging.create(TRIP).replace(batch)
+            staging.create(TRIP).append(batch)
+            yield staging.read()
         finally:
             staging.drop()

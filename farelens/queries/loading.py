@@ -6,13 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelens.frames import aggregate, project
+from farelens.frames import aggregate, project, union_all
 from farelens.functions.numeric import exact_sum
 from farelens.operators import batch_files, dedup, merge
+from farelens.operators.joins import split_by_keys
 from farelens.operators.windows import LoadWindow, extract_window
-from farelens.plans import loading
+from farelens.plans import exports, loading
 from farelens.plans.file_loading import load_files
-from farelens.queries.common import FIRST_MONTH, LAST_MONTH, NEXT_MONTH, SCHEDULE, copy_of_raw_table
+from farelens.plans.repair import repair
+from farelens.queries.common import FIRST_MONTH, LAST_MONTH, LOADED_PERIOD, NEXT_MONTH, SCHEDULE, copy_of_raw_table
 from farelens.schema import KEY, TRIP
 from farelens.sources import csv, scratch
 from farelens.sources.dataset import Dataset
@@ -44,9 +46,13 @@ def backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     source, target, journal = data.source_trips(), copy_of_raw_table(data, warehouse), warehouse.table("load_journal")
 
+    def stop_in_march(window: LoadWindow) -> None:
+        if window.start >= NEXT_MONTH:
+            raise InterruptedError
+
     # The first run gets as far as writing March, but not as far as recording it.
-    loading.resume_backfill(source, [window for window in SCHEDULE if window.start < NEXT_MONTH], target, journal)
-    loading.load_windows(source, [LoadWindow.opening(NEXT_MONTH)], target, exactly_once=True)
+    with suppress(InterruptedError):
+        loading.resume_backfill(source, SCHEDULE, target, journal, on_written=stop_in_march)
     # The second knows only what is stored and finishes the schedule. The third finds nothing left to do.
     loading.resume_backfill(source, SCHEDULE, target, journal)
     loading.resume_backfill(source, SCHEDULE, target, journal)
@@ -66,6 +72,25 @@ def daily_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.catch_up_days(data.source_trips(), FIRST_MONTH, LAST_DAY, copy_of_raw_table(data))
 
 
+def catchup_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that the schedule adds to the raw table when each window travels as an export of several CSV files."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    target, folder = copy_of_raw_table(data, warehouse), f"{warehouse.location}/exports"
+    exports.export_windows(data.source_trips(), SCHEDULE, folder)
+    exports.load_exports(folder, SCHEDULE, target, warehouse.table("export_progress"))
+    return project(target.read().where("window_start IS NOT NULL"), "window_start", *TRIP, "trip_date")
+
+
+def repair_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table after its loaded period is brought in line with the source. Gained rows show their finding."""
+    data = Dataset(spark, data_dir)
+    target = copy_of_raw_table(data)
+    gained = repair(data.source_trips(), LOADED_PERIOD, target).where("finding <> 'withdrawn'")
+    rows = project(target.read(), *TRIP, "trip_date")
+    suspects, others = split_by_keys(rows, gained, KEY)
+    return union_all([others, suspects.join(gained, KEY, "left")])
+
+
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the schedule would extract, stage and insert per window, without writing anything."""
     data = Dataset(spark, data_dir)

@@ -4,12 +4,15 @@ from farelens.queries.common_sql import (
     BATCH_FILES,
     BATCHES,
     LEAST_VERSION_FIRST,
+    LOADABLE,
     METERED,
     NOT_STORED,
     TRIP_COLUMNS,
     counted,
+    load_windows,
     total,
 )
+from farelens.queries.quality_sql import RECONCILE_SOURCE_AND_RAW
 
 MONTHLY_LOAD = f"""
     WITH {BATCHES}
@@ -45,6 +48,27 @@ DAILY_CATCHUP = f"""
         CASE WHEN batch_rows = 0 THEN 'empty' WHEN inserted_rows > 0 THEN 'loaded' ELSE 'current' END AS outcome
     FROM counts"""
 
+_EMPTY_AS_NULL = ", ".join(
+    f"nullif({name}, '') AS {name}" for name in ("unique_key", "taxi_id", "payment_type", "company")
+)
+
+CATCHUP_FROM_EXPORTS = f"""
+    WITH {load_windows()},
+    exported AS (SELECT * REPLACE ({_EMPTY_AS_NULL}) FROM windowed WHERE {METERED})
+    SELECT window_start, {TRIP_COLUMNS}, trip_start_timestamp::DATE AS trip_date
+    FROM exported AS incoming WHERE {NOT_STORED}
+    QUALIFY row_number() OVER (
+        PARTITION BY unique_key, if(unique_key IS NULL, window_start, NULL)
+        ORDER BY window_start, {LEAST_VERSION_FIRST}) = 1"""
+
+REPAIR_RAW_TABLE = f"""
+    WITH findings AS (SELECT unique_key, finding FROM ({RECONCILE_SOURCE_AND_RAW})),
+    gained AS (
+        FROM taxi_trips JOIN findings USING (unique_key) WHERE {LOADABLE}
+        QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY {LEAST_VERSION_FIRST}) = 1)
+    SELECT {TRIP_COLUMNS}, trip_start_timestamp::DATE AS trip_date, finding
+    FROM (FROM gained UNION ALL BY NAME FROM raw_taxi_trips ANTI JOIN findings USING (unique_key))"""
+
 LOAD_COUNTS = f"""
     WITH {BATCHES},
     counts AS (
