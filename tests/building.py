@@ -1,14 +1,18 @@
 """Made-up trips, messages and tables for tests."""
 
-from contextlib import contextmanager
+import re
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from farelens import schema
 from farelens.frames import local_frame
+from farelens.operators.merge import with_trip_date
 
 LAYOUTS = {
     "taxi_trips": schema.TRIP,
@@ -79,6 +83,26 @@ def frame(spark, rows: list[dict], layout: schema.Layout = schema.TRIP):
     return local_frame(spark, [[row[name] for name in layout] for row in rows], layout)
 
 
+def dated(spark, *trips: dict):
+    return with_trip_date(frame(spark, list(trips)))
+
+
+def data_files(location: str) -> set[Path]:
+    return set(Path(urlparse(location).path).rglob("*.parquet"))
+
+
+def plan_of(rows) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def steps(rows, operator: str) -> int:
+    """How often an operator occurs in a plan, or in that of a DataFrame."""
+    plan = rows if isinstance(rows, str) else plan_of(rows)
+    return len(re.findall(rf"^\(\d+\) (?:{operator})\b", plan, re.MULTILINE))
+
+
 def values(rows, *columns: str) -> list:
     """A DataFrame's rows, or single values, in a fixed order."""
     found = sorted(rows.selectExpr(*columns or ["*"]).collect(), key=lambda row: [(v is None, v) for v in row])

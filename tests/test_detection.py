@@ -12,14 +12,15 @@ import pytest
 from farelens.forest import backtest, per_company
 from farelens.forest.training import ForestSettings
 from farelens.operators.merge import with_trip_date
-from farelens.plans import refresh
+from farelens.plans import detection, refresh
 from farelens.plans.loading import GateError
 from farelens.plans.registry import ModelStore, score_days
 from farelens.queries import common_sql, loading_sql, marts_sql, scoring, scoring_sql, statistics_sql, training
 from farelens.queries.common import stored_clean_trips, stored_features
 from farelens.schema import FEATURES, MEASURES
+from farelens.sources import scratch
 from tests import plain_forest
-from tests.building import LAYOUTS, configured, frame, trip, values
+from tests.building import LAYOUTS, configured, data_files, frame, trip, values
 from tests.comparing import assert_same_rows, run_sql
 
 SMALL = ForestSettings(trees=10, sample_size=16)
@@ -254,6 +255,7 @@ def test_splitting_a_large_company_into_shards_changes_nothing(spark, awkward_di
     features = stored_features(spark, awkward_dir)
     whole = per_company.label_per_company(features, SMALL)
     monkeypatch.setattr(per_company, "TRIPS_PER_SHARD", 2)
+    monkeypatch.setattr(per_company, "FLEETS_SCORED_IN_PLACE", 0)
     with configured(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "37"):
         assert_same_rows(per_company.label_per_company(features.repartition(3), SMALL), whole)
 
@@ -261,3 +263,18 @@ def test_splitting_a_large_company_into_shards_changes_nothing(spark, awkward_di
 def test_a_pool_of_one_trip_is_normal(spark, awkward_dir):
     alone = per_company.label_per_company(stored_features(spark, awkward_dir).limit(1), SMALL)
     assert values(alone, "pooled", "model_trips", "anomaly_score", "is_anomaly") == [(True, 1, 0.0, 0)]
+
+
+def test_narrowing_large_fleets_changes_nothing(spark, city_dir, monkeypatch):
+    features, settings = stored_features(spark, city_dir), ForestSettings(trees=3, sample_size=16)
+    whole = per_company.label_per_company(features, settings)
+    monkeypatch.setattr(per_company, "worth_narrowing", lambda size, population: True)
+    assert_same_rows(per_company.label_per_company(features, settings), whole)
+
+
+def test_detection_leaves_nothing_but_its_results(spark, warehouse, awkward_dir):
+    features, results = warehouse.table("features"), warehouse.table("results")
+    features.replace(stored_features(spark, awkward_dir))
+    before = data_files(scratch.shared_root(spark))
+    detection.detect_anomalies(features, results, SMALL)
+    assert data_files(scratch.shared_root(spark)) - before == data_files(results.location) != set()

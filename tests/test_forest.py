@@ -13,6 +13,7 @@ from farelens.forest.explanation import shapley_values
 from farelens.forest.model import Forest
 from farelens.forest.scoring import label_trips, with_scores
 from farelens.forest.training import ForestSettings, fit_forest
+from farelens.kernels.growth import tree_samples
 from farelens.schema import FEATURES, VERSIONED_NODE
 from tests import plain_forest
 from tests.building import frame, values
@@ -119,3 +120,10 @@ def test_a_forest_that_is_missing_or_too_large_is_refused(spark, monkeypatch):
     monkeypatch.setattr(model, "MAX_NODES", 4)
     with pytest.raises(ValueError, match="between 1 and 4 nodes"):
         forest_of(spark, [SMALL_TREE])
+
+
+@pytest.mark.parametrize(("population", "expected"), [(100, 100), (71_500, 21_550), (10**12, 25_600)])
+def test_trees_share_rows_only_as_often_as_independent_samples_do(population, expected):
+    samples = tree_samples(population, trees=100, sample_size=256, seed=42)
+    assert all(len(set(sample)) == min(256, population) for sample in samples)
+    assert samples.max() + 1 == len(np.unique(samples)) == pytest.approx(expected, rel=0.01)

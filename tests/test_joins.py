@@ -74,3 +74,22 @@ def test_removing_keys_spares_null_keys(spark, rows):
 )
 def test_queries_beyond_the_limits(spark, awkward_dir, tiny_limits, query, statement):
     assert_same_rows(query(spark, awkward_dir), run_sql(statement, awkward_dir))
+
+
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
+    rows = spark.range(30_000).selectExpr("id", "if(id < 20000, -1, id) AS key")
+    groups = aggregate(rows, "key", size="count(*)").where("key < 25000")
+    with configured(spark, "spark.sql.adaptive.enabled", "false"):
+        salted = joins.salted_join(rows, groups, "key", "size", "id")
+        with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            joined = values(salted, "id", "size", "spark_partition_id()")
+    assert [row[:2] for row in joined] == [(number, 20_000 if number < 20_000 else 1) for number in range(25_000)]
+    assert max(Counter(row[2] for row in joined).values()) < 8_000
+
+
+@pytest.mark.parametrize(("words", "most_suspects"), [(joins.FILTER_WORDS, 1010), (2, 5000)])
+def test_a_bloom_filter_of_any_size_misses_no_key(spark, monkeypatch, words, most_suspects):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    suspects, others = map(values, joins.split_by_keys(spark.range(5000), spark.range(1000), "nullif(id, 0)"))
+    assert suspects[:1000] == list(range(1000)) and len(suspects) <= most_suspects
+    assert sorted(suspects + others) == list(range(5000))

@@ -11,11 +11,13 @@ from farelens.operators.cleaning import conform
 from farelens.operators.merge import with_trip_date
 from farelens.operators.windows import LoadWindow, monthly_windows
 from farelens.plans import loading
-from farelens.plans.file_loading import load_files
+from farelens.plans.file_loading import file_grades, load_files
 from farelens.schema import BATCH_LINE, TRIP
 from farelens.sources.dataset import Dataset
 from farelens.sources.rewrite import DayRewrite
 from farelens.sources.warehouse import Table
+from farelens.streaming.loading import load_arriving_files
+from farelens.streaming.replay import replay
 from tests.building import batch_file, csv_line, frame, trip, values
 from tests.comparing import assert_same_rows
 
@@ -162,3 +164,30 @@ def test_files_fail_with_a_reason_and_load_only_once(spark, warehouse, caplog):
         assert values(target.read(), "unique_key", "fare", "batch_id") == [("a", 20, 1), ("b", 10, 4), (None, 10, 1)]
     assert values(grades, "batch_id", "reason") == [(1, None), (2, "empty"), (3, "malformed_lines,bad_fare"), (4, None)]
     assert "File 1: 1 lines repeat a key" in caplog.text and "File 2 is not loaded: empty" in caplog.text
+
+
+def test_a_backfill_stopped_after_a_write_has_recorded_the_windows_before(spark, warehouse):
+    target, journal = warehouse.raw_trips(), warehouse.table("journal")
+
+    def stop_in_march(window):
+        if window.start == MARCH:
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        loading.resume_backfill(frame(spark, SOURCE), monthly_windows(JANUARY, JUNE), target, journal, stop_in_march)
+    assert values(journal.read(), "window_start") == [JANUARY, FEBRUARY]
+    assert set(values(target.read(), "window_start")) == {JANUARY, FEBRUARY, MARCH}
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_every_finding_of_many_files_is_reported(spark, warehouse, caplog, streamed):
+    warned = [row for number in range(150) for row in batch_file(number, [csv_line(trip(f"k{number}"))] * 2)]
+    failed = [row for number in range(150, 180) for row in batch_file(number, [csv_line(trip("free", fare=0.0))])]
+    lines, target = frame(spark, warned + failed, BATCH_LINE), warehouse.raw_trips()
+    if streamed:
+        replay(lines, "batch_id", lambda arriving: load_arriving_files(arriving, target, warehouse.table("ledger")))
+    else:
+        load_files(lines, target)
+    expected = [(number, "warn", None) if number < 150 else (number, "fail", "bad_fare") for number in range(180)]
+    assert values(file_grades(target).read(), "batch_id", "verdict", "reason") == expected
+    assert (caplog.text.count("repeat a key"), caplog.text.count("is not loaded: bad_fare")) == (150, 30)

@@ -1,30 +1,21 @@
 """Properties of the physical plans that decide whether the jobs hold up on large tables."""
 
 import re
-from contextlib import redirect_stdout
 from datetime import date
-from io import StringIO
 
 import pytest
 
+from farelens.forest import backtest, per_company
+from farelens.forest.training import ForestSettings
 from farelens.functions.temporal import among_days
 from farelens.operators import merge
 from farelens.operators.summary import hourly_summary
 from farelens.operators.windows import LoadWindow, extract_window, extract_windows
 from farelens.operators.zscores import feature_mart
 from farelens.queries import loading, marts, quality, scoring, statistics
-from farelens.queries.common import SCHEDULE, stored_clean_trips
+from farelens.queries.common import SCHEDULE, stored_clean_trips, stored_features
 from farelens.sources.dataset import Dataset
-
-
-def plan_of(rows) -> str:
-    with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
-def steps(rows, operator: str) -> int:
-    return len(re.findall(rf"^\(\d+\) (?:{operator})\b", plan_of(rows), re.MULTILINE))
+from tests.building import configured, plan_of, steps
 
 
 def test_the_extract_filters_reach_the_scan(spark, city_dir):
@@ -88,3 +79,30 @@ def test_shapley_values_are_computed_once(spark, city_dir, query):
 )
 def test_relational_queries_use_neither_python_nor_nested_loops(spark, city_dir, query):
     assert steps(query(spark, city_dir), r"\w*(Python|Pandas|Arrow|Cartesian|NestedLoop)\w*") == 0
+
+
+def written_plans(monkeypatch, module) -> list[str]:
+    """A list that receives the plan of every table that the module materializes."""
+    plans, materialize = [], module.materialize
+    monkeypatch.setattr(module, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    return plans
+
+
+def test_conflicts_are_found_in_two_scans_without_a_shuffled_join(spark, city_dir):
+    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        conflicts = quality.conflicting_duplicates(spark, city_dir)
+        assert [steps(conflicts, operator) for operator in ("Scan", "BroadcastHashJoin", r"\w*Join")] == [2, 1, 1]
+
+
+def test_the_backtest_scores_all_folds_in_one_scan(spark, city_dir, monkeypatch):
+    plans = written_plans(monkeypatch, backtest)
+    assert backtest.backtest_monthly(stored_clean_trips(spark, city_dir), ForestSettings(trees=5)).count() > 3
+    [scoring_plan] = [plan for plan in plans if "ArrowEvalPython" in plan]
+    assert [steps(scoring_plan, operator) for operator in ("Scan", "ArrowEvalPython", "Exchange")] == [1, 1, 0]
+
+
+def test_the_largest_fleets_are_scored_without_a_shuffle(spark, city_dir, monkeypatch):
+    plans = written_plans(monkeypatch, per_company)
+    per_company.label_per_company(stored_features(spark, city_dir), ForestSettings(trees=5))
+    [in_place] = [plan for plan in plans if "evaluate(" in plan]
+    assert (steps(in_place, "Scan parquet"), steps(in_place, "Exchange")) == (1, 0)

@@ -82,7 +82,14 @@ def test_tables_that_are_spread_over_more_tasks(spark, awkward_dir, name):
 )
 @pytest.mark.parametrize(
     "name",
-    ["global_stats", "anomaly_features", "iterative_zscore_clipping", "anomaly_thresholds", "anomaly_rate"],
+    [
+        "global_stats",
+        "anomaly_features",
+        "iterative_zscore_clipping",
+        "anomaly_thresholds",
+        "anomaly_rate",
+        "planted_fraud_recall",
+    ],
 )
 def test_without_anything_to_score(spark, tmp_path, stored, name):
     nodes = plain_forest.node_rows([{1: (0, 0.0, 256), 2: (-1, 0.0, 255), 3: (-1, 0.0, 1)}])

@@ -12,24 +12,16 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
-from farelens.operators.merge import with_trip_date
+from farelens.plans.compaction import compact_days
 from farelens.sources import csv, scratch
-from farelens.sources.rewrite import DayRewrite, compact_days
+from farelens.sources.rewrite import DayRewrite
 from farelens.sources.splits import spread
 from farelens.sources.warehouse import Warehouse
-from tests.building import configured, frame, trip, values
+from tests.building import configured, data_files, dated, frame, trip, values
 
 FIRST, SECOND = date(2023, 3, 1), date(2023, 3, 2)
 
 
-def dated(spark, *trips):
-    return with_trip_date(frame(spark, list(trips)))
-
-
-def data_files(location: str) -> set[Path]:
-    return set(Path(urlparse(location).path).rglob("*.parquet"))
-
-
 def test_the_raw_table_has_a_folder_per_day(spark, warehouse):
     table = warehouse.raw_trips()
     table.append(dated(spark, trip("a"), trip("b", "03-02 08:00"), trip("c", None)))

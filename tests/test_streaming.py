@@ -8,7 +8,7 @@ from farelens.queries import streams, streams_sql
 from farelens.schema import FEED
 from farelens.streaming.alerts import alert_on_fares
 from farelens.streaming.messages import message_table
-from farelens.streaming.replay import replay, run_available
+from farelens.streaming.replay import read_landing, replay, run_available
 from tests.building import frame, message, values
 from tests.comparing import assert_same_rows, run_sql
 
@@ -91,3 +91,26 @@ def test_a_replay_delivers_each_row_once_and_in_order(spark, days, expected):
 
     replay(feed, "publish_time", record, instalments=3)
     assert batches == expected
+
+
+@pytest.mark.parametrize("query", [streams.stream_load_trips, streams.stream_freshness_gaps])
+def test_a_limit_on_bytes_makes_more_micro_batches_and_the_same_result(spark, awkward_dir, monkeypatch, query):
+    in_two, runs = query(spark, awkward_dir), []
+    limit = Path(awkward_dir, "trip_feed.parquet").stat().st_size // 10 + 1
+
+    def replay_in_ten(rows, order, job):
+        replay(rows, order, lambda stream: runs.append(stream) or job(stream), bytes_per_trigger=limit)
+
+    monkeypatch.setattr(streams, "replay", replay_in_ten)
+    assert_same_rows(query(spark, awkward_dir), in_two)
+    assert len(runs) == 10
+
+
+def test_landed_files_beyond_the_limit_wait_for_later_triggers(spark, tmp_path):
+    for number in range(3):
+        spark.range(number, number + 1, 1, 1).write.parquet(str(tmp_path / "landing"), mode="append")
+    batches, stream = [], read_landing(spark, str(tmp_path / "landing"), "id bigint", bytes_per_trigger=1)
+    run_available(
+        stream.writeStream.foreachBatch(lambda batch, _: batches.append(values(batch))), str(tmp_path / "state")
+    )
+    assert batches == [[0], [1], [2]]
