@@ -60,7 +60,9 @@ class DomainClassifier:
         occurrences = project(texts(documents), "doc_id", word=f"explode_outer({words('text')})")
         weighed = project(occurrences, "doc_id", feature=_FEATURE).join(F.broadcast(self.weights), "feature", "left")
         sums = ", ".join(f"coalesce(sum(weight_{place}), 0)" for place in range(len(self.domains)))
-        scored = aggregate(weighed, "doc_id", n_tokens="count(feature)", evidence=f"CAST(array({sums}) AS array<double>)")
+        scored = aggregate(
+            weighed, "doc_id", n_tokens="count(feature)", evidence=f"CAST(array({sums}) AS array<double>)"
+        )
         softmax = let(
             "transform(odds, it -> it / whole)",
             scores=f"zip_with(evidence, {doubles(self.log_priors)}, (it, prior) -> prior + it / sqrt(n_tokens + 1))",

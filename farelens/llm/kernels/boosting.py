@@ -32,13 +32,12 @@ class BoostedTrees:
             nodes = np.zeros(len(cases), int)
             for width in 1 << np.arange(depth):
                 places = (cells + grid.size * nodes[:, None]).ravel()
-                error, weight = (
-                    np.bincount(places, np.repeat(it, len(grid)), width * grid.size).reshape(width, *grid.shape).cumsum(2)
-                    for it in (errors, curvatures)
-                )
+                sums = [np.bincount(places, np.repeat(it, len(grid)), width * grid.size) for it in (errors, curvatures)]
+                error, weight = np.reshape(sums, (2, width, *grid.shape)).cumsum(-1)
                 gains = error**2 / (weight + 1) + (error[..., -1:] - error) ** 2 / (weight[..., -1:] - weight + 1)
                 feature, cut = np.divmod(gains.reshape(width, -1).argmax(1), _CUTS_PER_FEATURE)
-                model.features[tree, width : 2 * width], model.cuts[tree, width : 2 * width] = feature, grid[feature, cut]
+                model.features[tree, width : 2 * width] = feature
+                model.cuts[tree, width : 2 * width] = grid[feature, cut]
                 nodes = 2 * nodes + (bins[everyone, feature[nodes]] > cut[nodes])
             error, weight = (np.bincount(nodes, it, 1 << depth) for it in (errors, curvatures))
             model.leaves[tree] = rate * error / (weight + 1)

@@ -55,7 +55,9 @@ class Detector:
         accepted = []
         for group in batched((span for span in proposals(text) if 1 not in taken[span[1] : span[2]]), 4096):
             chances = self.trees.probabilities(np.array([features(text, span) for span in group]))
-            accepted += [(-it, *span) for it, span in zip(chances, group, strict=True) if it >= self.thresholds[span[0]]]
+            accepted += [
+                (-it, *span) for it, span in zip(chances, group, strict=True) if it >= self.thresholds[span[0]]
+            ]
         for _, kind, start, stop in sorted(accepted):
             if 1 not in taken[start:stop]:
                 taken[start:stop] = b"\1" * (stop - start)

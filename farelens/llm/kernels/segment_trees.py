@@ -45,7 +45,7 @@ class SegmentTree:
         return node - self.width, start, start + int(characters[node])
 
     def replace(self, first: int, last: int, leaves: np.ndarray) -> None:
-        """Put new leaves for those from ``first`` up to ``last`` and update their ancestors, or grow if they need it."""
+        """Put new leaves for those from ``first`` up to ``last`` and update their ancestors, or grow if needed."""
         low, high = self.width + first, self.width + last
         if leaves.shape[1] > last - first:
             later = self.sums[:, high:]

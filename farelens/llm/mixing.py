@@ -49,7 +49,9 @@ def mixing_rates(
     )
 
 
-def mix_documents(documents: DataFrame, labels: DataFrame, targets: Mapping[str, float], **settings: float) -> DataFrame:
+def mix_documents(
+    documents: DataFrame, labels: DataFrame, targets: Mapping[str, float], **settings: float
+) -> DataFrame:
     """Each row, with all its columns, as many times as ``mixing_rates`` draws its document."""
     drawn = mixing_rates(documents, labels, targets, **settings).where("copies > 0")
     tickets = project(drawn, doc_id="explode(array_repeat(doc_id, int(copies)))")

@@ -53,8 +53,8 @@ def near_duplicate_components(
     sketches = materialize(sketch_documents(documents, shingle_words, registers).withColumnRenamed("doc_id", "id"))
 
     def buckets_of(items: DataFrame) -> DataFrame:
-        keys = f"transform(sequence(0, {bands - 1}), band -> xxhash64(band, slice(registers, band * {width} + 1, {width})))"
-        return project(items, "id", bucket=f"explode({keys})")
+        key = f"xxhash64(band, slice(registers, band * {width} + 1, {width}))"
+        return project(items, "id", bucket=f"explode(transform(sequence(0, {bands - 1}), band -> {key}))")
 
     def screen(pairs: DataFrame) -> DataFrame:
         paired, _ = split_by_keys(sketches.drop("digest"), project(pairs, id="explode(array(id, other))"), "id")

@@ -21,7 +21,9 @@ MOST_SHARES = 16_384
 _SLOT = dict.fromkeys(["length", "first_rank", "last_rank", "each", "first_sequence", "first_offset"], "bigint")
 
 
-def cut_pieces(documents: DataFrame, end_id: int, capacity: int = CAPACITY, tokenizer_file: str | None = None) -> DataFrame:
+def cut_pieces(
+    documents: DataFrame, end_id: int, capacity: int = CAPACITY, tokenizer_file: str | None = None
+) -> DataFrame:
     """Per piece ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``, as little-endian 32-bit integers.
 
     A document is its tokens and then ``end_id``, so an empty one is one token. A longer one than ``capacity`` is cut
@@ -48,9 +50,9 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     spark = pieces.sparkSession
     slots = F.broadcast(local_frame(spark, _slots(plan_sequences(counts, capacity)), _SLOT))
     histogram = F.broadcast(local_frame(spark, counts.items(), {"length": "bigint", "pieces": "bigint"}))
-    placed = _ranked(stored.join(histogram, "length")).join(slots, "length").where("rank BETWEEN first_rank AND last_rank")
+    ranked = _ranked(stored.join(histogram, "length"))
     return project(
-        placed,
+        ranked.join(slots, "length").where("rank BETWEEN first_rank AND last_rank"),
         "row.*",
         sequence_id="first_sequence + (rank - first_rank) DIV each",
         offset="first_offset + (rank - first_rank) % each * length",

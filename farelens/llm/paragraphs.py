@@ -15,7 +15,7 @@ from farelens.sources.scratch import keeps_only_result, materialize
 
 
 def remove_repeated_paragraphs(documents: DataFrame, **settings: float) -> DataFrame:
-    """Per row ``doc_id``, ``n_bytes``, the ``runs`` of bytes that ``repeated_paragraphs`` finds, and the other ``text``."""
+    """Per row ``doc_id``, ``n_bytes``, the ``runs`` that ``repeated_paragraphs`` finds, and the other ``text``."""
     cut = excise(documents, repeated_paragraphs(documents, **settings))
     return project(cut, "doc_id", "n_bytes", "runs", text="string(kept)")
 
@@ -45,7 +45,12 @@ def repeated_paragraphs(
     bands, width = tune_bands(hashes, threshold_pct, miss_chance)
     identified = texts(documents).where("doc_id IS NOT NULL")
     cut = partial(
-        unit_rows, min_words=min_words, passage_words=passage_words, shingle_words=shingle_words, bands=bands, width=width
+        unit_rows,
+        min_words=min_words,
+        passage_words=passage_words,
+        shingle_words=shingle_words,
+        bands=bands,
+        width=width,
     )
     units = identified.mapInArrow(cut, "doc_id bigint, start int, stop int, digest binary, buckets array<bigint>")
     units = materialize(project(units, "*", id="monotonically_increasing_id()"))

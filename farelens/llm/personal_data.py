@@ -27,7 +27,9 @@ def default_detector() -> Detector:
 def fit_detector(annotated: DataFrame, max_examples: int = 10_000, precision: float = 0.98) -> Detector:
     """Train on a random sample of at most ``max_examples`` rows with a ``text`` and all its true ``spans``."""
     sample = annotated.where("text IS NOT NULL").select("text", "spans").orderBy(F.xxhash64("text")).take(max_examples)
-    return Detector.fit([(text, {(it.kind, it.start, it.stop) for it in spans or ()}) for text, spans in sample], precision)
+    return Detector.fit(
+        [(text, {(it.kind, it.start, it.stop) for it in spans or ()}) for text, spans in sample], precision
+    )
 
 
 def find_personal_data(documents: DataFrame, detector: Detector | None = None) -> DataFrame:

@@ -45,7 +45,8 @@ class SpotScheme:
 
         # An anchor's place less the number of anchors before it is the place of the next word among the content words.
         chains = (
-            f"CASE WHEN size(spots) > 0 THEN transform(spots, (spot, rank) -> xxhash64(words[spot], {chain('spot - rank')})) "
+            "CASE WHEN size(spots) > 0 "
+            f"THEN transform(spots, (spot, rank) -> xxhash64(words[spot], {chain('spot - rank')})) "
             f"WHEN size(words) > 0 THEN transform(words, (word, place) -> xxhash64(word, {chain('place + 1')})) "
             f"ELSE array(xxhash64({text})) END"
         )

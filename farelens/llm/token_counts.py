@@ -24,13 +24,15 @@ def build_trees(documents: DataFrame, tokenizer_file: str | None = None) -> Data
     return texts(documents).mapInArrow(partial(tree_rows, vocabulary=vocabulary), _TREE)
 
 
-def apply_edits(documents: DataFrame, trees: DataFrame, edits: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+def apply_edits(
+    documents: DataFrame, trees: DataFrame, edits: DataFrame, tokenizer_file: str | None = None
+) -> DataFrame:
     """For each edited document its new tree and ``text``, ``n_edits``, and ``n_reencoded``, the characters encoded.
 
     An edit has a ``doc_id`` and puts ``replacement`` (null: nothing) for the code points from ``start`` up to ``stop``
-    of the old text; places beyond the text count as its end. Repeated edits count once. One that lacks an id or a place,
-    or has a negative place or length, is ignored, and so is one that overlaps an edit which sorts before it. Rows that
-    share an id are taken for copies of one document, and give one row.
+    of the old text; places beyond the text count as its end. Repeated edits count once. One that lacks an id or a
+    place, or has a negative place or length, is ignored, and so is one that overlaps an edit which sorts before it.
+    Rows that share an id are taken for copies of one document, and give one row.
     """
     typed = project(
         edits.where("start BETWEEN 0 AND stop"),

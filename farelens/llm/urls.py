@@ -1,4 +1,4 @@
-"""Allowing or blocking pages by explicit rules and, where none fits, by the empirical-Bayes reputation of their host."""
+"""Allowing or blocking pages by explicit rules and, where none fits, by their host's empirical-Bayes reputation."""
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass

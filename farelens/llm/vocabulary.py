@@ -27,11 +27,15 @@ def broadcast_vocabulary(spark: SparkSession, tokenizer_file: str | None = None)
     """
     definition = json.loads(Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes())
     if not _is_plain_byte_level(definition):
-        raise ValueError("The tokenizer must be byte-level BPE with ids in merge order, no normalizer and no added space.")
+        raise ValueError(
+            "The tokenizer must be byte-level BPE with ids in merge order, no normalizer and no added space."
+        )
     shifted = enumerate(sorted(set(range(0x100)) - set(_PRINTABLE)), 0x100)
     byte_of, vocabulary = dict(shifted), definition["model"]["vocab"]
     added = {token["content"]: token["id"] for token in definition["added_tokens"]}
-    ranks = {token.translate(byte_of).encode("latin-1"): rank for token, rank in vocabulary.items() if token not in added}
+    ranks = {
+        token.translate(byte_of).encode("latin-1"): rank for token, rank in vocabulary.items() if token not in added
+    }
     added[SEPARATOR] = max((vocabulary | added).values()) + 1
     encoding = tiktoken.Encoding("byte_level", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens=added)
     return spark.sparkContext.broadcast((encoding, {}))

@@ -12,7 +12,9 @@ DOCUMENT = pa.schema(
 
 _LANGUAGES = {
     "en": ("the of and to a in is that it for was on".split(), "th er on an re he in ed nd ha at ing tion ly".split()),
-    "de": ("der die und den von zu das mit sich des auf ist".split(), "sch ein ung ber lich ü keit ach pf tz ö".split()),
+    "de": (
+        "der die und den von zu das mit sich des auf ist".split(), "sch ein ung ber lich ü keit ach pf tz ö".split()
+    ),
     "fr": ("le la les et une du est pour dans qui sur au".split(), "eau oi é è ment eux ç ier vi aux elle".split()),
 }
 
@@ -22,7 +24,9 @@ CLASHING = (
     "content_hash registers spans domain feature bytes anchor piece offset ids host path site edits signatures"
 ).split()
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "ONE", "a b c d", "É é\u00a0é \u2003 🚕🚕", "\0 \0\0", "x" * 70, "a " * 300]
+ODD_TEXTS = [
+    None, "", " \t\r\n\x0b\x0c ", "one", "ONE", "a b c d", "É é\u00a0é \u2003 🚕🚕", "\0 \0\0", "x" * 70, "a " * 300
+]
 
 
 def prose(seed: int, words: int = 120, lang: str = "en") -> str:

@@ -26,10 +26,12 @@ def components(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
 
 
 def similarity_components(sets: Mapping[Hashable, set], threshold_pct: int) -> dict:
+    def similar(one: set, other: set) -> bool:
+        common = len(one & other)
+        return 100 * common >= threshold_pct * (len(one) + len(other) - common)
+
     pairs = combinations([node for node in sets if sets[node]], 2)
-    return components(
-        sets, ((a, b) for a, b in pairs if (100 + threshold_pct) * len(sets[a] & sets[b]) >= threshold_pct * (len(sets[a]) + len(sets[b])))
-    )
+    return components(sets, ((a, b) for a, b in pairs if similar(sets[a], sets[b])))
 
 
 def text_counts(text: str | None) -> tuple[int, ...]:
@@ -74,5 +76,7 @@ def certain_spans(text: str) -> list[tuple[str, int, int]]:
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda it: 10 <= len(digits(it)) <= 15),
     }
     return [
-        (kind, *match.span()) for kind, (form, test) in kinds.items() for match in re.finditer(form, text) if test(match[0])
+        (
+            kind, *match.span()
+        ) for kind, (form, test) in kinds.items() for match in re.finditer(form, text) if test(match[0])
     ]

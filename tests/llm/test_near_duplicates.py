@@ -5,7 +5,12 @@ import pytest
 
 from farelens.llm import queries
 from farelens.llm.kernels.registers import JointLikelihood, registers_of
-from farelens.llm.near_duplicates import drop_near_duplicates, merge_sketches, near_duplicate_components, sketch_documents
+from farelens.llm.near_duplicates import (
+    drop_near_duplicates,
+    merge_sketches,
+    near_duplicate_components,
+    sketch_documents,
+)
 from tests.building import values
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, reworded, stored_texts
@@ -34,7 +39,9 @@ def test_odd_texts_ties_and_a_crowd_around_the_threshold(spark):
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
-    rows = [(5, prose(1)), (2, reworded(prose(1), 1, 0)), (3, prose(2)), (3, prose(2)), (None, prose(2)), (8, None), (9, "")]
+    rows = [
+        (5, prose(1)), (2, reworded(prose(1), 1, 0)), (3, prose(2)), (3, prose(2)), (None, prose(2)), (8, None), (9, "")
+    ]
     table = documents(spark, rows)
     kept = drop_near_duplicates(table)
     assert (values(kept, "doc_id"), kept.columns) == ([2, 3, 8, 9, None], table.columns)
@@ -49,10 +56,14 @@ def test_merged_sketches_are_the_sketch_of_the_union(spark):
     assert found[1][1] == pytest.approx(len(set(union[1].lower().split())), rel=0.25)
 
 
-@pytest.mark.parametrize(("size", "other_size", "common"), [(1000, 1000, 920), (1000, 500, 400), (20, 17, 17), (50, 50, 0)])
+@pytest.mark.parametrize(
+    ("size", "other_size", "common"), [(1000, 1000, 920), (1000, 500, 400), (20, 17, 17), (50, 50, 0)]
+)
 def test_the_joint_estimate_is_close_to_the_true_similarity(size, other_size, common):
     pool = np.random.default_rng(3).integers(0, 2**64, (300, size + other_size - common), np.uint64)
     sides = (pool[:, :size], pool[:, -other_size:])
     registers = (registers_of(side.ravel(), side.shape[1] * np.arange(301), 128) for side in sides)
-    errors = JointLikelihood(*registers, np.full(300, size), np.full(300, other_size)).estimate() - common / pool.shape[1]
+    errors = JointLikelihood(
+        *registers, np.full(300, size), np.full(300, other_size)
+    ).estimate() - common / pool.shape[1]
     assert abs(errors.mean()) < 0.01 and errors.std() < 0.045

@@ -70,7 +70,9 @@ def test_the_stored_corpus_needs_no_more_sequences_than_best_fit(spark, corpus_d
     ids = {doc_id: np.array([*encode(text), 2], "<u4") for doc_id, text in stored_texts(corpus_dir).items()}
     pieces = queries.packed_pieces(spark, corpus_dir).collect()
     assert_gapless(pieces, 1024)
-    assert Counter(piece.doc_id for piece in pieces) == {doc_id: math.ceil(len(it) / 1024) for doc_id, it in ids.items()}
+    assert Counter(piece.doc_id for piece in pieces) == {
+        doc_id: math.ceil(len(it) / 1024) for doc_id, it in ids.items()
+    }
     assert all(it.ids_crc32 == zlib.crc32(ids[it.doc_id][it.start : it.start + it.length]) for it in pieces)
     assert len({it.sequence_id for it in pieces}) <= best_fit_one_by_one([it.length for it in pieces], 1024)
 

@@ -48,7 +48,9 @@ def test_the_stored_corpus_loses_every_long_repeat_and_nothing_original(spark, c
     for doc_id, text in sorted(stored_texts(corpus_dir).items()):
         words = plain.words(text.lower())
         repeats = {
-            size: sum(first.setdefault(tuple(words[at : at + size]), doc_id) < doc_id for at in range(len(words) - size + 1))
+            size: sum(
+                first.setdefault(tuple(words[at : at + size]), doc_id) < doc_id for at in range(len(words) - size + 1)
+            )
             for size, first in first_with.items()
         }
         assert removed[doc_id] > 0 or not repeats[50]

@@ -14,7 +14,9 @@ from tests.building import values
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored_texts
 
-PARTS = ["a", "_", "@", ".", "-", " ", "+", "(", "é", "1", "0", "255", "256", "1.2", "b.c", "4111 1111 1111 1111", "+1 555"]
+PARTS = [
+    "a", "_", "@", ".", "-", " ", "+", "(", "é", "1", "0", "255", "256", "1.2", "b.c", "4111 1111 1111 1111", "+1 555"
+]
 
 
 @given(st.lists(st.sampled_from(PARTS), max_size=25).map("".join))

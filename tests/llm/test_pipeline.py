@@ -10,13 +10,16 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, reworded
 
 def write_corpus(spark, folder, rows) -> str:
     documents(spark, rows).write.parquet(str(folder / "documents.parquet"))
-    spark.range(40).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic").write.parquet(str(folder / "labels.parquet"))
+    labels = spark.range(40).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
+    labels.write.parquet(str(folder / "labels.parquet"))
     return str(folder)
 
 
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, encode):
     # The address is made up.
-    clean = [(number, f"{prose(number, 150, lang)} jo@example.com", lang) for number, lang in enumerate(["en", "de"] * 40)]
+    clean = [
+        (number, f"{prose(number, 150, lang)} jo@example.com", lang) for number, lang in enumerate(["en", "de"] * 40)
+    ]
     copies = [(100, clean[0][1], "en"), (101, reworded(clean[1][1], 1, 0), "de"), clean[2]]
     junk = [*enumerate(ODD_TEXTS, start=200), (300, prose(300).upper(), "en"), (None, None, None)]
     folder = write_corpus(spark, tmp_path, clean + copies + junk)

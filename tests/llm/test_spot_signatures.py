@@ -1,5 +1,7 @@
 """Spot signatures and their pruned matching, against building the chains by hand and comparing all pairs."""
 
+from itertools import islice
+
 import pytest
 import regex
 
@@ -16,16 +18,24 @@ def chains(text: str | None, scheme: SpotScheme = SpotScheme()) -> set:
     step = scheme.spot_distance
 
     def chain(spot: int) -> list[str]:
-        return [word for word in words[spot + 1 : spot + 60] if word not in scheme.anchors][step - 1 :: step]
+        content = (words[place] for place in range(spot + 1, len(words)) if words[place] not in scheme.anchors)
+        return list(islice(content, step - 1, step * scheme.chain_length, step))
 
-    return {(words[spot], *chain(spot)[: scheme.chain_length]) for spot in spots} or {text or ""}
+    return {(words[spot], *chain(spot)) for spot in spots} or {text or ""}
 
 
-@pytest.mark.parametrize("scheme", [SpotScheme(), SpotScheme(frozenset({"the", "of"}), chain_length=2, spot_distance=2)])
+@pytest.mark.parametrize(
+    "scheme", [SpotScheme(), SpotScheme(frozenset({"the", "of"}), chain_length=2, spot_distance=2)]
+)
 def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, scheme):
-    pairs = [(prose(seed), reworded(prose(seed), seed, 0)) for seed in range(30)] + [("", ""), ("?", "!"), ("x y z w", "y z w")]
-    table = spark.createDataFrame([(number, *pair) for number, pair in enumerate(pairs)], "doc_id int, a string, b string")
-    expected = [len(chains(a, scheme) & chains(b, scheme)) / len(chains(a, scheme) | chains(b, scheme)) for a, b in pairs]
+    pairs = [(prose(seed), reworded(prose(seed), seed, 0)) for seed in range(30)]
+    pairs += [("", ""), ("?", "!"), ("x y z w", "y z w")]
+    table = spark.createDataFrame(
+        [(number, *pair) for number, pair in enumerate(pairs)], "doc_id int, a string, b string"
+    )
+    expected = [
+        len(chains(a, scheme) & chains(b, scheme)) / len(chains(a, scheme) | chains(b, scheme)) for a, b in pairs
+    ]
     signed = table.selectExpr("doc_id", f"{scheme.signatures('a')} AS a", f"{scheme.signatures('b')} AS b")
     assert by_id(signed, likeness("a", "b")) == pytest.approx(dict(enumerate(expected)))
 

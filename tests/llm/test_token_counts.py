@@ -12,7 +12,9 @@ from farelens.sources.scratch import materialize
 from tests.building import values
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored_texts
 
-TRICKY = ["", " ", "  ", "\n\n", "\u00a0", "\u3000", "'s", "'", "é", "🚕", "42", "! !", "<|endoftext|>", "word", prose(9, 200)]
+TRICKY = [
+    "", " ", "  ", "\n\n", "\u00a0", "\u3000", "'s", "'", "é", "🚕", "42", "! !", "<|endoftext|>", "word", prose(9, 200)
+]
 
 
 def edits(spark, rows):
@@ -58,7 +60,9 @@ def test_odd_edits_repeated_rows_and_empty_tables(spark):
 
 def test_counts_follow_the_redaction_of_the_stored_corpus(spark, corpus_dir, encode):
     redacted = by_id(redact(spark.read.parquet(f"{corpus_dir}/documents.parquet")), "text")
-    expected = {doc_id: (len(encode(text)), len(encode(redacted[doc_id]))) for doc_id, text in stored_texts(corpus_dir).items()}
+    expected = {
+        doc_id: (len(encode(text)), len(encode(redacted[doc_id]))) for doc_id, text in stored_texts(corpus_dir).items()
+    }
     assert by_id(queries.token_counts_after_redaction(spark, corpus_dir), "n_tokens", "n_tokens_edited") == expected
 
 

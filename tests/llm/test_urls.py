@@ -10,7 +10,9 @@ from tests.building import values
 
 
 def pages(spark, urls):
-    return spark.createDataFrame([(*page, "clash", 0) for page in enumerate(urls)], "page_id int, url string, host string, n int")
+    return spark.createDataFrame(
+        [(*page, "clash", 0) for page in enumerate(urls)], "page_id int, url string, host string, n int"
+    )
 
 
 def outcomes(spark, tallies: dict[str, tuple[int, int]]):
@@ -53,8 +55,12 @@ def test_the_longest_fitting_rule_decides(spark):
     ids=["a bad domain", "a bad host"],
 )
 def test_hosts_are_blocked_only_on_enough_evidence(spark, evidence, blocked, allowed):
-    usual = {f"{host}.good{domain}.co.uk": (domain % 3 + len(host), 30) for host in ("m", "shop") for domain in range(20)}
-    judged = judge_urls(pages(spark, [f"http://{host}/" for host in blocked + allowed]), outcomes(spark, usual | evidence))
+    usual = {
+        f"{host}.good{domain}.co.uk": (domain % 3 + len(host), 30) for host in ("m", "shop") for domain in range(20)
+    }
+    judged = judge_urls(
+        pages(spark, [f"http://{host}/" for host in blocked + allowed]), outcomes(spark, usual | evidence)
+    )
     assert values(judged, "page_id", "verdict") == list(enumerate(["block"] * len(blocked) + ["allow"] * len(allowed)))
 
 
