@@ -54,6 +54,14 @@ def salted_join(rows: DataFrame, groups: DataFrame, key: str, weight: str, sprea
     return dealt.join(repeated, [key, "salt"]).drop("salt")
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, weight: str, spread_by: str) -> DataFrame:
+    """``salted_join`` for groups that are computed once, counted, and broadcast instead if they are few."""
+    groups = materialize(groups)
+    if groups.count() <= MAX_BROADCAST_GROUPS:
+        return rows.join(F.broadcast(groups), key)
+    return salted_join(rows, groups, key, weight, spread_by)
+
+
 def split_by_keys(rows: DataFrame, probe: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` expression may have the same value in ``probe``, and those for which it surely has not.
 

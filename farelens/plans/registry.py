@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from farelens.forest.inputs import scorable
 from farelens.forest.model import Forest
@@ -69,11 +69,18 @@ class ModelStore:
 
     def detector(self, version: int) -> Detector:
         """The saved forest with the baselines and cut-off of the trips it was trained on."""
+        card = self._card(version)
+        return Detector(Forest.load(self._nodes_of(version)), _baselines(card), card.score_offset)
+
+    def baselines(self, version: int) -> Baselines:
+        """The baselines of the trips that a saved forest was trained on."""
+        return _baselines(self._card(version))
+
+    def _card(self, version: int) -> Row:
         card = self.cards.read().where(f"model_version = {version}").first()
         if card is None or tuple(card.features) != FEATURES:
             raise LookupError(f"Model version {version} has no card for the features {FEATURES}.")
-        baselines = Baselines(card.trips, dict(zip(MEASURES, card.means)), dict(zip(MEASURES, card.deviations)))
-        return Detector(Forest.load(self._nodes_of(version)), baselines, card.score_offset)
+        return card
 
     def _nodes_of(self, version: int) -> DataFrame:
         return self.nodes.read().where(f"model_version = {version}")
@@ -90,3 +97,7 @@ def score_days(raw: Table, days: Collection[date], store: ModelStore, scored: Ta
     scored.replace_partitions(labelled)
     held = scored.read().where(temporal.among_days("trip_date", days))
     scored.clear_days(distinct_days(held) - distinct_days(trips))
+
+
+def _baselines(card: Row) -> Baselines:
+    return Baselines(card.trips, dict(zip(MEASURES, card.means)), dict(zip(MEASURES, card.deviations)))

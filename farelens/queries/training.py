@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelens.forest.backtest import backtest_monthly
 from farelens.forest.comparison import compare_versions
+from farelens.forest.inputs import scorable
 from farelens.forest.per_company import label_per_company
 from farelens.forest.training import fit_forest
 from farelens.frames import aggregate, project
 from farelens.operators.windows import LoadWindow
+from farelens.operators.zscores import with_zscores
 from farelens.plans import detection, loading, marts, refresh
 from farelens.plans.registry import ModelStore, score_days
 from farelens.queries.common import (
@@ -15,7 +17,6 @@ from farelens.queries.common import (
     LAST_MONTH,
     NEXT_MONTH,
     copy_of_raw_table,
-    features_to_score,
     spread_clean_trips,
     stored_clean_trips,
     stored_features,
@@ -59,7 +60,8 @@ def retrain_and_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
     nodes = store.nodes.read()
     sizes = aggregate(nodes, "model_version", trees="count_if(node_id = 1)", nodes="count(*)")
-    versions = compare_versions(features_to_score(spark, data_dir), nodes).join(sizes, "model_version")
+    features = scorable(with_zscores(spread_clean_trips(spark, data_dir), store.baselines(version)))
+    versions = compare_versions(features, nodes).join(sizes, "model_version")
     is_new = f"model_version = {version} AS is_new"
     return project(versions, "model_version", is_new, "trees", "nodes", "trips", "score_offset", "anomalies")
 

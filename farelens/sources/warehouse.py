@@ -4,7 +4,8 @@ Parquet has no transactions, so a table must have one writer at a time.
 """
 
 import atexit
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple, Self
@@ -178,14 +179,24 @@ class RawTable(Table):
             self.keys.append(self.key_entries(trips))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, and before them their index entries."""
-        if not self.keys.is_published():
-            super().append(rows)
-            return
-        with scratch.staged(rows) as trips:
-            self.announce(trips)
+        with self._announced(rows) as trips:
             super().append(trips)
 
+    def replace(self, rows: DataFrame, buckets: int = 1) -> DataFrame:
+        with self._announced(rows) as trips:
+            return super().replace(trips, buckets)
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        with self._announced(rows) as trips:
+            super().replace_partitions(trips)
+
+    @contextmanager
+    def _announced(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The rows, saved first if they are to be written to the index as well."""
+        with scratch.staged(rows) if self.keys.is_published() else nullcontext(rows) as trips:
+            self.announce(trips)
+            yield trips
+
 
 @dataclass(frozen=True)
 class Warehouse:
