@@ -10,7 +10,7 @@ from farelens.sources.scratch import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``class_id``, the smallest id it can reach, for each id that reaches a smaller one.
 
-    ``links`` has the columns ``id`` and ``other``; nulls, loops and repeats are ignored. Each round hooks a node's
+    ``links`` has the columns ``id`` and ``other``; nulls, loops and repeats are ignored. Each pass hooks a node's
     smaller neighbours onto the smallest and then lets every link skip a generation, which halves long paths. The links
     never grow in number, and no node's neighbours are gathered in one task.
     """

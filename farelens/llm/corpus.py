@@ -9,7 +9,7 @@ from farelens.frames import project
 
 @dataclass(frozen=True)
 class Corpus:
-    """Documents, the web pages they came from, and reviews of some of them."""
+    """Documents, the web pages they came from, and labels of some of them."""
 
     spark: SparkSession
     folder: str
@@ -31,8 +31,8 @@ class Corpus:
         """``url`` and ``bad`` (of low quality or toxic), for the pages whose path ends in a labelled document's id."""
         number = r"regexp_extract(string(url), r'://[^?#]*/([0-9]+)(?:\.html|/)?(?:[?#]|\z)', 1)"
         sources = project(self.pages(), "url", doc_id=f"try_cast({number} AS bigint)")
-        reviews = project(self._read("labels"), "doc_id", bad="quality = 0 OR toxic = 1")
-        return sources.join(reviews, "doc_id").select("url", "bad")
+        labels = project(self._read("labels"), "doc_id", bad="quality = 0 OR toxic = 1")
+        return sources.join(labels, "doc_id").select("url", "bad")
 
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{table}.parquet")

@@ -68,7 +68,7 @@ def fit_rates(
 ) -> DataFrame:
     """Add to a stored table of ``n_tokens`` and ``posteriors`` the ``rate`` of each row.
 
-    A step costs one aggregation, of which the driver sees a number per domain. Each domain's error is divided by the
+    A step costs one aggregation, which yields no more than a number per domain. Each domain's error is divided by the
     tokens it has, which lets a step of length one converge. The steps end once they move no total by more than
     ``tolerance`` of the budget, so targets that cannot be met give the closest totals that can.
     """

@@ -1,7 +1,7 @@
 """Exact token counts that follow edits without encoding the documents again.
 
 A document's segment tree takes a few percent of the space of its text. Keep the trees as a table beside the corpus;
-after a round of edits, the rows that ``apply_edits`` returns replace those of the same documents in both.
+after some edits, the rows that ``apply_edits`` returns replace those of the same documents in both.
 """
 
 from functools import partial

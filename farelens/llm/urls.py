@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from farelens.frames import aggregate, project, union_all
 from farelens.llm.text import literal
-from farelens.operators.joins import attach_groups
+from farelens.operators.joins import join_groups
 from farelens.sources.scratch import keeps_only_result, materialize
 
 # Widely used public suffixes of more than one label. Pass the whole public list where it matters.
@@ -67,7 +67,7 @@ def judge_urls(
     )
     by_reputation = f"WHEN site != '' AND bad_rate_bound > {max_bad_rate} THEN array(NULL, 'block')"
     decided = project(
-        attach_groups(parsed, reputations, ["site"], "pages"),
+        join_groups(parsed, reputations, "site", "pages", spread_by="page_id"),
         "*",
         decision=f"CASE {cases} {by_reputation} ELSE array(NULL, 'allow') END",
     )
@@ -91,18 +91,18 @@ def host_reputations(
     level = materialize(_with_ancestors(sites, suffixes))
 
     descent = []
-    for parent in _PARENTS.values():
+    for child, parent in _PARENTS.items():
         strength = _prior_strength(level, parent)
-        descent.append((level, parent, strength))
+        descent.append((level, child, parent, strength))
         level = materialize(_rolled_up(level, parent, strength))
 
     posterior = project(level, "*", alpha="k + 0.5D", beta="n - k + 0.5D")
-    for level, parent, strength in reversed(descent):
+    for level, child, parent, strength in reversed(descent):
         # What is unknown about the parent's own rate makes its children's prior weaker.
         share = f"{strength}D / ({strength + 1}D + alpha + beta)"
         priors = project(posterior, parent, siblings="children", bad=f"alpha * {share}", good=f"beta * {share}")
         posterior = project(
-            attach_groups(level, priors, [parent], "siblings"),
+            join_groups(level, priors, parent, "siblings", spread_by=child),
             *level.columns,
             alpha="k + bad",
             beta="greatest(n - k, 0) + good",

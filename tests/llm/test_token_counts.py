@@ -21,7 +21,7 @@ def edits(spark, rows):
     return spark.createDataFrame(rows, "doc_id bigint, start int, stop int, replacement string")
 
 
-def test_rounds_of_random_edits(spark, encode):
+def test_random_edits_upon_random_edits(spark, encode):
     random = Random(1)
     mixed = ["".join(random.choices(TRICKY, k=random.randrange(1, 150))) for _ in range(150)]
     texts = dict(enumerate([*ODD_TEXTS, *mixed]))
