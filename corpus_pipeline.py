@@ -4,16 +4,19 @@ A stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it
 tables. All but the last return the columns that they were given. An empty table passes through as an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm.corpus import Corpus
 from farelens.llm.mixing import mix_documents
 from farelens.llm.near_duplicates import drop_near_duplicates
-from farelens.llm.packing import cut_pieces, place_pieces
+from farelens.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from farelens.llm.personal_data import redact
 from farelens.llm.quality import drop_low_quality
 from farelens.llm.queries import END_OF_DOCUMENT_ID, LANGUAGE_TARGETS
+from farelens.session import build_session
 from farelens.sources.scratch import keeps_only_result, materialize
 
 
@@ -62,3 +65,17 @@ def _apply_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
     for _, stage in earlier:
         docs = materialize(stage(docs.sparkSession, docs, sf_dir))
     return last(docs.sparkSession, docs, sf_dir)
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the stages and write one row per sequence."""
+    parser = argparse.ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
+    options = parser.parse_args(arguments)
+    assemble_sequences(run(build_session(options.local), options.corpus)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
