@@ -40,4 +40,5 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, enco
 
 
 def test_an_empty_corpus(spark, tmp_path):
-    assert values(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, []))) == []
+    corpus_pipeline.main([write_corpus(spark, tmp_path, []), str(tmp_path / "sequences")])
+    assert values(spark.read.parquet(str(tmp_path / "sequences"))) == []
