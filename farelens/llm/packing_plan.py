@@ -5,9 +5,8 @@ the number of documents, and all of them are packed together.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 
 @dataclass(frozen=True)
@@ -19,21 +18,21 @@ class Pattern:
 
 
 class Complements:
-    """Combinations of up to three lengths, hashed by their sum. Those that the stock cannot supply are dropped."""
+    """Combinations of up to three lengths, hashed by their sum.
 
-    def __init__(self, stock: Counter[int], capacity: int):
+    A sum's combinations are listed when it is first asked for, the most even first, and dropped as their lengths run
+    out. A pair or triple is listed by its shortest piece, since the rest is a single or a pair with a smaller sum.
+    """
+
+    def __init__(self, stock: Counter[int]):
         self._stock = stock
-        self._pairs: dict[int, list[tuple[int, ...]]] = defaultdict(list)
+        self._pairs: dict[int, list[int]] = {}
         self._triples: dict[int, list[int]] = {}
-        self._lengths = sorted(stock)
-        for pair in combinations_with_replacement(self._lengths, 2):
-            if sum(pair) < capacity:
-                self._pairs[sum(pair)].append(pair)
 
     def filling(self, opener: int, gap: int, most_pieces: int) -> Counter[int] | None:
         """The opener with the fewest pieces in stock that fill its gap exactly, and of those the most even ones."""
         searches = (self._with_single, self._with_pair, self._with_triple)[:most_pieces]
-        return next(filter(None, (search(gap, opener) for search in searches)), None) if gap else Counter([opener])
+        return _first(search(gap, opener) for search in searches) if gap else Counter([opener])
 
     def _in_stock(self, *lengths: int) -> Counter[int] | None:
         return Counter(lengths) if all(self._stock[it] >= lengths.count(it) for it in lengths) else None
@@ -42,20 +41,14 @@ class Complements:
         return self._in_stock(opener, gap)
 
     def _with_pair(self, gap: int, *taken: int) -> Counter[int] | None:
-        pairs = self._pairs[gap]
-        for place in reversed(range(len(pairs))):
-            if not all(map(self._stock.get, pairs[place])):
-                del pairs[place]
-            elif found := self._in_stock(*taken, *pairs[place]):
-                return found
-        return None
+        listed = self._pairs.get(gap, range(gap // 2, 0, -1))
+        self._pairs[gap] = [short for short in listed if self._stock[short] and self._stock[gap - short]]
+        return _first(self._in_stock(*taken, short, gap - short) for short in self._pairs[gap])
 
     def _with_triple(self, gap: int, opener: int) -> Counter[int] | None:
-        """A triple is listed under its sum by its shortest piece; the pairs' index holds the other two."""
-        if gap not in self._triples:
-            self._triples[gap] = [length for length in reversed(self._lengths) if 3 * length <= gap]
-        shortest = self._triples[gap] = [it for it in self._triples[gap] if self._stock[it] and self._pairs[gap - it]]
-        return next(filter(None, (self._with_pair(gap - length, opener, length) for length in shortest)), None)
+        listed = self._triples.get(gap, range(gap // 3, 0, -1))
+        self._triples[gap] = [short for short in listed if self._stock[short] and self._pairs.get(gap - short) != []]
+        return _first(self._with_pair(gap - short, opener, short) for short in self._triples[gap])
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
@@ -70,7 +63,7 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
 
 def _plan(counts: Mapping[int, int], capacity: int, most_pieces: int) -> list[Pattern]:
     stock, residue, patterns = +Counter(counts), Counter(), []
-    complements = Complements(stock, capacity)
+    complements = Complements(stock)
     for opener in sorted(stock, reverse=True):
         while stock[opener] and (pieces := complements.filling(opener, capacity - opener, most_pieces)):
             sequences = min(stock[length] // each for length, each in pieces.items())
@@ -94,3 +87,7 @@ def best_fit(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
             by_room[room - each * length].append(Pattern(host.pieces + Counter({length: each}), sequences))
             left -= each * sequences
     return [pattern for patterns in by_room.values() for pattern in patterns]
+
+
+def _first(combinations: Iterable[Counter[int] | None]) -> Counter[int] | None:
+    return next(filter(None, combinations), None)
