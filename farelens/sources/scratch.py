@@ -76,14 +76,14 @@ def staged(frame: DataFrame, partition_by: str | None = None) -> Iterator[DataFr
 
 
 def keeps_only_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
-    """Make a job of many steps, whose first argument is a DataFrame, materialize its result and leave nothing else.
+    """Make a job of many steps on DataFrames materialize its result and leave nothing else.
 
     Its scratch data goes when it returns, and the shuffle files of each step as soon as that step is written.
     """
 
     @wraps(job)
     def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
-        spark = args[0].sparkSession
+        spark = next(it for it in (*args, *kwargs.values()) if isinstance(it, DataFrame)).sparkSession
         folder = new_folder(spark)
         with scope(spark), _prompt_shuffle_cleanup(spark):
             return _through(job(*args, **kwargs), folder)

@@ -94,15 +94,15 @@ def test_a_replay_delivers_each_row_once_and_in_order(spark, days, expected):
 
 
 @pytest.mark.parametrize("query", [streams.stream_load_trips, streams.stream_freshness_gaps])
-def test_a_limit_on_bytes_makes_more_micro_batches_and_the_same_result(spark, awkward_dir, monkeypatch, query):
-    in_two, runs = query(spark, awkward_dir), []
-    limit = Path(awkward_dir, "trip_feed.parquet").stat().st_size // 10 + 1
+def test_a_limit_on_bytes_makes_more_micro_batches_and_the_same_result(spark, city_dir, monkeypatch, query):
+    in_two, runs = query(spark, city_dir), []
+    limit = Path(city_dir, "trip_feed.parquet").stat().st_size // 10 + 1
 
     def replay_in_ten(rows, order, job):
         replay(rows, order, lambda stream: runs.append(stream) or job(stream), bytes_per_trigger=limit)
 
     monkeypatch.setattr(streams, "replay", replay_in_ten)
-    assert_same_rows(query(spark, awkward_dir), in_two)
+    assert_same_rows(query(spark, city_dir), in_two)
     assert len(runs) == 10
 
 
