@@ -1,67 +1,15 @@
-"""Suffix arrays of one shard, sorted as deep as the shortest match that counts.
-
-A window is the first ``depth`` bytes of a suffix, and its anchor the least hash among its substrings of half that
-length. Equal windows have equal anchors. A fragment is the text under consecutive windows with the same anchor.
-"""
+"""Suffix arrays of one shard's fragments, sorted by their windows: as deep as the shortest match that counts."""
 
 from collections.abc import Iterable, Iterator
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 
-from farelens.llm.kernels.ragged import (
-    SpanHasher,
-    binaries,
-    bounds_of,
-    changes,
-    chunk_ranges,
-    flat_bytes,
-    lists,
-    mix,
-    owners,
-    ranges,
-    sliding_minimum,
-)
-
-MOST_WINDOWS_PER_FRAGMENT = 64
-
-# A row is a fragment (no ``stop`` or ``suffixes``), a matched span (no ``shard``) or one shard of a level.
-ROW = pa.schema(
-    {
-        "shard": pa.int64(),
-        "doc_id": pa.int64(),
-        "start": pa.int32(),
-        "stop": pa.int32(),
-        "text": pa.binary(),
-        "suffixes": pa.binary(),
-    }
-)
-
-
-def fragment_lists(texts: pa.Array, depth: int) -> pa.Array:
-    """Per text, the ``start``, ``length`` and ``anchor`` of its fragments."""
-    return pa.concat_arrays([_fragment_lists(texts[rows], depth) for rows in chunk_ranges(texts, 1 << 16)])
-
-
-def _fragment_lists(texts: pa.Array, depth: int) -> pa.Array:
-    data, bounds = flat_bytes(texts)
-    counts = np.maximum(np.diff(bounds) - depth + 1, 0)
-    window_bounds = bounds_of(counts)
-    half = (depth + 1) // 2
-    anchors = sliding_minimum(SpanHasher(data).sliding(half), depth - half + 1)[ranges(bounds[:-1], counts)]
-    opens = changes(anchors)
-    opens[window_bounds[:-1][counts > 0]] = True
-    runs = np.flatnonzero(opens)
-    parts = -(-np.diff(runs, append=len(anchors)) // MOST_WINDOWS_PER_FRAGMENT)
-    firsts = np.repeat(runs, parts) + MOST_WINDOWS_PER_FRAGMENT * ranges(np.zeros_like(parts), parts)
-    fragment_bounds = np.searchsorted(firsts, window_bounds)
-    fields = {
-        "start": (firsts - np.repeat(window_bounds[:-1], np.diff(fragment_bounds))).astype(np.int32),
-        "length": (np.diff(firsts, append=len(anchors)) + depth - 1).astype(np.int32),
-        "anchor": mix(anchors[firsts]).view(np.int64),
-    }
-    return lists(pa.StructArray.from_arrays(list(fields.values()), list(fields)), fragment_bounds)
+from farelens.llm.kernels.fragments import PARCEL, SPAN, by_document, cut, parcels, records_of, spans
+from farelens.llm.kernels.ragged import SpanHasher, binaries, bounds_of, changes, chunks, flat_bytes, owners, ranges
 
 
 class SuffixArray:
@@ -69,19 +17,24 @@ class SuffixArray:
 
     def __init__(self, text: np.ndarray, offsets: np.ndarray, depth: int):
         self.text, self.offsets, self.depth = text, offsets, depth
-        self.windows = np.ndarray(max(len(text) - depth + 1, 0), f"S{depth}", text, strides=(1,))[offsets]
+
+    def windows(self) -> np.ndarray:
+        """The first ``depth`` bytes of each suffix."""
+        at_every_byte = np.ndarray(max(len(self.text) - self.depth + 1, 0), f"S{self.depth}", self.text, strides=(1,))
+        return at_every_byte[self.offsets]
 
     def sort(self) -> np.ndarray:
         """Put the suffixes in order and return the permutation. Ties keep their order, and sorted runs are merged."""
-        order = np.argsort(self.windows, kind="stable")
-        self.offsets, self.windows = self.offsets[order], self.windows[order]
+        order = np.argsort(self.windows(), kind="stable")
+        self.offsets = self.offsets[order]
         return order
 
-    def holds(self, windows: np.ndarray) -> np.ndarray:
-        """Whether each of the sorted windows starts a suffix here. Both sides are passed once, front to back."""
-        if not len(self.windows):
-            return np.zeros(len(windows), bool)
-        return self.windows.take(np.searchsorted(self.windows, windows), mode="clip") == windows
+    def holds(self, wanted: np.ndarray) -> np.ndarray:
+        """Whether each of some sorted windows starts a suffix here."""
+        if not len(self.offsets):
+            return np.zeros(len(wanted), bool)
+        windows = self.windows()
+        return windows.take(np.searchsorted(windows, wanted), mode="clip") == wanted
 
     @classmethod
     def merged(cls, arrays: list[Self]) -> Self:
@@ -92,87 +45,106 @@ class SuffixArray:
         whole.sort()
         return whole
 
+    def stored(self, shard: int) -> pa.Table:
+        """The row of a level. Offsets compress best with their bytes grouped by significance."""
+        planes = self.offsets.astype("<i4").view(np.uint8).reshape(-1, 4).T
+        records, text = (zstandard.compress(part.tobytes(), 1) for part in (planes, self.text))
+        return pa.table([[shard], [records], [text]], schema=PARCEL)
+
+    @classmethod
+    def restored(cls, row: dict, depth: int) -> Self:
+        """The inverse of ``stored``."""
+        planes, text = (np.frombuffer(zstandard.decompress(row[part]), np.uint8) for part in ("records", "text"))
+        return cls(text, planes.reshape(4, -1).T.ravel().view("<i4"), depth)
+
 
 class Batch:
     """The suffix array of some new fragments, and which of their windows have been seen in earlier documents."""
 
-    def __init__(self, fragments: pa.Table, depth: int):
-        fragments = fragments.sort_by("doc_id")
-        self.texts = fragments["text"].combine_chunks()
-        self.doc_ids, self.starts = fragments["doc_id"].to_numpy(), fragments["start"].to_numpy()
-        data, self.bounds = flat_bytes(self.texts)
-        counts = np.diff(self.bounds) - depth + 1
-        self.array = SuffixArray(data, ranges(self.bounds[:-1], counts), depth)
+    def __init__(self, fragments: np.ndarray, text: np.ndarray, depth: int):
+        self.fragments, self.bounds = fragments, bounds_of(fragments["length"])
+        counts = fragments["length"] - depth + 1
+        self.array = SuffixArray(text, ranges(self.bounds[:-1], counts), depth)
         self.owner = owners(counts)[self.array.sort()]
-        leads = changes(self.array.windows)
-        self.leaders, self.group = np.flatnonzero(leads), np.cumsum(leads) - 1
+        windows = self.array.windows()
+        leads = changes(windows)
+        self.distinct, self.leaders, self.group = windows[leads], np.flatnonzero(leads), np.cumsum(leads) - 1
         self.known = np.zeros(len(self.leaders), bool)
 
     def scan(self, level: SuffixArray) -> None:
         """Note the windows that a level of earlier documents holds."""
-        self.known |= level.holds(self.array.windows[self.leaders])
+        self.known |= level.holds(self.distinct)
 
-    def matches(self) -> pa.Table:
+    def matches(self) -> np.ndarray:
         """The spans under windows that a scanned level or a document with a smaller id has too."""
         matched = np.zeros(len(self.array.text) + 1, bool)
         matched[self.array.offsets[self._is_matched()]] = True
         edges = np.flatnonzero(np.diff(matched, prepend=False))
-        doc_ids, starts = self._places(edges[::2])
-        return _table(doc_id=doc_ids, start=starts, stop=starts + edges[1::2] - edges[::2] + self.array.depth - 1)
+        return self.spans_at(edges[::2], edges[1::2] - edges[::2])
+
+    def unmatched(self) -> np.ndarray:
+        """The offsets of all other windows."""
+        return self.array.offsets[~self._is_matched()]
 
     def novel(self) -> SuffixArray:
-        """The first suffix with each window that no level holds, over just the fragments that have one."""
-        fresh = self.leaders[~self.known]
-        needed = np.bincount(self.owner[fresh], minlength=len(self.texts)) > 0
-        dropped_before = bounds_of(np.diff(self.bounds) * ~needed)
-        text, _ = flat_bytes(self.texts.filter(needed))
-        return SuffixArray(text, self.array.offsets[fresh] - dropped_before[self.owner[fresh]], self.array.depth)
-
-    def unmatched_windows(self, shards: int) -> pa.Table:
-        """Each window without a match as a fragment of its own, in the shard of the whole window's hash."""
-        unmatched = ~self._is_matched()
-        offsets, depth = self.array.offsets[unmatched], self.array.depth
-        doc_ids, starts = self._places(offsets)
-        hashes = SpanHasher(self.array.text)(offsets, offsets + depth).view(np.int64)
-        text = binaries(self.array.windows[unmatched].view(np.uint8), depth * np.arange(len(offsets) + 1))
-        return _table(shard=hashes % shards, doc_id=doc_ids, start=starts, text=text)
+        """One suffix for each window that no level holds, over just the fragments that have one."""
+        fresh, lengths = self.leaders[~self.known], self.fragments["length"]
+        needed = np.bincount(self.owner[fresh], minlength=len(lengths)) > 0
+        offsets = self.array.offsets[fresh] - bounds_of(lengths * ~needed)[self.owner[fresh]]
+        return SuffixArray(self.array.text[np.repeat(needed, lengths)], offsets, self.array.depth)
+
+    def spans_at(self, offsets: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """Where runs of windows lie in their documents."""
+        owner = np.searchsorted(self.bounds, offsets, "right") - 1
+        starts = self.fragments["start"][owner] + offsets - self.bounds[owner]
+        return spans(self.fragments["doc_id"][owner], starts, windows + self.array.depth - 1)
 
     def _is_matched(self) -> np.ndarray:
-        doc_ids = self.doc_ids[self.owner]
-        return self.known[self.group] | (doc_ids > doc_ids[self.leaders][self.group])
-
-    def _places(self, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        owner = np.searchsorted(self.bounds, offsets, "right") - 1
-        return self.doc_ids[owner], self.starts[owner] + offsets - self.bounds[owner]
+        doc_ids = self.fragments["doc_id"][self.owner]
+        return self.known[self.group] | (doc_ids > np.minimum.reduceat(doc_ids, self.leaders)[self.group])
 
 
 def route(batches: Iterable[pa.RecordBatch], depth: int, shards: int, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Give each fragment the shard of its anchor. Those with a hot anchor are first matched among themselves."""
-    for batch in batches:
-        anchors = batch["anchor"].to_numpy()
-        is_hot = np.isin(anchors, hot)
-        rows = _table(shard=anchors % shards, doc_id=batch["doc_id"], start=batch["start"], text=batch["text"])
-        yield from rows.filter(~is_hot).to_batches()
+    """Parcels that take each fragment to the shard of its anchor.
+
+    Fragments with a hot anchor are matched among themselves first. Their matches leave as parcels without text, and
+    their other windows go one by one to the shard of the whole window's hash.
+    """
+    for chunk in chunks(batches, 1 << 20):
+        fragments, anchors, offsets = cut(chunk, depth)
+        texts, is_hot = _substrings(flat_bytes(chunk["text"])[0], offsets, fragments["length"]), np.isin(anchors, hot)
+        yield from parcels(anchors[~is_hot] % shards, fragments[~is_hot], texts.filter(~is_hot)).to_batches()
         if is_hot.any():
-            crowd = Batch(rows.filter(is_hot), depth)
-            yield from pa.concat_tables([crowd.matches(), crowd.unmatched_windows(shards)]).to_batches()
-
-
-def absorb(fragments: pa.Table, levels: pa.Table, depth: int) -> pa.Table:
-    """Scan one shard of a batch against all levels. Gives its matches, and its union with the ``merging`` levels."""
-    batch = Batch(fragments, depth)
+            text, _ = flat_bytes(texts.filter(is_hot))
+            crowd = Batch(fragments[is_hot], text, depth)
+            offsets = crowd.unmatched()
+            windows = crowd.spans_at(offsets, np.ones_like(offsets))
+            homes = SpanHasher(text)(offsets, offsets + depth).view(np.int64) % shards
+            yield from parcels(homes, windows, _substrings(text, offsets, windows["length"])).to_batches()
+            yield from by_document(crowd.matches(), shards).to_batches()
+
+
+def absorb(routed: pa.Table, levels: pa.Table, depth: int, shards: int, keep: bool) -> pa.Table:
+    """Scan one shard of a batch against all levels, and give its matches as parcels by document.
+
+    With ``keep``, one more row holds the union of the batch with the levels that are marked as ``merging``.
+    """
+    fragments = routed.filter(routed["text"].is_valid())
+    batch = Batch(records_of(fragments, SPAN), flat_bytes(fragments["text"].combine_chunks())[0], depth)
     merging = []
     for level in levels.to_pylist():
-        array = SuffixArray(np.frombuffer(level["text"], np.uint8), np.frombuffer(level["suffixes"], "<i4"), depth)
+        array = SuffixArray.restored(level, depth)
         batch.scan(array)
         if level["merging"]:
             merging.append(array)
-    union = SuffixArray.merged([*merging, batch.novel()])
-    shard = (fragments if len(fragments) else levels)["shard"][0].as_py()
-    level = _table(shard=[shard], text=[union.text.tobytes()], suffixes=[union.offsets.astype("<i4").tobytes()])
-    return pa.concat_tables([batch.matches(), level])
+    rows = [routed.filter(routed["text"].is_null()).cast(PARCEL), by_document(batch.matches(), shards)]
+    if keep:
+        shard = (routed if len(routed) else levels)["shard"][0].as_py()
+        rows.append(SuffixArray.merged([*merging, batch.novel()]).stored(shard))
+    return pa.concat_tables(rows)
 
 
-def _table(**columns: np.ndarray | pa.Array | list) -> pa.Table:
-    rows = len(next(iter(columns.values())))
-    return pa.table({field.name: columns.get(field.name, pa.nulls(rows, field.type)) for field in ROW}).cast(ROW)
+def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    longest = lengths.max(initial=1)
+    padded = sliding_window_view(np.pad(data, (0, longest)), longest)[starts]
+    return binaries(padded[np.arange(longest) < lengths[:, None]], bounds_of(lengths))

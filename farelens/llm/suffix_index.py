@@ -4,31 +4,37 @@ Documents arrive in batches of rising ids. A batch gets a suffix array, is scann
 becomes a level itself. Levels of equal size merge like the digits of a binary counter, so n batches leave at most
 log2(n) + 1 levels and no suffix is merged more often than that. All arrays are cut into the same shards, and equal
 strings always fall into the same shard, so each task works on one shard alone.
+
+The index takes passages: a ``doc_id``, the ``start`` in that document's UTF-8 bytes, and the ``text`` from there.
 """
 
 import math
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from farelens.frames import aggregate, local_frame, project, union_all
-from farelens.llm.excision import excise, maximal_runs
-from farelens.llm.kernels.suffixes import ROW, absorb, fragment_lists, route
-from farelens.llm.text import repeated_keys, texts, with_repeated
+from farelens.llm.excision import excise
+from farelens.llm.kernels.fragments import PARCEL, frequent_anchors, merged_runs, shared_spans, sightings
+from farelens.llm.kernels.suffixes import absorb, route
+from farelens.llm.text import let, texts
 from farelens.sources import paths
 from farelens.sources.scratch import keeps_only_result, materialize
 
-FRAGMENTS_PER_SHARD = 40_000
+# A shard of the index holds a suffix for each byte, and one of the screen only a record for each fragment.
+BYTES_PER_INDEX_SHARD = 600_000
+BYTES_PER_SCREEN_SHARD = 8_000_000
+
+HOT_OCCURRENCES = 4_000
 MOST_HOT_ANCHORS = 100_000
 
-_ROW = from_arrow_schema(ROW)
+_PARCEL = from_arrow_schema(PARCEL)
 _MANIFEST = {"depth": "int", "shards": "int", "hot_anchors": "array<bigint>", "batches": "int", "last_doc_id": "bigint"}
 
 
@@ -36,8 +42,8 @@ _MANIFEST = {"depth": "int", "shards": "int", "hot_anchors": "array<bigint>", "b
 class SuffixIndex:
     """The distinct strings of ``depth`` bytes in all batches so far. Adding a batch gives a new index.
 
-    ``levels`` has one table per binary 1 of ``batches``, the oldest and largest first. Choose ``shards`` so that each
-    will hold under a megabyte of text. Strings with one of the ``hot_anchors`` are spread over all shards.
+    ``levels`` has one table per binary 1 of ``batches``, the oldest and largest first. Strings with one of the
+    ``hot_anchors`` are spread over all shards.
     """
 
     depth: int = 50
@@ -47,13 +53,17 @@ class SuffixIndex:
     last_doc_id: int | None = None
     levels: tuple[DataFrame, ...] = ()
 
+    def __post_init__(self) -> None:
+        if self.depth < 2 or self.shards < 1:
+            raise ValueError("An index needs a depth of at least two bytes, and at least one shard.")
+
     @classmethod
-    def for_anchors(cls, anchors: DataFrame, depth: int) -> Self:
-        """An empty index laid out for the text whose anchors have the given ``occurrences``."""
-        fragments = aggregate(anchors, total="sum(occurrences)").first().total or 1
-        crowded = anchors.where(f"occurrences > {FRAGMENTS_PER_SHARD // 10}").orderBy(F.desc("occurrences"), "anchor")
-        hot = tuple(row.anchor for row in crowded.take(MOST_HOT_ANCHORS))
-        return cls(depth, math.ceil(fragments / FRAGMENTS_PER_SHARD), hot)
+    def sized_for(cls, passages: DataFrame, depth: int = 50, growth: float = 1) -> Self:
+        """An empty index with room for ``growth`` times these passages, that spreads their commonest strings."""
+        frequent = passages.mapInArrow(partial(frequent_anchors, depth=depth), "anchor bigint, occurrences bigint")
+        totals = aggregate(frequent, "anchor", total="sum(occurrences)").where(f"total > {HOT_OCCURRENCES}")
+        hot = tuple(row.anchor for row in totals.orderBy(F.desc("total"), "anchor").take(MOST_HOT_ANCHORS))
+        return cls(depth, _shards_for(passages, BYTES_PER_INDEX_SHARD / growth), hot)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Self:
@@ -70,63 +80,71 @@ class SuffixIndex:
         manifest = local_frame(spark, [[getattr(self, name) for name in _MANIFEST]], _MANIFEST)
         manifest.write.mode("append").parquet(f"{location}/manifests")
 
-    def add(self, documents: DataFrame) -> tuple[Self, DataFrame]:
-        """The index with these documents as one more batch, and their spans that repeat any earlier document."""
-        ids = aggregate(texts(documents), low="min(doc_id)", high="max(doc_id)").first()
+    def add(self, passages: DataFrame) -> tuple[Self, DataFrame]:
+        """The index with one more batch, and that batch's ``matches``. Its ids must be above all earlier ones."""
+        ids = aggregate(passages, low="min(doc_id)", high="max(doc_id)").first()
         if None not in (ids.low, self.last_doc_id) and ids.low <= self.last_doc_id:
             raise ValueError(f"A batch must hold only ids above {self.last_doc_id}, but this one has {ids.low}.")
-        routed = self.route(fragments_of(documents, self.depth))
-        return self.absorb(routed, self.last_doc_id if ids.high is None else ids.high)
-
-    def route(self, fragments: DataFrame) -> DataFrame:
-        """A stored table of the fragments with their shards, in which repeats under hot anchors are already spans."""
+        staying = (self.batches + 1).bit_count() - 1
+        outcome = materialize(self._scan(passages, staying))
+        grown = replace(
+            self,
+            batches=self.batches + 1,
+            last_doc_id=self.last_doc_id if ids.high is None else ids.high,
+            levels=(*self.levels[:staying], outcome.where("text IS NOT NULL")),
+        )
+        return grown, _runs(outcome.where("text IS NULL"))
+
+    def matches(self, passages: DataFrame) -> DataFrame:
+        """``doc_id`` and the ``runs`` under strings that the index, or a passage with a smaller id, has too."""
+        return _runs(self._scan(passages, None))
+
+    def _scan(self, passages: DataFrame, staying: int | None) -> DataFrame:
+        """Parcels of matches and, unless ``staying`` is None, the batch merged with all but that many levels."""
         deal = partial(route, depth=self.depth, shards=self.shards, hot=np.array(self.hot_anchors, np.int64))
-        return materialize(fragments.select("doc_id", "start", "anchor", "text").mapInArrow(deal, _ROW))
+        meet = partial(absorb, depth=self.depth, shards=self.shards, keep=staying is not None)
+        routed = passages.mapInArrow(deal, _PARCEL)
+        levels = [project(level, "*", merging=str(age >= (staying or 0))) for age, level in enumerate(self.levels)]
+        existing = union_all(levels) if levels else local_frame(passages.sparkSession, [], dict(routed.dtypes))
+        by_shard = routed.groupBy("shard").cogroup(existing.groupBy("shard"))
+        return by_shard.applyInArrow(lambda new, old: meet(new, old), _PARCEL)
 
-    def absorb(self, routed: DataFrame, last_doc_id: int | None) -> tuple[Self, DataFrame]:
-        """Like ``add``, for a batch that is routed already. Spans are ``doc_id``, ``start`` and ``stop`` in bytes."""
-        depth, staying = self.depth, (self.batches + 1).bit_count() - 1
-        levels = [project(level, "*", merging=str(age >= staying)) for age, level in enumerate(self.levels)]
-        existing = union_all(levels) if levels else routed.sparkSession.createDataFrame([], _ROW)
-        by_shard = routed.where("shard IS NOT NULL").groupBy("shard").cogroup(existing.groupBy("shard"))
-        outcome = materialize(by_shard.applyInArrow(lambda new, old: absorb(new, old, depth), _ROW))
-        level = outcome.where("shard IS NOT NULL").select("shard", "text", "suffixes")
-        grown = replace(self, batches=self.batches + 1, last_doc_id=last_doc_id, levels=(*self.levels[:staying], level))
-        return grown, routed.unionByName(outcome).where("shard IS NULL").select("doc_id", "start", "stop")
 
+def whole_passages(documents: DataFrame) -> DataFrame:
+    """Each document that has an id as one passage."""
+    return project(texts(documents).where("doc_id IS NOT NULL"), "doc_id", start="0", text="binary(text)")
 
-def fragments_of(documents: DataFrame, depth: int) -> DataFrame:
-    """Overlapping pieces of the texts that hold each string of ``depth`` bytes once; equal ones under one ``anchor``."""
 
-    @F.arrow_udf("array<struct<start: int, length: int, anchor: bigint>>")
-    def cut(text: pa.Array) -> pa.Array:
-        return fragment_lists(text, depth)
+@keeps_only_result
+def shared_passages(documents: DataFrame, depth: int) -> DataFrame:
+    """Passages that hold every string of ``depth`` bytes which is in several documents, and little else.
 
-    whole = project(texts(documents).where("doc_id IS NOT NULL"), "doc_id", bytes="binary(text)")
-    pieces = whole.select("*", F.inline(cut("bytes")))
-    return project(pieces, "doc_id", "start", "anchor", text="substring(bytes, start + 1, length)")
+    Such a string has an anchor that is in several documents, so it is enough to bring the anchors' places together.
+    """
+    whole = whole_passages(documents)
+    shards = _shards_for(whole, BYTES_PER_SCREEN_SHARD)
+    seen = whole.mapInArrow(partial(sightings, depth=depth, shards=shards), _PARCEL)
+    runs = materialize(_runs(seen.groupBy("shard").applyInArrow(lambda shard: shared_spans(shard, shards), _PARCEL)))
+    pieces = let(
+        "transform(runs, run -> struct(run.start, substring(bytes, run.start + 1, run.stop - run.start)))", bytes="text"
+    )
+    return whole.join(runs, "doc_id").selectExpr("doc_id", f"inline({pieces}) AS (start, text)")
 
 
 @keeps_only_result
 def repeated_strings(documents: DataFrame, min_bytes: int = 50, batches: int = 4) -> DataFrame:
     """``doc_id`` and the ``runs`` covered by strings of ``min_bytes`` that a document with a smaller id has too.
 
-    The corpus passes through a new index in ``batches`` ranges of ids, whose number does not change the result. As
-    no later batch will come, fragments whose anchor is unique in the corpus can match nothing and are not indexed.
+    The corpus passes through a new index in ``batches`` ranges of ids, whose number does not change the result. As no
+    more will come, only its shared passages are indexed, and the last batch is scanned but not kept.
     """
-    fragments = fragments_of(documents, min_bytes)
-    anchors = repeated_keys(fragments, "anchor")
-    index = SuffixIndex.for_anchors(anchors, min_bytes)
-    routed = index.route(with_repeated(fragments, anchors, "anchor", spread_by="doc_id"))
-    shares = ", ".join(f"{part / batches}D" for part in range(1, batches + 1))
-    ids = aggregate(routed, ends=f"approx_percentile(doc_id, array({shares}), 100)", last="max(doc_id)").first()
-    ends = [*sorted({end for end in ids.ends or () if end < ids.last}), ids.last or 0]
-    spans = []
-    for after, last in pairwise([None, *ends]):
-        batch = routed.where(f"doc_id <= {last}" + ("" if after is None else f" AND doc_id > {after}"))
-        index, found = index.absorb(batch, last)
-        spans.append(found)
-    return maximal_runs(union_all(spans))
+    passages = shared_passages(documents, min_bytes)
+    index, found = SuffixIndex.sized_for(passages, min_bytes), []
+    *earlier, last = _in_batches(passages, batches)
+    for batch in earlier:
+        index, runs = index.add(batch)
+        found.append(runs)
+    return union_all([*found, index.matches(last)])
 
 
 def remove_repeated_strings(documents: DataFrame, min_bytes: int = 50, batches: int = 4) -> DataFrame:
@@ -139,6 +157,23 @@ def remove_repeated_strings(documents: DataFrame, min_bytes: int = 50, batches:
     return excise(documents, repeated_strings(documents, min_bytes, batches))
 
 
+def _shards_for(passages: DataFrame, bytes_per_shard: float) -> int:
+    return math.ceil((aggregate(passages, size="sum(length(text))").first().size or 1) / bytes_per_shard)
+
+
+def _runs(parcels: DataFrame) -> DataFrame:
+    return parcels.groupBy("shard").applyInArrow(
+        merged_runs, "doc_id bigint, runs array<struct<start: int, stop: int>>"
+    )
+
+
+def _in_batches(passages: DataFrame, count: int) -> list[DataFrame]:
+    shares = ", ".join(f"{part / count}D" for part in range(1, count + 1))
+    ends = aggregate(passages, ends=f"approx_percentile(doc_id, array({shares}), 100)").first().ends or []
+    reached = ["false", *(f"doc_id <= {end}" for end in sorted(set(ends))[:-1]), "true"]
+    return [passages.where(f"NOT ({earlier}) AND {current}") for earlier, current in pairwise(reached)]
+
+
 def _level_names(batches: int) -> list[str]:
-    digits = [digit for digit in reversed(range(batches.bit_length())) if batches >> digit & 1]
-    return [f"batches-{(batches >> digit + 1 << digit + 1) + 1}-to-{batches >> digit << digit}" for digit in digits]
+    sizes = [1 << digit for digit in reversed(range(batches.bit_length())) if batches >> digit & 1]
+    return [f"batches-{before + 1}-to-{last}" for before, last in pairwise(accumulate(sizes, initial=0))]

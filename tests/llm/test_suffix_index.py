@@ -7,8 +7,7 @@ import pytest
 
 from farelens.frames import union_all
 from farelens.llm import queries, suffix_index
-from farelens.llm.excision import maximal_runs
-from farelens.llm.suffix_index import SuffixIndex, remove_repeated_strings
+from farelens.llm.suffix_index import SuffixIndex, remove_repeated_strings, whole_passages
 from tests.building import values
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored_texts
@@ -22,12 +21,17 @@ def patchwork(count: int) -> dict[int, str]:
         start = random.randrange(len(source))
         return source[start : start + random.randint(35, 70)] + random.choice(["", "\0", prose(random.random(), 5)])
 
-    return {3 * number - 9: f"{stretch()}{stretch()} All rights reserved by the authors. {stretch()}" for number in range(count)}
+    return {
+        3 * number - 9: f"{stretch()}{stretch()} All rights reserved by the authors. {stretch()}"
+        for number in range(count)
+    }
 
 
-@pytest.mark.parametrize(("batches", "fragments_per_shard"), [(1, 40_000), (5, 100)])
-def test_any_number_of_batches_and_shards(spark, monkeypatch, batches, fragments_per_shard):
-    monkeypatch.setattr(suffix_index, "FRAGMENTS_PER_SHARD", fragments_per_shard)
+@pytest.mark.parametrize(("batches", "bytes_per_shard", "hot"), [(1, 10**6, 10**6), (5, 2000, 10)])
+def test_any_number_of_batches_and_shards(spark, monkeypatch, batches, bytes_per_shard, hot):
+    monkeypatch.setattr(suffix_index, "BYTES_PER_INDEX_SHARD", bytes_per_shard)
+    monkeypatch.setattr(suffix_index, "BYTES_PER_SCREEN_SHARD", 10 * bytes_per_shard)
+    monkeypatch.setattr(suffix_index, "HOT_OCCURRENCES", hot)
     edges = ["y" * 49, "y" * 49, "y" * 50, "y" * 50, "\0" * 60, "\0" * 51, "ab" * 3000, "ba" * 40, prose(5, 30) * 2]
     texts = patchwork(120) | dict(enumerate([*ODD_TEXTS, *ODD_TEXTS, *edges, prose(6, 40_000)], start=1000))
     found = remove_repeated_strings(documents(spark, texts), batches=batches)
@@ -49,13 +53,14 @@ def test_a_saved_index_takes_batch_after_batch_and_merges_equal_levels(spark, tm
     SuffixIndex(depth=40, shards=3).save(spark, location)
     spans, levels = [], []
     for first in range(0, 50, 10):
-        index, found = SuffixIndex.load(spark, location).add(documents(spark, list(texts.items())[first : first + 10]))
+        batch = documents(spark, list(texts.items())[first : first + 10])
+        index, found = SuffixIndex.load(spark, location).add(whole_passages(batch))
         index.save(spark, location)
         spans.append(found)
         levels.append(len(index.levels))
     assert levels == [1, 1, 2, 1, 2]
     expected = {doc_id: runs for doc_id, (runs, _) in plain.without_repeated_strings(texts, 40).items() if runs}
-    assert by_id(maximal_runs(union_all(spans)), "runs") == expected
+    assert by_id(union_all(spans), "runs") == expected
     with pytest.raises(ValueError, match="only ids above"):
         index.add(documents(spark, {0: "too early"}))
 
