@@ -19,7 +19,7 @@ from farelens.operators.joins import attach_groups, pin
 from farelens.operators.percentiles import percentiles
 from farelens.operators.sampling import contenders, with_draws, with_margin, worth_narrowing
 from farelens.schema import FEATURES, KEY, NODE
-from farelens.sources.scratch import keeps_only_result, materialize
+from farelens.sources.scratch import materialize, staged
 
 FLEETS_SCORED_IN_PLACE = 8
 TRIPS_PER_SHARD = 100_000
@@ -28,18 +28,18 @@ _SHOWN = (KEY, "trip_date", "company")
 _POOL = "'pool'"
 
 
-@keeps_only_result
 def label_per_company(features: DataFrame, settings: ForestSettings = DEFAULTS) -> DataFrame:
     """Score and flag every trip within its company. Companies too small to fill a tree share one forest, ``pooled``."""
     models = _models(features, settings.sample_size)
     sizes = models.select("model", "model_trips").distinct()
     largest = dict(sizes.orderBy(F.desc("model_trips"), "model").take(FLEETS_SCORED_IN_PLACE))
     trips = attach_groups(feature_matrix(features, *_SHOWN), models, ["company"], weight="trips").drop("trips")
-    nodes = materialize(_fit(trips, max(largest.values(), default=0), settings))
-    others = materialize(trips.where(~F.col("model").isin(*largest)))
-    scored = _score_in_shards(others, nodes.where(~F.col("model").isin(*largest)))
-    if largest:
-        scored = scored.unionByName(materialize(_score_in_place(trips, nodes, list(largest))))
+    is_other = ~F.col("model").isin(*largest)
+    with staged(_fit(trips, max(largest.values(), default=0), settings)) as nodes:
+        with staged(trips.where(is_other)) as others:
+            scored = _score_in_shards(others, nodes.where(is_other))
+        if largest:
+            scored = scored.unionByName(materialize(_score_in_place(trips, nodes, list(largest))))
     offsets = percentiles(scored, "raw_score", [settings.contamination_pct], by=["model"])
     labelled = with_labels(attach_groups(scored, offsets, ["model"], weight="row_count"), "percentile")
     group = (f"model = {_POOL} AS pooled", "row_count AS model_trips")
