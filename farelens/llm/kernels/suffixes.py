@@ -121,7 +121,7 @@ def route(batches: Iterable[pa.RecordBatch], depth: int, shards: int, hot: np.nd
             windows = crowd.spans_at(offsets, np.ones_like(offsets))
             homes = SpanHasher(text)(offsets, offsets + depth).view(np.int64) % shards
             yield from parcels(homes, windows, _substrings(text, offsets, windows["length"])).to_batches()
-            yield from by_document(crowd.matches(), shards).to_batches()
+            yield from _match_parcels(crowd, shards).to_batches()
 
 
 def absorb(routed: pa.Table, levels: pa.Table, depth: int, shards: int, keep: bool) -> pa.Table:
@@ -137,13 +137,18 @@ def absorb(routed: pa.Table, levels: pa.Table, depth: int, shards: int, keep: bo
         batch.scan(array)
         if level["merging"]:
             merging.append(array)
-    rows = [routed.filter(routed["text"].is_null()).cast(PARCEL), by_document(batch.matches(), shards)]
+    rows = [routed.filter(routed["text"].is_null()).cast(PARCEL), _match_parcels(batch, shards)]
     if keep:
         shard = (routed if len(routed) else levels)["shard"][0].as_py()
         rows.append(SuffixArray.merged([*merging, batch.novel()]).stored(shard))
     return pa.concat_tables(rows)
 
 
+def _match_parcels(batch: Batch, shards: int) -> pa.Table:
+    """A span takes far less room than the suffixes under it, so fewer shards and fuller parcels will do."""
+    return by_document(batch.matches(), shards // 16 + 1)
+
+
 def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     longest = lengths.max(initial=1)
     padded = sliding_window_view(np.pad(data, (0, longest)), longest)[starts]
