@@ -48,7 +48,8 @@ def find_personal_data(documents: DataFrame, detector: Detector | None = None) -
 
 def redaction_edits(documents: DataFrame, detector: Detector | None = None) -> DataFrame:
     """Per span ``doc_id``, ``start``, ``stop`` and the tag that is its ``replacement``."""
-    spans = find_personal_data(documents, detector).selectExpr("doc_id", "inline(spans)")
+    # Before a plain inline, Spark would run the detector once more to filter out the rows without spans.
+    spans = find_personal_data(documents, detector).selectExpr("doc_id", "inline_outer(spans)").dropna(subset="kind")
     return project(spans, "doc_id", "start", "stop", replacement="concat('[', upper(kind), ']')")
 
 
