@@ -2,7 +2,7 @@
 
 Equal sets are represented by one of them. Every member of a bucket is then compared with the bucket's pivot, which
 settles groups of near copies in linear time. Only buckets that still span several classes are searched further, and
-exactly, so the classes are those that comparing all pairs of every bucket would give.
+exactly, so no link is lost that comparing all pairs of every bucket would find.
 """
 
 from collections.abc import Callable
@@ -94,12 +94,24 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFra
 
 
 def _unsettled_members(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of buckets that span several classes, each marked as in or outside the bucket's largest class."""
+    """The members of buckets that span several classes, each marked as in or outside the bucket's largest class.
+
+    The same items tend to meet in many buckets. Those with the same least and largest class are therefore merged, so
+    that an item's set is sent to few of them.
+    """
     labelled = materialize(_with_class(members.where("size > 2").select("id", "bucket"), classes, "id"))
     parts = aggregate(labelled, "bucket", "class_id", part="count(*)")
-    buckets = aggregate(parts, "bucket", main="max_by(class_id, part)", parts="count(*)", size="sum(part)")
+    buckets = aggregate(
+        parts,
+        "bucket",
+        first="min(class_id)",
+        main="min_by(class_id, struct(-part, class_id))",
+        parts="count(*)",
+        size="sum(part)",
+    )
     mixed = salted_join(labelled, materialize(buckets.where("parts > 1")), "bucket", "size", spread_by="id")
-    return materialize(project(mixed, "id", "bucket", "class_id", outside="class_id != main"))
+    merged = project(mixed, "id", "class_id", bucket="xxhash64(first, main)", outside="class_id != main")
+    return materialize(merged.distinct())
 
 
 def _contenders(members: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFrame:
