@@ -15,7 +15,7 @@ from farelens.llm.text import repeated_keys, with_repeated
 from farelens.operators.joins import salted_join, split_by_keys
 from farelens.sources.scratch import keeps_only_result, materialize
 
-ELEMENTS_PER_BLOCK = 20_000
+ELEMENTS_PER_BLOCK = 100_000
 
 type Step = Callable[[DataFrame], DataFrame]
 
