@@ -1,19 +1,19 @@
 """Rejecting documents whose characters or common words are distributed unlike those of their language."""
 
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.frames import aggregate, over, project
 from farelens.llm.text import SPACE, let, texts, total, words
-from farelens.operators.joins import attach_groups, split_by_keys
+from farelens.operators.joins import join_groups, split_by_keys
 from farelens.sources.scratch import keeps_only_result, materialize
 
-# Whatever is in none of these classes, such as symbols and control characters, forms one more.
+# White space is a class too, and so is whatever is left, such as symbols and control characters.
 CHARACTER_CLASSES = {
-    "lower_case": r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}",
-    "space": SPACE,
+    "lower_case": ascii_lowercase + r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
     "upper_case": r"\p{Lu}\p{Lt}",
     "punctuation": r".,;:\x22\x27\p{Pd}\p{Ps}\p{Pe}\p{Pi}\p{Pf}",
     "digit": r"\p{N}",
@@ -57,15 +57,17 @@ def judge_documents(documents: DataFrame, rules: QualityRules = QualityRules())
     A reference holds each bin's median share over the language's distinct texts that pass the base rules, so neither
     junk nor copies shift it. A null ``lang`` is a language of its own. Each row is judged alone, whatever its id.
     """
-    tagged = texts(documents, "coalesce(string(lang), '') AS lang", "xxhash64(string(text), string(lang)) AS content_hash")
-    equipped = attach_groups(tagged, _vocabularies(tagged, rules.common_words), ["lang"], "documents")
+    tagged = texts(
+        documents, "coalesce(string(lang), '') AS lang", "xxhash64(string(text), string(lang)) AS content_hash"
+    )
+    equipped = join_groups(tagged, _vocabularies(tagged, rules.common_words), "lang", "documents", spread_by="doc_id")
     profiles = project(
         materialize(measure(equipped, "doc_id", "lang", "content_hash")),
         "*",
         base_failed=f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_pct} * n_words",
     )
     compared = project(
-        attach_groups(profiles, _references(profiles, rules), ["lang"], "documents"),
+        join_groups(profiles, _references(profiles, rules), "lang", "documents", spread_by="doc_id"),
         "*",
         character_distance=f"if({total('class_counts')} >= {rules.min_characters_to_compare}, "
         f"{jensen_shannon_distance('class_counts', 'class_reference')}, NULL)",
@@ -79,7 +81,9 @@ def judge_documents(documents: DataFrame, rules: QualityRules = QualityRules())
         f"OR word_distance > sqrt({rules.max_word_distance**2} + {noise})"
     )
     kept = f"NOT base_failed AND ({too_far}) IS NOT TRUE AS kept"
-    return project(compared, "doc_id", *_COUNTS, "base_failed", kept, "character_distance", "word_distance", "content_hash")
+    return project(
+        compared, "doc_id", *_COUNTS, "base_failed", kept, "character_distance", "word_distance", "content_hash"
+    )
 
 
 def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -102,48 +106,70 @@ def measure(documents: DataFrame, *kept: str) -> DataFrame:
     # Each class is stripped from what the commoner ones left, so only the first pass sees the whole text.
     remainders = ["text"]
     for name, members in CHARACTER_CLASSES.items():
-        documents = documents.selectExpr("*", f"regexp_replace({remainders[-1]}, r'[{members}]+', '') AS after_{name}")
+        stripped = f"regexp_replace({remainders[-1]}, r'[{SPACE}{members}]+', '')"
+        documents = documents.selectExpr("*", f"{stripped} AS after_{name}")
         remainders.append(f"after_{name}")
     split = project(
         documents,
         *kept,
         "vocabulary",
-        remaining=f"array({', '.join(f'length({remainder})' for remainder in remainders)})",
-        n_symbols=f"bigint(regexp_count({remainders[-1]}, '[{SYMBOLS}]'))",
+        characters="length(text)",
+        remaining=f"array({', '.join(f'length({remainder})' for remainder in remainders[1:])})",
+        n_symbols=f"bigint(length({remainders[-1]}) - length(translate({remainders[-1]}, '{SYMBOLS}', '')))",
         words=words("text"),
         lines=f"filter(split(text, '\\n'), line -> line RLIKE r'[^{SPACE}]')",
     )
-    trigrams = (
-        "transform(slice(words, 1, greatest(size(words) - 2, 0)), "
-        "(word, place) -> struct(xxhash64(word, words[place + 1], words[place + 2]) AS hash, place AS place))"
-    )
-    indexed = project(
+    counted = project(
         split,
+        "*",
+        word_chars="bigint(length(concat_ws('', words)))",
+        common=_uses_of_vocabulary(),
+        marks=_trigram_marks(),
+    )
+    return project(
+        counted,
         *kept,
-        "vocabulary",
+        "word_chars",
         "n_symbols",
         n_words="bigint(size(words))",
         n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
-        class_counts="transform(remaining, (count, place) -> count - coalesce(get(remaining, place + 1), 0))",
-        common="filter(words, word -> array_contains(vocabulary, word))",
-        trigrams=f"sort_array({trigrams})",
+        n_repeat_words=_words_in_repeats(),
+        class_counts="zip_with(array(characters, word_chars) || remaining, array(word_chars) || remaining, "
+        "(before, after) -> before - coalesce(after, 0))",
+        word_counts=f"array_append(common, size(words) - bigint({total('common')}))",
     )
-    repeated = "filter(trigrams, (it, rank) -> it.hash IN (get(trigrams, rank - 1).hash, get(trigrams, rank + 1).hash))"
-    covered = f"flatten(transform({repeated}, it -> array(it.place, it.place + 1, it.place + 2)))"
-    return project(
-        indexed,
-        *kept,
-        "n_words",
-        "n_symbols",
-        "n_dup_lines",
-        "class_counts",
-        word_chars=f"bigint({total('class_counts')}) - class_counts[{list(CHARACTER_CLASSES).index('space')}]",
-        n_repeat_words=f"bigint(size(array_distinct({covered})))",
-        word_counts="array_append(transform(vocabulary, word -> size(common) - size(array_remove(common, word))), "
-        "int(n_words) - size(common))",
+
+
+def _uses_of_vocabulary() -> str:
+    return let(
+        "transform(wanted, word -> size(found) - size(array_remove(found, word)))",
+        wanted="array_compact(vocabulary)",
+        longest="array_max(transform(wanted, word -> octet_length(word)))",
+        found="filter(words, word -> octet_length(word) <= longest AND array_contains(wanted, word))",
     )
 
 
+def _trigram_marks() -> str:
+    """For each run of three words, a short hash above its place in one number, because numbers sort fast."""
+    mark = "shiftleft(hashes[place] ^ shiftright(hashes[place + 1], 16) ^ shiftright(third, 32), 32) | place"
+    marks = f"transform(slice(hashes, 3, size(hashes)), (third, place) -> {mark})"
+    return f"sort_array({let(marks, hashes='transform(words, word -> xxhash64(word))')})"
+
+
+def _words_in_repeats() -> str:
+    """Only the runs whose ``marks`` tie in their hash are compared as text."""
+
+    def tied(items: str, key: str) -> str:
+        own, before, after = map(key.format, ("it", f"get({items}, rank - 1)", f"get({items}, rank + 1)"))
+        return f"filter({items}, (it, rank) -> {own} = {before} OR {own} = {after})"
+
+    places = f"transform({tied('marks', 'shiftright({}, 32)')}, mark -> int(mark & {2**31 - 1}))"
+    covered = f"transform({tied('suspects', '{}.trigram')}, it -> array(it.place, it.place + 1, it.place + 2))"
+    trigram = "concat_ws(' ', words[place], words[place + 1], words[place + 2])"
+    suspects = f"sort_array(transform({places}, place -> struct({trigram} AS trigram, place AS place)))"
+    return let(f"bigint(size(array_distinct(flatten({covered}))))", suspects=suspects)
+
+
 def _shares(counts: str) -> str:
     return let(f"transform({counts}, count -> try_divide(count, whole))", whole=total(counts))
 
@@ -173,7 +199,7 @@ def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     references = aggregate(
         shares,
         "lang",
-        class_reference=medians("classes", len(CHARACTER_CLASSES) + 1),
+        class_reference=medians("classes", len(CHARACTER_CLASSES) + 2),
         word_reference=medians("words", rules.common_words + 1),
     )
     return aggregate(profiles, "lang", documents="count(*)").join(references, "lang", "left")
