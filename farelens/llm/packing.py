@@ -15,7 +15,7 @@ from farelens.llm.vocabulary import broadcast_vocabulary
 from farelens.sources.scratch import materialize
 
 CAPACITY = 1024
-PIECES_PER_SHARE = 2_000
+PIECES_PER_SHARE = 50
 MOST_SHARES = 16_384
 
 _SLOT = dict.fromkeys(["length", "first_rank", "last_rank", "each", "first_sequence", "first_offset"], "bigint")
