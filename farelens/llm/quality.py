@@ -35,7 +35,7 @@ class QualityRules:
     common_words: int = 16
     # Below these sizes a histogram or a reference says too little, and its test is skipped.
     min_characters_to_compare: int = 200
-    min_words_to_compare: int = 100
+    min_words_to_compare: int = 50
     min_reference_documents: int = 10
 
 

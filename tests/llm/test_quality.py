@@ -5,7 +5,7 @@ import math
 import pytest
 
 from farelens.llm import queries
-from farelens.llm.quality import drop_low_quality, jensen_shannon_distance, judge_documents
+from farelens.llm.quality import QualityRules, drop_low_quality, jensen_shannon_distance, judge_documents
 from tests.building import values
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored_texts
@@ -46,6 +46,19 @@ def test_junk_goes_even_if_its_copies_are_most_of_the_corpus(spark):
     assert values(kept, "doc_id", "text") == values(documents(spark, clean + unknown), "doc_id", "text")
 
 
+def test_short_menus_go_and_short_prose_stays(spark):
+    # The menus are made up by putting bars between invented words.
+    menus = {100 + number: " | ".join(prose(100 + number, 30).split()) for number in range(10)}
+    texts = {number: prose(number, 50 + 5 * number) for number in range(40)} | menus | {200: "a | b | c | d | e | f"}
+    rules = QualityRules(min_words=10, max_character_distance=1)
+    found = by_id(judge_documents(documents(spark, texts), rules), "kept", "word_distance IS NULL")
+    assert found == {doc_id: (doc_id not in menus, doc_id == 200) for doc_id in texts}
+
+
+def test_an_empty_table(spark):
+    assert values(drop_low_quality(documents(spark, {}))) == []
+
+
 def test_verdicts_agree_with_labels_that_were_never_seen(spark, corpus_dir):
     judged = queries.quality_verdicts(spark, corpus_dir)
     counts = {doc_id: plain.text_counts(text) for doc_id, text in stored_texts(corpus_dir).items()}
