@@ -20,20 +20,25 @@ MAX_SALTS = 16_384
 
 
 def pin(summary: DataFrame) -> DataFrame:
-    """Compute a summary once: it is kept in the plan itself if it has few rows, and in scratch storage otherwise."""
+    """Compute a summary once, into scratch storage. If it has few rows, they are then kept in the plan itself."""
+    stored = materialize(summary)
+    return _fetch_if_small(stored) or stored
+
+
+def pin_few(summary: DataFrame) -> DataFrame:
+    """``pin`` for a summary whose rows are few by construction, and so need not be written first."""
     return _fetch_if_small(summary) or materialize(summary)
 
 
 def attach_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
     """Give each row the columns of its group, and drop rows whose group is not listed. Null keys match each other.
 
-    ``groups`` has one row per key, and its ``weight`` column says how many rows that key has. Few groups are
-    broadcast. Of many, only the heavy ones are, so that each key left to the shuffle holds a negligible share of the
-    rows. A key that may be hot must therefore be listed, even if its rows are filtered out afterwards.
+    ``groups`` is a pinned summary with one row per key, whose ``weight`` column says how many rows that key has. Few
+    groups are broadcast. Of many, only the heavy ones are, so that each key left to the shuffle holds a negligible
+    share of the rows. A key that may be hot must therefore be listed, even if its rows are filtered out afterwards.
     """
     if small := _fetch_if_small(groups):
         return _join(rows, F.broadcast(small), keys, "inner")
-    groups = materialize(groups)
     total = aggregate(groups, total=f"sum({weight})").first().total
     # Fewer than n groups can each hold more than one n-th of the total.
     heavy = F.broadcast(groups.where(f"{weight} > {total // MAX_BROADCAST_GROUPS}"))
@@ -93,7 +98,7 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     if key_bytes <= MAX_BROADCAST_KEY_BYTES:
         return rows.join(F.broadcast(unwanted), key, "left_anti")
     marks = project(unwanted.distinct(), key, is_unwanted="true")
-    groups = aggregate(rows, key, key_rows="count(*)").join(marks, key, "left")
+    groups = pin(aggregate(rows, key, key_rows="count(*)").join(marks, key, "left"))
     return attach_groups(rows, groups, [key], "key_rows").where("is_unwanted IS NULL").drop("key_rows", "is_unwanted")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from farelens.frames import aggregate, over, project
 from farelens.functions import temporal
 from farelens.functions.numeric import BINS_PER_MAGNITUDE, magnitude_bin
-from farelens.operators.joins import attach_groups, pin
+from farelens.operators.joins import attach_groups, pin, pin_few
 from farelens.operators.moments import long_form
 from farelens.schema import MEASURES
 
@@ -39,11 +39,12 @@ def percentiles(
     each_pct = f"explode(array({', '.join(map(str, dict.fromkeys(pcts)))}))"
     too_wide = f"low < high AND size > row_count * {rank_error}"
 
-    brackets = pin(_first_brackets(values, by, each_pct))
+    keep = pin if by else pin_few
+    brackets = keep(_first_brackets(values, by, each_pct))
     while not brackets.where(too_wide).isEmpty():
         beside = attach_groups(project(values, "*", pct=each_pct), brackets, [*by, "pct"], weight="row_count")
         narrowed = _narrower_brackets(beside.where(f"{too_wide} AND value BETWEEN low AND high"), [*by, "pct"])
-        brackets = pin(brackets.where(f"NOT ({too_wide})").unionByName(narrowed))
+        brackets = keep(brackets.where(f"NOT ({too_wide})").unionByName(narrowed))
 
     # Only the last of a run of equal values has a different neighbour to interpolate towards.
     step = f"(next_value - low) * CAST({_POSITION} - {_RANK} AS DOUBLE)"

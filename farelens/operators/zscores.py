@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from farelens.frames import aggregate, computed_once, project
 from farelens.functions import temporal
 from farelens.functions.numeric import double, sample_deviation, zscore
-from farelens.operators.joins import attach_groups
+from farelens.operators.joins import attach_groups, pin
 from farelens.operators.moments import deviation, long_form, moments, running_moments
 from farelens.schema import KEY, MEASURES, ROUTE, ZSCORE_OF, ZSCORES
 
@@ -102,7 +102,7 @@ def route_outliers(clean: DataFrame, limit: float = OUTLIER_LIMIT) -> DataFrame:
         **{f"{name}_deviation": sample_deviation(name) for name in measures},
     )
     scores = {ZSCORE_OF[name]: zscore(name, f"{name}_mean", f"{name}_deviation") for name in measures}
-    compared = attach_groups(routed, routes, ROUTE, weight="route_trips")
+    compared = attach_groups(routed, pin(routes), ROUTE, weight="route_trips")
     scored = project(compared, KEY, "trip_date", *ROUTE, "route_trips", **scores)
     return scored.where(f"{largest_zscore(list(scores))} > {double(limit)}")
 

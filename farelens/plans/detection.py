@@ -15,7 +15,7 @@ from farelens.forest.model import Forest
 from farelens.forest.scoring import anomaly_results
 from farelens.forest.training import DEFAULTS, ForestSettings, grow_forest, training_trips
 from farelens.operators.anomaly_reports import anomaly_rate
-from farelens.operators.joins import pin
+from farelens.operators.joins import pin_few
 from farelens.operators.sampling import sample_exact, subsample
 from farelens.sources.scratch import materialize, scope
 from farelens.sources.warehouse import Table
@@ -61,7 +61,7 @@ def publish_results(
 def train_and_explain(trips: DataFrame, settings: ForestSettings = DEFAULTS) -> tuple[Forest, DataFrame]:
     """A new forest and its feature ranking."""
     with _trained(trips, settings) as (forest, sample):
-        return forest, pin(feature_importance(sample, forest))
+        return forest, pin_few(feature_importance(sample, forest))
 
 
 @contextmanager

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farelens.frames import aggregate, over, project
-from farelens.operators.joins import attach_groups
+from farelens.operators.joins import attach_groups, pin
 from farelens.sources.scratch import materialize
 
 # The part files that Spark writes into one folder are one batch, and that folder stands for them.
@@ -32,7 +32,7 @@ def read_batch_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     in_order = over(["batch_id"], "file_path, piece")
     pieces = project(pieces, "*", extra_header=f"int(piece = 0 AND row_number() {in_order} > 1)")
-    pieces = project(pieces, "*", lines_before=f"sum(size - extra_header) {in_order} - size")
+    pieces = pin(project(pieces, "*", lines_before=f"sum(size - extra_header) {in_order} - size"))
     placed = attach_groups(lines, pieces, ["file_path", "piece"], "size").where("place >= first_place + extra_header")
     return project(placed, "batch_id", "lines_before + place - first_place + 1 AS line_no", "line_text")
 

@@ -53,6 +53,21 @@ def test_hot_keys_never_reach_the_shuffle(spark, tiny_limits, monkeypatch):
         assert max(Counter(values(joined, "spark_partition_id()")).values()) < 500
 
 
+@pytest.mark.parametrize("size", [2, 50], ids=["few", "many"])
+def test_a_pinned_summary_is_computed_once(spark, tiny_limits, size):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(size)
+    groups = joins.pin(aggregate(rows.mapInArrow(counting, rows.schema), "id", members="count(*)"))
+    assert values(joins.attach_groups(rows, groups, ["id"], "members"), "members") == [1] * size
+    assert computed.value == size
+
+
 def test_removing_keys_spares_null_keys(spark, rows):
     unwanted = spark.sql("SELECT explode(array('hot', '1', 'absent', NULL)) AS key")
     expected = [number for number in range(90) if number % 3 and number % 30 != 1]
