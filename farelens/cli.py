@@ -22,10 +22,11 @@ from farelens.schema import BATCH_LINE, FEED, ddl
 from farelens.session import build_session
 from farelens.sources.batch_lines import read_batch_lines
 from farelens.sources.key_index import rebuild_key_index
+from farelens.sources.rewrite import day_folders
 from farelens.sources.warehouse import Warehouse
 from farelens.streaming import alerts, corrections, monitors, scoring
 from farelens.streaming import loading as stream_loading
-from farelens.streaming.messages import message_table
+from farelens.streaming.messages import Receipts, message_table
 from farelens.streaming.replay import BYTES_PER_TRIGGER, read_landing, run_available
 
 log = logging.getLogger(__name__)
@@ -162,6 +163,17 @@ def stream(warehouse: Warehouse, job: StreamJobName, landing: str, bytes_per_tri
         warehouse.table("feed_gaps").replace(monitors.silences(warehouse.table("feed_activity").read()))
 
 
+def compact_streams(warehouse: Warehouse, file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Merge the small files and rows that the score, quality, alerts and gaps streams left. Stop those first."""
+    increments, fare_alerts = monitors.quality_increments(warehouse), message_table(warehouse, "fare_alerts")
+    monitors.compact_increments(increments)
+    monitors.compact_activity(warehouse.table("feed_activity"))
+    receipts = (Receipts.beside(output).table for output in (increments, fare_alerts))
+    for table in (message_table(warehouse, "scored_messages"), fare_alerts, *receipts):
+        if day_folders(table, table.folder()):
+            compact_days(table, file_bytes=file_bytes)
+
+
 def query(warehouse: Warehouse, name: str, data: str) -> None:
     """Run a ready-made query on a folder of input tables, and save its result as the table NAME_result."""
     queries = all_queries()
@@ -189,6 +201,7 @@ COMMANDS = (
     retrain,
     score,
     stream,
+    compact_streams,
     query,
 )
 

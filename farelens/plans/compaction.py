@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 << 20
 
-_REPORT = {"trip_date": "date", "files_before": "bigint", "files_after": "bigint"}
+_FILE_COUNTS = {"files_before": "bigint", "files_after": "bigint"}
 
 
 def compact_days(
@@ -31,16 +31,17 @@ def compact_days(
     Without ``days`` the whole table is looked at, rows without a date included. The new files replace the old ones
     only after they were read back and found to hold the same rows.
     """
-    stored = read_for_update(target)
+    stored, column = read_for_update(target), target.partition_by
     before = _file_sizes(target, days)
     allowed = {day: math.ceil(sum(sizes) / file_bytes) for day, sizes in before.items()}
     if crowded := {day: files for day, files in allowed.items() if len(before[day]) > files}:
-        rows, rewrite = stored.where(among_days("trip_date", crowded)), DayRewrite.of(target)
-        rewrite.prepare(crowded, _in_files(rows, crowded), check=partial(_require_same_rows, rows))
+        rows, rewrite = stored.where(among_days(column, crowded)), DayRewrite.of(target)
+        rewrite.prepare(crowded, _in_files(rows, column, crowded), check=partial(_require_same_rows, column, rows))
         rewrite.finish()
     log.info("Rewrote %d of %d days of %s", len(crowded), len(before), target.name)
     after = _file_sizes(target, days)
-    return local_frame(target.spark, [(day, len(sizes), len(after[day])) for day, sizes in before.items()], _REPORT)
+    counts = [(day, len(sizes), len(after[day])) for day, sizes in before.items()]
+    return local_frame(target.spark, counts, {column: "date"} | _FILE_COUNTS)
 
 
 def _file_sizes(table: Table, days: Collection[date | None] | None) -> dict[date | None, list[int]]:
@@ -52,18 +53,19 @@ def _file_sizes(table: Table, days: Collection[date | None] | None) -> dict[date
     }
 
 
-def _in_files(stored: DataFrame, files: Mapping[date | None, int]) -> DataFrame:
+def _in_files(stored: DataFrame, column: str, files: Mapping[date | None, int]) -> DataFrame:
     """Deal each day's rows to at most as many tasks as it may have files. Exact copies are spread like other rows."""
     quotas = F.broadcast(local_frame(stored.sparkSession, files.items(), {"day": "date", "files": "bigint"}))
     placed = project(stored, "*", place="xxhash64(_metadata.file_name, _metadata.row_index)")
-    dealt = placed.join(quotas, F.expr("trip_date <=> day"))
+    dealt = placed.join(quotas, F.expr(f"{column} <=> day"))
     tasks = stored.sparkSession.sparkContext.defaultParallelism + sum(files.values()) - len(files)
-    return dealt.repartition(tasks, "trip_date", F.expr("pmod(place, files)")).select(stored.columns)
+    return dealt.repartition(tasks, column, F.expr("pmod(place, files)")).select(stored.columns)
 
 
-def _require_same_rows(old: DataFrame, new: DataFrame) -> None:
+def _require_same_rows(column: str, old: DataFrame, new: DataFrame) -> None:
     """Compare each day by its number of rows and the sums of two 64-bit hashes of them, so that no row is shuffled."""
     sums = {f"sum_{seed}": f"sum(CAST({row_hash(old.columns, seed)} AS DECIMAL(20)))" for seed in (1, 2)}
-    before, after = (aggregate(rows, "trip_date", size="count(*)", **sums) for rows in (old, new))
-    if differing := distinct_days(aggregate(before.union(after), *before.columns, sides="count(*)").where("sides = 1")):
+    before, after = (aggregate(rows, column, size="count(*)", **sums) for rows in (old, new))
+    unmatched = aggregate(before.union(after), *before.columns, sides="count(*)").where("sides = 1")
+    if differing := distinct_days(unmatched, column):
         raise RuntimeError(f"Compaction would change the rows of {', '.join(sorted(map(str, differing)))}.")

@@ -31,7 +31,7 @@ def load_files(lines: DataFrame, target: RawTable) -> DataFrame:
             graded = attach_groups(batch_files.sound_trips(inspected), files, ["batch_id"], weight="data_lines")
             batch = graded.where(_PASSED).drop("data_lines", "verdict")
             stored = days_holding(target, batch, merge.identity(merge.BATCH_FILES), batch_rows)
-            target.append(merge.new_trips(batch, stored, merge.BATCH_FILES, batch_rows, exactly_once=True))
+            target.append_from(batch, merge.new_trips(batch, stored, merge.BATCH_FILES, batch_rows, exactly_once=True))
             days = distinct_days(batch, temporal.day(START))
     grades = pin(_with_inserts(grades, target.read().where(temporal.among_days("trip_date", days))))
     _report(grades, file_grades(target))

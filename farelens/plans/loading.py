@@ -17,8 +17,9 @@ from farelens.operators.dedup import dedup_trips
 from farelens.operators.windows import LoadWindow, daily_windows, extract_window, extract_windows, monthly_windows
 from farelens.schema import KEY, TRIP
 from farelens.sources import scratch
+from farelens.sources.key_index import possible_matches
 from farelens.sources.rewrite import read_for_update
-from farelens.sources.warehouse import Table
+from farelens.sources.warehouse import RawTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +59,7 @@ class LoadReport:
     nulls: Mapping[str, int]
 
 
-def load_window(source: DataFrame, first_day: date, target: Table) -> LoadReport:
+def load_window(source: DataFrame, first_day: date, target: RawTable) -> LoadReport:
     """Extract the 31 days from ``first_day``, check and deduplicate them, and insert the trips that are new.
 
     The batch is saved first, so that the source is read once and the rows that were checked are the rows that load.
@@ -74,14 +75,15 @@ def load_window(source: DataFrame, first_day: date, target: Table) -> LoadReport
             if duplicate_rows := gate.extracted_rows - staged_rows:
                 log.warning("Window %s: %d rows repeat a key, %d are left", first_day, duplicate_rows, staged_rows)
             delivered = project(staged, "*", window_start=f"DATE '{first_day}'")
-            target.append(merge.absent_trips(delivered, read_for_update(target), staged_rows))
+            stored = possible_matches(target, staged.dropna(subset=KEY), merge.identity(), staged_rows)
+            target.append_from(delivered, merge.absent_trips(delivered, stored, staged_rows))
     report = LoadReport(gate.extracted_rows, staged_rows, staged_rows, target.read().count(), nulls)
     log.info("Window %s: %s", first_day, report)
     return report
 
 
 def load_windows(
-    source: DataFrame, windows: Sequence[LoadWindow], target: Table, exactly_once: bool = False
+    source: DataFrame, windows: Sequence[LoadWindow], target: RawTable, exactly_once: bool = False
 ) -> list[GateResult]:
     """Load many windows in one merge, with the outcome of loading them one by one in date order.
 
@@ -94,7 +96,7 @@ def load_windows(
     return gates
 
 
-def backfill(source: DataFrame, first_month: date, last_month: date, target: Table) -> list[GateResult]:
+def backfill(source: DataFrame, first_month: date, last_month: date, target: RawTable) -> list[GateResult]:
     """Load a 31-day window for every month of a range, and report the rows that the target holds from each.
 
     Running it again on the same source inserts nothing, not even trips without a key.
@@ -110,7 +112,7 @@ def backfill(source: DataFrame, first_month: date, last_month: date, target: Tab
 def resume_backfill(
     source: DataFrame,
     windows: Sequence[LoadWindow],
-    target: Table,
+    target: RawTable,
     journal: Table,
     on_written: Callable[[LoadWindow], None] | None = None,
 ) -> list[GateResult]:
@@ -139,7 +141,7 @@ def staged_batches(source: DataFrame, windows: Sequence[LoadWindow]) -> Abstract
     return scratch.staged(extract_windows(source, windows), partition_by="window_start")
 
 
-def catch_up_days(source: DataFrame, first_day: date, last_day: date, target: Table) -> DataFrame:
+def catch_up_days(source: DataFrame, first_day: date, last_day: date, target: RawTable) -> DataFrame:
     """Load the days for which the source has a trip key that the target lacks, and return an account of every day.
 
     A day's trip without a key is inserted only together with such keys, so a second run changes nothing.
@@ -169,10 +171,11 @@ def _gates(batches: DataFrame, windows: Sequence[LoadWindow]) -> list[GateResult
     return [_gate(window, counts.get(window.start)) for window in windows]
 
 
-def _merge(batches: DataFrame, passed: Sequence[GateResult], target: Table, exactly_once: bool) -> None:
+def _merge(batches: DataFrame, passed: Sequence[GateResult], target: RawTable, exactly_once: bool) -> None:
     chosen = batches.where(among_days("window_start", (gate.window.start for gate in passed)))
     batch_rows = sum(gate.extracted_rows for gate in passed)
-    target.append(merge.new_trips(chosen, read_for_update(target), merge.WINDOWS, batch_rows, exactly_once))
+    stored = possible_matches(target, chosen, merge.identity(merge.WINDOWS), batch_rows)
+    target.append_from(chosen, merge.new_trips(chosen, stored, merge.WINDOWS, batch_rows, exactly_once))
 
 
 def _gate(window: LoadWindow, counts: Row | None) -> GateResult:

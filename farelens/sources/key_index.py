@@ -34,6 +34,13 @@ def days_holding(target: RawTable, batch: DataFrame, identity: str, batch_rows:
     return read_for_update(target).where(among_days("trip_date", days))
 
 
+def possible_matches(target: RawTable, batch: DataFrame, identity: str, batch_rows: int) -> DataFrame:
+    """``days_holding`` for a job that runs too seldom to be worth a new index: without one, it gets all days."""
+    if target.keys.is_published():
+        return days_holding(target, batch, identity, batch_rows)
+    return read_for_update(target)
+
+
 def matching_entries(target: RawTable, hashes: DataFrame, batch_rows: int) -> DataFrame:
     """The index entries for at most ``batch_rows`` values of ``key_hash``. The index itself is never shuffled."""
     entries = target.keys.read()

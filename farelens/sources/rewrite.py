@@ -17,8 +17,6 @@ from farelens.frames import project
 from farelens.sources import paths
 from farelens.sources.warehouse import NO_VALUE, Table
 
-_DAY_PREFIX = "trip_date="
-
 # Empty files that record how far a rewrite has come.
 _BINDING, _DAY_CLEARED, _FINISHED = "_binding", "_cleared", "_finished"
 
@@ -46,11 +44,11 @@ class DayRewrite:
         spark, stored = self.target.spark, self.target.read()
         values = {name: f"CAST({name if name in rows.columns else 'NULL'} AS {kind})" for name, kind in stored.dtypes}
         writer = project(rows, **values).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.folder, mode="overwrite", partitionBy="trip_date")
+        writer.parquet(self.folder, mode="overwrite", partitionBy=self.target.partition_by)
         if check:
             check(spark.read.schema(stored.schema).parquet(self.folder))
         for day in days:
-            paths.make_folder(spark.sparkContext, f"{self.folder}/{_DAY_PREFIX}{day or NO_VALUE}")
+            paths.make_folder(spark.sparkContext, f"{self.folder}/{self.target.partition_by}={day or NO_VALUE}")
         paths.mark(spark.sparkContext, f"{self.folder}/{_BINDING}")
 
     def finish(self) -> None:
@@ -75,7 +73,7 @@ class DayRewrite:
 def rewrite_days(target: Table, days: Iterable[date | None], rows: DataFrame) -> None:
     """Make the given days hold exactly ``rows``, which may be read from the target itself."""
     rewrite = DayRewrite.of(target)
-    rewrite.prepare(days, rows.hint("rebalance", "trip_date"))
+    rewrite.prepare(days, target.arranged(rows))
     rewrite.finish()
 
 
@@ -90,5 +88,6 @@ def read_for_update(target: Table) -> DataFrame:
 
 def day_folders(table: Table, folder: str) -> dict[date | None, str]:
     """The name of each day's subfolder in a folder that is laid out like the table."""
-    names = paths.listing(table.spark.sparkContext, folder, _DAY_PREFIX)
-    return {None if NO_VALUE in name else date.fromisoformat(name.removeprefix(_DAY_PREFIX)): name for name in names}
+    prefix = f"{table.partition_by}="
+    names = paths.listing(table.spark.sparkContext, folder, prefix)
+    return {None if NO_VALUE in name else date.fromisoformat(name.removeprefix(prefix)): name for name in names}

@@ -14,8 +14,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from farelens.frames import project
+from farelens.functions import temporal
 from farelens.functions.trip import identity
-from farelens.schema import DELIVERIES, RAW, Layout, ddl
+from farelens.schema import DELIVERIES, RAW, START, Layout, ddl
 from farelens.sources import paths, scratch
 
 # How a null partition value is spelled in the name of its folder.
@@ -182,6 +183,11 @@ class RawTable(Table):
         with self._announced(rows) as trips:
             super().append(trips)
 
+    def append_from(self, batch: DataFrame, chosen: DataFrame) -> None:
+        """Add rows that were chosen from a stored batch. All its keys are announced, so no copy has to be saved."""
+        self.announce(project(batch.drop("trip_date"), "*", trip_date=temporal.day(START)))
+        super().append(chosen)
+
     def replace(self, rows: DataFrame, buckets: int = 1) -> DataFrame:
         with self._announced(rows) as trips:
             return super().replace(trips, buckets)

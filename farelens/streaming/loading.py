@@ -57,7 +57,7 @@ def insert_messages(batch: DataFrame, target: RawTable) -> None:
     """Insert one micro-batch's new trips. Only the days on which the key index finds their keys are read."""
     batch_rows = batch.count()
     stored = days_holding(target, batch, merge.identity(merge.FEED), batch_rows)
-    target.append(merge.new_trips(batch, stored, merge.FEED, batch_rows, exactly_once=True))
+    target.append_from(batch, merge.new_trips(batch, stored, merge.FEED, batch_rows, exactly_once=True))
 
 
 def _ledger_entries(grades: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from farelens.frames import aggregate, project
 from farelens.functions import temporal
 from farelens.operators.dedup import first_per_key
+from farelens.sources.rewrite import read_for_update
 from farelens.sources.scratch import staged
 from farelens.sources.warehouse import Table, Warehouse
 
@@ -34,7 +35,8 @@ class Receipts:
 
     def before(self, epoch: int, batch: DataFrame) -> DataFrame:
         """The distinct ``message_id`` of earlier messages that the batch could be delivering again."""
-        return self.table.read().where(f"epoch < {epoch} AND {_same_period(batch)}").select("message_id").distinct()
+        earlier = read_for_update(self.table).where(f"epoch < {epoch} AND {_same_period(batch)}")
+        return earlier.select("message_id").distinct()
 
     def record(self, epoch: int, messages: DataFrame) -> None:
         """Note that the micro-batch took in these messages."""
@@ -54,7 +56,7 @@ def one_delivery_each(deliveries: DataFrame) -> DataFrame:
 def append_unseen(deliveries: DataFrame, table: Table) -> None:
     """Append, once each, the messages that a table of messages does not hold yet."""
     with staged(_with_publish_date(deliveries)) as arrived:
-        stored = table.create(dict(arrived.dtypes)).read().where(_same_period(arrived)).select("message_id")
+        stored = read_for_update(table.create(dict(arrived.dtypes))).where(_same_period(arrived)).select("message_id")
         table.append(one_delivery_each(arrived).join(stored, "message_id", "left_anti"))
 
 

@@ -21,6 +21,7 @@ _FLAGS = {
     "late_messages": f"publish_time > {END} + INTERVAL 1 HOUR",
 }
 _COUNTS = ("deliveries", "messages", *_FLAGS)
+_TOTALS = {name: f"sum({name})" for name in _COUNTS}
 
 _INCREMENT = {"hour_start": "timestamp_ntz"} | dict.fromkeys([*_COUNTS, "epoch"], "bigint")
 _ACTIVITY = {"company": "string", "period": "bigint", "first_heard": "timestamp_ntz", "last_heard": "timestamp_ntz"}
@@ -50,10 +51,18 @@ def monitor_quality(feed: DataFrame, increments: Table) -> DataStreamWriter:
 
 def hourly_quality(increments: DataFrame) -> DataFrame:
     """The monitor's counts per hour, and whether that hour's messages would have passed the load's gate."""
-    totals = aggregate(increments, "hour_start", **{name: f"sum({name})" for name in _COUNTS})
+    totals = aggregate(increments, "hour_start", **_TOTALS)
     return project(totals, "*", passed=f"{' + '.join(GATE_FAULTS)} = 0")
 
 
+def compact_increments(increments: Table) -> None:
+    """Add up the micro-batches of a stopped monitor. The last one, which a restart may repeat, stays apart."""
+    rows = increments.read()
+    if last := aggregate(rows, last="max(epoch)").first().last:
+        renumbered = project(rows, "* EXCEPT (epoch)", epoch=f"greatest(epoch, {last - 1}L)")
+        increments.replace(aggregate(renumbered, "hour_start", "epoch", **_TOTALS))
+
+
 def _per_hour(messages: DataFrame) -> DataFrame:
     return aggregate(
         project(messages, "*", hour_start=temporal.hour_start("publish_time")),
@@ -86,7 +95,7 @@ def silences(
     activity: DataFrame, warn_after: timedelta = WARN_AFTER, error_after: timedelta = ERROR_AFTER
 ) -> DataFrame:
     """Every silence of a company that is longer than ``warn_after``, the ongoing ones included."""
-    periods = aggregate(activity, "company", "period", first_heard="min(first_heard)", last_heard="max(last_heard)")
+    periods = _per_period(activity)
     now = aggregate(activity, now="max(last_heard)").scalar()
     resumed_at = f"lead(first_heard) {over(['company'], 'period')}"
     pauses = project(periods, "company", silent_from="last_heard", resumed_at=resumed_at).withColumn("feed_time", now)
@@ -94,3 +103,12 @@ def silences(
     measured = project(pauses, "company", "silent_from", "resumed_at", silent_seconds=length)
     graded = project(measured, "*", verdict=age_verdict("silent_seconds", warn_after, error_after))
     return graded.where("verdict <> 'pass'")
+
+
+def compact_activity(activity: Table) -> None:
+    """Merge what the micro-batches of a stopped ``watch_freshness`` recorded into one row per company and period."""
+    activity.replace(_per_period(activity.create(_ACTIVITY).read()))
+
+
+def _per_period(activity: DataFrame) -> DataFrame:
+    return aggregate(activity, "company", "period", first_heard="min(first_heard)", last_heard="max(last_heard)")

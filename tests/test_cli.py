@@ -1,16 +1,19 @@
 """The command line, job after job on one warehouse."""
 
 import shutil
+from pathlib import Path
 from typing import get_args
+from urllib.parse import urlparse
 
 import pytest
 
 from farelens.cli import StreamJobName, main
 from farelens.operators.merge import with_trip_date
 from farelens.plans.refresh import REPORTS
-from farelens.schema import TRIP
+from farelens.schema import FEED, TRIP
 from farelens.sources.csv import read_csv
-from tests.building import csv_line, frame, trip, values, write_tables
+from farelens.streaming.monitors import hourly_quality, quality_increments
+from tests.building import csv_line, data_files, frame, message, trip, values, write_tables
 
 
 @pytest.fixture
@@ -70,6 +73,30 @@ def test_a_stream_with_nothing_to_do_ends_quietly(run, tmp_path, job):
     assert run("stream", "--job", job, "--landing", tmp_path) == 0
 
 
+def test_streams_go_on_after_their_tables_are_compacted(run, spark, warehouse, tmp_path):
+    def deliver(*messages):
+        frame(spark, list(messages), FEED).coalesce(1).write.parquet(str(tmp_path), mode="append")
+        assert [run("stream", "--job", job, "--landing", tmp_path) for job in ("quality", "gaps")] == [0, 0]
+
+    assert run("compact-streams") == 0
+    sent = [message(number, f"03-01 09:0{number}", "a") for number in range(3)]
+    for each in sent:
+        deliver(each)
+    assert run("compact-streams") == 0
+    increments = quality_increments(warehouse)
+    assert values(increments.read(), "epoch", "messages") == [(1, 2), (2, 1)]
+    assert len(data_files(increments.beside("receipts").location)) == 1
+    assert warehouse.table("feed_activity").read().count() == 1
+
+    # The last micro-batch loses its commit, so the monitor repeats it.
+    for commit in Path(urlparse(warehouse.location).path, "_checkpoints/quality/commits").glob("*2*"):
+        commit.unlink()
+    deliver(sent[0], message(3, "03-03 09:02", "b"))
+    assert run("stream", "--job", "quality", "--landing", tmp_path) == 0
+    assert values(hourly_quality(increments.read()), "deliveries", "messages") == [(1, 1), (4, 3)]
+    assert values(warehouse.table("feed_gaps").read(), "silent_seconds") == [2 * 24 * 3600]
+
+
 def test_a_registered_model_scores_the_feed(run, warehouse, awkward_dir, tmp_path):
     shutil.copy(f"{awkward_dir}/trip_feed.parquet", tmp_path)
     assert run("stream", "--job", "load", "--landing", tmp_path) == 0

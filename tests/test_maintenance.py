@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from farelens.functions.trip import identity
 from farelens.operators.windows import LoadWindow
-from farelens.plans import compaction
+from farelens.plans import compaction, loading
 from farelens.plans.repair import removed_rows, repair
 from farelens.schema import FEED
 from farelens.sources import key_index, paths
@@ -52,6 +52,24 @@ def test_only_days_that_hold_a_key_are_read_whoever_stored_it(spark, warehouse):
         assert values(found, "unique_key") == ["later", "old", "undated"]
 
 
+def test_loads_into_an_indexed_table_never_open_the_days_without_their_keys(spark, warehouse):
+    target = warehouse.raw_trips()
+    target.append(dated(spark, trip("moved", "01-01 08:00"), trip("unrelated", "01-02 08:00")))
+    key_index.rebuild_key_index(target)
+    source = frame(spark, [trip("moved"), trip("new"), trip(None), trip("april", "04-05 08:00")])
+    loading.load_window(source, FIRST, target)
+
+    # The file is made unreadable on purpose, for the length of the backfills.
+    [unrelated] = data_files(f"{target.location}/trip_date=2023-01-02")
+    contents = unrelated.read_bytes()
+    unrelated.write_bytes(bytes(len(contents)))
+    for _ in range(2):
+        loading.backfill(source, FIRST, date(2023, 4, 1), target)
+    unrelated.write_bytes(contents)
+    expected = [("april", 4), ("moved", 1), ("new", 3), ("unrelated", 1), (None, 3)]
+    assert values(target.read(), "unique_key", "month(trip_date)") == expected
+
+
 def test_the_key_index_is_never_shuffled_and_a_small_batch_skips_buckets(spark, warehouse, monkeypatch):
     monkeypatch.setattr(key_index, "KEYS_PER_BUCKET", 10)
     target = warehouse.raw_trips()
@@ -119,7 +137,7 @@ def test_a_compaction_that_would_change_rows_is_refused(spark, warehouse, monkey
     target = warehouse.raw_trips()
     for _ in range(2):
         target.append(dated(spark, trip("a")))
-    monkeypatch.setattr(compaction, "_in_files", lambda rows, _: rows.distinct())
+    monkeypatch.setattr(compaction, "_in_files", lambda rows, *_: rows.distinct())
     with pytest.raises(RuntimeError, match="2023-03-01"):
         compaction.compact_days(target)
     assert values(read_for_update(target), "unique_key") == ["a", "a"]
