@@ -5,6 +5,8 @@ tables. All but the last return the columns that they were given. An empty table
 """
 
 import argparse
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,8 @@ from farelens.llm.personal_data import redact
 from farelens.llm.quality import drop_low_quality
 from farelens.llm.queries import END_OF_DOCUMENT_ID, LANGUAGE_TARGETS
 from farelens.session import build_session
-from farelens.sources.scratch import keeps_only_result, materialize
+from farelens.sources import paths
+from farelens.sources.scratch import keeps_only_result, materialize, scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,6 +62,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _apply_stages(Corpus(spark, sf_dir).documents(), sf_dir)
 
 
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result in ``work_dir`` and skip the stages that are finished there.
+
+    A run that died is continued by calling it again. The folder belongs to one version of the corpus.
+    """
+    docs = Corpus(spark, sf_dir).documents()
+    for name, stage in STAGES:
+        docs = _saved(spark, f"{work_dir}/{name}", partial(stage, spark, docs, sf_dir))
+    return docs
+
+
+def _saved(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The last attempt's rows if it was finished, and otherwise those of a new one. Failed attempts are left alone."""
+    attempts = paths.listing(spark.sparkContext, folder, "attempt-")
+    last = max((int(name.removeprefix("attempt-")) for name in attempts), default=0)
+    if not paths.exists(spark.sparkContext, f"{folder}/attempt-{last}/_SUCCESS"):
+        last += 1
+        with scope(spark):
+            compute().write.parquet(f"{folder}/attempt-{last}")
+    return spark.read.parquet(f"{folder}/attempt-{last}")
+
+
 @keeps_only_result
 def _apply_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
     *earlier, (_, last) = STAGES
@@ -73,8 +98,11 @@ def main(arguments: list[str] | None = None) -> None:
     parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the sequences")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
+    parser.add_argument("--work", metavar="FOLDER", help="keep each stage's result here, and skip finished stages")
     options = parser.parse_args(arguments)
-    assemble_sequences(run(build_session(options.local), options.corpus)).write.parquet(options.output)
+    spark = build_session(options.local)
+    pieces = resume(spark, options.corpus, options.work) if options.work else run(spark, options.corpus)
+    assemble_sequences(pieces).write.parquet(options.output)
 
 
 if __name__ == "__main__":

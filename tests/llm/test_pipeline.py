@@ -1,6 +1,8 @@
 """The five stages together."""
 
 import numpy as np
+import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from farelens.sources.scratch import materialize
@@ -39,6 +41,28 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, enco
     assert packed == {doc_id: [*encode(text), 2] for doc_id, text in by_id(after["mixing"], "text").items()}
 
 
-def test_an_empty_corpus(spark, tmp_path):
-    corpus_pipeline.main([write_corpus(spark, tmp_path, []), str(tmp_path / "sequences")])
+def test_a_run_that_died_continues_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def keep_even(_, docs, folder):
+        started.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def fail_once(_, docs, folder):
+        started.append("flaky")
+        return docs.where(f"assert_true(doc_id != 4 OR {started.count('flaky') > 1}, 'midway') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), ("flaky", fail_once)])
+    folder, work = write_corpus(spark, tmp_path, enumerate("abcdefg")), str(tmp_path / "work")
+    with pytest.raises(PySparkException, match="midway"):
+        corpus_pipeline.resume(spark, folder, work)
+    for _ in range(2):
+        assert values(corpus_pipeline.resume(spark, folder, work), "doc_id") == [0, 2, 4, 6]
+    assert started == ["even", "flaky", "flaky"]
+
+
+@pytest.mark.parametrize("keeping_stages", [False, True])
+def test_an_empty_corpus(spark, tmp_path, keeping_stages):
+    work = ["--work", str(tmp_path / "work")] if keeping_stages else []
+    corpus_pipeline.main([write_corpus(spark, tmp_path, []), str(tmp_path / "sequences"), *work])
     assert values(spark.read.parquet(str(tmp_path / "sequences"))) == []
