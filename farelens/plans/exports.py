@@ -14,8 +14,8 @@ from farelens.operators.windows import LoadWindow, starts_in
 from farelens.plans.loading import staged_batches
 from farelens.schema import KEY, TRIP
 from farelens.sources import csv, paths, scratch
-from farelens.sources.rewrite import read_for_update
-from farelens.sources.warehouse import Table
+from farelens.sources.key_index import possible_matches
+from farelens.sources.warehouse import RawTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +49,7 @@ def export_windows(source: DataFrame, windows: Sequence[LoadWindow], folder: str
         concurrently(source.sparkSession, (partial(export, window) for window in windows))
 
 
-def load_exports(folder: str, windows: Sequence[LoadWindow], target: Table, progress: Table) -> list[LoadWindow]:
+def load_exports(folder: str, windows: Sequence[LoadWindow], target: RawTable, progress: Table) -> list[LoadWindow]:
     """Gate and merge the windows' exports in date order, and return the windows that were rejected.
 
     Each outcome is added to ``progress`` before the next window starts. A window recorded as loaded is skipped, and one
@@ -67,7 +67,7 @@ def load_exports(folder: str, windows: Sequence[LoadWindow], target: Table, prog
     return rejected
 
 
-def _load_export(export: str, window: LoadWindow, target: Table) -> tuple[str | None, int, int, int]:
+def _load_export(export: str, window: LoadWindow, target: RawTable) -> tuple[str | None, int, int, int]:
     """The reason for a rejection, and the batch's rows: all, those that repeat a key, and those in the target."""
     if not paths.exists(target.spark.sparkContext, export):
         return "missing", 0, 0, 0
@@ -87,7 +87,7 @@ def _load_export(export: str, window: LoadWindow, target: Table) -> tuple[str |
             log.warning("The export of %s: %d rows repeat a key", window.start, counts.duplicate_rows)
         first_day = f"DATE '{window.start}'"
         batch = project(records, *TRIP, window_start=first_day)
-        stored = read_for_update(target)
-        target.append(merge.new_trips(batch, stored, merge.WINDOWS, counts.batch_rows, exactly_once=True))
+        stored = possible_matches(target, batch, merge.identity(merge.WINDOWS), counts.batch_rows)
+        target.append_from(batch, merge.new_trips(batch, stored, merge.WINDOWS, counts.batch_rows, exactly_once=True))
     held = target.read().where(f"trip_date >= {first_day} AND trip_date < DATE '{window.end}'")
     return None, counts.batch_rows, counts.duplicate_rows, held.where(f"window_start = {first_day}").count()
