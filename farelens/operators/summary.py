@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from farelens.frames import aggregate, aliased, project
 from farelens.functions import temporal
 from farelens.functions.numeric import exact_mean, exact_sum, round_half_away
+from farelens.schema import MEASURES
 
 SUMMARY_KEY = ("trip_date", "trip_hour", "payment_type", "company")
 
@@ -17,7 +18,8 @@ _GRAIN = {
     "payment_type": "string",
     "company": "string",
 }
-_COUNTS = {"total_trips": "count(*)", "unique_taxis": "count(DISTINCT taxi_id)"}
+_MEASURED = (*MEASURES, "tips", "tip_percentage", "trip_total")
+_COUNTS = {"total_trips": "count_if(measured)", "unique_taxis": "count(DISTINCT taxi_id)"}
 _AMOUNTS = {
     "total_fare": exact_sum("fare"),
     "avg_fare": exact_mean("fare"),
@@ -43,8 +45,16 @@ def hourly_summary(clean: DataFrame) -> DataFrame:
     """Volume, money, distance and time per date, hour, payment type and company. Nulls form groups of their own.
 
     The exact taxi count makes Spark aggregate by group and taxi first, which also spreads a hot group over tasks.
+    A trip's taxi and its measures enter as two rows, so that partial sums are shuffled per group and not per taxi.
     """
-    groups = aggregate(clean, *_GRAIN, **_COUNTS, **_AMOUNTS)
+    halves = project(
+        project(clean, "*", measured="explode(array(true, false))"),
+        *_GRAIN,
+        "measured",
+        taxi_id="if(measured, NULL, taxi_id)",
+        **{name: f"if(measured, {name}, NULL)" for name in _MEASURED},
+    )
+    groups = aggregate(halves, *_GRAIN, **_COUNTS, **_AMOUNTS)
     return project(groups, *_GRAIN, *_COUNTS, **{name: round_half_away(name, 2) for name in _AMOUNTS})
 
 

@@ -16,6 +16,7 @@ from farelens.operators.cleaning import clean_trips, clean_trips_query
 from farelens.operators.summary import SUMMARY, hourly_summary
 from farelens.operators.zscores import feature_mart
 from farelens.schema import START
+from farelens.sources.abbreviations import taxi_abbreviations
 from farelens.sources.warehouse import Table, Warehouse
 
 CLEAN_VIEW = "clean_trips"
@@ -38,7 +39,8 @@ def publish_clean_view(warehouse: Warehouse, raw_table: str) -> DataFrame:
 
 def build_summary(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
     """Replace the hourly summary in full."""
-    return warehouse.table(SUMMARY_TABLE).replace(hourly_summary(clean))
+    with taxi_abbreviations(clean, clean.count()) as taxis:
+        return warehouse.table(SUMMARY_TABLE).replace(hourly_summary(taxis.shorten(clean)))
 
 
 def build_features(warehouse: Warehouse, clean: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from farelens.operators.cleaning import clean_trips
 from farelens.operators.merge import with_trip_date
 from farelens.operators.windows import LoadWindow, monthly_windows
 from farelens.operators.zscores import Baselines, feature_mart
+from farelens.sources.abbreviations import taxi_abbreviations
 from farelens.sources.dataset import Dataset
 from farelens.sources.splits import spread
 from farelens.sources.warehouse import RawTable, Warehouse
@@ -28,7 +29,9 @@ LOADED_PERIOD = LoadWindow(FIRST_MONTH, date(2023, 3, 4))
 def copy_of_raw_table(data: Dataset, warehouse: Warehouse | None = None) -> RawTable:
     """A day-partitioned raw table that starts out with the stored trips, for a job to load into."""
     table = (warehouse or Warehouse.temporary(data.spark)).raw_trips()
-    table.append(with_trip_date(data.stored_trips()))
+    trips = with_trip_date(data.stored_trips())
+    with taxi_abbreviations(trips, trips.count()) as taxis:
+        table.append_from(trips, taxis.shorten(trips), taxis)
     return table
 
 

@@ -14,6 +14,7 @@ from uuid import uuid4
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from farelens.sources.parquet import WRITE_OPTIONS
 from farelens.sources.paths import resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -102,7 +103,7 @@ def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
 
 
 def _through(frame: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
-    frame.write.parquet(folder, partitionBy=partition_by)
+    frame.write.options(**WRITE_OPTIONS).parquet(folder, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

@@ -18,6 +18,8 @@ from farelens.functions import temporal
 from farelens.functions.trip import identity
 from farelens.schema import DELIVERIES, RAW, START, Layout, ddl
 from farelens.sources import paths, scratch
+from farelens.sources.abbreviations import WHOLE_IDS, Abbreviations
+from farelens.sources.parquet import WRITE_OPTIONS
 
 # How a null partition value is spelled in the name of its folder.
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -81,7 +83,7 @@ class Table:
         number = self._edition().number + 1
         edition = _Edition(number, buckets, f"{self.location}/{_TURNS[number % 2]}")
         writer = self.arranged(rows, buckets).write.format("parquet").mode("overwrite")
-        writer = writer.options(path=edition.folder, partitionOverwriteMode="static")
+        writer = writer.options(**WRITE_OPTIONS, path=edition.folder, partitionOverwriteMode="static")
         if self.bucket_by:
             writer.bucketBy(buckets, self.bucket_by).sortBy(self.bucket_by).saveAsTable(f"{self.name}_next")
             self.beside("next").drop()
@@ -138,9 +140,10 @@ class Table:
         clauses = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
         if self.bucket_by:
             clauses = f"CLUSTERED BY ({self.bucket_by}) SORTED BY ({self.bucket_by}) INTO {edition.buckets} BUCKETS"
+        options = ", ".join(f"{_quoted(name)} = {_quoted(value)}" for name, value in WRITE_OPTIONS.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(layout)}) "
-            f"USING parquet {clauses} LOCATION {_quoted(edition.folder)}"
+            f"USING parquet OPTIONS ({options}) {clauses} LOCATION {_quoted(edition.folder)}"
         )
         if self.partition_by and not is_new:
             self.spark.catalog.recoverPartitions(self.name)
@@ -152,9 +155,13 @@ class Table:
             self.drop()
             self._register(dict(rows.dtypes), edition)
 
-    def _insert(self, how: str, rows: DataFrame) -> None:
+    def _insert(self, how: str, rows: DataFrame, taxis: Abbreviations = WHOLE_IDS) -> None:
         self.create(dict(rows.dtypes))
-        rows.sparkSession.sql(f"INSERT {how} BY NAME SELECT * FROM {{rows}}", rows=self.arranged(rows))
+        dealt = self.arranged(rows)
+        if self.partition_by:
+            # The writer needs this order, and would otherwise sort the rows after their ids have grown back.
+            dealt = dealt.sortWithinPartitions(self.partition_by)
+        rows.sparkSession.sql(f"INSERT {how} BY NAME SELECT * FROM {{rows}}", rows=taxis.restore(dealt))
         # A micro-batch writes through a session of its own, which leaves this one's list of files stale.
         self.spark.catalog.refreshTable(self.name)
 
@@ -183,10 +190,13 @@ class RawTable(Table):
         with self._announced(rows) as trips:
             super().append(trips)
 
-    def append_from(self, batch: DataFrame, chosen: DataFrame) -> None:
-        """Add rows that were chosen from a stored batch. All its keys are announced, so no copy has to be saved."""
+    def append_from(self, batch: DataFrame, chosen: DataFrame, taxis: Abbreviations = WHOLE_IDS) -> None:
+        """Add rows that were chosen from a stored batch. All its keys are announced, so no copy has to be saved.
+
+        Ids that ``taxis`` has shortened are restored after the last shuffle.
+        """
         self.announce(project(batch.drop("trip_date"), "*", trip_date=temporal.day(START)))
-        super().append(chosen)
+        self._insert(f"INTO {self.name}", chosen, taxis)
 
     def replace(self, rows: DataFrame, buckets: int = 1) -> DataFrame:
         with self._announced(rows) as trips:
