@@ -92,14 +92,19 @@ def narrow_to_keys(rows: DataFrame, probe: DataFrame, key: str, probe_rows: int)
 
 
 def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose text key is null or does not occur in ``unwanted``, however often a key repeats in ``rows``."""
+    """The rows whose text key is null or does not occur in ``unwanted``, however often a key repeats in ``rows``.
+
+    If the keys are too many to broadcast, only the rows that their Bloom filter suspects are shuffled and compared.
+    """
     unwanted = unwanted.select(key)
     key_bytes = aggregate(unwanted, size=f"coalesce(sum(coalesce(octet_length({key}), 0) + 16), 0)").first().size
     if key_bytes <= MAX_BROADCAST_KEY_BYTES:
         return rows.join(F.broadcast(unwanted), key, "left_anti")
     marks = project(unwanted.distinct(), key, is_unwanted="true")
-    groups = pin(aggregate(rows, key, key_rows="count(*)").join(marks, key, "left"))
-    return attach_groups(rows, groups, [key], "key_rows").where("is_unwanted IS NULL").drop("key_rows", "is_unwanted")
+    suspects, others = split_by_keys(rows, unwanted, key)
+    groups = pin(aggregate(suspects, key, key_rows="count(*)").join(marks, key, "left"))
+    cleared = attach_groups(suspects, groups, [key], "key_rows").where("is_unwanted IS NULL")
+    return others.unionByName(cleared.drop("key_rows", "is_unwanted"))
 
 
 def _fetch_if_small(frame: DataFrame) -> DataFrame | None:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from farelens.concurrency import concurrently
 from farelens.frames import project
 from farelens.sources import paths
+from farelens.sources.parquet import WRITE_OPTIONS
 from farelens.sources.warehouse import NO_VALUE, Table
 
 # Empty files that record how far a rewrite has come.
@@ -43,7 +44,7 @@ class DayRewrite:
         self.finish()
         spark, stored = self.target.spark, self.target.read()
         values = {name: f"CAST({name if name in rows.columns else 'NULL'} AS {kind})" for name, kind in stored.dtypes}
-        writer = project(rows, **values).write.option("partitionOverwriteMode", "static")
+        writer = project(rows, **values).write.options(**WRITE_OPTIONS, partitionOverwriteMode="static")
         writer.parquet(self.folder, mode="overwrite", partitionBy=self.target.partition_by)
         if check:
             check(spark.read.schema(stored.schema).parquet(self.folder))

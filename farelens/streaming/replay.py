@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from farelens.frames import aggregate
 from farelens.sources import paths
+from farelens.sources.parquet import WRITE_OPTIONS
 from farelens.sources.scratch import temporary_folder
 
 StreamJob = Callable[[DataFrame], DataStreamWriter]
@@ -55,7 +56,7 @@ def replay(
     count = max(instalments, math.ceil(stored_bytes / bytes_per_trigger))
     with temporary_folder(spark) as folder:
         for instalment in _instalments(recorded, in_order_of, count):
-            recorded.where(instalment).write.parquet(f"{folder}/landing", mode="append")
+            recorded.where(instalment).write.options(**WRITE_OPTIONS).parquet(f"{folder}/landing", mode="append")
             stream = spark.readStream.schema(recorded.schema).parquet(f"{folder}/landing")
             run_available(job(stream), f"{folder}/checkpoint")
 

@@ -5,13 +5,15 @@ from uuid import uuid4
 
 import pytest
 
-from farelens.frames import project
+from farelens.frames import distinct_days, project
+from farelens.operators import joins, merge
 from farelens.operators.cleaning import clean_trips
 from farelens.plans import marts
 from farelens.queries.common import copy_of_raw_table
-from farelens.schema import TRIP
+from farelens.schema import KEY, TRIP
 from farelens.sources import abbreviations
 from farelens.sources.dataset import Dataset
+from farelens.sources.rewrite import rewrite_days
 from farelens.sources.scratch import materialize
 from tests.building import data_files, frame, trip, values
 
@@ -83,3 +85,20 @@ def test_a_large_fleet_is_stored_compactly(spark, warehouse, write):
     table = warehouse.table("trips")
     getattr(table, write)(fleet_trips(spark, taxis=TRIPS // 2))
     assert sum(file.stat().st_size for file in data_files(table.location)) < TRIPS * ID_BYTES / 2
+
+
+def test_rewritten_days_are_stored_compactly(spark, warehouse):
+    target, trips = warehouse.raw_trips(), merge.with_trip_date(fleet_trips(spark))
+    rewrite_days(target, distinct_days(trips), trips)
+    assert target.read().count() == TRIPS
+    assert sum(file.stat().st_size for file in data_files(target.location)) < TRIPS * 40
+
+
+def test_removing_many_keys_leaves_the_other_trips_unshuffled(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEY_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_GROUPS", 2)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 256)
+    trips, kept = fleet_trips(spark), []
+    unwanted = trips.where(f"{KEY} LIKE '0%'")
+    assert shuffled_bytes(spark, lambda: kept.extend(values(joins.without_keys(trips, unwanted, KEY)))) < TRIPS * 30
+    assert kept == values(trips.where(f"{KEY} NOT LIKE '0%'"))
