@@ -15,6 +15,9 @@ MAX_BROADCAST_KEY_BYTES = 64 << 20
 # A Bloom filter has at most this many 64-bit words, which tell up to about ten million keys from all others.
 FILTER_WORDS = 1 << 20
 
+# A fuller filter lets through more than four in five of the other keys.
+MAX_KEYS_PER_WORD = 64
+
 ROWS_PER_SALT = 500
 MAX_SALTS = 16_384
 
@@ -83,10 +86,11 @@ def split_by_keys(rows: DataFrame, probe: DataFrame, key: str) -> tuple[DataFram
 def narrow_to_keys(rows: DataFrame, probe: DataFrame, key: str, probe_rows: int) -> DataFrame:
     """A superset of the rows whose key occurs in ``probe``, which has at most ``probe_rows`` rows.
 
-    A small probe is broadcast as 8-byte hashes, so a large table loses nearly all its rows before any shuffle.
+    A small probe is broadcast as 8-byte hashes and a larger one as a Bloom filter, so a large table loses most of its
+    rows before any shuffle.
     """
     if probe_rows > MAX_BROADCAST_HASHES:
-        return rows
+        return split_by_keys(rows, probe, key)[0] if probe_rows <= MAX_KEYS_PER_WORD * FILTER_WORDS else rows
     hashes = project(probe, probed_hash=f"xxhash64({key})")
     return rows.join(F.broadcast(hashes), F.expr(f"xxhash64({key}) = probed_hash"), "left_semi")
 

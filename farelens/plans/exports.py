@@ -11,7 +11,7 @@ from farelens.frames import aggregate, local_frame, project
 from farelens.operators import merge, quality
 from farelens.operators.cleaning import conform
 from farelens.operators.windows import LoadWindow, starts_in
-from farelens.plans.loading import staged_batches
+from farelens.plans.loading import insert_new_trips, staged_batches
 from farelens.schema import KEY, TRIP
 from farelens.sources import csv, paths, scratch
 from farelens.sources.key_index import possible_matches
@@ -88,6 +88,6 @@ def _load_export(export: str, window: LoadWindow, target: RawTable) -> tuple[str
         first_day = f"DATE '{window.start}'"
         batch = project(records, *TRIP, window_start=first_day)
         stored = possible_matches(target, batch, merge.identity(merge.WINDOWS), counts.batch_rows)
-        target.append_from(batch, merge.new_trips(batch, stored, merge.WINDOWS, counts.batch_rows, exactly_once=True))
+        insert_new_trips(target, batch, stored, merge.WINDOWS, counts.batch_rows, exactly_once=True)
     held = target.read().where(f"trip_date >= {first_day} AND trip_date < DATE '{window.end}'")
     return None, counts.batch_rows, counts.duplicate_rows, held.where(f"window_start = {first_day}").count()

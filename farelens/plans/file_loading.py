@@ -8,6 +8,7 @@ from farelens.frames import aggregate, distinct_days, project
 from farelens.functions import temporal
 from farelens.operators import batch_files, merge, quality
 from farelens.operators.joins import attach_groups, pin
+from farelens.plans.loading import insert_new_trips
 from farelens.schema import START
 from farelens.sources.key_index import days_holding
 from farelens.sources.scratch import staged
@@ -31,7 +32,7 @@ def load_files(lines: DataFrame, target: RawTable) -> DataFrame:
             graded = attach_groups(batch_files.sound_trips(inspected), files, ["batch_id"], weight="data_lines")
             batch = graded.where(_PASSED).drop("data_lines", "verdict")
             stored = days_holding(target, batch, merge.identity(merge.BATCH_FILES), batch_rows)
-            target.append_from(batch, merge.new_trips(batch, stored, merge.BATCH_FILES, batch_rows, exactly_once=True))
+            insert_new_trips(target, batch, stored, merge.BATCH_FILES, batch_rows, exactly_once=True)
             days = distinct_days(batch, temporal.day(START))
     grades = pin(_with_inserts(grades, target.read().where(temporal.among_days("trip_date", days))))
     _report(grades, file_grades(target))

@@ -17,6 +17,7 @@ from farelens.operators.dedup import dedup_trips
 from farelens.operators.windows import LoadWindow, daily_windows, extract_window, extract_windows, monthly_windows
 from farelens.schema import KEY, TRIP
 from farelens.sources import scratch
+from farelens.sources.abbreviations import taxi_abbreviations
 from farelens.sources.key_index import possible_matches
 from farelens.sources.rewrite import read_for_update
 from farelens.sources.warehouse import RawTable, Table
@@ -141,6 +142,15 @@ def staged_batches(source: DataFrame, windows: Sequence[LoadWindow]) -> Abstract
     return scratch.staged(extract_windows(source, windows), partition_by="window_start")
 
 
+def insert_new_trips(
+    target: RawTable, batch: DataFrame, stored: DataFrame, channel: merge.Channel, batch_rows: int, exactly_once: bool
+) -> None:
+    """Add ``merge.new_trips`` of a stored batch to the target. Taxi ids stay short in the shuffles by key and day."""
+    with taxi_abbreviations(batch, batch_rows) as taxis:
+        inserts = merge.new_trips(taxis.shorten(batch), stored, channel, batch_rows, exactly_once)
+        target.append_from(batch, inserts, taxis)
+
+
 def catch_up_days(source: DataFrame, first_day: date, last_day: date, target: RawTable) -> DataFrame:
     """Load the days for which the source has a trip key that the target lacks, and return an account of every day.
 

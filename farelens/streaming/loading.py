@@ -7,6 +7,7 @@ from farelens.frames import project
 from farelens.functions.trip import LOADABLE, VALID
 from farelens.operators import merge
 from farelens.plans.file_loading import load_files
+from farelens.plans.loading import insert_new_trips
 from farelens.plans.marts import refresh_summary_days, touched_days
 from farelens.sources.key_index import days_holding
 from farelens.sources.warehouse import RawTable, Table
@@ -57,7 +58,7 @@ def insert_messages(batch: DataFrame, target: RawTable) -> None:
     """Insert one micro-batch's new trips. Only the days on which the key index finds their keys are read."""
     batch_rows = batch.count()
     stored = days_holding(target, batch, merge.identity(merge.FEED), batch_rows)
-    target.append_from(batch, merge.new_trips(batch, stored, merge.FEED, batch_rows, exactly_once=True))
+    insert_new_trips(target, batch, stored, merge.FEED, batch_rows, exactly_once=True)
 
 
 def _ledger_entries(grades: DataFrame) -> DataFrame:

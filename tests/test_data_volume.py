@@ -1,6 +1,7 @@
 """The bytes that jobs shuffle and write. All ids and keys are made up for these tests."""
 
 from collections.abc import Callable
+from datetime import date
 from uuid import uuid4
 
 import pytest
@@ -8,7 +9,8 @@ import pytest
 from farelens.frames import distinct_days, project
 from farelens.operators import joins, merge
 from farelens.operators.cleaning import clean_trips
-from farelens.plans import marts
+from farelens.operators.windows import LoadWindow
+from farelens.plans import exports, marts
 from farelens.queries.common import copy_of_raw_table
 from farelens.schema import KEY, TRIP
 from farelens.sources import abbreviations
@@ -19,6 +21,7 @@ from tests.building import data_files, frame, trip, values
 
 TRIPS = 20_000
 ID_BYTES = 128
+MARCH = LoadWindow.opening(date(2023, 3, 1))
 
 
 @pytest.fixture(autouse=True)
@@ -102,3 +105,17 @@ def test_removing_many_keys_leaves_the_other_trips_unshuffled(spark, monkeypatch
     unwanted = trips.where(f"{KEY} LIKE '0%'")
     assert shuffled_bytes(spark, lambda: kept.extend(values(joins.without_keys(trips, unwanted, KEY)))) < TRIPS * 30
     assert kept == values(trips.where(f"{KEY} NOT LIKE '0%'"))
+
+
+def test_loading_an_export_shuffles_no_whole_ids(spark, warehouse, tmp_path):
+    trips, target, progress = fleet_trips(spark), warehouse.raw_trips(), warehouse.table("progress")
+    exports.export_windows(trips, [MARCH], str(tmp_path))
+    shuffled = shuffled_bytes(spark, lambda: exports.load_exports(str(tmp_path), [MARCH], target, progress))
+    assert shuffled < 2 * TRIPS * ID_BYTES
+    assert values(target.read(), *TRIP) == values(trips)
+
+
+def test_a_batch_too_large_to_broadcast_still_narrows_the_history(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 10)
+    narrowed = values(joins.narrow_to_keys(spark.range(5000), spark.range(100), "id", 100))
+    assert narrowed[:100] == list(range(100)) and len(narrowed) < 110
