@@ -185,7 +185,7 @@ def _merge(batches: DataFrame, passed: Sequence[GateResult], target: RawTable, e
     chosen = batches.where(among_days("window_start", (gate.window.start for gate in passed)))
     batch_rows = sum(gate.extracted_rows for gate in passed)
     stored = possible_matches(target, chosen, merge.identity(merge.WINDOWS), batch_rows)
-    target.append_from(chosen, merge.new_trips(chosen, stored, merge.WINDOWS, batch_rows, exactly_once))
+    insert_new_trips(target, chosen, stored, merge.WINDOWS, batch_rows, exactly_once)
 
 
 def _gate(window: LoadWindow, counts: Row | None) -> GateResult:

@@ -6,11 +6,11 @@ from uuid import uuid4
 
 import pytest
 
-from farelens.frames import distinct_days, project
+from farelens.frames import aggregate, distinct_days, project
 from farelens.operators import joins, merge
 from farelens.operators.cleaning import clean_trips
 from farelens.operators.windows import LoadWindow
-from farelens.plans import exports, marts
+from farelens.plans import exports, loading, marts
 from farelens.queries.common import copy_of_raw_table
 from farelens.schema import KEY, TRIP
 from farelens.sources import abbreviations
@@ -119,3 +119,12 @@ def test_a_batch_too_large_to_broadcast_still_narrows_the_history(spark, monkeyp
     monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 10)
     narrowed = values(joins.narrow_to_keys(spark.range(5000), spark.range(100), "id", 100))
     assert narrowed[:100] == list(range(100)) and len(narrowed) < 110
+
+
+def test_a_backfill_shuffles_no_whole_ids_and_keeps_each_keys_least_taxi(spark, warehouse):
+    trips, target = fleet_trips(spark), warehouse.raw_trips()
+    rivals = project(trips.where(f"{KEY} LIKE '0%'"), "* EXCEPT (taxi_id)", taxi_id="reverse(taxi_id)")
+    source = trips.unionByName(rivals)
+    shuffled = shuffled_bytes(spark, lambda: loading.backfill(source, MARCH.start, MARCH.start, target))
+    assert shuffled < 2 * TRIPS * ID_BYTES
+    assert values(target.read(), KEY, "taxi_id") == values(aggregate(source, KEY, taxi_id="min(taxi_id)"))
