@@ -65,10 +65,15 @@ def similarity_classes(
 
 
 def with_both_sides(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """Give each stored pair the columns of its item ``id``, and those of its item ``other`` with that prefix."""
+    """Give each stored pair the columns of its item ``id``, and those of its item ``other`` with that prefix.
+
+    Few items are shuffled for a side on which no pair names them.
+    """
+    firsts, _ = split_by_keys(items, pairs, "id")
     renamed = {name: "other" if name == "id" else f"other_{name}" for name in items.columns}
-    others = aggregate(pairs, "other", partners="count(*)").join(items.withColumnsRenamed(renamed), "other")
-    return salted_join(pairs.join(items, "id"), others, "other", "partners", spread_by="id").drop("partners")
+    seconds, _ = split_by_keys(items.withColumnsRenamed(renamed), pairs, "other")
+    others = aggregate(pairs, "other", partners="count(*)").join(seconds, "other")
+    return salted_join(pairs.join(firsts, "id"), others, "other", "partners", spread_by="id").drop("partners")
 
 
 def _reaches(common: str, sizes: str, threshold_pct: int) -> str:
@@ -116,7 +121,8 @@ def _unsettled_members(members: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _contenders(members: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFrame:
     """The members' sets without the elements that no other class has, unless too little is left for any link."""
-    owners = aggregate(members, "id", class_id="min(class_id)").join(sets, "id")
+    needed, _ = split_by_keys(sets, members, "id")
+    owners = materialize(aggregate(members, "id", class_id="min(class_id)").join(needed, "id"))
     postings = project(owners, "id", "class_id", size="size(elements)", element="explode(elements)")
     elements = aggregate(postings, "element", holders="count(*)", contested="min(class_id) != max(class_id)")
     contested = salted_join(postings, materialize(elements.where("contested")), "element", "holders", spread_by="id")

@@ -57,9 +57,8 @@ def near_duplicate_components(
         return project(items, "id", bucket=f"explode(transform(sequence(0, {bands - 1}), band -> {key}))")
 
     def screen(pairs: DataFrame) -> DataFrame:
-        paired, _ = split_by_keys(sketches.drop("digest"), project(pairs, id="explode(array(id, other))"), "id")
         test = partial(plausible_pairs, count=registers, threshold=threshold_pct / 100, miss_chance=miss_chance)
-        return with_both_sides(pairs, paired).mapInArrow(test, "id bigint, other bigint")
+        return with_both_sides(pairs, sketches.drop("digest")).mapInArrow(test, "id bigint, other bigint")
 
     def sets_of(ids: DataFrame) -> DataFrame:
         wanted = among(texts(documents).withColumnRenamed("doc_id", "id"), ids, "id")

@@ -1,11 +1,13 @@
 """Made-up trips, messages and tables for tests."""
 
 import re
+from collections.abc import Callable
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from io import StringIO
 from pathlib import Path
 from urllib.parse import urlparse
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -103,6 +105,21 @@ def steps(rows, operator: str) -> int:
     return len(re.findall(rf"^\(\d+\) (?:{operator})\b", plan, re.MULTILINE))
 
 
+def shuffled_bytes(spark, job: Callable[[], object]) -> int:
+    """Run a job and add up what its stages wrote to shuffles."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for started in jobs for stage in started.stageIds}
+    return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
 def values(rows, *columns: str) -> list:
     """A DataFrame's rows, or single values, in a fixed order."""
     found = sorted(rows.selectExpr(*columns or ["*"]).collect(), key=lambda row: [(v is None, v) for v in row])

@@ -8,7 +8,7 @@ from farelens.llm import linking
 from farelens.llm.components import connected_components
 from farelens.operators import joins
 from farelens.sources.scratch import materialize
-from tests.building import values
+from tests.building import configured, shuffled_bytes, values
 from tests.llm import plain
 
 
@@ -40,6 +40,22 @@ def test_a_crowded_bucket_loses_no_link(spark, monkeypatch):
     assert values(classes) == followers(expected)
 
 
+def test_sets_are_shuffled_only_where_they_are_compared(spark):
+    count, size = 400, 500
+    # Twins share a bucket of their own, except for three pairs that meet in one and need the further search.
+    elements = f"transform(sequence(1, {size}), n -> xxhash64(id DIV 2, n)) AS elements"
+    twins = spark.range(count).selectExpr("id", "id AS digest", elements, "greatest(id DIV 2, 2) AS bucket")
+    items, found = materialize(twins), []
+
+    def link():
+        buckets, sets = items.select("id", "bucket"), items.select("id", "elements")
+        found.extend(values(linking.similarity_classes(items, lambda _: buckets, lambda _: sets, 80)))
+
+    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert shuffled_bytes(spark, link) < 3 * count * size * 8
+    assert found == [(number, number - 1) for number in range(1, count, 2)]
+
+
 def test_bands_are_as_wide_as_the_recall_allows():
     assert linking.tune_bands(128, 85, 1e-6) == (25, 5)
     assert linking.tune_bands(128, 100, 1e-6) == (1, 128)

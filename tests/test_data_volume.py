@@ -1,8 +1,6 @@
 """The bytes that jobs shuffle and write. All ids and keys are made up for these tests."""
 
-from collections.abc import Callable
 from datetime import date
-from uuid import uuid4
 
 import pytest
 
@@ -17,7 +15,7 @@ from farelens.sources import abbreviations
 from farelens.sources.dataset import Dataset
 from farelens.sources.rewrite import rewrite_days
 from farelens.sources.scratch import materialize
-from tests.building import data_files, frame, trip, values
+from tests.building import data_files, frame, shuffled_bytes, trip, values
 
 TRIPS = 20_000
 ID_BYTES = 128
@@ -40,20 +38,6 @@ def fleet_trips(spark, taxis: int = 500):
     return materialize(project(rows, **{name: name for name in TRIP} | varied))
 
 
-def shuffled_bytes(spark, job: Callable[[], object]) -> int:
-    context, tag = spark.sparkContext, uuid4().hex
-    context.addJobTag(tag)
-    try:
-        job()
-    finally:
-        context.removeJobTag(tag)
-    engine = context._jsc.sc()
-    engine.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
-    stages = {stage for started in jobs for stage in started.stageIds}
-    return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
-
-
 @pytest.mark.parametrize(("most_listed", "shortened"), [(10, 4), (1, 2)])
 def test_short_ids_match_and_sort_like_whole_ones_and_are_restored(spark, monkeypatch, most_listed, shortened):
     monkeypatch.setattr(abbreviations, "MOST_LISTED_TAXIS", most_listed)
