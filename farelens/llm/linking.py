@@ -30,7 +30,12 @@ def tune_bands(hashes: int, threshold_pct: int, miss_chance: float) -> tuple[int
 
 @keeps_only_result
 def similarity_classes(
-    items: DataFrame, buckets_of: Step, sets_of: Step, threshold_pct: int, screen: Step | None = None
+    items: DataFrame,
+    buckets_of: Step,
+    sets_of: Step,
+    threshold_pct: int,
+    screen: Step | None = None,
+    has_buckets: str = "true",
 ) -> DataFrame:
     """``id`` and ``class_id``, the smallest id of its class, for each item that is not that smallest one.
 
@@ -40,12 +45,14 @@ def similarity_classes(
     - ``buckets_of`` takes rows of ``items`` and gives ``id`` and ``bucket``.
     - ``sets_of`` takes a column ``id`` and gives ``id`` and ``elements``, the item's whole set as an array.
     - ``screen`` may thin out candidate pairs, ``id`` and ``other``, before their sets are compared.
+
+    If ``buckets_of`` gives nothing for many items, the condition ``has_buckets`` saves moving them there.
     """
     originals = repeated_keys(items, "digest", original="min(id)")
     copies = with_repeated(items.select("id", "digest"), originals, "digest", spread_by="id").where("id != original")
     copies = materialize(copies.select("id", "original"))
-    possible_copies, others = split_by_keys(items, copies, "id")
-    distinct = others.unionByName(possible_copies.join(copies, "id", "left_anti"))
+    possible_copies, others = split_by_keys(items.where(has_buckets), copies, "id")
+    distinct = others.unionByName(materialize(possible_copies.join(copies, "id", "left_anti")))
 
     members = _members_with_pivots(buckets_of(distinct))
     pairs = materialize(project(members, "id", other="pivot").distinct())

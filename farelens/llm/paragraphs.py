@@ -63,7 +63,8 @@ def repeated_paragraphs(
         wanted = _texts_at(identified, among(places, ids, "id"))
         return wanted.mapInArrow(partial(shingle_rows, size=shingle_words), "id bigint, elements array<bigint>")
 
-    classes = similarity_classes(units, buckets_of, sets_of, threshold_pct)
+    hashed = units.select("id", "digest", "buckets")
+    classes = similarity_classes(hashed, buckets_of, sets_of, threshold_pct, has_buckets="size(buckets) > 0")
     return maximal_runs(_outside_first_document(places, classes))
 
 

@@ -56,6 +56,23 @@ def test_sets_are_shuffled_only_where_they_are_compared(spark):
     assert found == [(number, number - 1) for number in range(1, count, 2)]
 
 
+def test_the_buckets_of_copies_are_shuffled_once_at_most(spark):
+    count, bands = 400, 500
+    buckets = f"transform(sequence(1, {bands}), n -> xxhash64(id DIV 2, n)) AS buckets"
+    items, found = materialize(spark.range(count).selectExpr("id", "id DIV 2 AS digest", buckets)), []
+
+    def buckets_of(distinct):
+        return distinct.selectExpr("id", "explode(buckets) AS bucket")
+
+    def link():
+        sets = items.selectExpr("id", "buckets AS elements")
+        found.extend(values(linking.similarity_classes(items, buckets_of, lambda _: sets, 80)))
+
+    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert shuffled_bytes(spark, link) < 3 * (count // 2) * bands * 8
+    assert found == [(number, number - 1) for number in range(1, count, 2)]
+
+
 def test_bands_are_as_wide_as_the_recall_allows():
     assert linking.tune_bands(128, 85, 1e-6) == (25, 5)
     assert linking.tune_bands(128, 100, 1e-6) == (1, 128)
