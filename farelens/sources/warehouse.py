@@ -196,7 +196,10 @@ class RawTable(Table):
         Ids that ``taxis`` has shortened are restored after the last shuffle.
         """
         self.announce(project(batch.drop("trip_date"), "*", trip_date=temporal.day(START)))
-        self._insert(f"INTO {self.name}", chosen, taxis)
+        if taxis is WHOLE_IDS:
+            super().append(chosen)
+        else:
+            self._insert(f"INTO {self.name}", chosen, taxis)
 
     def replace(self, rows: DataFrame, buckets: int = 1) -> DataFrame:
         with self._announced(rows) as trips:

@@ -116,7 +116,8 @@ def shuffled_bytes(spark, job: Callable[[], object]) -> int:
     engine = context._jsc.sc()
     engine.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
-    stages = {stage for started in jobs for stage in started.stageIds}
+    # A long session forgets skipped stages first, and those wrote nothing.
+    stages = filter(context.statusTracker().getStageInfo, {stage for started in jobs for stage in started.stageIds})
     return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
 
 
